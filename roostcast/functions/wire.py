@@ -19,10 +19,11 @@ def key_city(key: str = "msg_key") -> Column:
     return F.expr(utf8_text(key))
 
 
-def windowed_key_city(key: str = "msg_key") -> Column:
+def windowed_key_city(key: str = "msg_key", min_city_bytes: int = 1) -> Column:
     """The city in a windowed key: 'unknown' if the key has no room for one, null if it is not UTF-8."""
-    city = utf8_text(f"substring({key}, 1, length({key}) - {WINDOW_SUFFIX_BYTES})")
-    return F.expr(f"IF(length({key}) > {WINDOW_SUFFIX_BYTES}, {city}, '{UNKNOWN_CITY}')")
+    city_bytes = f"length({key}) - {WINDOW_SUFFIX_BYTES}"
+    city = utf8_text(f"substring({key}, 1, {city_bytes})")
+    return F.expr(f"IF({city_bytes} >= {min_city_bytes}, {city}, '{UNKNOWN_CITY}')")
 
 
 def windowed_key(city: str, window_start: str) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,7 @@ from roostcast.operators.messages import encode_readings
 from roostcast.operators.polls import flatten_polls
 from roostcast.schemas import RAW_TOPIC, RESPONSE
 from roostcast.sources.folders import Folder, cached
+from roostcast.sources.service import WeatherService
 from roostcast.sources.tables import AppendTable, Quarantine
 from roostcast.sources.topics import MessageLog
 from roostcast.streaming.job import start_batches
@@ -20,6 +22,13 @@ POLL_INTERVAL = timedelta(seconds=30)
 Poll = Callable[[str], DataFrame]
 
 
+def record_polls(service: WeatherService, stations: DataFrame, folder: Folder) -> DataFrame:
+    """Poll every station once without publishing, add the calls to a table, and return them."""
+    responses, label = AppendTable(folder, RESPONSE), uuid4().hex
+    responses.append(service.poll(stations, label), label)
+    return responses.read(label)
+
+
 class Producer:
     """Publishes one message per successful poll and quarantines the others with their reason.
 

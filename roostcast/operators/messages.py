@@ -72,7 +72,7 @@ def keyed_messages(messages: DataFrame) -> DataFrame:
     return keyed.where(F.col("city").isNotNull())
 
 
-def decode_updates(messages: DataFrame, for_display: bool = False) -> DataFrame:
+def decode_updates(messages: DataFrame, for_display: bool = False, min_city_bytes: int = 1) -> DataFrame:
     """Readable aggregate-topic messages as window updates, with the city of their key.
 
     A bound that is not in epoch milliseconds is null. Displays are more forgiving than storage:
@@ -88,7 +88,7 @@ def decode_updates(messages: DataFrame, for_display: bool = False) -> DataFrame:
     ]
     return updates.select(
         *POSITION,
-        wire.windowed_key_city().alias("city"),
+        wire.windowed_key_city(min_city_bytes=min_city_bytes).alias("city"),
         *(from_epoch_millis(bound).alias(bound) for bound in BOUNDS),
         *values,
     ).where(F.col("city").isNotNull())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roostcast.jobs.flow import run_flow
-from roostcast.jobs.producer import Producer
+from roostcast.jobs.producer import Producer, record_polls
 from roostcast.operators import polls
 from roostcast.operators.changelog import final_updates
 from roostcast.operators.messages import decode_readings
@@ -13,10 +13,17 @@ from roostcast.schemas import RAW_TOPIC, READING_FIELDS, UPDATE_FIELDS
 from roostcast.sources.folders import Folder, work_folder
 from roostcast.sources.inputs import read_for_decoding, read_table
 from roostcast.sources.lake import Lake
+from roostcast.sources.service import HttpTransport, WeatherService
 from roostcast.sources.store import AGGREGATES, ParquetStore
 from roostcast.sources.topics import FolderLog
 
 
+def poll_live_service(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Call the live weather service once for every station, with retries, and record the responses."""
+    stations = read_table(spark, data_dir, "stations")
+    return record_polls(WeatherService(HttpTransport()), stations, work_folder(spark, work_dir, "responses"))
+
+
 def poll_and_publish_readings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish a reading, keyed by city, for every successful recorded poll, and show each message."""
     producer = _publish_recorded_polls(work_folder(spark, work_dir, "publishing"), data_dir)
@@ -36,8 +43,9 @@ def poll_to_stored_windows(spark: SparkSession, data_dir: str, work_dir: str | N
     return final_updates(store.read(AGGREGATES).select("id", "city", *UPDATE_FIELDS)).drop("id", "updates")
 
 
+# To the loader, the key of a station with an empty name looks like one whose city was lost.
 POLL_TO_STORED_WINDOWS_SQL = f"""
-    SELECT city, time_bucket(INTERVAL 5 MINUTE, record_ts) AS window_start,
+    SELECT if(city = '', 'unknown', city) AS city, time_bucket(INTERVAL 5 MINUTE, record_ts) AS window_start,
            window_start + INTERVAL 5 MINUTE AS window_end, {sql.WINDOW_AVERAGES}, count(*) AS reading_count
     FROM {sql.POLLED_READINGS} WHERE length(city) <= 50 GROUP BY city, window_start"""
 

@@ -5,11 +5,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roostcast.operators.changelog import final_updates
-from roostcast.operators.messages import decode_updates
 from roostcast.plans import shared_sql as sql
 from roostcast.plans.topics import WINDOW_CHANGELOG_SQL
-from roostcast.schemas import AGGREGATE_TOPIC, ARRIVAL, AVERAGES, RAW_TOPIC, UPDATE_FIELDS
+from roostcast.schemas import AGGREGATE_TOPIC, AVERAGES, RAW_TOPIC
 from roostcast.sources.folders import work_folder
 from roostcast.sources.topics import FolderLog, archived_log
 from roostcast.streaming.averages import MovingAverages, UpdateFeed, WindowPublisher
@@ -25,9 +23,8 @@ JOIN_AT = {RAW_TOPIC: datetime(2025, 4, 6, tzinfo=UTC), AGGREGATE_TOPIC: datetim
 def stream_window_averages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish 5-minute averages per city to the aggregate topic, and read its final results back."""
     folder = work_folder(spark, work_dir, "window_averages")
-    target = FolderLog(folder / "log")
-    WindowPublisher(folder, target).catch_up(archived_log(spark, data_dir))
-    return final_updates(decode_updates(target.read([AGGREGATE_TOPIC])), ARRIVAL).select("city", *UPDATE_FIELDS)
+    job = WindowPublisher(folder, FolderLog(folder / "log"))
+    return job.catch_up(archived_log(spark, data_dir)).result()
 
 
 STREAM_WINDOW_AVERAGES_SQL = f"""

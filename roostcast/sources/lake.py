@@ -41,7 +41,7 @@ class Lake:
 
     def lines(self, topic: str) -> DataFrame:
         """Every line of a topic, as ``schemas.LAKE_LINE``."""
-        return self._read(topic, [self.topic_folder(topic).create()])
+        return self._read(topic, self.topic_folder(topic).glob(f"{FOLDER_KEYS[0]}=*"))
 
     def lines_between(self, topic: str, start: datetime, end: datetime) -> DataFrame:
         """The lines of the hours that begin from ``start`` up to ``end``, excluded.

@@ -20,6 +20,8 @@ from roostcast.schemas import RESPONSE, SERVICE_FIELDS, STATION_ZONE
 # Send this module with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SERVICE_URL = "https://api.open-meteo.com/v1/forecast"
+
 # One call: from a station's row and the attempt's number to the status and body, both None without an answer.
 Transport = Callable[[Mapping, int], tuple[int | None, str | None]]
 
@@ -39,7 +41,7 @@ RESPONSE_BATCH = pa.schema(
 class HttpTransport:
     """Asks the service for the current measures at a station's coordinates, on one connection per thread."""
 
-    def __init__(self, url: str, timeout_seconds: float = 10):
+    def __init__(self, url: str = SERVICE_URL, timeout_seconds: float = 10):
         self.url = url
         self.timeout_seconds = timeout_seconds
         self._sessions: dict[int, requests.Session] = {}

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roostcast.functions.clock import HOUR, QUARTER_HOUR, interval, utc_date
+from roostcast.operators.changelog import final_updates
 from roostcast.operators.latest import greatest_row
-from roostcast.operators.messages import encode_updates, readings_by_key
+from roostcast.operators.messages import decode_updates, encode_updates, readings_by_key
 from roostcast.operators.windows import (
     TOTAL_COLUMNS,
     WINDOW_KEY,
@@ -18,7 +19,7 @@ from roostcast.operators.windows import (
     summed_totals,
     window_averages,
 )
-from roostcast.schemas import AGGREGATE_TOPIC, MAIN_MEASURES, POSITION, POSITION_COLUMNS, WINDOW
+from roostcast.schemas import AGGREGATE_TOPIC, ARRIVAL, MAIN_MEASURES, POSITION, POSITION_COLUMNS, UPDATE_FIELDS, WINDOW
 from roostcast.sources.folders import Folder, cached
 from roostcast.sources.tables import AppendTable, VersionedTable
 from roostcast.sources.topics import MessageLog
@@ -48,6 +49,12 @@ class WindowPublisher(StreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         self.target.publish(AGGREGATE_TOPIC, encode_updates(batch), label)
 
+    def result(self) -> DataFrame:
+        """The final result of every window, read back from the aggregate topic."""
+        # This job never loses a key, so one that holds only a window is that of a city with an empty name.
+        updates = decode_updates(self.target.read([AGGREGATE_TOPIC]), min_city_bytes=0)
+        return final_updates(updates, ARRIVAL).select("city", *UPDATE_FIELDS)
+
 
 class MovingAverages(StreamJob):
     """Keeps a table of overlapping windows, which stay filled for stations that poll only now and then.

@@ -156,14 +156,5 @@ class BufferCounts(StreamJob):
         return self.table.read()
 
 
-def dashboard_views(folder: Folder) -> dict[str, StreamJob]:
-    return {
-        "current_conditions": CurrentConditions(folder / "current_conditions"),
-        "recent_readings": RecentReadings(folder / "recent_readings"),
-        "recent_windows": RecentWindows(folder / "recent_windows"),
-        "buffer_counts": BufferCounts(folder / "buffer_counts"),
-    }
-
-
 def _last_per_city(readings: DataFrame) -> DataFrame:
     return greatest_row(readings, ["city"], ARRIVAL)

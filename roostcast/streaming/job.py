@@ -58,12 +58,26 @@ def start_batches(
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``write`` under a label of its own."""
     # Batch numbers restart with a new checkpoint, so labels also hold a name that lives in the checkpoint.
-    named = checkpoint.glob("writer-*") or [(checkpoint / f"writer-{uuid4().hex[:12]}").create()]
-    writer = named[0].name.removeprefix("writer-")
+    known = checkpoint.glob("writer-*")
+    writer = known[0] if known else (checkpoint / f"writer-{uuid4().hex[:12]}").create()
+    may_replay_state = bool(known) and output_mode != "append"
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        nonlocal may_replay_state
+        label = f"{writer.name.removeprefix('writer-')}-{number:010d}"
+        if may_replay_state:
+            # Spark saves a batch's state only as the batch is computed, even if the sinks have it already.
+            with cached(batch):
+                batch.count()
+                write(batch, label)
+            may_replay_state = False
+        else:
+            write(batch, label)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: write(batch, f"{writer}-{number:010d}"))
+        .foreachBatch(deliver)
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .start()

@@ -39,10 +39,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert len(row) == len(other) and all(map(_same, row, other)), f"{row} instead of {other}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> int:
+    """The same columns and rows as the statement gives. Returns how many rows that is."""
     expected = run_sql(statement, data_dir)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
+    return expected.num_rows
 
 
 def _order(row: tuple) -> tuple:
