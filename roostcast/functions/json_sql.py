@@ -1,12 +1,36 @@
 """Strict JSON decoding, as SQL text so that DataFrames and catalog views share one definition.
 
-Fields are parsed as VARIANT, which keeps apart what typed parsing conflates: an absent field is SQL null,
-a JSON null is a variant null, and ``12`` differs from ``"12"``.
+Most messages fit their declared types, and one typed ``from_json`` reads them. That cannot tell an absent
+field from a null one or ``12`` from ``"12"``, and it gives up on a quoted number. Any row on which it is in
+doubt is therefore parsed again with VARIANT fields, which keep all of this apart but cost three times as much.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 DECIMAL_PATTERN = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
+# How a JSON value of another type looks after it was read as a string.
+OTHER_TYPE_PATTERN = r'\A([\[{"]|(true|false|[-+.\deE]++)\z)'
+STRICT_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+)
+
+
+class Kind(NamedTuple):
+    """A column type, when its typed reading is beyond doubt, and how it is taken from a variant instead."""
+
+    sql_type: str
+    is_certain: Callable[[str], str]
+    from_variant: Callable[[str], str]
+
+
+class Field(NamedTuple):
+    """A column to decode. The first of its JSON ``names`` that is present counts, even as null."""
+
+    column: str
+    kind: Kind
+    names: Sequence[str]
+    if_absent: str = "NULL"
 
 
 def utf8_text(binary: str) -> str:
@@ -14,51 +38,96 @@ def utf8_text(binary: str) -> str:
     return f"try_validate_utf8(CAST({binary} AS STRING))"
 
 
-def json_object(text: str, fields: Sequence[str], aliases: Sequence[str] | None = None) -> str:
-    """A struct of the named top-level fields; null unless ``text`` is exactly one JSON object.
+def decode_object(text: str, fields: Sequence[Field], within: str | None = None, with_faults: bool = False) -> str:
+    """The column ``body``: a struct of the fields, or null unless ``text`` is exactly one JSON object.
 
-    ``from_json`` stops after the first value and would accept anything behind it, so the text is parsed as
-    the first of two array items, where leftovers are a syntax error. The struct comes out of a one-row
-    generator because filters cannot be pushed below one; a pushed filter would parse the text again for
-    each field it names. ``aliases`` renames the fields, for JSON names that differ only in case.
+    A field of the wrong type is null. ``within`` names a nested object that holds the fields. ``with_faults``
+    adds ``missing_field``, true if a field is absent, and ``bad_number``, true if a numeric field holds
+    something other than null that it cannot take.
+
+    The struct comes out of a one-row generator because filters cannot be pushed below one; a pushed filter
+    would parse the text again for each field that it names.
     """
-    options = (
-        "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-        "'columnNameOfCorruptRecord', 'corrupt')"
-    )
-    parsed = (
-        f"""from_json(concat('{{"items":[', {text}, ',null]}}'), """
-        f"'items ARRAY<{_variant_struct(fields)}>, corrupt STRING', {options})"
-    )
-    whole = "json.corrupt IS NULL AND size(json.items) = 2 AND get(json.items, 1) IS NULL"
-    body = f"CAST(get(json.items, 0) AS {_variant_struct(aliases or fields)})"
-    return f"explode(transform(array({parsed}), json -> IF({whole}, {body}, NULL)))"
+    typed = _parse(text, _struct_type({field.names[0]: field.kind.sql_type for field in fields}), within)
+    certain = " AND ".join(["typed IS NOT NULL", *(field.kind.is_certain(_typed(field)) for field in fields)])
+    values = {field.column: _typed(field) for field in fields}
+    if with_faults:
+        values |= {"missing_field": "false", "bad_number": "false"}
+    body = f"IF({certain}, {_struct(values)}, {_settle_doubts(text, fields, within, with_faults)})"
+    return f"explode(transform(array({typed}), typed -> {body})) AS body"
+
+
+def _is_finite(number: str) -> str:
+    return f"abs({number}) < double('Infinity')"
+
 
+def _of_type(sql_type: str) -> Callable[[str], str]:
+    return lambda variant: f"IF(schema_of_variant({variant}) = '{sql_type}', try_cast({variant} AS {sql_type}), NULL)"
 
-def json_string(field: str) -> str:
-    """A JSON string unchanged; null for every other type."""
-    return f"IF(schema_of_variant({field}) = 'STRING', try_cast({field} AS STRING), NULL)"
 
+def _number(variant: str) -> str:
+    digits, number = f"try_cast({variant} AS STRING)", f"try_cast({variant} AS DOUBLE)"
+    return f"IF({digits} RLIKE r'{DECIMAL_PATTERN}' AND {_is_finite(number)}, {number}, NULL)"
 
-def json_integer(field: str) -> str:
-    """A 64-bit JSON integer; null for fractions, exponents, quoted numbers and every other type."""
-    return f"IF(schema_of_variant({field}) = 'BIGINT', try_cast({field} AS BIGINT), NULL)"
+
+def _whole_number(variant: str) -> str:
+    # The digits come first, as a double cannot hold every bigint.
+    by_digits, by_value = (f"try_cast(try_cast({variant} AS {step}) AS BIGINT)" for step in ("STRING", "DOUBLE"))
+    return f"IF({_number(variant)} % 1 = 0, coalesce({by_digits}, {by_value}), NULL)"
+
+
+# A JSON string, unchanged.
+TEXT = Kind("STRING", lambda text: f"{text} NOT RLIKE r'{OTHER_TYPE_PATTERN}'", _of_type("STRING"))
+# A finite JSON number, or a decimal in quotes.
+NUMBER = Kind("DOUBLE", _is_finite, _number)
+# A 64-bit JSON integer, without fraction, exponent or quotes.
+INTEGER = Kind("BIGINT", lambda integer: f"{integer} IS NOT NULL", _of_type("BIGINT"))
+# A whole number, however it is written: 5, 5.0 or "5".
+WHOLE_NUMBER = INTEGER._replace(from_variant=_whole_number)
+
+
+def _typed(field: Field) -> str:
+    return f"typed.`{field.names[0]}`"
+
+
+def _settle_doubts(text: str, fields: Sequence[Field], within: str | None, with_faults: bool) -> str:
+    # SQL cannot tell names apart by case alone, so the parsed fields are renamed by position.
+    names = [name for field in fields for name in field.names]
+    aliases = {name: f"field_{position}" for position, name in enumerate(names)}
+    parsed = _parse(text, _struct_type(dict.fromkeys(names, "VARIANT")), within)
+    renamed = f"CAST({parsed} AS {_struct_type(dict.fromkeys(aliases.values(), 'VARIANT'))})"
+
+    values, absent, unusable = {}, ["false"], ["false"]
+    for field in fields:
+        variant = f"coalesce({', '.join(f'item.{aliases[name]}' for name in field.names)})"
+        certain, value = field.kind.is_certain(_typed(field)), field.kind.from_variant(variant)
+        values[field.column] = f"IF({certain}, {_typed(field)}, IF({variant} IS NULL, {field.if_absent}, {value}))"
+        absent.append(f"{variant} IS NULL")
+        if field.kind is not TEXT:
+            unusable.append(f"IF({certain}, false, try_cast({variant} AS STRING) IS NOT NULL AND {value} IS NULL)")
+    if with_faults:
+        values |= {"missing_field": " OR ".join(absent), "bad_number": " OR ".join(unusable)}
+    return _let("item", renamed, f"IF(item IS NULL, NULL, {_struct(values)})")
+
+
+def _parse(text: str, struct_type: str, within: str | None) -> str:
+    # from_json stops after the first value and would accept anything behind it, so the text is parsed as the
+    # first of two array items, where leftovers are a syntax error.
+    item_type, path = (_struct_type({within: struct_type}), f".`{within}`") if within else (struct_type, "")
+    wrapped = f"""concat('{{"items":[', {text}, ',null]}}')"""
+    parsed = f"from_json({wrapped}, 'items ARRAY<{item_type}>, corrupt STRING', {STRICT_OPTIONS})"
+    whole = "json.corrupt IS NULL AND size(json.items) = 2 AND get(json.items, 1) IS NULL"
+    return _let("json", parsed, f"IF({whole}, get(json.items, 0){path}, NULL)")
 
 
-def json_number(field: str) -> str:
-    """A finite JSON number or decimal string as a double; null for everything else."""
-    numeric = (
-        f"schema_of_variant({field}) NOT IN ('STRING', 'BOOLEAN') "
-        f"OR try_cast({field} AS STRING) RLIKE r'{DECIMAL_PATTERN}'"
-    )
-    number = f"IF({numeric}, try_cast({field} AS DOUBLE), NULL)"
-    return f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))"
+def _let(name: str, value: str, expression: str) -> str:
+    """``expression``, with ``name`` standing for a ``value`` that is computed only once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
 
 
-def json_has_value(field: str) -> str:
-    """Whether a field is present and not JSON null."""
-    return f"({field} IS NOT NULL AND NOT is_variant_null({field}))"
+def _struct(values: dict[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS `{name}`' for name, value in values.items())})"
 
 
-def _variant_struct(names: Sequence[str]) -> str:
-    return "STRUCT<" + ", ".join(f"`{name}`: VARIANT" for name in names) + ">"
+def _struct_type(types: dict[str, str]) -> str:
+    return f"STRUCT<{', '.join(f'`{name}`: {sql_type}' for name, sql_type in types.items())}>"

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roostcast.functions.json_sql import json_integer, json_number, json_object, json_string, utf8_text
-from roostcast.schemas import AVERAGES, NUMERIC_FIELDS, READING_FIELDS, UNKNOWN_CITY, UPDATE_FIELDS
+from roostcast.functions.json_sql import INTEGER, NUMBER, TEXT, Field, Kind, decode_object, utf8_text
+from roostcast.schemas import AVERAGES, BOUNDS, NUMERIC_FIELDS, READING_FIELDS, UNKNOWN_CITY, WINDOW_VALUES
 
 # A windowed key is the city in UTF-8 followed by the window start as big-endian epoch milliseconds.
 WINDOW_SUFFIX_BYTES = 8
@@ -36,34 +36,25 @@ def json_value(*fields: str | Column) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def reading_body(text: str, fields: Sequence[str] = READING_FIELDS) -> str:
-    """SQL for the column ``body``: the parsed fields of a reading, null if ``text`` is no JSON object."""
-    return f"{json_object(text, fields)} AS body"
+def reading_body(text: str, names: Sequence[str] = READING_FIELDS, with_faults: bool = False) -> str:
+    """SQL for the named fields of a reading; see ``decode_object``."""
+    fields = [Field(name, NUMBER if name in NUMERIC_FIELDS else TEXT, [name]) for name in names]
+    return decode_object(text, fields, with_faults=with_faults)
 
 
-def reading_columns(fields: Sequence[str] = READING_FIELDS) -> list[str]:
-    """SQL for the typed columns of a ``reading_body``; a field of the wrong type is null."""
-    return [
-        f"{(json_number if name in NUMERIC_FIELDS else json_string)(f'body.{name}')} AS {name}"
-        for name in fields
-    ]
-
-
-def update_body(text: str) -> str:
-    """SQL for the column ``body``: the parsed fields of a window update, in both spellings."""
-    spellings = [spelling for name in UPDATE_FIELDS for spelling in (name.upper(), name)]
-    aliases = [f"{case}_{name}" for name in UPDATE_FIELDS for case in ("upper", "lower")]
-    return f"{json_object(text, spellings, aliases)} AS body"
-
-
-def update_field(name: str, either_case: bool = True) -> str:
-    """SQL for one field of an ``update_body``. The upper-case spelling wins if present, even as null."""
-    return f"coalesce(body.upper_{name}, body.lower_{name})" if either_case else f"body.upper_{name}"
-
+def update_body(
+    text: str,
+    lower_case_bounds: bool = True,
+    count: Kind = INTEGER,
+    if_absent: str = "NULL",
+    with_faults: bool = False,
+) -> str:
+    """SQL for the fields of a window update, its bounds in epoch milliseconds; see ``decode_object``.
 
-def update_columns(fields: Sequence[str] = UPDATE_FIELDS, either_case: bool = True) -> list[str]:
-    """SQL for the typed columns of an ``update_body``; the bounds stay epoch milliseconds."""
-    return [
-        f"{(json_number if name in AVERAGES else json_integer)(update_field(name, either_case))} AS {name}"
-        for name in fields
+    Each value comes from its upper-case field if that is present, else the lower-case one, else ``if_absent``.
+    """
+    bounds = [Field(name, INTEGER, [name.upper(), name] if lower_case_bounds else [name.upper()]) for name in BOUNDS]
+    values = [
+        Field(name, NUMBER if name in AVERAGES else count, [name.upper(), name], if_absent) for name in WINDOW_VALUES
     ]
+    return decode_object(text, [*bounds, *values], with_faults=with_faults)

@@ -39,7 +39,9 @@ class Producer:
     def __init__(self, folder: Folder, log: MessageLog):
         self.folder, self.log = folder, log
         self.responses = AppendTable(folder / "responses", RESPONSE)
-        self.sent = AppendTable(folder / "sent", "poll_id BIGINT, msg_key BINARY, msg_value BINARY, record_ts TIMESTAMP")
+        self.sent = AppendTable(
+            folder / "sent", "poll_id BIGINT, msg_key BINARY, msg_value BINARY, record_ts TIMESTAMP"
+        )
         self.failed = Quarantine(
             folder / "failed", "poll_id BIGINT, city STRING, record_ts TIMESTAMP, http_status INT, reason STRING"
         )

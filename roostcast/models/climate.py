@@ -63,7 +63,7 @@ def anomaly_scores(observed: DataFrame, min_observations: int = 48, threshold: f
                 + 2 * ((tw * hw - th) * t * h + (th * hw - tw) * t * w + (th * tw - hw) * h * w)) / determinant"""
     return (
         complete.join(usual, "city")
-        .selectExpr("*", *(f"({measure} - mean_{letter}) / spread_{letter} AS {letter}" for letter, measure in letters.items()))
+        .withColumns({a: F.expr(f"({measure} - mean_{a}) / spread_{a}") for a, measure in letters.items()})
         .selectExpr(*OBSERVATION_KEY, f"{score} AS score")
         .withColumn("anomalous", F.col("score") > threshold)
     )

@@ -61,7 +61,8 @@ def forecast_temperatures(observed: DataFrame, start: datetime, horizon: timedel
     return (
         cases.where(F.col("observed_at") >= start)
         .withColumn("forecast_c", temperature + model.value())
-        .select(*OBSERVATION_KEY, temperature, F.coalesce(finite("forecast_c"), temperature).alias("forecast_c"), "actual_c")
+        .withColumn("forecast_c", F.coalesce(finite("forecast_c"), temperature))
+        .select(*OBSERVATION_KEY, temperature, "forecast_c", "actual_c")
     )
 
 

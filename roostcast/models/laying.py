@@ -49,7 +49,9 @@ def forecast_laying(days: DataFrame, weather: DataFrame, start: date, comfort: C
     record = F.log((F.count_if(laid).over(earlier) + 2) / (F.count_if(~laid).over(earlier) + 2))
     day_before = weather_before(weather.where("avg_temp IS NOT NULL"), 1).withColumns(inputs)
     cases = materialize(
-        days.withColumn("hen_log_odds", record).join(day_before.select("city", "lay_date", *inputs), ["city", "lay_date"]),
+        days.withColumn("hen_log_odds", record)
+        .join(day_before, ["city", "lay_date"])
+        .select(*days.columns, "hen_log_odds", *inputs),
         "laying-cases",
     )
 

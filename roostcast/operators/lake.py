@@ -19,7 +19,7 @@ def in_known_hours(lines: DataFrame) -> DataFrame:
 def decode_raw_lines(lines: DataFrame) -> DataFrame:
     """The raw topic's lines with the ten reading fields, and ``readable``: whether they are JSON objects."""
     parsed = of_topic(lines, RAW_TOPIC).selectExpr("*", wire.reading_body("json_text"))
-    return parsed.selectExpr("*", "body IS NOT NULL AS readable", *wire.reading_columns()).drop("body")
+    return parsed.selectExpr("*", "body IS NOT NULL AS readable", "body.*").drop("body")
 
 
 def lake_readings(lines: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def lake_readings(lines: DataFrame) -> DataFrame:
 def lake_updates(lines: DataFrame) -> DataFrame:
     """The aggregate topic's readable lines with their fields. They have no city, as keys are not landed."""
     parsed = of_topic(lines, AGGREGATE_TOPIC).selectExpr("*", wire.update_body("json_text"))
-    return parsed.where("body IS NOT NULL").selectExpr("*", *wire.update_columns()).drop("body")
+    return parsed.where("body IS NOT NULL").select("*", "body.*").drop("body")
 
 
 def latest_readings(readings: DataFrame, count: int = 10) -> DataFrame:

@@ -12,6 +12,8 @@ from roostcast.schemas import (
     AGGREGATE_TOPIC,
     AVERAGES,
     BOUNDS,
+    MAIN_MEASURES,
+    MEASURES,
     NUMERIC_FIELDS,
     POSITION,
     RAW_TOPIC,
@@ -24,41 +26,31 @@ def of_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == topic)
 
 
-def decode_readings(messages: DataFrame) -> DataFrame:
-    """Raw-topic messages with the ten reading fields of their value, all null if the value is unreadable.
-
-    ``body`` holds the fields as parsed, and is null unless the value is a JSON object.
-    """
-    parsed = of_topic(messages, RAW_TOPIC).selectExpr("*", wire.reading_body(wire.VALUE_TEXT))
-    return parsed.selectExpr("*", *wire.reading_columns())
+def decode_readings(messages: DataFrame, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
+    """The raw-topic messages whose value is a JSON object, with these fields of it. Fewer are faster."""
+    parsed = of_topic(messages, RAW_TOPIC).selectExpr("*", wire.reading_body(wire.VALUE_TEXT, fields))
+    return parsed.where("body IS NOT NULL").select("*", "body.*").drop("body")
 
 
 def typed_readings(messages: DataFrame) -> DataFrame:
     """Readable raw messages with the city of their key, and whether the value names the same city."""
     city = wire.key_city()
-    return (
-        decode_readings(messages)
-        .where(F.col("body").isNotNull())
-        .select(
-            *POSITION,
-            "record_ts",
-            city.alias("city"),
-            *NUMERIC_FIELDS,
-            "observed_at",
-            F.coalesce(city == F.col("city"), F.lit(False)).alias("key_matches"),
-        )
+    matches = F.coalesce(city == F.col("city"), F.lit(False))
+    return decode_readings(messages).select(
+        *POSITION, "record_ts", city.alias("city"), *NUMERIC_FIELDS, "observed_at", matches.alias("key_matches")
     )
 
 
-def readings_by_key(messages: DataFrame) -> DataFrame:
+def readings_by_key(messages: DataFrame, fields: Sequence[str] = MAIN_MEASURES) -> DataFrame:
     """The readings that windowed averages count: those whose key names a city."""
-    return typed_readings(messages).where(F.col("city").isNotNull()).drop("key_matches")
+    readings = decode_readings(messages, fields).select(*POSITION, "record_ts", wire.key_city().alias("city"), *fields)
+    return readings.where("city IS NOT NULL")
 
 
-def readings_by_value(messages: DataFrame) -> DataFrame:
+def readings_by_value(messages: DataFrame, fields: Sequence[str] = (*MEASURES, "observed_at")) -> DataFrame:
     """The readings that live views show: those whose value names a city, whatever the key says."""
-    readings = decode_readings(messages).where(F.col("city").isNotNull())
-    return readings.select(*POSITION, "record_ts", *READING_FIELDS)
+    readings = decode_readings(messages, ["city", *fields]).select(*POSITION, "record_ts", "city", *fields)
+    return readings.where("city IS NOT NULL")
 
 
 def with_observation_time(readings: DataFrame) -> DataFrame:
@@ -78,20 +70,19 @@ def decode_updates(messages: DataFrame, for_display: bool = False, min_city_byte
     A bound that is not in epoch milliseconds is null. Displays are more forgiving than storage:
     ``for_display`` accepts lower-case bounds too, and shows a value that is absent altogether as 0.
     """
-    parsed = of_topic(messages, AGGREGATE_TOPIC).selectExpr("*", wire.update_body(wire.VALUE_TEXT))
-    updates = parsed.where(F.col("body").isNotNull()).selectExpr(
-        "*", *wire.update_columns(BOUNDS, either_case=for_display), *wire.update_columns(WINDOW_VALUES)
+    body = wire.update_body(wire.VALUE_TEXT, lower_case_bounds=for_display, if_absent="0" if for_display else "NULL")
+    return (
+        of_topic(messages, AGGREGATE_TOPIC)
+        .selectExpr("*", body)
+        .where("body IS NOT NULL")
+        .select(
+            *POSITION,
+            wire.windowed_key_city(min_city_bytes=min_city_bytes).alias("city"),
+            *(from_epoch_millis(f"body.{bound}").alias(bound) for bound in BOUNDS),
+            *(f"body.{name}" for name in WINDOW_VALUES),
+        )
+        .where("city IS NOT NULL")
     )
-    values = [
-        F.expr(f"IF({wire.update_field(name)} IS NULL, 0, {name})").alias(name) if for_display else name
-        for name in WINDOW_VALUES
-    ]
-    return updates.select(
-        *POSITION,
-        wire.windowed_key_city(min_city_bytes=min_city_bytes).alias("city"),
-        *(from_epoch_millis(bound).alias(bound) for bound in BOUNDS),
-        *values,
-    ).where(F.col("city").isNotNull())
 
 
 def encode_readings(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

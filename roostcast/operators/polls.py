@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roostcast.functions.clock import HOUR, floor_time
-from roostcast.functions.json_sql import json_number, json_object, json_string
+from roostcast.functions.json_sql import NUMBER, TEXT, Field, decode_object
 from roostcast.operators.percentiles import exact_percentiles
 from roostcast.schemas import MEASURES, SERVICE_FIELDS
 
@@ -12,7 +12,11 @@ from roostcast.schemas import MEASURES, SERVICE_FIELDS
 MAX_ATTEMPTS = 4
 RETRY_STATUSES = (500, 502, 503, 504)
 
-CURRENT_FIELDS = {"observed_at": "time", **SERVICE_FIELDS}
+# The fields that the object "current" of an answer must have.
+CURRENT = (
+    Field("observed_at", TEXT, ["time"]),
+    *(Field(measure, NUMBER, [name]) for measure, name in SERVICE_FIELDS.items()),
+)
 
 
 def decide_polls(responses: DataFrame) -> DataFrame:
@@ -25,25 +29,19 @@ def decide_polls(responses: DataFrame) -> DataFrame:
     answers = responses.withColumns(
         {"deciding_attempt": F.when(decides, F.col("attempt")), "http_status": F.when(decides, F.col("http_status"))}
     )
-    current = "STRUCT<" + ", ".join(f"`{name}`: VARIANT" for name in CURRENT_FIELDS.values()) + ">"
-    complete = " AND ".join(f"current.{name} IS NOT NULL" for name in CURRENT_FIELDS.values())
-    attempts = (
-        answers.selectExpr("*", json_object("IF(http_status < 400, response_body, NULL)", ["current"]) + " AS body")
-        .selectExpr("*", f"try_cast(body.current AS {current}) AS current")
-        .selectExpr(
-            "poll_id",
-            "struct(deciding_attempt IS NULL, attempt) AS precedence",
-            "deciding_attempt",
-            "http_status",
-            f"""CASE WHEN deciding_attempt IS NULL THEN 'exhausted'
-                     WHEN http_status >= 400 THEN 'http_error'
-                     WHEN {complete} THEN 'ok'
-                     ELSE 'bad_payload' END AS outcome""",
-            "city",
-            "requested_at",
-            *(f"{json_number(f'current.{name}')} AS {measure}" for measure, name in SERVICE_FIELDS.items()),
-            f"{json_string('current.time')} AS observed_at",
-        )
+    body = decode_object("IF(http_status < 400, response_body, NULL)", CURRENT, within="current", with_faults=True)
+    attempts = answers.selectExpr("*", body).selectExpr(
+        "poll_id",
+        "struct(deciding_attempt IS NULL, attempt) AS precedence",
+        "deciding_attempt",
+        "http_status",
+        """CASE WHEN deciding_attempt IS NULL THEN 'exhausted'
+                WHEN http_status >= 400 THEN 'http_error'
+                WHEN NOT body.missing_field THEN 'ok'
+                ELSE 'bad_payload' END AS outcome""",
+        "city",
+        "requested_at",
+        *(f"body.{field.column}" for field in CURRENT),
     )
     decision = F.struct(*attempts.drop("poll_id", "precedence").columns)
     return attempts.groupBy("poll_id").agg(F.min_by(decision, "precedence").alias("poll")).select("poll_id", "poll.*")

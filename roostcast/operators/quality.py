@@ -2,13 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roostcast.functions.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, elapsed, micros, step_number
+from roostcast.functions.clock import HOUR, MINUTE, QUARTER_HOUR, elapsed, micros, step_number
 from roostcast.functions.measures import finite, possible
 from roostcast.operators.observations import OBSERVATION_KEY, having
-from roostcast.operators.running import with_previous
 from roostcast.operators.runs import as_spans, find_runs
 from roostcast.operators.series import city_day, with_margins
 from roostcast.schemas import MEASURES
@@ -39,16 +38,26 @@ def freshness(stations: DataFrame, readings: DataFrame, stale_after: timedelta =
 
 
 def outages(readings: DataFrame, step: timedelta = QUARTER_HOUR) -> DataFrame:
-    """Each city's runs of empty time slots between two slots with a reading."""
-    filled = readings.select("city", step_number("observed_at", step).alias("slot")).distinct()
+    """Each city's runs of empty time slots between two slots with a reading.
+
+    The slots are reduced to one bit each, 64 to a row, before anything is shuffled or sorted.
+    """
+    blocks = (
+        readings.select("city", step_number("observed_at", step).alias("slot"))
+        .groupBy("city", F.expr("slot - pmod(slot, 64)").alias("block"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(pmod(slot, 64))))").alias("bits"))
+        .selectExpr("*", "filter(sequence(block, block + 63), slot -> getbit(bits, int(slot - block)) = 1) AS filled")
+    )
+    last_before = F.lag(F.array_max("filled")).over(Window.partitionBy("city").orderBy("block"))
     return (
-        with_previous(filled, ["city"], ["slot"], "slot", chunk_width=max(7 * DAY // step, 1))
-        .where("slot - previous_slot > 1")
+        blocks.withColumn("previous", F.concat(F.array(last_before), "filled"))
+        .selectExpr("city", "inline(arrays_zip(previous, filled))")
+        .where("filled - previous > 1")
         .selectExpr(
             "city",
-            f"timestamp_micros((previous_slot + 1) * {micros(step)}) AS gap_start",
-            f"timestamp_micros(slot * {micros(step)}) AS gap_end",
-            "slot - previous_slot - 1 AS missing_slots",
+            f"timestamp_micros((previous + 1) * {micros(step)}) AS gap_start",
+            f"timestamp_micros(filled * {micros(step)}) AS gap_end",
+            "filled - previous - 1 AS missing_slots",
         )
     )
 
@@ -97,7 +106,8 @@ def spikes(observed: DataFrame, min_jump: float = 5, max_gap: timedelta = 30 * M
             }
         )
         .where("own")
-        .where((elapsed("previous_at", "observed_at", max_gap) <= 1) & (elapsed("observed_at", "next_at", max_gap) <= 1))
+        .where(elapsed("previous_at", "observed_at", max_gap) <= 1)
+        .where(elapsed("observed_at", "next_at", max_gap) <= 1)
         .where((F.least(rise, fall) > min_jump) | (F.greatest(rise, fall) < -min_jump))
         .select(*OBSERVATION_KEY, temperature, "previous_c", "next_c")
     )

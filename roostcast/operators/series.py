@@ -132,7 +132,8 @@ def smooth_temperatures(observed: DataFrame, half_life: timedelta = HOUR) -> Dat
         having(observed, "temperature_c")
         .withColumn("block", step_number("observed_at", block_length))
         .where("block IS NOT NULL")
-        .selectExpr("*", f"pow(2, pmod(unix_micros(observed_at), {micros(block_length)}) / {micros(half_life)}) AS growth")
+        .withColumn("into_block", F.pmod(F.unix_micros("observed_at"), micros(block_length)))
+        .withColumn("growth", F.pow(2.0, F.col("into_block") / micros(half_life)))
         .withColumn("step", F.coalesce(step, F.lit(0.0)))
         .withColumn("steps", F.sum("step").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     )

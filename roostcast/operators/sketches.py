@@ -10,7 +10,6 @@ from roostcast.functions.measures import finite
 from roostcast.schemas import MAIN_MEASURES
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-DAILY_SKETCH = "local_date DATE, readings BIGINT, cities BINARY, observations BINARY"
 
 
 def daily_quantiles(

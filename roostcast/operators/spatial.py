@@ -66,7 +66,10 @@ def regions(observed: DataFrame, nearby: Neighbourhoods, comfort: Comfort = HENS
     )
     places = nearby.points.select("city", cube(side).alias("node"), cube(side * CLIQUES_PER_TILE_SIDE).alias("tile"))
     alerted = materialize(
-        daily_weather(observed).select("city", "local_date", F.explode(alerts).alias("alert")).dropna().join(places, "city"),
+        daily_weather(observed)
+        .select("city", "local_date", F.explode(alerts).alias("alert"))
+        .where("alert IS NOT NULL")
+        .join(places, "city"),
         "alerted-stations",
     )
     edges = nearby.around(alerted, alerted, graph, "node").selectExpr(

@@ -5,19 +5,9 @@ from pyspark.sql import functions as F
 
 from roostcast.functions import wire
 from roostcast.functions.clock import from_epoch_millis
-from roostcast.functions.json_sql import json_has_value, json_number
-from roostcast.operators.messages import decode_readings, of_topic, with_observation_time
-from roostcast.schemas import (
-    AGGREGATE_TOPIC,
-    AVERAGES,
-    BOUNDS,
-    MAX_CITY_LENGTH,
-    MESSAGE,
-    NUMERIC_FIELDS,
-    POSITION,
-    READING_FIELDS,
-    WINDOW_VALUES,
-)
+from roostcast.functions.json_sql import WHOLE_NUMBER
+from roostcast.operators.messages import of_topic, with_observation_time
+from roostcast.schemas import AGGREGATE_TOPIC, BOUNDS, MAX_CITY_LENGTH, MEASURES, MESSAGE, POSITION, RAW_TOPIC
 
 REJECTED_MESSAGE = f"{MESSAGE}, reason STRING"
 MAX_PARTITIONS = 4096
@@ -32,61 +22,42 @@ BAD_CITY = f"city IS NULL OR length(city) > {MAX_CITY_LENGTH}"
 
 def check_readable(messages: DataFrame) -> DataFrame:
     """Add ``reason`` to the messages whose value is not a UTF-8 JSON object, whatever their topic."""
-    return _with_reason(messages.selectExpr("*", wire.reading_body(wire.VALUE_TEXT, fields=()))).drop("body")
+    return _with_reason(messages.selectExpr("*", wire.reading_body(wire.VALUE_TEXT, names=())))
 
 
 def check_readings(messages: DataFrame) -> DataFrame:
     """Decode raw-topic messages and add ``reason``: their first fault, null if they can be stored."""
+    readings = _decode(messages, RAW_TOPIC, wire.reading_body(wire.VALUE_TEXT, with_faults=True))
     return _with_reason(
-        with_observation_time(decode_readings(messages)),
-        missing_field=" OR ".join(f"body.{name} IS NULL" for name in READING_FIELDS),
+        with_observation_time(readings),
+        missing_field="missing_field",
         bad_city=BAD_CITY,
-        bad_number=" OR ".join(_undecoded(name, f"body.{name}") for name in NUMERIC_FIELDS),
+        bad_number="bad_number",
         bad_time="observed_at IS NULL",
     )
 
 
 def check_observations(messages: DataFrame) -> DataFrame:
     """Like ``check_readings``, but only the city and time that identify an observation must be right."""
-    readings = with_observation_time(decode_readings(messages))
-    return _with_reason(readings, bad_city=BAD_CITY, bad_time="observed_at IS NULL")
+    readings = _decode(messages, RAW_TOPIC, wire.reading_body(wire.VALUE_TEXT, ["city", *MEASURES, "observed_at"]))
+    return _with_reason(with_observation_time(readings), bad_city=BAD_CITY, bad_time="observed_at IS NULL")
 
 
 def check_updates(messages: DataFrame) -> DataFrame:
     """Decode aggregate-topic messages and add ``reason``: their first fault, null if they can be stored."""
-    count = wire.update_field("reading_count")
-    decoded = (
-        of_topic(messages, AGGREGATE_TOPIC)
-        .selectExpr("*", wire.update_body(wire.VALUE_TEXT))
-        .selectExpr(
-            "*",
-            *wire.update_columns(BOUNDS, either_case=False),
-            *wire.update_columns(tuple(AVERAGES)),
-            f"{json_number(count)} AS count_number",
-        )
-    )
-    # A count may be written 5, 5.0 or "5". Its digits come first, as a double cannot hold every bigint.
-    whole_count = f"coalesce(try_cast(try_cast({count} AS STRING) AS BIGINT), try_cast(count_number AS BIGINT))"
-    updates = decoded.withColumns(
-        {
-            "city": wire.windowed_key_city(),
-            **{bound: from_epoch_millis(bound) for bound in BOUNDS},
-            "reading_count": F.expr(f"IF(count_number % 1 = 0, {whole_count}, NULL)"),
-        }
+    body = wire.update_body(wire.VALUE_TEXT, lower_case_bounds=False, count=WHOLE_NUMBER, with_faults=True)
+    updates = _decode(messages, AGGREGATE_TOPIC, body).withColumns(
+        {"city": wire.windowed_key_city(), **{bound: from_epoch_millis(bound) for bound in BOUNDS}}
     )
     return _with_reason(
-        updates,
-        bad_city=BAD_CITY,
-        bad_bounds="window_start IS NULL OR window_end IS NULL",
-        bad_number=" OR ".join(_undecoded(name, wire.update_field(name)) for name in WINDOW_VALUES),
+        updates, bad_city=BAD_CITY, bad_bounds="window_start IS NULL OR window_end IS NULL", bad_number="bad_number"
     )
 
 
 def sort_out(checked: DataFrame, *columns: str) -> DataFrame:
     """Narrow checked messages for caching: ``columns`` of accepted ones, original bytes of rejected ones."""
-    return checked.select("topic", *POSITION, "record_ts", "reason", "msg_key", "msg_value", *columns).withColumns(
-        {name: F.expr(f"IF(reason IS NULL, NULL, {name})") for name in ("msg_key", "msg_value")}
-    )
+    originals = (f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in ("msg_key", "msg_value"))
+    return checked.selectExpr("topic", *POSITION, *originals, "record_ts", "reason", *columns)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -113,10 +84,10 @@ def with_ingest_metadata(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"id": row_id, "ingested_at": F.current_timestamp()})
 
 
-def _undecoded(column: str, field: str) -> str:
-    return f"({column} IS NULL AND {json_has_value(field)})"
+def _decode(messages: DataFrame, topic: str, body: str) -> DataFrame:
+    return of_topic(messages, topic).selectExpr("*", body).select("*", "body.*")
 
 
 def _with_reason(decoded: DataFrame, **faults: str) -> DataFrame:
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in (UNREADABLE | faults).items())
-    return decoded.withColumn("reason", F.expr(f"CASE {cases} END"))
+    return decoded.withColumn("reason", F.expr(f"CASE {cases} END")).drop("body")

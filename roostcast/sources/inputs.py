@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roostcast.schemas import TABLES
 from roostcast.sources.folders import Folder
 
-SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
+SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roostcast.functions.clock import DAY, EPOCH, HOUR
 from roostcast.functions.lake_hours import FOLDER_COLUMNS, FOLDER_KEYS, folder_hour, hour_folder
-from roostcast.functions.wire import reading_body, reading_columns, update_body, update_columns
+from roostcast.functions.wire import reading_body, update_body
 from roostcast.schemas import AGGREGATE_TOPIC, LAKE_LINE, RAW_TOPIC
 from roostcast.sources.folders import Folder
 from roostcast.sources.tables import no_rows
@@ -18,8 +18,8 @@ FILE_COLUMNS = "json_text STRING, " + ", ".join(f"{key} STRING" for key in FOLDE
 
 # The catalog name of each topic's table, and the SQL that decodes its lines into the declared columns.
 CATALOG_TABLES = {
-    RAW_TOPIC: ("weather_raw", reading_body("json_text"), reading_columns()),
-    AGGREGATE_TOPIC: ("weather_aggregated", update_body("json_text"), update_columns()),
+    RAW_TOPIC: ("weather_raw", reading_body("json_text")),
+    AGGREGATE_TOPIC: ("weather_aggregated", update_body("json_text")),
 }
 
 
@@ -65,7 +65,7 @@ class Lake:
         would invent rows for broken lines. Filters on year, month, day and hour prune folders through both.
         """
         spark = self.root.spark
-        name, body, columns = CATALOG_TABLES[topic]
+        name, body = CATALOG_TABLES[topic]
         view, table, keys = f"{database}.{name}", f"{database}.{name}_lines", ", ".join(FOLDER_KEYS)
         location = self.topic_folder(topic).create().qualified()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [(self.root / "catalog").qualified()])
@@ -79,7 +79,7 @@ class Lake:
         spark.catalog.recoverPartitions(table)
         spark.sql(
             f"""CREATE OR REPLACE VIEW {view} AS
-                SELECT {", ".join(columns)}, {keys}
+                SELECT body.*, {keys}
                 FROM (SELECT {body}, {keys} FROM {table} WHERE {folder_hour(*FOLDER_KEYS)} IS NOT NULL)
                 WHERE body IS NOT NULL"""
         )

@@ -19,7 +19,7 @@ from roostcast.operators.windows import (
     summed_totals,
     window_averages,
 )
-from roostcast.schemas import AGGREGATE_TOPIC, ARRIVAL, MAIN_MEASURES, POSITION, POSITION_COLUMNS, UPDATE_FIELDS, WINDOW
+from roostcast.schemas import AGGREGATE_TOPIC, ARRIVAL, POSITION_COLUMNS, UPDATE_FIELDS, WINDOW
 from roostcast.sources.folders import Folder, cached
 from roostcast.sources.tables import AppendTable, VersionedTable
 from roostcast.sources.topics import MessageLog
@@ -105,7 +105,7 @@ class UpdateFeed(StreamJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return readings_by_key(messages).select(*POSITION, "record_ts", "city", *MAIN_MEASURES)
+        return readings_by_key(messages)
 
     def write(self, batch: DataFrame, label: str) -> None:
         with cached(batch) as readings:

@@ -9,7 +9,7 @@ from roostcast.operators.messages import readings_by_value, with_observation_tim
 from roostcast.operators.observations import OBSERVATION_KEY
 from roostcast.operators.running import with_previous
 from roostcast.schemas import ARRIVAL, MEASURE_COLUMNS, MEASURES, POSITION, POSITION_COLUMNS
-from roostcast.sources.folders import Folder, cached
+from roostcast.sources.folders import Folder
 from roostcast.sources.tables import AppendTable, VersionedTable
 from roostcast.streaming.job import StreamJob
 
@@ -66,8 +66,8 @@ class StatusChanges(StreamJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        readings = readings_by_value(messages).select(*POSITION, "city", "record_ts", "temperature_c")
-        return readings.where("temperature_c IS NOT NULL").withColumn("status", self.comfort.status(F.col("temperature_c")))
+        readings = readings_by_value(messages, ["temperature_c"]).where("temperature_c IS NOT NULL")
+        return readings.withColumn("status", self.comfort.status(F.col("temperature_c")))
 
     def write(self, batch: DataFrame, label: str) -> None:
         compared = with_previous(batch, ["city"], ARRIVAL, "status", earlier=self.statuses.read())

@@ -20,7 +20,6 @@ from roostcast.schemas import (
     MAIN_MEASURE_COLUMNS,
     MAIN_MEASURES,
     MEASURE_COLUMNS,
-    MEASURES,
     POSITION,
     POSITION_COLUMNS,
     RAW_TOPIC,
@@ -52,8 +51,7 @@ class CurrentConditions(StreamJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        readings = readings_by_value(messages).select(*POSITION, "city", *MEASURES, "observed_at")
-        return with_alerts(_last_per_city(readings), self.comfort)
+        return with_alerts(_last_per_city(readings_by_value(messages).drop("record_ts")), self.comfort)
 
     def write(self, batch: DataFrame, label: str) -> None:
         self.table.upsert(batch, label)
@@ -84,8 +82,7 @@ class RecentReadings(_Buffer):
         super().__init__(folder, f"observed_at TIMESTAMP, {MAIN_MEASURE_COLUMNS}", size)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        readings = with_observation_time(readings_by_value(messages))
-        return readings.select(*POSITION, "city", "observed_at", *MAIN_MEASURES)
+        return with_observation_time(readings_by_value(messages, ["observed_at", *MAIN_MEASURES])).drop("record_ts")
 
     def result(self) -> DataFrame:
         """One point per reading and metric, for the cities with enough readings to draw a line."""

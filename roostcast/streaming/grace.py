@@ -16,7 +16,7 @@ from roostcast.operators.windows import (
     summed_totals,
     window_from_totals,
 )
-from roostcast.schemas import MAIN_MEASURE_COLUMNS, MAIN_MEASURES, POSITION, POSITION_COLUMNS
+from roostcast.schemas import MAIN_MEASURE_COLUMNS, POSITION, POSITION_COLUMNS
 from roostcast.sources.folders import Folder, cached
 from roostcast.sources.tables import AppendTable, VersionedTable
 from roostcast.streaming.job import StreamJob
@@ -42,7 +42,7 @@ class GraceWindows(StreamJob):
         self.dropped = AppendTable(folder / "dropped", DROPPED_READING)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return readings_by_key(messages).select(*POSITION, "record_ts", "city", *MAIN_MEASURES)
+        return readings_by_key(messages)
 
     def write(self, batch: DataFrame, label: str) -> None:
         still_open = self.open.read()

@@ -35,7 +35,8 @@ class PollSessions(StreamJob):
         return keyed_messages(messages)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        spans = batch.select("city", *as_spans("record_ts"), F.lit(1).alias("messages"), utc_date("record_ts").alias("day"))
+        day = utc_date("record_ts").alias("day")
+        spans = batch.select(day, "city", *as_spans("record_ts"), F.lit(1).alias("messages"))
         self.spans.upsert(self._one_per_slot(spans), label)
 
     def result(self) -> DataFrame:

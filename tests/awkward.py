@@ -16,7 +16,8 @@ TEMPERATURES = [-3.0, 1.9, 2.0, 7.9, 8.0, 12.25, 25.0, 25.1, 30.0, 30.1, 36.5]
 ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, -300.0, -0.04, 0.0, 100.5]
 ODD_NUMBERS = [None, ABSENT, "12.5", "-3", "n/a", "", " 1", "1d", "NaN", True, [1], {"value": 1}, 1e3]
 ODD_TIMES = [None, ABSENT, 7, "", "2025-02-30T10:00", "2025-04-06T24:00", "2025-04-06 02:30", "2025-04-06T02:30Z"]
-UNREADABLE = [None, b"", b" ", b"null", b'"ping"', b"[{}]", b'{"city": "cut', b"{}{}", b"{} x", b"{'city': 1}", b'{"u":"\xb0"}']
+NOT_OBJECTS = ["", " ", "null", '"ping"', "[{}]", '{"city": "cut', "{}{}", "{} x", "{'city': 1}"]
+UNREADABLE = [None, *map(str.encode, NOT_OBJECTS), b'{"unit":"\xb0"}']
 MINUTE = timedelta(minutes=1)
 
 
@@ -52,7 +53,9 @@ def _responses(random: Random) -> list[dict]:
     for poll_id in range(-5, 120):
         city = _sometimes(random, _city(random), [TOO_LONG])
         for attempt in random.sample(range(6), random.randint(1, 4)):
-            current = {name: _sometimes(random, random.choice(TEMPERATURES), ODD_NUMBERS) for name in SERVICE_FIELDS.values()}
+            current = {
+                name: _sometimes(random, random.choice(TEMPERATURES), ODD_NUMBERS) for name in SERVICE_FIELDS.values()
+            }
             current["time"] = _sometimes(random, "2025-04-07T15:00", ODD_TIMES)
             current = _sometimes(random, present(current), [None, ABSENT, [present(current)], "soon"])
             body = _sometimes(random, to_json({"latitude": 1, "current": current}), UNREADABLE[:-1])
@@ -74,7 +77,7 @@ def _reading_value(random: Random, city: str, observed_at: datetime) -> bytes:
         city=_sometimes(random, city, [None, ABSENT, 12, TOO_LONG, CITIES[1]]),
         temperature_c=random.choice(TEMPERATURES),
         humidity_pct=random.choice([55, 80, 80.1]),
-        observed_at=_sometimes(random, observed_at.isoformat(timespec=random.choice(["minutes", "seconds"])), ODD_TIMES),
+        observed_at=_sometimes(random, observed_at.isoformat("T", random.choice(["minutes", "seconds"])), ODD_TIMES),
         housing=_sometimes(random, ABSENT, [{"city": "Inner", "temperature_c": 99}]),
         CITY=_sometimes(random, ABSENT, ["Loud"]),
     )
@@ -123,7 +126,8 @@ def _messages(random: Random) -> list[dict]:
 
 def _lake_lines(random: Random) -> list[dict]:
     hours = ["2025/03/31/20", "2025/03/31/21", "2025/03/31/23", "2025/04/01/00", "2025/04/01/03", "2025/04/01/04"]
-    strays = ["1970/01/01/00", "2031/01/01/00", "2025/4/01/02", "2025/02/30/01", "2025/03/31/24", "2025/04/01/ 1", "2025/04//00"]
+    strays = ["1970/01/01/00", "2031/01/01/00", "2025/4/01/02", "2025/02/30/01", "2025/03/31/24"]
+    strays += ["2025/04/01/ 1", "2025/04//00"]
     rows = []
     for _ in range(300):
         topic = random.choice([RAW_TOPIC, AGGREGATE_TOPIC])
@@ -150,7 +154,8 @@ def _stored_readings(random: Random) -> list[dict]:
             values = {}
             for _ in range(count):
                 if not values or random.random() < (0.1 if city in CITIES[:2] else 0.9):
-                    values = {name: _sometimes(random, random.choice([70.5, 80.0, 80.1]), ODD_DOUBLES) for name in MEASURES}
+                    usual = [70.5, 80.0, 80.1]
+                    values = {name: _sometimes(random, random.choice(usual), ODD_DOUBLES) for name in MEASURES}
                     values["temperature_c"] = _sometimes(random, random.choice(TEMPERATURES), ODD_DOUBLES)
                 time += _sometimes(random, 15, [0, 0, 0, 30, 45, 120, 135], 0.3) * MINUTE
                 time += _sometimes(random, 0, [1440, 3000], 0.01) * MINUTE
@@ -164,7 +169,8 @@ def _stored_readings(random: Random) -> list[dict]:
 def _stored_aggregates(random: Random) -> list[dict]:
     rows = []
     for number in range(250):
-        start = _sometimes(random, _window_start(random), [at("1969-12-31 23:59:59.9995"), at("2025-04-05 12:00:00.0004")])
+        off_grid = [at("1969-12-31 23:59:59.9995"), at("2025-04-05 12:00:00.0004")]
+        start = _sometimes(random, _window_start(random), off_grid)
         rows.append(
             {
                 "id": number * 10_001 - 50_000,

@@ -27,7 +27,8 @@ ANSWER = to_json({"current": {"time": "2025-04-07T15:00", **dict.fromkeys(SERVIC
 
 @pytest.mark.parametrize(("key", "secret"), [(None, None), (API_KEY, None), ("", API_SECRET)])
 def test_kafka_logs_in_only_with_both_key_and_secret(spark, key, secret):
-    assert KafkaLog(spark, "broker:9092", key, secret).connection_options() == {"kafka.bootstrap.servers": "broker:9092"}
+    options = KafkaLog(spark, "broker:9092", key, secret).connection_options()
+    assert options == {"kafka.bootstrap.servers": "broker:9092"}
 
 
 def test_kafka_stream_options(spark):
@@ -44,7 +45,8 @@ def test_kafka_stream_options(spark):
 
 def test_kafka_records_map_to_messages_and_back(spark):
     columns = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    records = frame(spark, columns, [(b"k", b"%d" % offset, RAW_TOPIC, 3, offset, at("2025-01-01")) for offset in (2, 1)])
+    rows = [(b"k", b"%d" % offset, RAW_TOPIC, 3, offset, at("2025-01-01")) for offset in (2, 1)]
+    records = frame(spark, columns, rows)
     messages = from_kafka_records(records)
     assert messages.dtypes == frame(spark, MESSAGE, []).dtypes
     assert rows_of(to_kafka_records(messages, order=["msg_offset"])) == [(b"k", b"1"), (b"k", b"2")]
@@ -125,7 +127,8 @@ def test_the_producer_publishes_good_polls_and_reports_the_others(spark, folder)
         producer.run(lambda label: weather.poll(stations, label), stations, "once")
     assert producer.responses.read().count() == 7
     assert rows_of(producer.log.read([RAW_TOPIC]).select("msg_key")) == [(b"flaky",)]
-    assert_same_rows(producer.failed.read().select("city", "reason"), [("down", "exhausted"), ("garbled", "bad_payload")])
+    failed = producer.failed.read().select("city", "reason")
+    assert_same_rows(failed, [("down", "exhausted"), ("garbled", "bad_payload")])
 
 
 def test_the_producer_repeats_on_a_schedule(spark, folder):

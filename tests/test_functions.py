@@ -16,36 +16,39 @@ def evaluate(spark, kind, values, expression) -> dict:
     return dict(rows_of(frame(spark, f"value {kind}", [(value,) for value in values]).select("value", expression)))
 
 
-def decode_field(spark, texts, decoder) -> dict:
+def decode_field(spark, texts, kind) -> dict:
     objects = frame(spark, "value STRING", [(text,) for text in texts])
-    body = json_sql.json_object("""concat('{"a":', value, '}')""", ["a"])
-    return dict(rows_of(objects.selectExpr("value", f"{body} AS body").selectExpr("value", decoder("body.a"))))
+    body = json_sql.decode_object("""concat('{"a":', value, '}')""", [json_sql.Field("a", kind, ["a"])])
+    return dict(rows_of(objects.selectExpr("value", body).select("value", "body.a")))
 
 
 def test_only_one_whole_object_is_a_json_object(spark):
     objects = ["{}", ' {"a": 1}\r\n', '{"a": 1, "a": 2}', '{"corrupt": "x", "items": 1}']
     # Broken on purpose, and made up for this test.
-    others = ["", "null", "1", '""', "[{}]", "{} {}", "{},{}", "{}]", "{},null", '{"a":1,}', '{"a":NaN}', "{'a':1}", None]
+    others = ["", "null", "1", '""', "[{}]", '{"a":1,}', '{"a":NaN}', "{'a':1}", None]
+    others += ["{} {}", '{"a":1} x', "{},{}", "{}]", "{},null"]
     texts = frame(spark, "value STRING", [(text,) for text in objects + others])
-    parsed = texts.selectExpr("value", f"{json_sql.json_object('value', ['a'])} AS body")
+    parsed = texts.selectExpr("value", json_sql.decode_object("value", [json_sql.Field("a", json_sql.NUMBER, ["a"])]))
     assert sorted(rows_of(parsed.where("body IS NOT NULL").select("value"))) == sorted((text,) for text in objects)
 
 
 def test_numbers_are_finite_numbers_or_decimal_strings(spark):
     expected = {"12": 12.0, "-0.5": -0.5, "1e2": 100.0, "21.177777777777777": 21.177777777777777, '"-1.5"': -1.5}
     expected |= dict.fromkeys(["null", "true", "[1]", "1e999", '"1e999"', '"NaN"', '" 1"', '"1\\n"', '"1d"', '""'])
-    assert decode_field(spark, expected, json_sql.json_number) == expected
+    assert decode_field(spark, expected, json_sql.NUMBER) == expected
 
 
 def test_integers_and_strings_are_not_coerced(spark):
     integers = {"5": 5, str(2**63 - 1): 2**63 - 1, str(2**63): None, "5.0": None, "5e0": None, '"5"': None}
-    assert decode_field(spark, integers, json_sql.json_integer) == integers
-    strings = {'"\\u014c "': "Ō ", '"12"': "12", '""': "", "12": None, "{}": None, "null": None}
-    assert decode_field(spark, strings, json_sql.json_string) == strings
+    assert decode_field(spark, integers, json_sql.INTEGER) == integers
+    strings = {'"\\u014c "': "Ō ", '"12"': "12", '""': "", '"true"': "true", '"[1]"': "[1]"}
+    strings |= dict.fromkeys(["12", "-1.5E-7", "1e999", "true", "{}", '["a"]', "null"])
+    assert decode_field(spark, strings, json_sql.TEXT) == strings
 
 
 def test_windowed_keys(spark):
-    window = frame(spark, "city STRING, start TIMESTAMP", [("Ō", at("2024-01-01")), ("A", at("1969-12-31 23:59:59.9995"))])
+    starts = [("Ō", at("2024-01-01")), ("A", at("1969-12-31 23:59:59.9995"))]
+    window = frame(spark, "city STRING, start TIMESTAMP", starts)
     assert rows_of(window.select(F.hex(wire.windowed_key("city", "start")))) == [
         ("C58C0000018CC251F400",),
         ("41FFFFFFFFFFFFFFFF",),

@@ -75,7 +75,8 @@ def test_exports_have_a_header_and_keep_the_order(spark, awkward_dir, tmp_path):
 
 def test_compacting_a_repaired_day_replaces_it_and_its_rejects(spark, folder):
     def lines(*texts_by_day):
-        return frame(spark, LAKE_LINE, [("a.json", RAW_TOPIC, "2025", "04", day, "00", text) for day, text in texts_by_day])
+        rows = [("a.json", RAW_TOPIC, "2025", "04", day, "00", text) for day, text in texts_by_day]
+        return frame(spark, LAKE_LINE, rows)
 
     compacted = CompactedLake(folder)
     # The cut line is made up for this test.

@@ -1,6 +1,5 @@
 """The operators that split large groups give the same answers as a plain loop over each group."""
 
-import math
 from datetime import timedelta
 from itertools import groupby
 from random import Random
@@ -58,7 +57,8 @@ def test_exact_percentiles(spark, bucket_width):
         values = sorted(amount for group, _, amount in rows if group == name and amount is not None)
         ranks = (max(-(-len(values) * percent // 100), 1) for percent in percents.values())
         expected.append((name, len(values), *(values[rank - 1] for rank in ranks)))
-    assert_same_rows(exact_percentiles(frame(spark, SEQUENCE, rows), ["name"], "amount", percents, bucket_width), expected)
+    found = exact_percentiles(frame(spark, SEQUENCE, rows), ["name"], "amount", percents, bucket_width)
+    assert_same_rows(found, expected)
 
 
 def test_runs_join_across_days_and_empty_days(spark):
@@ -91,6 +91,7 @@ def test_smoothing_equals_the_recurrence(spark, half_life):
             smoothed = degrees if smoothed is None else weight * smoothed + (1 - weight) * degrees
             expected.append((city, time, degrees, smoothed))
     rows = [row[:3] for row in expected] + [("long", at("1970-01-02 00:00:00.5"), None)]
-    result = smooth_temperatures(frame(spark, "city STRING, observed_at TIMESTAMP, temperature_c DOUBLE", rows), half_life)
+    observed = frame(spark, "city STRING, observed_at TIMESTAMP, temperature_c DOUBLE", rows)
+    result = smooth_temperatures(observed, half_life)
     assert_same_rows(result, expected)
     assert rows_of(result.where("city = 'steady'").select("smoothed_c").distinct()) == [(12.3,)]

@@ -64,7 +64,8 @@ def test_a_changelog_collapses_to_the_window_averages(spark, awkward_dir):
 
 
 def test_republished_messages_decode_to_the_stored_updates_in_order(spark, awkward_dir, folder):
-    stored = rows_of(read_table(spark, awkward_dir, "stored_aggregates").orderBy("id").select("id", "city", *UPDATE_FIELDS))
+    updates = read_table(spark, awkward_dir, "stored_aggregates")
+    stored = rows_of(updates.orderBy("id").select("id", "city", *UPDATE_FIELDS))
     shown = rows_of(republish_aggregates(spark, awkward_dir, folder.path).orderBy("id"))
     topic = FolderLog(folder / "republished_log").read([AGGREGATE_TOPIC])
     sent = rows_of(topic.orderBy("msg_offset").select("msg_key", "msg_value"))
@@ -74,5 +75,6 @@ def test_republished_messages_decode_to_the_stored_updates_in_order(spark, awkwa
         assert key == city.encode() + millis(start).to_bytes(8, signed=True)
         assert json.loads(value) == dict(zip(map(str.upper, UPDATE_FIELDS), fields, strict=True))
         assert row == (row_id, key.hex().upper(), millis(start), millis(end), value.decode())
-    assert_same_rows(decode_updates(topic, min_city_bytes=0).select("city", "reading_count"), [(row[1], row[-1]) for row in stored])
+    decoded = decode_updates(topic, min_city_bytes=0)
+    assert_same_rows(decoded.select("city", "reading_count"), updates.select("city", "reading_count"))
     assert topic.groupBy("msg_key").agg(F.count_distinct("partition_no").alias("used")).where("used > 1").isEmpty()

@@ -39,7 +39,8 @@ def test_offsets_equal_the_least_squares_solution(spark):
         for city, offset in zip(design.columns, solution - solution.mean(), strict=False):
             expected[city] = (len(group[city]), table.value[table.city == city].mean(), offset)
         for city, hour, value in cells:
-            rows += [(city, START + timedelta(hours=hour, minutes=30 + shift), value + shift, None, None) for shift in (-1, 1)]
+            middle = START + timedelta(hours=hour, minutes=30)
+            rows += [(city, middle + timedelta(minutes=shift), value + shift, None, None) for shift in (-1, 1)]
 
     found = {city: values for city, *values in rows_of(offsets.temperature_offsets(frame(spark, OBSERVATION, rows)))}
     assert found == {city: pytest.approx(values, abs=0.005) for city, values in expected.items()}
@@ -56,7 +57,7 @@ def test_anomaly_scores_are_mahalanobis_distances(spark):
         "dependent": np.column_stack([usual[:, :2], usual[:, 0] - 2 * usual[:, 1]]),
     }
     times = [START + timedelta(hours=hour) for hour in range(61)]
-    rows = [(city, time, *point) for city, points in cities.items() for time, point in zip(times, points.tolist(), strict=False)]
+    rows = [(city, times[hour], *point) for city in cities for hour, point in enumerate(cities[city].tolist())]
     rows.append(("usual", times[-1], 1.0, None, 1.0))
 
     centred = usual - usual.mean(axis=0)
@@ -79,7 +80,7 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
 
 def test_identical_climates_share_one_cluster(spark):
     sizes = {"a": 24, "b": 31, "too few": 23}
-    rows = [(city, START + timedelta(hours=hour), 0.1, 70.3, 5.7) for city, size in sizes.items() for hour in range(size)]
+    rows = [(city, START + timedelta(hours=hour), 0.1, 70.3, 5.7) for city in sizes for hour in range(sizes[city])]
     clusters = climate.cluster_cities(frame(spark, OBSERVATION, rows))
     assert_same_rows(clusters.select("city", "cluster_no"), [("a", 0), ("b", 0)])
 
@@ -121,7 +122,8 @@ def test_frost_risk_beats_the_usual_share_and_ignores_the_future(spark, sample_d
     past = F.expr(f"observed_at <= TIMESTAMP '{start} 18:00:00Z'")
     other_future = observed.withColumn("temperature_c", F.col("temperature_c") - F.when(past, 0).otherwise(20))
     first = F.col("local_date") == start
-    assert_same_rows(forecast.forecast_frost(other_future, start).where(first).drop("froze"), result.where(first).drop("froze"))
+    changed = forecast.forecast_frost(other_future, start)
+    assert_same_rows(changed.where(first).drop("froze"), result.where(first).drop("froze"))
 
 
 def test_laying_model_beats_the_usual_share_and_ignores_the_future(spark, sample_dir, tmp_path):
@@ -139,7 +141,8 @@ def test_laying_model_beats_the_usual_share_and_ignores_the_future(spark, sample
     assert weights["degrees_above_warm"] < 0 and weights["degrees_below_cold"] < 0
 
     other_days = days.withColumn("eggs", F.when(F.col("lay_date") < start, F.col("eggs")).otherwise(0))
-    other_weather = weather.withColumn("max_temp", F.when(F.col("local_date") < start, F.col("max_temp")).otherwise(45.0))
+    heat_wave = F.when(F.col("local_date") < start, F.col("max_temp")).otherwise(45.0)
+    other_weather = weather.withColumn("max_temp", heat_wave)
     changed, first = laying.forecast_laying(other_days, other_weather, start).chances, F.col("lay_date") == start
     assert_same_rows(changed.where(first).drop("laid"), result.where(first).drop("laid"))
 

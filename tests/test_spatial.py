@@ -69,6 +69,7 @@ def test_components_are_joined_across_tiles_and_kept_apart_by_graph(spark):
     nodes = list(range(100))
     Random(4).shuffle(nodes)
     chain = [("chain", step % 7, nodes[step], nodes[step + 1]) for step in range(99)]
-    edges = frame(spark, "graph STRING, tile INT, source INT, target INT", [*chain, ("apart", 0, 5, 5), ("apart", 0, 7, 6)])
+    apart = [("apart", 0, 5, 5), ("apart", 0, 7, 6)]
+    edges = frame(spark, "graph STRING, tile INT, source INT, target INT", chain + apart)
     expected = [*(("chain", node, 0) for node in nodes), ("apart", 5, 5), ("apart", 6, 6), ("apart", 7, 6)]
     assert_same_rows(connected_components(edges, ["graph"]), expected)

@@ -6,11 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from roostcast.operators.changelog import final_updates
 from roostcast.operators.messages import decode_updates
 from roostcast.plans import streams
 from roostcast.plans.catalog import plain_sql
-from roostcast.schemas import AGGREGATE_TOPIC, ARRIVAL, RAW_TOPIC, UPDATE_FIELDS
+from roostcast.schemas import AGGREGATE_TOPIC, RAW_TOPIC
 from roostcast.sources.folders import Folder
 from roostcast.sources.inputs import read_table
 from roostcast.sources.lake import Lake
@@ -85,9 +84,8 @@ def test_results_survive_interruptions(interrupted, awkward_dir, name):
 
 
 def test_published_windows_survive_interruptions(interrupted, awkward_dir):
-    updates = decode_updates(interrupted["averages"].target.read([AGGREGATE_TOPIC]))
-    final = final_updates(updates, ARRIVAL).select("city", *UPDATE_FIELDS)
-    windows = assert_matches_sql(final, plain_sql("stream_window_averages"), awkward_dir)
+    updates = decode_updates(interrupted["averages"].target.read([AGGREGATE_TOPIC]), min_city_bytes=0)
+    windows = assert_matches_sql(interrupted["averages"].result(), plain_sql("stream_window_averages"), awkward_dir)
     published = rows_of(updates.select("city", "window_start", "reading_count"))
     assert windows < len(published) == len(set(published))
 
@@ -162,8 +160,12 @@ def test_a_grace_period_bounds_the_publishers_state(folder):
 
 def test_subscribers_see_a_window_fill(folder):
     seen = []
-    job = UpdateFeed(folder / "job", [lambda updates, _: seen.append(sorted(rows_of(updates.select("avg_temperature"))))])
-    job.catch_up(deliver(folder, [raw_message(0, reading(temperature_c=10)), raw_message(1, reading(temperature_c=20))]))
+
+    def subscriber(updates, label):
+        seen.append(sorted(rows_of(updates.select("avg_temperature"))))
+
+    job = UpdateFeed(folder / "job", [subscriber])
+    job.catch_up(deliver(folder, [raw_message(offset, reading(temperature_c=10 + 10 * offset)) for offset in (0, 1)]))
     job.catch_up(deliver(folder, [raw_message(2, reading(temperature_c=30))]))
     assert seen == [[(10.0,), (15.0,)], [(20.0,)]]
 
@@ -173,4 +175,5 @@ def test_saved_starts_win_over_a_new_joining_time(folder):
     Tail(folder / "job", {RAW_TOPIC: datetime(2025, 4, 2, tzinfo=UTC)}).catch_up(log)
     restarted = Tail(folder / "job", {RAW_TOPIC: datetime(2030, 1, 1, tzinfo=UTC)})
     restarted.catch_up(deliver(folder, [raw_message(2, b"late", "2025-03-01")]))
-    assert_same_rows(restarted.delivered[RAW_TOPIC].read().select("msg_offset", "msg_value"), [(1, b"\xff"), (2, b"late")])
+    delivered = restarted.delivered[RAW_TOPIC].read()
+    assert_same_rows(delivered.select("msg_offset", "msg_value"), [(1, b"\xff"), (2, b"late")])

@@ -38,7 +38,8 @@ def test_a_label_is_appended_once(spark, folder):
 
 def test_a_failed_write_leaves_tables_as_they_were(spark, folder):
     appended, versioned = AppendTable(folder / "appended", TALLY), tally_table(folder / "versioned")
-    failing = spark.range(4).selectExpr("'b' AS name", "IF(id < 3, id, raise_error('lost')) AS amount", f"DATE '{MONDAY}' AS day")
+    amount = "IF(id < 3, id, raise_error('lost')) AS amount"
+    failing = spark.range(4).selectExpr("'b' AS name", amount, f"DATE '{MONDAY}' AS day")
     for table, write in ((appended, appended.append), (versioned, versioned.upsert)):
         write(frame(spark, TALLY, [("a", 1, MONDAY)]), "first")
         with pytest.raises(Exception, match="lost"):
@@ -104,7 +105,13 @@ def test_a_rerun_of_the_backfill_adds_nothing(spark, awkward_dir, tmp_path):
 def test_a_late_reading_corrects_its_hour_once(spark, folder):
     rows = [
         {"id": 1, "city": "a", "temperature_c": 10.0, "observed_at": at("2025-04-01 10:15")},
-        {"id": 2, "city": "a", "temperature_c": 20.0, "observed_at": at("2025-04-01 10:30"), "ingested_at": at("2025-04-03")},
+        {
+            "id": 2,
+            "city": "a",
+            "temperature_c": 20.0,
+            "observed_at": at("2025-04-01 10:30"),
+            "ingested_at": at("2025-04-03"),
+        },
     ]
     readings, cutoff = frame(spark, STORED_READING, rows), datetime(2025, 4, 3, tzinfo=UTC)
     for until in (cutoff, cutoff, None, None, cutoff):
