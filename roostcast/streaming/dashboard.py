@@ -136,8 +136,7 @@ class BufferCounts(StreamJob):
         return (
             messages.selectExpr("*", wire.reading_body(wire.VALUE_TEXT, ["city"]))
             .where("body IS NOT NULL")
-            .selectExpr("*", *wire.reading_columns(["city"]))
-            .withColumn("city", F.when(is_raw, F.col("city")).otherwise(wire.windowed_key_city()))
+            .withColumn("city", F.when(is_raw, F.col("body.city")).otherwise(wire.windowed_key_city()))
             .where("city IS NOT NULL")
             .groupBy("city")
             .agg(

@@ -44,9 +44,10 @@ def test_only_the_measures_in_use_are_read(spark, awkward_dir):
     assert "ReadSchema: struct<id:bigint,city:string,temperature_c:double,observed_at:timestamp>" in plan
 
 
-def test_a_message_is_parsed_once_and_its_topic_filter_reaches_the_scan(spark, awkward_dir):
+def test_messages_are_decoded_in_one_step_and_the_topic_filter_reaches_the_scan(spark, awkward_dir):
     plan = executed_plan(rejected(check_readings(read_table(spark, awkward_dir, "topic_messages"))))
-    assert plan.count("from_json") == 1
+    (decoding,) = (step for step in plan.splitlines() if "from_json" in step)
+    assert decoding.count("from_json") == 2, "the typed pass, and the exact one for rows in doubt"
     assert "EqualTo(topic,weather-raw)" in plan
 
 
