@@ -70,9 +70,15 @@ def list_plans(_: argparse.Namespace) -> None:
 
 def run_plan(args: argparse.Namespace) -> None:
     """Run one plan on a folder of tables."""
-    spark, plan = build_session(), PLANS[args.plan]
-    writes = "work_dir" in inspect.signature(plan).parameters
-    _present(plan(spark, args.data, args.work) if writes else plan(spark, args.data), args.plan, args)
+    plan = PLANS[args.plan]
+    parameters = inspect.signature(plan).parameters
+    options = {"work_dir": args.work} if "work_dir" in parameters else {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        parse = name in parameters and {date: date.fromisoformat, datetime: _instant}.get(parameters[name].annotation)
+        if not parse:
+            raise SystemExit(f"{args.plan} has no date or time called {name}")
+        options[name] = parse(text)
+    _present(plan(build_session(), args.data, **options), args.plan, args)
 
 
 def produce(args: argparse.Namespace) -> None:
@@ -172,6 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("plan", choices=PLANS, metavar="plan")
     run.add_argument("data", help="folder of the input tables")
     run.add_argument("--work", metavar="FOLDER", help="keep outputs and progress there")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=TIME", help="such as start=2025-05-01")
 
     command("produce", produce, polling)
     command("flow", flow, polling)
@@ -253,7 +260,9 @@ def _seconds(text: str) -> timedelta:
 
 
 def _start(text: str) -> str | datetime:
-    if text in ("earliest", "latest"):
-        return text
+    return text if text in ("earliest", "latest") else _instant(text)
+
+
+def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -66,6 +66,7 @@ class HourlyStats:
                 *(F.lit(loads + 1).alias(name) for name in ("first_load", "last_load")),
             )
         )
+        # The first load spans all history, so it is gathered by day; later ones are small.
         write = self.table.upsert if loads else self.table.replace
         write(_add_up(rows), f"{loads + 1}-until{end}")
 

@@ -61,8 +61,9 @@ def anomaly_scores(observed: DataFrame, min_observations: int = 48, threshold: f
     # With t, h and w standardised, this is the quadratic form of the inverse of their correlation matrix.
     score = """((1 - hw * hw) * t * t + (1 - tw * tw) * h * h + (1 - th * th) * w * w
                 + 2 * ((tw * hw - th) * t * h + (th * hw - tw) * t * w + (th * tw - hw) * h * w)) / determinant"""
+    # The rebalance lets adaptive execution measure the models, and then broadcast them or split a busy city.
     return (
-        complete.join(usual, "city")
+        complete.join(usual.hint("rebalance"), "city")
         .withColumns({a: F.expr(f"({measure} - mean_{a}) / spread_{a}") for a, measure in letters.items()})
         .selectExpr(*OBSERVATION_KEY, f"{score} AS score")
         .withColumn("anomalous", F.col("score") > threshold)

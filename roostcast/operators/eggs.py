@@ -1,6 +1,6 @@
 """Hand-entered egg counts, and how they relate to the weather (``observations.daily_weather``)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roostcast.functions.comfort import HENS, Comfort
@@ -41,6 +41,19 @@ def with_weather(days: DataFrame, weather: DataFrame) -> DataFrame:
     return joined.select(*HEN_DAY_KEY, "city", "eggs", *DAY_WEATHER).fillna({"observations": 0})
 
 
+def flock_trend(days: DataFrame, weather: DataFrame, trailing_days: int = 7) -> DataFrame:
+    """Each coop's eggs and lay rate per day, its rate over the trailing calendar days, and the day's weather."""
+    flocks = days.groupBy("city", "lay_date").agg(F.count("*").alias("hens"), F.sum("eggs").alias("eggs"))
+    trailing = Window.partitionBy("city").orderBy(F.unix_date("lay_date")).rangeBetween(1 - trailing_days, 0)
+    means = weather_before(weather, 0).select("city", "lay_date", *DAILY_MEANS.values())
+    return flocks.withColumns(
+        {
+            "lay_rate": F.col("eggs") / F.col("hens"),
+            "trailing_lay_rate": F.sum("eggs").over(trailing) / F.sum("hens").over(trailing),
+        }
+    ).join(means, ["city", "lay_date"], "left")
+
+
 def weather_correlation(days: DataFrame, weather: DataFrame, max_lag_days: int = 3) -> DataFrame:
     """The Pearson correlation of the cities' daily lay rates with each daily mean, for each lag."""
     rates = days.groupBy("city", "lay_date").agg(F.avg("eggs").alias("lay_rate"))

@@ -87,6 +87,20 @@ DAILY_EGGS_WITH_WEATHER_SQL = f"""
     LEFT JOIN ({DAILY_WEATHER_SQL}) weather ON weather.city = hens.city AND local_date = lay_date"""
 
 
+def flock_lay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coop's daily and 7-day lay rate beside the day's weather, for charting production over time."""
+    return eggs.flock_trend(read_hen_days(spark, data_dir), read_daily_weather(spark, data_dir))
+
+
+FLOCK_LAY_TREND_SQL = f"""
+    SELECT city, lay_date, count(*) AS hens, sum(eggs)::BIGINT AS eggs, avg(today.eggs) AS lay_rate,
+           (SELECT avg(eggs) FROM {sql.HEN_DAYS} week
+            WHERE week.city = today.city AND week.lay_date BETWEEN today.lay_date - 6 AND today.lay_date)
+               AS trailing_lay_rate,
+           min(avg_temp) AS avg_temp, min(avg_humidity) AS avg_humidity, min(avg_pressure) AS avg_pressure
+    FROM ({DAILY_EGGS_WITH_WEATHER_SQL}) today GROUP BY city, lay_date"""
+
+
 def egg_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How lay rates correlate with temperature, humidity and pressure up to three days before."""
     return eggs.weather_correlation(read_hen_days(spark, data_dir), read_daily_weather(spark, data_dir))

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from roostcast.plans import shared_sql as sql
-from roostcast.plans.topics import WINDOW_CHANGELOG_SQL
+from roostcast.plans.topics import WINDOW_AVERAGES_SQL, WINDOW_CHANGELOG_SQL
 from roostcast.schemas import AGGREGATE_TOPIC, AVERAGES, RAW_TOPIC
 from roostcast.sources.folders import work_folder
 from roostcast.sources.topics import FolderLog, archived_log
@@ -27,9 +27,7 @@ def stream_window_averages(spark: SparkSession, data_dir: str, work_dir: str | N
     return job.catch_up(archived_log(spark, data_dir)).result()
 
 
-STREAM_WINDOW_AVERAGES_SQL = f"""
-    SELECT city, window_start, window_end, {sql.WINDOW_AVERAGES}, count(*) AS reading_count
-    FROM {sql.KEYED_READINGS} GROUP BY ALL"""
+STREAM_WINDOW_AVERAGES_SQL = WINDOW_AVERAGES_SQL
 
 
 def stream_windows_with_grace(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -2,16 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roostcast.operators import delivery, reconcile, sketches
+from roostcast.operators import delivery, reconcile, sketches, windows
 from roostcast.operators.messages import keyed_messages, readings_by_key
-from roostcast.operators.windows import running_averages
 from roostcast.plans import shared_sql as sql
 from roostcast.sources.inputs import read_for_decoding, read_table
 
 
+def window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5-minute averages of the whole raw topic in one batch, for backfills that need no changelog."""
+    return windows.window_averages(readings_by_key(read_for_decoding(spark, data_dir, "topic_messages")))
+
+
+WINDOW_AVERAGES_SQL = f"""
+    SELECT city, window_start, window_end, {sql.WINDOW_AVERAGES}, count(*) AS reading_count
+    FROM {sql.KEYED_READINGS} GROUP BY ALL"""
+
+
 def window_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full changelog of the 5-minute averages: each window's running result after every reading."""
-    return running_averages(readings_by_key(read_for_decoding(spark, data_dir, "topic_messages")))
+    return windows.running_averages(readings_by_key(read_for_decoding(spark, data_dir, "topic_messages")))
 
 
 WINDOW_CHANGELOG_SQL = f"""

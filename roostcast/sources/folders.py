@@ -61,6 +61,15 @@ class Folder:
         if not system.rename(path, target._resolve()[1]):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def merge_into(self, target: "Folder") -> None:
+        """Move this folder's visible contents into ``target``, whole subfolders at once where they are new."""
+        for entry in self.glob("[^_.]*"):
+            destination = target / entry.name
+            if destination.exists():
+                entry.merge_into(destination)
+            else:
+                entry.move_to(destination)
+
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller itself made in this run."""
         system, path = self._resolve()

@@ -13,7 +13,6 @@ from roostcast.schemas import AGGREGATE_TOPIC, LAKE_LINE, RAW_TOPIC
 from roostcast.sources.folders import Folder
 from roostcast.sources.tables import no_rows
 
-HOUR_PATTERN = "/".join(f"{key}=*" for key in FOLDER_KEYS)
 FILE_COLUMNS = "json_text STRING, " + ", ".join(f"{key} STRING" for key in FOLDER_KEYS)
 
 # The catalog name of each topic's table, and the SQL that decodes its lines into the declared columns.
@@ -97,9 +96,7 @@ class Lake:
         writer = lines.select(one_line, *FOLDER_KEYS).hint("rebalance", *FOLDER_KEYS).write
         batch = self.root / "batches" / topic / label
         written_now = batch.write_once(writer.partitionBy(*FOLDER_KEYS).text)
-        for file in batch.glob(f"{HOUR_PATTERN}/part-*"):
-            hour = "/".join(file.parent.path.split("/")[-len(FOLDER_KEYS) :])
-            file.move_to((self.topic_folder(topic) / hour).create() / f"{file.name.removesuffix('.txt')}.json")
+        batch.merge_into(self.topic_folder(topic).create())
         if written_now:
             for emptied in batch.glob(f"{FOLDER_KEYS[0]}=*"):
                 emptied.remove()

@@ -106,6 +106,7 @@ class VersionedTable:
             self._commit(rows, "full", label, partitions)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
+        """Add changes, which must already be combined among themselves."""
         if label in self.labels():
             return
         self._commit(rows, "changes", label)
@@ -148,7 +149,7 @@ class VersionedTable:
         return [_Version.of(folder) for folder in self.folder.glob("version=*")]
 
     def _live(self) -> tuple[list[Folder], list[Folder]]:
-        """The folders in force: those of settled partitions, and those of partitions with changes."""
+        """The folders in force: those that hold a partition alone, and those that have to be combined."""
         partitions = defaultdict(list)
         for folder in self.folder.glob(f"version=*/{self.partition_by}=*" if self.partition_by else "version=*"):
             history = partitions[folder.name if self.partition_by else None]
@@ -157,7 +158,7 @@ class VersionedTable:
             history.append(folder)
         settled, changed = [], []
         for history in partitions.values():
-            (settled if self._version_of(history[-1]).kind == "full" else changed).extend(history)
+            (settled if len(history) == 1 else changed).extend(history)
         return settled, changed
 
     def _superseded(self) -> list[_Version]:

@@ -111,7 +111,7 @@ class UpdateFeed(StreamJob):
         with cached(batch) as readings:
             added = as_totals(readings, self.size).withColumn("day", utc_date("window_start"))
             days = [row.day for row in added.select("day").distinct().collect()]
-            earlier = self.totals.read().where(F.col("day").isin(days))
+            earlier = self.totals.read().where(F.col("day").isin(days)).join(added, list(WINDOW_KEY), "semi")
             self.feed.append(running_averages(readings, self.size, earlier), label)
             for subscriber in self.subscribers:
                 subscriber(self.feed.read(label), label)

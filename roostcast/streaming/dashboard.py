@@ -3,6 +3,8 @@
 "Latest" means last to arrive here, even if that message carries an older observation.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,16 +65,18 @@ class CurrentConditions(StreamJob):
 class _Buffer(StreamJob):
     """Holds each city's last ``size`` messages in a table, evicting the oldest arrivals.
 
-    Unlike state kept by a per-key function, this cuts a busy city down before the shuffle.
+    Unlike state kept by a per-key function, this cuts a busy city down before the shuffle, and does not write
+    a city's whole buffer again for every new message.
     """
 
     def __init__(self, folder: Folder, schema: str, size: int):
         super().__init__(folder)
-        self.size = size
-        self.buffer = VersionedTable(folder / "buffer", f"{POSITION_COLUMNS}, city STRING, {schema}")
+        self.buffer = VersionedTable(
+            folder / "buffer", f"{POSITION_COLUMNS}, city STRING, {schema}", combine=partial(last_arrivals, count=size)
+        )
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.buffer.replace(last_arrivals(batch.unionByName(self.buffer.read()), self.size), label)
+        self.buffer.upsert(self.buffer.combine(batch), label)
 
 
 class RecentReadings(_Buffer):

@@ -1,6 +1,7 @@
 """Windowed averages with bounded state, which account for every reading that comes too late."""
 
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from roostcast.sources.folders import Folder, cached
 from roostcast.sources.tables import AppendTable, VersionedTable
 from roostcast.streaming.job import StreamJob
 
-# One topic partition's share of a window, with the time of its newest reading.
-WINDOW_SHARE = f"partition_no INT, city STRING, window_start TIMESTAMP, record_ts TIMESTAMP, {TOTAL_COLUMNS}"
+# One topic partition's share of a window.
+WINDOW_SHARE = f"partition_no INT, city STRING, window_start TIMESTAMP, {TOTAL_COLUMNS}"
 DROPPED_READING = f"{POSITION_COLUMNS}, record_ts TIMESTAMP, city STRING, {MAIN_MEASURE_COLUMNS}"
 
 
@@ -30,40 +31,35 @@ class GraceWindows(StreamJob):
     """Closes a window once its topic partition has seen a reading ``grace`` or more past the window's end.
 
     Spark's watermark cannot do this job: it is shared by all partitions, moves only between batches, and
-    discards late rows unseen. Here each partition has its own clock, which moves with every reading. Closed
-    windows leave the state for an append-only table, and readings for them go to ``dropped``.
+    discards late rows unseen. Here each partition has its own clock, which moves with every reading, and
+    readings for closed windows go to ``dropped``. Every ``release_every`` batches, starting with the first of
+    a run, the closed windows leave the state for an append-only table; other batches only add their own rows.
     """
 
-    def __init__(self, folder: Folder, size: timedelta = WINDOW_SIZE, grace: timedelta = DAY):
+    def __init__(self, folder: Folder, size: timedelta = WINDOW_SIZE, grace: timedelta = DAY, release_every: int = 30):
         super().__init__(folder)
-        self.size, self.grace = size, grace
-        self.open = VersionedTable(folder / "open", WINDOW_SHARE)
+        self.size, self.grace, self.release_every = size, grace, release_every
+        self.clocks = VersionedTable(folder / "clocks", "partition_no INT, before_batch TIMESTAMP, clock TIMESTAMP")
+        self.open = VersionedTable(folder / "open", WINDOW_SHARE, combine=_add_up)
         self.closed = AppendTable(folder / "closed", WINDOW_SHARE)
         self.dropped = AppendTable(folder / "dropped", DROPPED_READING)
+        self._batches = count()
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return readings_by_key(messages)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        still_open = self.open.read()
+        if label in self.open.labels():
+            return
         with cached(batch) as readings:
-            timed = running_totals(readings, ["partition_no"], ["msg_offset"], {"record_ts": MAX}, _clocks(still_open))
-            too_late = self._closed_at("running_record_ts", floor_time("record_ts", self.size))
-            self.dropped.append(timed.where(too_late).drop("running_record_ts"), label)
-
+            clocks = self._advance_clocks(readings, label)
+            self.dropped.append(readings.join(self._too_late(readings, clocks), list(POSITION), "semi"), label)
             accepted = readings.join(self.dropped.read(label), list(POSITION), "anti")
-            shares = (
-                as_totals(accepted, self.size, keep=["partition_no", "record_ts"])
-                .unionByName(still_open)
-                .groupBy("partition_no", *WINDOW_KEY)
-                .agg(F.max("record_ts").alias("record_ts"), *summed_totals())
-            )
-            clocks = _clocks(readings.unionByName(still_open, allowMissingColumns=True)).toDF("partition_no", "clock")
-            with cached(shares.join(clocks, "partition_no")) as windows:
-                closed = self._closed_at("clock", F.col("window_start"))
-                self.closed.append(windows.where(closed).drop("clock"), label)
-                # The state moves on last, so that a replay finds it as it was before the batch.
-                self.open.replace(windows.where(~closed).drop("clock"), label)
+            shares = as_totals(accepted, self.size, keep=["partition_no"])
+            if next(self._batches) % self.release_every:
+                self.open.upsert(_add_up(shares), label)
+            else:
+                self._release(_add_up(shares.unionByName(self.open.read())), clocks, label)
 
     def result(self) -> DataFrame:
         """Every window, closed or open, with the number of readings that it had to drop."""
@@ -79,10 +75,29 @@ class GraceWindows(StreamJob):
             .select(*window_from_totals(self.size), "dropped_count")
         )
 
+    def _advance_clocks(self, readings: DataFrame, label: str) -> DataFrame:
+        """Each partition's newest time before and after the batch. Both are saved, as a replay needs both."""
+        earlier = self.clocks.read().withColumn("before_batch", F.col("clock"))
+        times = readings.selectExpr("partition_no", "record_ts AS clock").unionByName(earlier, allowMissingColumns=True)
+        newest = (F.max(name).alias(name) for name in ("before_batch", "clock"))
+        self.clocks.replace(times.groupBy("partition_no").agg(*newest), label)
+        return self.clocks.read()
+
+    def _too_late(self, readings: DataFrame, clocks: DataFrame) -> DataFrame:
+        earlier = clocks.selectExpr("partition_no", "before_batch AS record_ts")
+        times = readings.select(*POSITION, "record_ts")
+        timed = running_totals(times, ["partition_no"], ["msg_offset"], {"record_ts": MAX}, earlier)
+        return timed.where(self._closed_at("running_record_ts", floor_time("record_ts", self.size)))
+
+    def _release(self, shares: DataFrame, clocks: DataFrame, label: str) -> None:
+        closed = self._closed_at("clock", F.col("window_start"))
+        with cached(shares.join(clocks, "partition_no")) as windows:
+            self.closed.append(windows.where(closed).select(*shares.columns), label)
+            self.open.replace(windows.where(~closed).select(*shares.columns), label)
+
     def _closed_at(self, clock: str, window_start: Column) -> Column:
         return F.unix_micros(clock) - F.unix_micros(window_start) >= micros(self.size + self.grace)
 
 
-def _clocks(rows: DataFrame) -> DataFrame:
-    """Each partition's newest time. Its newest reading is always in an open window, so the state has it."""
-    return rows.groupBy("partition_no").agg(F.max("record_ts").alias("record_ts"))
+def _add_up(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("partition_no", *WINDOW_KEY).agg(*summed_totals())

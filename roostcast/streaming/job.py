@@ -1,16 +1,18 @@
 """What all streaming jobs share: one folder for progress and outputs, and batches that can be replayed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roostcast.functions.clock import interval
 from roostcast.schemas import RAW_TOPIC
+from roostcast.session import runs_on_one_machine
 from roostcast.sources.folders import Folder, cached
 from roostcast.sources.topics import MessageSource
 
@@ -75,10 +77,25 @@ def start_batches(
             write(batch, label)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(deliver)
-        .option("checkpointLocation", checkpoint.path)
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_sized_for_one_machine(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(deliver)
+            .option("checkpointLocation", checkpoint.path)
+            .trigger(**trigger)
+            .start()
+        )
+
+
+@contextmanager
+def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """Give a local query one state store per core instead of Spark's 200, unless the session has chosen."""
+    setting = "spark.sql.shuffle.partitions"
+    applies = runs_on_one_machine(spark) and spark.conf.get(setting, None) is None
+    if applies:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if applies:
+            spark.conf.unset(setting)

@@ -33,6 +33,13 @@ def test_a_plan_can_be_exported(run, awkward_dir, tmp_path):
     assert pd.read_csv(exported).total_readings[0] == len(pd.read_parquet(f"{awkward_dir}/stored_readings.parquet"))
 
 
+def test_a_plans_period_can_be_set(run, awkward_dir):
+    shown = run("run", "lake_range_scan", awkward_dir, "--set", "start=2025-04-01T04:00", "--set", "end=2025-04-02")
+    assert "Ōrere" in shown
+    with pytest.raises(SystemExit, match="no date or time called begin"):
+        run("run", "lake_range_scan", awkward_dir, "--set", "begin=2025-04-01")
+
+
 def test_a_deployment_from_polls_to_reports(run, spark, awkward_dir, tmp_path):
     run("flow", f"{awkward_dir}/stations.parquet", "--responses", f"{awkward_dir}/api_responses.parquet")
     run("stream", "averages", "consumers", "recent_windows", "--catch-up")

@@ -24,7 +24,7 @@ def values(spark):
 
 def landed(lake: Lake) -> list[str]:
     """The cities in the lake, as a reader other than Spark finds them."""
-    files = Path(lake.topic_folder(RAW_TOPIC).path).glob("year=*/month=*/day=*/hour=*/*.json")
+    files = Path(lake.topic_folder(RAW_TOPIC).path).glob("year=*/month=*/day=*/hour=*/part-*")
     return sorted(json.loads(line)["city"] for file in files for line in file.read_text().splitlines())
 
 
