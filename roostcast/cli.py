@@ -6,15 +6,14 @@ import logging
 import signal
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time, timedelta
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roostcast.functions.clock import DAY
 from roostcast.jobs.compaction import CompactedLake
-from roostcast.jobs.flow import republish, run_flow
-from roostcast.jobs.producer import Poll, Producer
+from roostcast.jobs.flow import Flow, republish
+from roostcast.jobs.producer import Producer, live_polls
 from roostcast.jobs.snapshot import summarise, take_snapshot
 from roostcast.operators.polls import MAX_ATTEMPTS
 from roostcast.plans.catalog import PLANS
@@ -84,25 +83,21 @@ def run_plan(args: argparse.Namespace) -> None:
 def produce(args: argparse.Namespace) -> None:
     """Poll the weather service for every station and publish the readings."""
     spark, settings = _deployment()
-    producer = Producer(settings.jobs(spark) / "producer", settings.log(spark))
-    poll, stations = _polling(spark, settings, args)
     if args.every:
-        producer.start(poll, stations, args.every).awaitTermination()
+        run_together({"producer": _producer(spark, settings, args)}, settings.log(spark), args.every)
     else:
-        producer.run(poll, stations, args.label)
+        _producer(spark, settings, args).run(settings.log(spark), args.label)
 
 
 def flow(args: argparse.Namespace) -> None:
     """Run every stage: the producer, the 5-minute averages, both lake sinks and the loader."""
     spark, settings = _deployment()
-    log = settings.log(spark)
-    producer = Producer(settings.jobs(spark) / "producer", log)
-    poll, stations = _polling(spark, settings, args)
+    producer = _producer(spark, settings, args)
+    stages = Flow(settings.jobs(spark), producer, settings.log(spark), settings.store(spark), settings.lake(spark))
     if args.every:
-        producer.start(poll, stations, args.every)
+        stages.run_every(args.every)
     else:
-        producer.run(poll, stations, args.label)
-    run_flow(settings.jobs(spark), log, settings.store(spark), settings.lake(spark), args.every)
+        stages.run_once(args.label)
 
 
 def stream(args: argparse.Namespace) -> None:
@@ -221,12 +216,12 @@ def _deployment() -> tuple[SparkSession, Settings]:
     return build_session(), settings
 
 
-def _polling(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> tuple[Poll, DataFrame]:
-    stations = spark.read.schema(STATION).parquet(args.stations)
+def _producer(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Producer:
+    folder, stations = settings.jobs(spark) / "producer", spark.read.schema(STATION).parquet(args.stations)
     if args.responses:
-        return lambda _: spark.read.schema(RESPONSE).parquet(args.responses), stations
+        return Producer(folder, stations, lambda _: spark.read.schema(RESPONSE).parquet(args.responses))
     service = WeatherService(HttpTransport(settings.service_url), args.attempts)
-    return partial(service.poll, stations), stations
+    return Producer(folder, stations, live_polls(service, stations, folder / "responses"))
 
 
 def _stream_job(name: str, spark: SparkSession, settings: Settings, start: str | datetime) -> StreamJob:

@@ -24,6 +24,10 @@ def micros(value: timedelta | datetime) -> int:
     return span // timedelta(microseconds=1)
 
 
+def from_micros(since_epoch: int) -> datetime:
+    return EPOCH + timedelta(microseconds=since_epoch)
+
+
 def interval(span: timedelta) -> str:
     """A duration in the text form that Spark's windows, watermarks and triggers take."""
     return f"{micros(span)} microseconds"

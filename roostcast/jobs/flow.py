@@ -1,9 +1,10 @@
-"""Everything downstream of the producer, wired together: averaging, the lake sinks and the loader."""
+"""The whole flow from polls to storage, and the way back from the store to the aggregate topic."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from roostcast.jobs.producer import Producer
 from roostcast.operators.messages import encode_updates
 from roostcast.schemas import AGGREGATE_TOPIC
 from roostcast.sources.folders import Folder
@@ -14,15 +15,23 @@ from roostcast.streaming.averages import WindowPublisher
 from roostcast.streaming.consumers import run_together, storage_consumers
 
 
-def run_flow(folder: Folder, log: MessageLog, store: Store, lake: Lake, every: timedelta | None = None) -> None:
-    """Run all stages at an interval or, with None, until they have caught up. Each keeps its own progress."""
-    averages = WindowPublisher(folder / "averages", log)
-    consumers = storage_consumers(folder, store, lake)
-    if every is None:
-        averages.catch_up(log)
-        run_together(consumers, log)
-    else:
-        run_together({"averages": averages, **consumers}, log, every)
+class Flow:
+    """The producer, the 5-minute averages, both lake sinks and the loader, each with its own progress."""
+
+    def __init__(self, folder: Folder, producer: Producer, log: MessageLog, store: Store, lake: Lake):
+        self.producer, self.log = producer, log
+        self.averages = WindowPublisher(folder / "averages", log)
+        self.consumers = storage_consumers(folder, store, lake)
+
+    def run_once(self, label: str) -> None:
+        """Poll once, and let each later stage catch up."""
+        self.producer.run(self.log, label)
+        self.averages.catch_up(self.log)
+        run_together(self.consumers, self.log)
+
+    def run_every(self, every: timedelta) -> None:
+        """Run all stages at an interval until interrupted."""
+        run_together({"producer": self.producer, "averages": self.averages, **self.consumers}, self.log, every)
 
 
 def republish(stored_updates: DataFrame, log: MessageLog, label: str) -> DataFrame:

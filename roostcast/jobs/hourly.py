@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roostcast.functions.clock import HOUR, floor_time, micros, utc_date
+from roostcast.functions.clock import HOUR, floor_time, from_micros, micros, utc_date
 from roostcast.functions.measures import finite
 from roostcast.operators.windows import TOTAL_COLUMNS, contributions, mean_from_totals, summed_totals
 from roostcast.schemas import MAIN_MEASURES
@@ -16,26 +16,23 @@ from roostcast.sources.tables import VersionedTable
 class HourlyStats:
     """Keeps sums, counts and extremes, so a late reading corrects its hour without a rebuild.
 
-    Each load takes the readings of one span of insert times. Its number and the end of its span are the label
-    of the version that it writes, so the rows and the record of progress are committed together.
+    Each load takes the readings of one span of insert times. The end of that span is the label of the
+    version that it writes, so the rows and the record of progress are committed together.
     """
 
     def __init__(self, folder: Folder):
         self.table = VersionedTable(
             folder,
             f"city STRING, hour_start TIMESTAMP, {TOTAL_COLUMNS}, min_temp DOUBLE, max_temp DOUBLE, "
-            "first_load INT, last_load INT, day DATE",
+            "first_load TIMESTAMP, last_load TIMESTAMP, day DATE",
             partition_by="day",
             combine=_add_up,
         )
 
-    def progress(self) -> tuple[int, int | None]:
-        """The number of loads so far, and the insert time in epoch microseconds before which all is loaded."""
+    def loaded_until(self) -> datetime | None:
+        """The insert time before which every reading is loaded; None before the first load."""
         labels = self.table.labels()
-        if not labels:
-            return 0, None
-        load, until = labels[-1].split("-until")
-        return int(load), int(until)
+        return from_micros(int(labels[-1])) if labels else None
 
     def refresh(self, readings: DataFrame, until: datetime | None = None) -> None:
         """Merge the readings inserted since the last load and before ``until``, by default all of them.
@@ -43,17 +40,13 @@ class HourlyStats:
         Readings without an insert time belong to the first load. While writers are running, pass an ``until``
         by which all their inserts have committed.
         """
-        loads, start = self.progress()
-        if until is None:
-            end = (readings.agg(F.max(F.unix_micros("ingested_at"))).first()[0] or 0) + 1
-        else:
-            end = micros(until)
-        if start is not None and end <= start:
+        start = self.loaded_until()
+        end = until or from_micros((readings.agg(F.max(F.unix_micros("ingested_at"))).first()[0] or 0) + 1)
+        if start and end <= start:
             return
 
         inserted = F.col("ingested_at")
-        is_new = inserted < _instant(end)
-        is_new = is_new | inserted.isNull() if start is None else is_new & (inserted >= _instant(start))
+        is_new = (inserted >= start) & (inserted < end) if start else inserted.isNull() | (inserted < end)
         rows = (
             readings.where(is_new)
             .withColumns({measure: finite(measure) for measure in MAIN_MEASURES})
@@ -63,18 +56,18 @@ class HourlyStats:
                 utc_date("observed_at").alias("day"),
                 *contributions(),
                 *(F.col("temperature_c").alias(name) for name in ("min_temp", "max_temp")),
-                *(F.lit(loads + 1).alias(name) for name in ("first_load", "last_load")),
+                *(F.lit(end).alias(name) for name in ("first_load", "last_load")),
             )
         )
         # The first load spans all history, so it is gathered by day; later ones are small.
-        write = self.table.upsert if loads else self.table.replace
-        write(_add_up(rows), f"{loads + 1}-until{end}")
+        write = self.table.upsert if start else self.table.replace
+        write(_add_up(rows), str(micros(end)))
 
-    def read(self, since_load: int) -> DataFrame:
-        """The statistics, with what the loads after number ``since_load`` did to each hour."""
+    def read(self, since: datetime) -> DataFrame:
+        """The statistics, with what the loads that went beyond the insert time ``since`` did to each hour."""
         action = (
-            F.when(F.col("last_load") <= since_load, "kept")
-            .when(F.col("first_load") > since_load, "inserted")
+            F.when(F.col("last_load") <= since, "kept")
+            .when(F.col("first_load") > since, "inserted")
             .otherwise("updated")
         )
         return self.table.read().select(
@@ -90,10 +83,6 @@ class HourlyStats:
         )
 
 
-def _instant(epoch_micros: int) -> Column:
-    return F.timestamp_micros(F.lit(epoch_micros))
-
-
 def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("city", "hour_start", "day").agg(
         *summed_totals(),

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import timedelta
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,16 +16,22 @@ from roostcast.sources.topics import MessageLog
 from roostcast.streaming.job import start_batches
 
 POLL_INTERVAL = timedelta(seconds=30)
+SENT_MESSAGE = "poll_id BIGINT, msg_key BINARY, msg_value BINARY, record_ts TIMESTAMP"
+FAILED_POLL = "poll_id BIGINT, city STRING, record_ts TIMESTAMP, http_status INT, reason STRING"
 
-# From the label of a run to its calls of the service, as ``schemas.RESPONSE``.
+# From the label of a run to the record of its calls, as ``schemas.RESPONSE``.
 Poll = Callable[[str], DataFrame]
 
 
-def record_polls(service: WeatherService, stations: DataFrame, folder: Folder) -> DataFrame:
-    """Poll every station once without publishing, add the calls to a table, and return them."""
-    responses, label = AppendTable(folder, RESPONSE), uuid4().hex
-    responses.append(service.poll(stations, label), label)
-    return responses.read(label)
+def live_polls(service: WeatherService, stations: DataFrame, folder: Folder) -> Poll:
+    """Polls that call the service once per label and station, and record every attempt in a table."""
+    responses = AppendTable(folder, RESPONSE)
+
+    def poll(label: str) -> DataFrame:
+        responses.append(service.poll(stations, label), label)
+        return responses.read(label)
+
+    return poll
 
 
 class Producer:
@@ -36,30 +41,20 @@ class Producer:
     under the same label sends the very same messages.
     """
 
-    def __init__(self, folder: Folder, log: MessageLog):
-        self.folder, self.log = folder, log
-        self.responses = AppendTable(folder / "responses", RESPONSE)
-        self.sent = AppendTable(
-            folder / "sent", "poll_id BIGINT, msg_key BINARY, msg_value BINARY, record_ts TIMESTAMP"
-        )
-        self.failed = Quarantine(
-            folder / "failed", "poll_id BIGINT, city STRING, record_ts TIMESTAMP, http_status INT, reason STRING"
-        )
+    def __init__(self, folder: Folder, stations: DataFrame, poll: Poll):
+        self.folder, self.stations, self.poll = folder, stations, poll
+        self.sent = AppendTable(folder / "sent", SENT_MESSAGE)
+        self.failed = Quarantine(folder / "failed", FAILED_POLL)
 
-    def publish(self, responses: DataFrame, stations: DataFrame, label: str) -> None:
-        """Publish the readings in recorded responses, and return once all are delivered."""
-        with cached(flatten_polls(responses, stations)) as polls:
+    def run(self, log: MessageLog, label: str) -> None:
+        """Poll once, publish the readings, and return when all of them are delivered."""
+        with cached(flatten_polls(self.poll(label), self.stations)) as polls:
             self.sent.append(encode_readings(polls.where("reason IS NULL"), keep=["poll_id"]), label)
             failed = polls.where("reason IS NOT NULL").select("poll_id", "city", "record_ts", "http_status", "reason")
             self.failed.append(failed, label)
-        self.log.publish(RAW_TOPIC, self.sent.read(label), label, order=["record_ts", "poll_id"])
-
-    def run(self, poll: Poll, stations: DataFrame, label: str) -> None:
-        """Poll once, record the calls, and publish their readings."""
-        self.responses.append(poll(label), label)
-        self.publish(self.responses.read(label), stations, label)
+        log.publish(RAW_TOPIC, self.sent.read(label), label, order=["record_ts", "poll_id"])
 
-    def start(self, poll: Poll, stations: DataFrame, every: timedelta = POLL_INTERVAL) -> StreamingQuery:
+    def start(self, log: MessageLog, every: timedelta = POLL_INTERVAL) -> StreamingQuery:
         """Repeat ``run`` at an interval. A run that was cut short is finished first."""
         ticks = self.folder.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return start_batches(ticks, lambda _, label: self.run(poll, stations, label), self.folder / "checkpoint", every)
+        return start_batches(ticks, lambda _, label: self.run(log, label), self.folder / "checkpoint", every)

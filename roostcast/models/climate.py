@@ -35,8 +35,9 @@ def cluster_cities(observed: DataFrame, clusters: int = 4, min_observations: int
     if not axes:
         return climates.withColumn("cluster_no", F.lit(0))
     points = climates.withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+    # An outlier can use up a whole seeding step, so there is one step for each centre.
+    k_means = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_no")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def anomaly_scores(observed: DataFrame, min_observations: int = 48, threshold: float = 16) -> DataFrame:

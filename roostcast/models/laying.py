@@ -24,17 +24,17 @@ class LayingForecast:
 
 
 def weather_inputs(comfort: Comfort = HENS) -> dict[str, Column]:
-    """How far a day went past each comfort threshold. Heat and cold get their own, as both harm laying."""
+    """How far a day reached into each uncomfortable band. Heat and cold get their own, as both harm laying."""
 
-    def excess(amount: Column) -> Column:
+    def depth(amount: Column) -> Column:
         return F.greatest(amount, F.lit(0.0))
 
     return {
-        "degrees_above_warm": excess(F.col("max_temp") - comfort.warm_above),
-        "degrees_above_heat_stress": excess(F.col("max_temp") - comfort.heat_stress_above),
-        "degrees_below_cold": excess(comfort.cold_below - F.col("min_temp")),
-        "degrees_below_freezing": excess(comfort.freezing_below - F.col("min_temp")),
-        "humidity_above_mild": excess(F.col("avg_humidity") - MILD_HUMIDITY_PCT),
+        "heat_stress_degrees": depth(F.col("max_temp") - comfort.heat_stress_above),
+        "warm_degrees": depth(F.least("max_temp", F.lit(comfort.heat_stress_above)) - comfort.warm_above),
+        "cold_degrees": depth(comfort.cold_below - F.greatest("min_temp", F.lit(comfort.freezing_below))),
+        "freezing_degrees": depth(comfort.freezing_below - F.col("min_temp")),
+        "damp_points": depth(F.col("avg_humidity") - MILD_HUMIDITY_PCT),
     }
 
 

@@ -1,10 +1,12 @@
 """Polls of the weather service, and the flow that starts with them."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roostcast.jobs.flow import run_flow
-from roostcast.jobs.producer import Producer, record_polls
+from roostcast.jobs.flow import Flow
+from roostcast.jobs.producer import Producer, live_polls
 from roostcast.operators import polls
 from roostcast.operators.changelog import final_updates
 from roostcast.operators.messages import decode_readings
@@ -21,12 +23,15 @@ from roostcast.sources.topics import FolderLog
 def poll_live_service(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Call the live weather service once for every station, with retries, and record the responses."""
     stations = read_table(spark, data_dir, "stations")
-    return record_polls(WeatherService(HttpTransport()), stations, work_folder(spark, work_dir, "responses"))
+    poll = live_polls(WeatherService(HttpTransport()), stations, work_folder(spark, work_dir, "responses"))
+    return poll(uuid4().hex)
 
 
 def poll_and_publish_readings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish a reading, keyed by city, for every successful recorded poll, and show each message."""
-    producer = _publish_recorded_polls(work_folder(spark, work_dir, "publishing"), data_dir)
+    folder = work_folder(spark, work_dir, "publishing")
+    producer = _producer_of_recorded_polls(folder / "producer", data_dir)
+    producer.run(FolderLog(folder / "log"), "recorded")
     messages = decode_readings(producer.sent.read().withColumn("topic", F.lit(RAW_TOPIC)))
     return messages.select("poll_id", F.hex("msg_key").alias("key_hex"), *READING_FIELDS, "record_ts")
 
@@ -39,7 +44,8 @@ def poll_to_stored_windows(spark: SparkSession, data_dir: str, work_dir: str | N
     """Run recorded polls through both topics into the lake and the store, and show the final windows."""
     folder = work_folder(spark, work_dir, "flow")
     store = ParquetStore(folder / "store")
-    run_flow(folder / "jobs", _publish_recorded_polls(folder, data_dir).log, store, Lake(folder / "lake"))
+    producer = _producer_of_recorded_polls(folder / "jobs" / "producer", data_dir)
+    Flow(folder / "jobs", producer, FolderLog(folder / "log"), store, Lake(folder / "lake")).run_once("recorded")
     return final_updates(store.read(AGGREGATES).select("id", "city", *UPDATE_FIELDS)).drop("id", "updates")
 
 
@@ -76,8 +82,6 @@ API_HEALTH_SQL = """
     FROM (SELECT DISTINCT * FROM api_responses) GROUP BY hour_start"""
 
 
-def _publish_recorded_polls(folder: Folder, data_dir: str) -> Producer:
-    producer = Producer(folder / "producer", FolderLog(folder / "log"))
+def _producer_of_recorded_polls(folder: Folder, data_dir: str) -> Producer:
     responses = read_for_decoding(folder.spark, data_dir, "api_responses")
-    producer.publish(responses, read_table(folder.spark, data_dir, "stations"), "recorded")
-    return producer
+    return Producer(folder, read_table(folder.spark, data_dir, "stations"), lambda _: responses)

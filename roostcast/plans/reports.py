@@ -197,9 +197,8 @@ def refresh_city_hourly_stats(
     readings = read_table(spark, data_dir, "stored_readings")
     stats = HourlyStats(work_folder(spark, work_dir, "city_hourly_stats"))
     stats.refresh(readings, until=first_until)
-    loads, _ = stats.progress()
     stats.refresh(readings)
-    return stats.read(since_load=loads)
+    return stats.read(since=first_until)
 
 
 REFRESH_CITY_HOURLY_STATS_SQL = f"""

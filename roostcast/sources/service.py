@@ -1,15 +1,17 @@
 """Calls to the weather service, made by the executors and recorded attempt by attempt."""
 
 import sys
-import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import urlencode
+from urllib.request import urlopen
 
 import pyarrow as pa
-import requests
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +40,12 @@ RESPONSE_BATCH = pa.schema(
 )
 
 
+@dataclass(frozen=True)
 class HttpTransport:
-    """Asks the service for the current measures at a station's coordinates, on one connection per thread."""
+    """Asks the service for the current measures at a station's coordinates."""
 
-    def __init__(self, url: str = SERVICE_URL, timeout_seconds: float = 10):
-        self.url = url
-        self.timeout_seconds = timeout_seconds
-        self._sessions: dict[int, requests.Session] = {}
+    url: str = SERVICE_URL
+    timeout_seconds: float = 10
 
     def __call__(self, station: Mapping, attempt: int) -> tuple[int | None, str | None]:
         query = {
@@ -53,14 +54,17 @@ class HttpTransport:
             "current": ",".join(SERVICE_FIELDS.values()),
             "timezone": STATION_ZONE,
         }
-        thread = threading.get_ident()
-        if thread not in self._sessions:
-            self._sessions[thread] = requests.Session()
         try:
-            answer = self._sessions[thread].get(self.url, params=query, timeout=self.timeout_seconds)
-        except requests.RequestException:
+            with self._open(f"{self.url}?{urlencode(query, safe=',/')}") as answer:
+                return answer.status, answer.read().decode("utf-8", errors="replace")
+        except (OSError, HTTPException):
             return None, None
-        return answer.status_code, answer.content.decode("utf-8", errors="replace")
+
+    def _open(self, url: str):
+        try:
+            return urlopen(url, timeout=self.timeout_seconds)
+        except HTTPError as refusal:
+            return refusal
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ import time
 from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from roostcast.sources.folders import Folder
 from roostcast.sources.lake import Lake
 from roostcast.sources.store import Store
 from roostcast.sources.topics import MessageSource
-from roostcast.streaming.job import StreamJob
 from roostcast.streaming.lake_sink import LakeSink
 from roostcast.streaming.loader import Loader
 
@@ -27,6 +27,10 @@ WATCH_SECONDS = 0.1
 NO_SECOND_BATCH = timedelta(days=36_500)
 
 
+class Startable(Protocol):
+    def start(self, log: MessageSource, every: timedelta | None) -> StreamingQuery: ...
+
+
 def storage_consumers(folder: Folder, store: Store, lake: Lake) -> dict[str, Loader | LakeSink]:
     """The loader and both lake sinks, each with its own progress."""
     return {
@@ -37,7 +41,7 @@ def storage_consumers(folder: Folder, store: Store, lake: Lake) -> dict[str, Loa
 
 
 def run_together(
-    jobs: Mapping[str, StreamJob], log: MessageSource, every: timedelta | None = None, one_batch: bool = False
+    jobs: Mapping[str, Startable], log: MessageSource, every: timedelta | None = None, one_batch: bool = False
 ) -> None:
     """Run jobs side by side: until caught up, at an interval until interrupted, or for ``one_batch`` each.
 

@@ -1,13 +1,15 @@
 """Kafka options, folder topics, the JDBC store and calls to the weather service. No server is involved."""
 
 from datetime import UTC, datetime, timedelta
+from io import BytesIO
 from threading import Event
 from types import SimpleNamespace
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
-import requests
 
-from roostcast.jobs.producer import Producer
+from roostcast.jobs.producer import Producer, live_polls
 from roostcast.plans import loading
 from roostcast.schemas import AGGREGATE_TOPIC, MESSAGE, RAW_TOPIC, RESPONSE, SERVICE_FIELDS, STATION, TOPICS
 from roostcast.settings import Settings
@@ -102,31 +104,34 @@ def test_retries_back_off_until_an_answer_stands(monkeypatch, statuses, pauses):
     assert slept == pauses
 
 
-def test_a_call_asks_for_all_measures_and_survives_a_timeout(monkeypatch):
-    calls = []
+def test_a_call_asks_for_all_measures_and_records_any_outcome(monkeypatch):
+    calls, failures = [], [HTTPError("", 503, "", {}, BytesIO(b"later")), TimeoutError()]
 
-    def get(session, url, params, timeout):
-        calls.append((params, timeout))
-        if len(calls) > 1:
-            raise requests.Timeout
-        return SimpleNamespace(status_code=200, content="°".encode())
+    def urlopen(url, timeout):
+        calls.append((url, timeout))
+        if failures:
+            raise failures.pop()
+        return addinfourl(BytesIO("°".encode()), {}, url, 200)
 
-    monkeypatch.setattr(requests.Session, "get", get)
+    monkeypatch.setattr(service, "urlopen", urlopen)
     transport = service.HttpTransport("https://weather.example/v1")
-    assert [transport({"lat": -40.5, "lon": 175.0}, attempt) for attempt in (1, 2)] == [(200, "°"), (None, None)]
+    answers = [transport({"lat": -40.5, "lon": 175.0}, attempt) for attempt in (1, 2, 3)]
+    assert answers == [(None, None), (503, "later"), (200, "°")]
     current = "temperature_2m,relative_humidity_2m,wind_speed_10m,precipitation,pressure_msl,cloud_cover"
-    assert calls[0] == ({"latitude": -40.5, "longitude": 175.0, "current": current, "timezone": "Pacific/Auckland"}, 10)
+    query = f"latitude=-40.5&longitude=175.0&current={current}&timezone=Pacific/Auckland"
+    assert calls[0] == (f"https://weather.example/v1?{query}", 10)
 
 
 def test_the_producer_publishes_good_polls_and_reports_the_others(spark, folder):
     answers = {"flaky": [(503, None), (200, ANSWER)], "down": [(None, None)] * 4, "garbled": [(200, "<html>")]}
     weather = service.WeatherService(lambda station, attempt: answers[station["city"]][attempt - 1], backoff_seconds=0)
     stations = frame(spark, STATION, [(city, -40.0, 175.0) for city in answers])
-    producer = Producer(folder / "producer", FolderLog(folder / "log"))
+    log = FolderLog(folder / "log")
+    producer = Producer(folder / "producer", stations, live_polls(weather, stations, folder / "responses"))
     for _ in range(2):
-        producer.run(lambda label: weather.poll(stations, label), stations, "once")
-    assert producer.responses.read().count() == 7
-    assert rows_of(producer.log.read([RAW_TOPIC]).select("msg_key")) == [(b"flaky",)]
+        producer.run(log, "once")
+    assert producer.poll("once").count() == 7
+    assert rows_of(log.read([RAW_TOPIC]).select("msg_key")) == [(b"flaky",)]
     failed = producer.failed.read().select("city", "reason")
     assert_same_rows(failed, [("down", "exhausted"), ("garbled", "bad_payload")])
 
@@ -141,8 +146,8 @@ def test_the_producer_repeats_on_a_schedule(spark, folder):
             raise InterruptedError("two runs are enough")
         return frame(spark, RESPONSE, [(len(labels), 1, "a", at("2025-04-07"), 200, 5, ANSWER)])
 
-    producer = Producer(folder / "producer", FolderLog(folder / "log"))
-    query = producer.start(poll, frame(spark, STATION, [("a", -40.0, 175.0)]), every=timedelta(milliseconds=10))
+    log, stations = FolderLog(folder / "log"), frame(spark, STATION, [("a", -40.0, 175.0)])
+    query = Producer(folder / "producer", stations, poll).start(log, every=timedelta(milliseconds=10))
     assert third_run.wait(120)
     query.stop()
-    assert producer.log.read([RAW_TOPIC]).count() == 2
+    assert log.read([RAW_TOPIC]).count() == 2

@@ -13,12 +13,20 @@ from roostcast.plans import models
 from roostcast.plans.inputs import read_daily_weather, read_hen_days, read_observations
 from roostcast.schemas import MAIN_MEASURE_COLUMNS
 from tests.compare import assert_same_rows, rows_of
+from tests.fortnight import fortnight_tables
 from tests.tables import at, frame, write_tables
 
 OBSERVATION = f"city STRING, observed_at TIMESTAMP, {MAIN_MEASURE_COLUMNS}"
 START = at("2025-03-01")
 
 
+@pytest.fixture(scope="module", params=["made up", "sample"])
+def weather_dir(request, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    return write_tables(tmp_path_factory.mktemp("fortnight"), **fortnight_tables())
+
+
 def as_pandas(result) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
@@ -67,8 +75,8 @@ def test_anomaly_scores_are_mahalanobis_distances(spark):
     assert_same_rows(climate.anomaly_scores(frame(spark, OBSERVATION, rows)), expected)
 
 
-def test_clusters_are_tight_and_settled(spark, sample_dir):
-    cities = as_pandas(models.station_climate_clusters(spark, sample_dir))
+def test_clusters_are_tight_and_settled(spark, weather_dir):
+    cities = as_pandas(models.station_climate_clusters(spark, weather_dir))
     means = cities[list(climate.MEANS)]
     points = (means - means.mean()) / means.std(ddof=0)
     centres = points.groupby(cities.cluster_no).mean()
@@ -85,13 +93,13 @@ def test_identical_climates_share_one_cluster(spark):
     assert_same_rows(clusters.select("city", "cluster_no"), [("a", 0), ("b", 0)])
 
 
-def test_temperature_forecast_beats_repeating_and_ignores_the_future(spark, sample_dir):
-    result = models.temperature_forecast(spark, sample_dir)
+def test_temperature_forecast_beats_repeating_and_ignores_the_future(spark, weather_dir):
+    result = models.temperature_forecast(spark, weather_dir)
     rows = as_pandas(result)
     assert np.isfinite(rows.forecast_c).all()
     assert (rows.forecast_c - rows.actual_c).abs().mean() <= 0.75 * (rows.temperature_c - rows.actual_c).abs().mean()
 
-    observed = read_observations(spark, sample_dir)
+    observed = read_observations(spark, weather_dir)
     known = as_pandas(observed.where("temperature_c IS NOT NULL")).set_index(["city", "observed_at"]).temperature_c
     assert len(rows) == (known.index.get_level_values(1) >= models.TEMPERATURE_FORECAST_START).sum()
     later = known.reindex(pd.MultiIndex.from_arrays([rows.city, rows.observed_at + timedelta(hours=3)]))
@@ -109,11 +117,11 @@ def test_a_night_runs_from_the_evening_hour_to_eight(spark):
     assert rows_of(forecast.nights(frame(spark, OBSERVATION, rows))) == [("a", at("2025-04-01").date(), -1.0, 3.0)]
 
 
-def test_frost_risk_beats_the_usual_share_and_ignores_the_future(spark, sample_dir):
-    observed, start = read_observations(spark, sample_dir), models.FROST_FORECAST_START
+def test_frost_risk_beats_the_usual_share_and_ignores_the_future(spark, weather_dir):
+    observed, start = read_observations(spark, weather_dir), models.FROST_FORECAST_START
     nights = as_pandas(forecast.nights(observed))
     share = (nights.lowest_c[nights.local_date < start] < 2).mean()
-    result = models.frost_risk_forecast(spark, sample_dir)
+    result = models.frost_risk_forecast(spark, weather_dir)
     rows = as_pandas(result)
     assert len(rows) == (nights.local_date >= start).sum()
     assert rows.risk.between(0, 1).all()
@@ -126,19 +134,19 @@ def test_frost_risk_beats_the_usual_share_and_ignores_the_future(spark, sample_d
     assert_same_rows(changed.where(first).drop("froze"), result.where(first).drop("froze"))
 
 
-def test_laying_model_beats_the_usual_share_and_ignores_the_future(spark, sample_dir, tmp_path):
-    days, weather = read_hen_days(spark, sample_dir), read_daily_weather(spark, sample_dir)
+def test_laying_model_beats_the_usual_share_and_ignores_the_future(spark, weather_dir, tmp_path):
+    days, weather = read_hen_days(spark, weather_dir), read_daily_weather(spark, weather_dir)
     start = models.LAYING_FORECAST_START
     measured = as_pandas(weather.where("avg_temp IS NOT NULL"))
     cases = as_pandas(days).merge(measured.assign(lay_date=measured.local_date + timedelta(days=1)))
     share = (cases.eggs[cases.lay_date < start] > 0).mean()
-    result = models.egg_lay_model(spark, sample_dir, str(tmp_path))
+    result = models.egg_lay_model(spark, weather_dir, str(tmp_path))
     rows = as_pandas(result)
     assert len(rows) == (cases.lay_date >= start).sum()
     assert ((rows.lay_chance - rows.laid) ** 2).mean() <= 0.95 * ((share - rows.laid) ** 2).mean()
 
     weights = pd.concat(map(pd.read_csv, tmp_path.glob("laying_model/effects-*/*.csv"))).set_index("input").weight
-    assert weights["degrees_above_warm"] < 0 and weights["degrees_below_cold"] < 0
+    assert weights["warm_degrees"] < 0 and weights["cold_degrees"] < 0
 
     other_days = days.withColumn("eggs", F.when(F.col("lay_date") < start, F.col("eggs")).otherwise(0))
     heat_wave = F.when(F.col("local_date") < start, F.col("max_temp")).otherwise(45.0)

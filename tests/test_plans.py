@@ -1,5 +1,7 @@
 """Every plan that has a DuckDB statement gives the same rows as it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from roostcast.plans import loading
@@ -31,9 +33,21 @@ ON_EMPTY_TABLES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward_dir):
+    """The selected comparisons, run side by side since small jobs mostly wait."""
+
+    def compare(name: str) -> int:
+        return assert_matches_sql(PLANS[name](spark, awkward_dir), plain_sql(name), awkward_dir)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert assert_matches_sql(PLANS[name](spark, awkward_dir), plain_sql(name), awkward_dir) > 0
+def test_on_awkward_rows(awkward_comparisons, name):
+    assert awkward_comparisons[name].result() > 0
 
 
 @pytest.mark.parametrize("name", ON_SAMPLE_TABLES)

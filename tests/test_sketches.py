@@ -1,6 +1,7 @@
 """Estimates stay within their error of the exact answers."""
 
 import numpy as np
+import pytest
 
 from roostcast.operators import sketches
 from roostcast.plans import shared_sql as sql
@@ -9,9 +10,14 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.tables import write_tables
 
 
-def test_quantiles_are_within_one_percent_of_their_rank(spark, sample_dir):
-    readings = run_sql(f"FROM {sql.FINITE_READINGS}", sample_dir).to_pandas()
-    estimates = rows_of(approx_daily_quantiles(spark, sample_dir))
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
+    readings = run_sql(f"FROM {sql.FINITE_READINGS}", data_dir).to_pandas()
+    estimates = rows_of(approx_daily_quantiles(spark, data_dir))
     assert len(estimates) == 3 * readings.local_date.nunique()
     for day, measure, count, *quantiles in estimates:
         values = readings[measure][readings.local_date == day].dropna()
@@ -21,12 +27,12 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, sample_dir):
             assert np.sum(values <= estimate) >= (share - 0.01) * count - 1
 
 
-def test_distinct_counts_are_within_five_percent(spark, sample_dir):
+def test_distinct_counts_are_within_five_percent(spark, data_dir):
     statement = f"""
         SELECT coalesce(local_date::VARCHAR, 'all'), count(*), count(DISTINCT city), count(DISTINCT (city, observed_at))
         FROM {sql.FINITE_READINGS} GROUP BY ROLLUP (local_date)"""
-    exact = sorted(rows_of(run_sql(statement, sample_dir)))
-    for found, wanted in zip(sorted(rows_of(approx_distinct_counts(spark, sample_dir))), exact, strict=True):
+    exact = sorted(rows_of(run_sql(statement, data_dir)))
+    for found, wanted in zip(sorted(rows_of(approx_distinct_counts(spark, data_dir))), exact, strict=True):
         assert found[:2] == wanted[:2]
         np.testing.assert_allclose(found[2:], wanted[2:], rtol=0.05)
 

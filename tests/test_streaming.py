@@ -102,6 +102,8 @@ def test_a_stop_after_one_batch_leaves_input_for_the_restart(folder):
     run_together({"job": job}, log, one_batch=True)
     assert job.result().count() == 1
     assert job.catch_up(log).result().count() == 2
+    run_together({"job": job}, log, one_batch=True)
+    assert job.result().count() == 2
 
 
 def test_one_failing_consumer_does_not_stop_the_others(folder):

@@ -1,6 +1,6 @@
 """Output tables: atomic writes, harmless repeats, and what may be removed."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -116,6 +116,6 @@ def test_a_late_reading_corrects_its_hour_once(spark, folder):
     readings, cutoff = frame(spark, STORED_READING, rows), datetime(2025, 4, 3, tzinfo=UTC)
     for until in (cutoff, cutoff, None, None, cutoff):
         HourlyStats(folder).refresh(readings, until)
-    assert HourlyStats(folder).progress()[0] == 2
+    assert HourlyStats(folder).loaded_until() == cutoff + timedelta(microseconds=1)
     expected = [("a", at("2025-04-01 10:00"), 2, 15.0, 10.0, 20.0, None, None, "updated")]
-    assert_same_rows(HourlyStats(folder).read(since_load=1), expected)
+    assert_same_rows(HourlyStats(folder).read(since=cutoff), expected)
