@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roostcast.functions.clock import DAY
+from roostcast.functions.clock import DAY, EPOCH
 from roostcast.jobs.compaction import CompactedLake
 from roostcast.jobs.flow import Flow, republish
 from roostcast.jobs.producer import Producer, live_polls
@@ -236,7 +236,8 @@ def _stream_job(name: str, spark: SparkSession, settings: Settings, start: str |
         case "aggregate_lake":
             return LakeSink(folder, settings.lake(spark), AGGREGATE_TOPIC)
         case "tail":
-            return Tail(folder, dict.fromkeys(TOPICS, start if isinstance(start, datetime) else datetime.now(UTC)))
+            join_at = {"earliest": EPOCH, "latest": datetime.now(UTC)}.get(start, start)
+            return Tail(folder, dict.fromkeys(TOPICS, join_at))
     job = VIEWS[name](folder)
     if name in SEEDS:
         job.seed(settings.store(spark).read(SEEDS[name]))

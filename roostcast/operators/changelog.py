@@ -46,22 +46,31 @@ def roll_up_hours(updates: DataFrame) -> DataFrame:
 def audit(updates: DataFrame, size: timedelta = WINDOW_SIZE) -> DataFrame:
     """Per city, how many updates are superseded, repeat a count, fall behind one or have wrong bounds."""
     off_grid = (floor_time("window_start", size) != F.col("window_start")) | (window_end(size) != F.col("window_end"))
-    checked = updates.select(*WINDOW_KEY, "id", "reading_count", off_grid.alias("off_grid"))
-    per_count = (
-        running_totals(checked, WINDOW_KEY, ["id"], {"reading_count": MAX})
-        .groupBy(*WINDOW_KEY, "reading_count")
+    per_city = (
+        updates.groupBy(*WINDOW_KEY, "reading_count")
+        .agg(F.count("*").alias("times"), F.count_if(off_grid).alias("off_grid"))
+        .groupBy("city")
         .agg(
-            F.count("*").alias("times"),
-            F.expr("count_if(running_reading_count > reading_count)").alias("behind"),
-            F.count_if("off_grid").alias("off_grid"),
+            F.sum("times").alias("updates"),
+            F.count_distinct("window_start").alias("windows"),
+            F.expr("sum(IF(reading_count IS NULL, 0, times - 1))").alias("repeats"),
+            F.expr("sum(IF(reading_count IS NULL, times, 0))").alias("null_counts"),
+            F.sum("off_grid").alias("bad_bounds"),
         )
     )
-    return per_count.groupBy("city").agg(
-        F.sum("times").alias("updates"),
-        F.count_distinct("window_start").alias("windows"),
-        (F.sum("times") - F.count_distinct("window_start")).alias("superseded"),
-        F.expr("sum(IF(reading_count IS NULL, 0, times - 1))").alias("repeats"),
-        F.sum("behind").alias("regressions"),
-        F.expr("sum(IF(reading_count IS NULL, times, 0))").alias("null_counts"),
-        F.sum("off_grid").alias("bad_bounds"),
+    behind = (
+        running_totals(updates.select(*WINDOW_KEY, "id", "reading_count"), WINDOW_KEY, ["id"], {"reading_count": MAX})
+        .where("running_reading_count > reading_count")
+        .groupBy("city")
+        .count()
+    )
+    return per_city.join(behind, "city", "left").selectExpr(
+        "city",
+        "updates",
+        "windows",
+        "updates - windows AS superseded",
+        "repeats",
+        "coalesce(count, 0) AS regressions",
+        "null_counts",
+        "bad_bounds",
     )

@@ -55,9 +55,9 @@ def running_totals(
     before = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = chunks.select(
         *place, *(total.over_rows(name).over(before).alias(f"carried_{name}") for name, total in totals.items())
-    )
+    ).dropna("all", subset=[f"carried_{name}" for name in totals])
 
-    return local.join(carried, place).select(
+    return local.join(carried, place, "left").select(
         *rows.columns,
         *(
             total.of_two(F.col(f"carried_{name}"), F.col(f"running_{name}")).alias(f"running_{name}")

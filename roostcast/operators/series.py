@@ -1,12 +1,13 @@
 """Time-series operators on each city's observations.
 
 Windows are partitioned by city and day, never by city alone, so a long or busy series spreads over many
-tasks. What a day needs from its neighbours is copied in or carried over as one summary row.
+tasks: observation times are whole seconds, which allows a city 86,400 observations a day however often it
+is polled. What a day needs from its neighbours is copied in or carried over as one summary row.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roostcast.functions.clock import DAY, HOUR, QUARTER_HOUR, micros, step_number, time_of_day
@@ -32,7 +33,7 @@ def with_margins(observed: DataFrame, before: timedelta = NO_TIME, after: timede
     return placed.withColumn("own", F.col("day") == step_number("observed_at", DAY))
 
 
-def city_day():
+def city_day() -> WindowSpec:
     """The observations of one city and day of ``with_margins``, by time in microseconds."""
     return Window.partitionBy("city", "day").orderBy(F.unix_micros("observed_at"))
 

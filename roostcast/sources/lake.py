@@ -1,7 +1,7 @@
 """The JSON lake: message values as lines under ``topics/<topic>/year=/month=/day=/hour=``."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ class Lake:
         """
         folders = []
         for number in range((start - EPOCH) // DAY, (end - EPOCH) // DAY + 1):
-            day = (EPOCH + number * DAY).astimezone(UTC)
+            day = EPOCH + number * DAY
             hours = [f"{hour:02d}" for hour in range(24) if start <= day + hour * HOUR < end]
             if hours:
                 pattern = f"year={day:%Y}/month={day:%m}/day={day:%d}/hour={{{','.join(hours)}}}"
@@ -91,7 +91,7 @@ class Lake:
         remaining files there for the replay, so even readers other than Spark never see a line twice.
         """
         # To JSON, a tab is the same as a line break: blank between tokens and illegal inside a string.
-        one_line = F.translate("json_text", "\r\n", "\t\t")
+        one_line = F.expr(r"replace(replace(json_text, '\r', '\t'), '\n', '\t')")
         # Rebalancing gives quiet hours one file each and splits a busy hour over many tasks.
         writer = lines.select(one_line, *FOLDER_KEYS).hint("rebalance", *FOLDER_KEYS).write
         batch = self.root / "batches" / topic / label

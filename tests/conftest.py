@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
-    session = build_session("roostcast-tests", "local[4]", options)
+    session = build_session("roostcast-tests", "local[4, 2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

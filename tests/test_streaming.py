@@ -3,18 +3,20 @@
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from roostcast.operators.messages import decode_updates
 from roostcast.plans import streams
 from roostcast.plans.catalog import plain_sql
-from roostcast.schemas import AGGREGATE_TOPIC, RAW_TOPIC
+from roostcast.schemas import AGGREGATE_TOPIC, MESSAGE, RAW_TOPIC
 from roostcast.sources.folders import Folder
 from roostcast.sources.inputs import read_table
 from roostcast.sources.lake import Lake
 from roostcast.sources.store import ParquetStore
-from roostcast.sources.topics import ArchivedLog, FolderLog
+from roostcast.sources.topics import ArchivedLog, FolderLog, archived_log
 from roostcast.streaming.averages import MovingAverages, UpdateFeed, WindowPublisher
 from roostcast.streaming.changes import NewObservations, StatusChanges
 from roostcast.streaming.consumers import account, run_together, storage_consumers
@@ -95,6 +97,24 @@ def test_consumers_neither_lose_nor_repeat_messages(interrupted, awkward_dir):
     assert_matches_sql(account(consumers), plain_sql("run_consumers_with_restart"), awkward_dir)
 
 
+def test_tasks_that_die_halfway_leave_no_second_copy(spark, awkward_dir, folder):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def stream(topics):
+        return archived_log(spark, awkward_dir).stream(topics).mapInArrow(die_on_first_attempt, MESSAGE)
+
+    jobs = {
+        "typed_reading_stream": TypedReadings(folder / "typed"),
+        "stream_window_averages": WindowPublisher(folder / "averages", FolderLog(folder / "published")),
+    }
+    run_together(jobs, SimpleNamespace(stream=stream))
+    for name, job in jobs.items():
+        assert_matches_sql(job.result(), plain_sql(name), awkward_dir)
+
+
 def test_a_stop_after_one_batch_leaves_input_for_the_restart(folder):
     for offset in range(2):
         deliver(folder, [raw_message(offset, reading())])
