@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roostcast.functions.measures import finite
 from roostcast.operators.observations import OBSERVATION_KEY, having
 from roostcast.schemas import MAIN_MEASURES
 from roostcast.sources.folders import materialize
@@ -45,10 +46,12 @@ def anomaly_scores(observed: DataFrame, min_observations: int = 48, threshold: f
 
     Cities are skipped if a measure is constant or all but determined by the other two.
     """
+    # In the formulas, t, h and w are the standardised measures, and th, tw and hw their correlations.
     letters = dict(zip("thw", MAIN_MEASURES, strict=True))
     complete = having(observed, *MAIN_MEASURES)
     moments = complete.groupBy("city").agg(
         F.count("*").alias("observations"),
+        F.least(*(F.min(measure) < F.max(measure) for measure in MAIN_MEASURES)).alias("all_vary"),
         *(F.avg(measure).alias(f"mean_{letter}") for letter, measure in letters.items()),
         *(F.stddev_pop(measure).alias(f"spread_{letter}") for letter, measure in letters.items()),
         *(
@@ -56,10 +59,12 @@ def anomaly_scores(observed: DataFrame, min_observations: int = 48, threshold: f
             for (a, one), (b, other) in combinations(letters.items(), 2)
         ),
     )
-    usual = moments.selectExpr("*", "1 + 2 * th * tw * hw - th * th - tw * tw - hw * hw AS determinant").where(
-        f"observations >= {min_observations} AND determinant >= {MIN_DETERMINANT} AND NOT isnan(determinant)"
+    usual = (
+        moments.where(f"observations >= {min_observations} AND all_vary")
+        .selectExpr("*", "1 + 2 * th * tw * hw - th * th - tw * tw - hw * hw AS determinant")
+        .where(finite("determinant") >= MIN_DETERMINANT)
     )
-    # With t, h and w standardised, this is the quadratic form of the inverse of their correlation matrix.
+    # The quadratic form of the inverse of the correlation matrix.
     score = """((1 - hw * hw) * t * t + (1 - tw * tw) * h * h + (1 - th * th) * w * w
                 + 2 * ((tw * hw - th) * t * h + (th * hw - tw) * t * w + (th * tw - hw) * h * w)) / determinant"""
     # The rebalance lets adaptive execution measure the models, and then broadcast them or split a busy city.

@@ -53,8 +53,7 @@ def distinct_counts(sketches: DataFrame, *period: Column) -> DataFrame:
     """Combine daily sketches into estimates per ``period``, or into one row if none is given."""
     return sketches.groupBy(*period).agg(
         F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"),
-        F.hll_sketch_estimate(F.hll_union_agg("cities")).alias("cities"),
-        F.hll_sketch_estimate(F.hll_union_agg("observations")).alias("observations"),
+        *(_estimate(F.hll_union_agg(name)).alias(name) for name in ("cities", "observations")),
     )
 
 
@@ -71,3 +70,9 @@ def heavy_cities(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
         .selectExpr("inline(counts) AS (city, messages)", "total_messages")
         .where(F.col("city").isNotNull() & (F.col("messages") > F.col("total_messages") * min_share))
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order of its updates. Merged with itself it estimates
+    # from its registers alone, so neither repeats nor partitioning can move the result.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

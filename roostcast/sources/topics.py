@@ -187,11 +187,12 @@ def archived_log(spark: SparkSession, data_dir: str) -> ArchivedLog:
 
 def _with_places(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``place``: unique, rising in ``order``, with gaps so that every task can number its own rows."""
-    tasks = messages.sparkSession.sparkContext.defaultParallelism
     task, row_in_task = F.spark_partition_id().cast("long"), F.monotonically_increasing_id() % (1 << 33)
     if not order:
+        # Interleaving needs a bound on the number of tasks. A stateful batch has exactly this many.
+        tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return messages.coalesce(tasks).withColumn("place", row_in_task * tasks + task)
-    in_order = messages.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    in_order = messages.repartitionByRange(*order).sortWithinPartitions(*order)
     return in_order.withColumn("place", task * messages.count() + row_in_task)
 
 

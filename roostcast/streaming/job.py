@@ -17,6 +17,12 @@ from roostcast.sources.folders import Folder, cached
 from roostcast.sources.topics import MessageSource
 
 REFRESH_INTERVAL = timedelta(seconds=10)
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -77,7 +83,7 @@ def start_batches(
             write(batch, label)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    with _state_sized_for_one_machine(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         return (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(deliver)
@@ -88,14 +94,18 @@ def start_batches(
 
 
 @contextmanager
-def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
-    """Give a local query one state store per core instead of Spark's 200, unless the session has chosen."""
-    setting = "spark.sql.shuffle.partitions"
-    applies = runs_on_one_machine(spark) and spark.conf.get(setting, None) is None
-    if applies:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the state of a query that is about to start, unless the session has chosen its own.
+
+    One machine gets a state store per core instead of Spark's 200; a cluster keeps its state off the heap.
+    """
+    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = local if runs_on_one_machine(spark) else ROCKSDB_STATE
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
         yield
     finally:
-        if applies:
-            spark.conf.unset(setting)
+        for name in unset:
+            spark.conf.unset(name)

@@ -75,6 +75,16 @@ def test_anomaly_scores_are_mahalanobis_distances(spark):
     assert_same_rows(climate.anomaly_scores(frame(spark, OBSERVATION, rows)), expected)
 
 
+def test_a_constant_measure_is_recognised_however_the_rows_are_split(spark):
+    random = Random(8)
+    rows = [
+        (f"Town {number}", START + timedelta(hours=hour), random.random(), random.random(), 0.1 * number)
+        for number in range(1, 60)
+        for hour in range(50 + number)
+    ]
+    assert climate.anomaly_scores(frame(spark, OBSERVATION, rows).repartition(3)).isEmpty()
+
+
 def test_clusters_are_tight_and_settled(spark, weather_dir):
     cities = as_pandas(models.station_climate_clusters(spark, weather_dir))
     means = cities[list(climate.MEANS)]

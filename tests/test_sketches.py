@@ -37,6 +37,13 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         np.testing.assert_allclose(found[2:], wanted[2:], rtol=0.05)
 
 
+def test_repeats_and_row_order_do_not_move_the_estimates(spark):
+    readings = spark.range(0, 40_000, numPartitions=1).selectExpr("string(id) AS city", "timestamp(0) AS observed_at")
+    arrangements = (readings, readings.orderBy("city").coalesce(1), readings.union(readings).repartition(3))
+    estimates = {sketches.distinct_counts(sketches.daily_sketches(rows)).first()[1:] for rows in arrangements}
+    assert len(estimates) == 1
+
+
 def test_distinct_counts_of_an_empty_table(spark, tmp_path):
     assert rows_of(approx_distinct_counts(spark, write_tables(tmp_path))) == [("all", 0, 0, 0)]
 

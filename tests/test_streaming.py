@@ -22,6 +22,7 @@ from roostcast.streaming.changes import NewObservations, StatusChanges
 from roostcast.streaming.consumers import account, run_together, storage_consumers
 from roostcast.streaming.dashboard import BufferCounts, CurrentConditions, RecentReadings, RecentWindows
 from roostcast.streaming.grace import GraceWindows
+from roostcast.streaming.job import ROCKSDB_STATE
 from roostcast.streaming.sessions import PollSessions
 from roostcast.streaming.tail import Tail
 from roostcast.streaming.typed import TypedReadings
@@ -180,6 +181,16 @@ def test_a_grace_period_bounds_the_publishers_state(folder):
     assert_same_rows(decode_updates(job.target.read([AGGREGATE_TOPIC])).select("reading_count"), [(1,), (1,)])
 
 
+def test_a_cluster_keeps_state_in_rocksdb_and_the_session_stays_unchanged(spark, folder, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    job = BufferCounts(folder / "job").catch_up(deliver(folder, [raw_message(0, reading())]))
+    query = job.start(deliver(folder, [raw_message(1, reading())]), every=None)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert rows_of(job.result()) == [("Ōrere", 2, 0)]
+    assert all(spark.conf.get(name, None) is None for name in ROCKSDB_STATE)
+
+
 def test_subscribers_see_a_window_fill(folder):
     seen = []
 
