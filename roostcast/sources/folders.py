@@ -52,9 +52,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list["Folder"]:
         """The entries below this folder that match, sorted by path."""
+        return sorted(self.glob_backwards(pattern), key=lambda entry: entry.path)
+
+    def glob_backwards(self, pattern: str) -> Iterator["Folder"]:
+        """Like ``glob`` from its end, and lazily, which is much faster if only the last entries matter."""
         system, path = (self / pattern)._resolve()
-        found = sorted(status.getPath().toString() for status in system.globStatus(path) or ())
-        return [Folder(self.spark, entry) for entry in found]
+        for status in reversed(system.globStatus(path) or ()):
+            yield Folder(self.spark, status.getPath().toString())
 
     def move_to(self, target: "Folder") -> None:
         system, path = self._resolve()

@@ -111,8 +111,8 @@ class VersionedTable:
             return
         self._commit(rows, "changes", label)
         pending = [version for version in self._versions()[-self.max_upserts :] if version.kind == "changes"]
-        if len(pending) == self.max_upserts:
-            self._commit(self.combine(self._scan(self._live()[1])), "full", label)
+        if len(pending) == self.max_upserts and (changed := self._live()[1]):
+            self._commit(self.combine(self._scan(changed)), "full", label)
 
     def read(self) -> DataFrame:
         settled, changed = self._live()

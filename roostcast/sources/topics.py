@@ -16,6 +16,8 @@ from roostcast.schemas import ARRIVAL, MESSAGE
 from roostcast.sources.folders import Folder
 from roostcast.sources.inputs import spread, table_path
 
+SEGMENT_DIGITS = 10
+
 
 class MessageSource(Protocol):
     def read(self, topics: Sequence[str]) -> DataFrame:
@@ -122,9 +124,11 @@ class FolderLog:
         return reader.parquet(self._pattern(topics), recursiveFileLookup=True)
 
     def publish(self, topic: str, messages: DataFrame, label: str, order: Sequence[str] = ()) -> None:
-        segments = (self.folder / topic).glob("segment-*")
-        if any(segment.name.split("-", 2)[2] == label for segment in segments):
+        segments = self.folder / topic
+        if segments.glob(f"segment-{'?' * SEGMENT_DIGITS}-{label}"):
             return
+        last = next(segments.glob_backwards("segment-*"), None)
+        number = int(last.name.split("-")[1]) + 1 if last else 0
         rows = _with_places(messages, order).select(
             F.lit(topic).alias("topic"),
             F.pmod(F.hash("msg_key"), self.partitions).alias("partition_no"),
@@ -133,10 +137,10 @@ class FolderLog:
             "msg_value",
             "record_ts",
         )
-        (self.folder / topic / f"segment-{len(segments):010d}-{label}").write_once(rows.write.parquet)
+        (segments / f"segment-{number:0{SEGMENT_DIGITS}d}-{label}").write_once(rows.write.parquet)
 
-    def _next_offset(self, segments: list[Folder]) -> int:
-        for segment in reversed(segments):
+    def _next_offset(self, segments: Folder) -> int:
+        for segment in segments.glob_backwards("segment-*"):
             messages = self.folder.spark.read.schema(MESSAGE).parquet(segment.path)
             last = messages.agg(F.max("msg_offset")).first()[0]
             if last is not None:

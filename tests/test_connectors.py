@@ -1,5 +1,6 @@
 """Kafka options, folder topics, the JDBC store and calls to the weather service. No server is involved."""
 
+import math
 from datetime import UTC, datetime, timedelta
 from io import BytesIO
 from threading import Event
@@ -14,7 +15,7 @@ from roostcast.plans import loading
 from roostcast.schemas import AGGREGATE_TOPIC, MESSAGE, RAW_TOPIC, RESPONSE, SERVICE_FIELDS, STATION, TOPICS
 from roostcast.settings import Settings
 from roostcast.sources import service
-from roostcast.sources.database import JdbcStore
+from roostcast.sources.database import DERBY, POSTGRESQL, JdbcStore
 from roostcast.sources.store import READINGS, ParquetStore
 from roostcast.sources.topics import FolderLog, KafkaLog, archived_log, from_kafka_records, to_kafka_records
 from roostcast.streaming.loader import Loader
@@ -81,6 +82,12 @@ def test_the_loader_fills_a_database_and_repeats_add_nothing(spark, awkward_dir,
     assert database.read(READINGS).selectExpr("spark_partition_id()").distinct().count() == database.connections
 
 
+def test_values_that_a_database_would_refuse_are_adapted(spark):
+    rows = frame(spark, "city STRING, amount DOUBLE, time TIMESTAMP", [("a\0", math.inf, at("1970-01-01 00:00:01"))])
+    assert rows_of(rows.select(*map(DERBY.encode, rows.schema))) == [("a\0", None, 1_000_000)]
+    assert rows_of(rows.select(*map(POSTGRESQL.encode, rows.schema))) == [("a\ufffd", *rows_of(rows)[0][1:])]
+
+
 def test_settings_choose_the_connectors(spark, tmp_path):
     home = {"ROOSTCAST_HOME": str(tmp_path), "KAFKA_API_KEY": ""}
     local = Settings.from_environment(home)

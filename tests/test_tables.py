@@ -29,6 +29,14 @@ def contents(table) -> list[tuple]:
     return sorted(rows_of(table.read().select("name", "amount", "day")))
 
 
+def test_matches_come_in_path_order(folder):
+    names = [f"{outer}/{inner}" for outer in "3120" for inner in "cab"]
+    for name in names:
+        (folder / name).create()
+    assert [entry.path[-3:] for entry in folder.glob("*/*")] == sorted(names)
+    assert (folder / "missing").glob("*") == []
+
+
 def test_a_label_is_appended_once(spark, folder):
     table = AppendTable(folder, TALLY)
     assert contents(table) == []
@@ -68,6 +76,12 @@ def test_upserts_are_folded_without_rewriting_settled_days(spark, folder):
     assert "1" not in table.labels()
 
 
+def test_a_first_upsert_is_kept_when_every_write_is_folded(spark, folder):
+    table = VersionedTable(folder, TALLY, combine=lambda rows: rows.distinct(), max_upserts=1)
+    table.upsert(frame(spark, TALLY, [("a", 1, MONDAY)]), "first")
+    assert contents(table) == [("a", 1, MONDAY)]
+
+
 def test_versions_of_earlier_runs_are_listed_but_never_removed(spark, folder):
     VersionedTable(folder, TALLY).replace(frame(spark, TALLY, [("a", 0, MONDAY)]), "earlier")
     table = VersionedTable(folder, TALLY)
