@@ -15,7 +15,7 @@ from roostcast.plans import loading
 from roostcast.schemas import AGGREGATE_TOPIC, MESSAGE, RAW_TOPIC, RESPONSE, SERVICE_FIELDS, STATION, TOPICS
 from roostcast.settings import Settings
 from roostcast.sources import service
-from roostcast.sources.database import DERBY, POSTGRESQL, JdbcStore
+from roostcast.sources.database import DERBY, POSTGRESQL, JdbcStore, embedded_database
 from roostcast.sources.store import READINGS, ParquetStore
 from roostcast.sources.topics import FolderLog, KafkaLog, archived_log, from_kafka_records, to_kafka_records
 from roostcast.streaming.loader import Loader
@@ -72,8 +72,13 @@ def test_folder_topics_number_messages_across_publications(spark, folder):
     assert log.read([AGGREGATE_TOPIC]).isEmpty()
 
 
-def test_the_loader_fills_a_database_and_repeats_add_nothing(spark, awkward_dir, folder):
-    database = JdbcStore.embedded(folder / "database")
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as store:
+        yield store
+
+
+def test_the_loader_fills_a_database_and_repeats_add_nothing(spark, awkward_dir, folder, database):
     loader = Loader(folder / "loader", database).catch_up(archived_log(spark, awkward_dir))
     stored = spark.createDataFrame(loader.output(RAW_TOPIC).toArrow())
     database.append(READINGS, stored.union(stored), "replay")
