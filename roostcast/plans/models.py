@@ -1,4 +1,4 @@
-"""Models of the stations and forecasts, each judged on a period that it has not learned from."""
+"""Models of the stations and forecasts, each evaluated on a period that it has not learned from."""
 
 from datetime import UTC, date, datetime
 

@@ -24,6 +24,8 @@ CATALOG_TABLES = {
 
 @dataclass(frozen=True)
 class Lake:
+    """A lake under ``root``, with one writer per topic at a time."""
+
     root: Folder
 
     def topic_folder(self, topic: str) -> Folder:

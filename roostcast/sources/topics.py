@@ -10,6 +10,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from roostcast.functions.clock import micros
 from roostcast.schemas import ARRIVAL, MESSAGE
@@ -17,14 +18,17 @@ from roostcast.sources.folders import Folder
 from roostcast.sources.inputs import spread, table_path
 
 SEGMENT_DIGITS = 10
+# A backlog is worked off in batches of about this size, so that they fit in memory and progress is saved.
+BATCH_MESSAGES_PER_CORE = 2_000_000
+BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
 
 
 class MessageSource(Protocol):
     def read(self, topics: Sequence[str]) -> DataFrame:
         """Everything that the topics hold now."""
 
-    def stream(self, topics: Sequence[str]) -> DataFrame:
-        """One subscription to the topics."""
+    def stream(self, topics: Sequence[str], in_order: bool = True) -> DataFrame:
+        """One subscription to the topics. ``in_order`` asks that no batch overtakes a partition's older messages."""
 
 
 class MessageLog(MessageSource, Protocol):
@@ -47,7 +51,6 @@ class KafkaLog:
     api_key: str | None = None
     api_secret: str | None = field(default=None, repr=False)
     start: str | datetime = "earliest"
-    max_messages_per_batch: int | None = None
 
     def connection_options(self) -> dict[str, str]:
         """Where the brokers are, with a login only if both key and secret are set."""
@@ -73,14 +76,13 @@ class KafkaLog:
             options["startingOffsetsByTimestampStrategy"] = "latest"
         else:
             options["startingOffsets"] = self.start
-        if self.max_messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
+        options["maxOffsetsPerTrigger"] = str(BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism)
         return options
 
     def read(self, topics: Sequence[str]) -> DataFrame:
         return from_kafka_records(self.spark.read.format("kafka").load(**self.read_options(topics)))
 
-    def stream(self, topics: Sequence[str]) -> DataFrame:
+    def stream(self, topics: Sequence[str], in_order: bool = True) -> DataFrame:
         return from_kafka_records(self.spark.readStream.format("kafka").load(**self.stream_options(topics)))
 
     def publish(self, topic: str, messages: DataFrame, label: str, order: Sequence[str] = ()) -> None:
@@ -119,9 +121,8 @@ class FolderLog:
     def read(self, topics: Sequence[str]) -> DataFrame:
         return self.folder.spark.read.schema(MESSAGE).parquet(self._pattern(topics), recursiveFileLookup=True)
 
-    def stream(self, topics: Sequence[str]) -> DataFrame:
-        reader = self.folder.spark.readStream.schema(MESSAGE)
-        return reader.parquet(self._pattern(topics), recursiveFileLookup=True)
+    def stream(self, topics: Sequence[str], in_order: bool = True) -> DataFrame:
+        return _file_stream(self.folder.spark, in_order).parquet(self._pattern(topics), recursiveFileLookup=True)
 
     def publish(self, topic: str, messages: DataFrame, label: str, order: Sequence[str] = ()) -> None:
         segments = self.folder / topic
@@ -154,12 +155,7 @@ class FolderLog:
 
 @dataclass(frozen=True)
 class ArchivedLog:
-    """A read-only dump of a log: one Parquet file or a folder of them, all topics together.
-
-    A stream takes all files that are there as one batch, so they need not be in any order. With
-    ``max_files_per_batch`` it takes the oldest files first; jobs that depend on arrival order then need
-    newer files to hold higher offsets.
-    """
+    """A read-only dump of a log: one Parquet file or a folder of them, all topics together."""
 
     table: Folder
     max_files_per_batch: int | None = None
@@ -170,10 +166,8 @@ class ArchivedLog:
     def read(self, topics: Sequence[str]) -> DataFrame:
         return self._subscribe(self._everything(), topics)
 
-    def stream(self, topics: Sequence[str]) -> DataFrame:
-        reader = self.table.spark.readStream.schema(MESSAGE)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+    def stream(self, topics: Sequence[str], in_order: bool = True) -> DataFrame:
+        reader = _file_stream(self.table.spark, in_order, self.max_files_per_batch)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         return self._subscribe(reader.parquet((self.table.parent / f"{{{self.table.name}}}").path), topics)
 
@@ -189,6 +183,16 @@ def archived_log(spark: SparkSession, data_dir: str) -> ArchivedLog:
     return ArchivedLog(Folder(spark, table_path(data_dir, "topic_messages")))
 
 
+def _file_stream(spark: SparkSession, in_order: bool, max_files: int | None = None) -> DataStreamReader:
+    """Files come in no order of offsets, so a consumer that needs one gets all new files as one batch."""
+    reader = spark.readStream.schema(MESSAGE)
+    if in_order:
+        return reader
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def _with_places(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``place``: unique, rising in ``order``, with gaps so that every task can number its own rows."""
     task, row_in_task = F.spark_partition_id().cast("long"), F.monotonically_increasing_id() % (1 << 33)

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roostcast.functions.clock import HOUR, QUARTER_HOUR, interval, utc_date
+from roostcast.functions.clock import HOUR, QUARTER_HOUR, utc_date
 from roostcast.operators.changelog import final_updates
 from roostcast.operators.latest import greatest_row
 from roostcast.operators.messages import decode_updates, encode_updates, readings_by_key
@@ -23,7 +23,7 @@ from roostcast.schemas import AGGREGATE_TOPIC, ARRIVAL, POSITION_COLUMNS, UPDATE
 from roostcast.sources.folders import Folder, cached
 from roostcast.sources.tables import AppendTable, VersionedTable
 from roostcast.sources.topics import MessageLog
-from roostcast.streaming.job import StreamJob
+from roostcast.streaming.job import StreamJob, with_grace
 
 Subscriber = Callable[[DataFrame, str], None]
 
@@ -44,7 +44,8 @@ class WindowPublisher(StreamJob):
         self.target, self.size, self.grace = target, size, grace
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return window_averages(with_grace(readings_by_key(messages), self.grace), size=self.size)
+        readings = with_grace(readings_by_key(messages), "record_ts", self.grace)
+        return window_averages(readings, size=self.size)
 
     def write(self, batch: DataFrame, label: str) -> None:
         self.target.publish(AGGREGATE_TOPIC, encode_updates(batch), label)
@@ -77,7 +78,8 @@ class MovingAverages(StreamJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return window_averages(with_grace(readings_by_key(messages), self.grace), size=self.size, slide=self.slide)
+        readings = with_grace(readings_by_key(messages), "record_ts", self.grace)
+        return window_averages(readings, size=self.size, slide=self.slide)
 
     def write(self, batch: DataFrame, label: str) -> None:
         self.table.upsert(batch.withColumn("day", utc_date("window_start")), label)
@@ -93,6 +95,8 @@ class UpdateFeed(StreamJob):
     They get it at least once, and can use the label to recognise a repeat.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, folder: Folder, subscribers: Sequence[Subscriber] = (), size: timedelta = WINDOW_SIZE):
         super().__init__(folder)
         self.subscribers, self.size = subscribers, size
@@ -119,7 +123,3 @@ class UpdateFeed(StreamJob):
 
     def result(self) -> DataFrame:
         return self.feed.read()
-
-
-def with_grace(readings: DataFrame, grace: timedelta | None) -> DataFrame:
-    return readings if grace is None else readings.withWatermark("record_ts", interval(grace))

@@ -1,5 +1,7 @@
 """Streams that pass on only what is new: first sightings of an observation, and changes of coop status."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,25 +13,29 @@ from roostcast.operators.running import with_previous
 from roostcast.schemas import ARRIVAL, MEASURE_COLUMNS, MEASURES, POSITION, POSITION_COLUMNS
 from roostcast.sources.folders import Folder
 from roostcast.sources.tables import AppendTable, VersionedTable
-from roostcast.streaming.job import StreamJob
+from roostcast.streaming.job import StreamJob, with_grace
 
 
 class NewObservations(StreamJob):
     """Appends the first reading of each observation and drops all later ones, even if they are revised.
 
     ``dropDuplicates`` would keep any one of a batch's readings and shuffle every copy to one task. An
-    aggregate keeps the first to arrive and folds the copies before the shuffle.
+    aggregate keeps the first to arrive and folds the copies before the shuffle. Observations are remembered
+    for good unless ``grace`` is given; older ones are then forgotten and no longer passed on.
     """
 
     output_mode = "update"
+    needs_arrival_order = True
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, grace: timedelta | None = None):
         super().__init__(folder)
+        self.grace = grace
         schema = f"city STRING, observed_at TIMESTAMP, {POSITION_COLUMNS}, {MEASURE_COLUMNS}"
         self.table = AppendTable(folder / "observations", schema)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         readings = with_observation_time(readings_by_value(messages)).where("observed_at IS NOT NULL")
+        readings = with_grace(readings, "observed_at", self.grace)
         # In a stream the current time is the batch's, also on replay. An observation that a batch touches is
         # new exactly if no other batch has seen it.
         first = greatest_row(
@@ -51,6 +57,8 @@ class NewObservations(StreamJob):
 class StatusChanges(StreamJob):
     """Appends an alert for a city's first reading and for every arrival that changes its status."""
 
+    needs_arrival_order = True
+
     def __init__(self, folder: Folder, comfort: Comfort = HENS):
         super().__init__(folder)
         self.comfort = comfort

@@ -36,6 +36,8 @@ class GraceWindows(StreamJob):
     a run, the closed windows leave the state for an append-only table; other batches only add their own rows.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, folder: Folder, size: timedelta = WINDOW_SIZE, grace: timedelta = DAY, release_every: int = 30):
         super().__init__(folder)
         self.size, self.grace, self.release_every = size, grace, release_every

@@ -34,6 +34,8 @@ class StreamJob(ABC):
 
     topics: Sequence[str] = (RAW_TOPIC,)
     output_mode = "append"
+    # Whether the result would change if a batch came before one with earlier messages.
+    needs_arrival_order = False
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -48,7 +50,7 @@ class StreamJob(ABC):
 
     def start(self, log: MessageSource, every: timedelta | None = REFRESH_INTERVAL) -> StreamingQuery:
         """Process new messages at an interval or, with None, until the job has caught up."""
-        stream = self.transform(log.stream(self.topics))
+        stream = self.transform(log.stream(self.topics, in_order=self.needs_arrival_order))
         return start_batches(stream, self.write, self.folder / "checkpoint", every, self.output_mode)
 
     def catch_up(self, log: MessageSource) -> Self:
@@ -57,6 +59,11 @@ class StreamJob(ABC):
         return self
 
 
+def with_grace(rows: DataFrame, time: str, grace: timedelta | None) -> DataFrame:
+    """Let Spark release state, and drop rows, whose ``time`` is more than ``grace`` behind. None never does."""
+    return rows if grace is None else rows.withWatermark(time, interval(grace))
+
+
 def start_batches(
     stream: DataFrame,
     write: Callable[[DataFrame, str], None],

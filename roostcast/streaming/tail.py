@@ -22,6 +22,8 @@ class Tail(StreamJob):
     when it is found, so after a restart it holds even if the joining time has changed.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, folder: Folder, join_at: Mapping[str, datetime]):
         super().__init__(folder)
         self.join_at, self.topics = join_at, tuple(join_at)

@@ -52,7 +52,7 @@ def write_tables(folder: Path, **tables: list) -> str:
 
 
 def append_to_log(log: Path, messages: list[dict]) -> None:
-    log.mkdir(exist_ok=True)
+    log.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(MESSAGE, messages), log / f"part-{len(list(log.iterdir()))}.parquet")
 
 

@@ -64,7 +64,10 @@ def deliver(folder, messages) -> ArchivedLog:
 
 @pytest.fixture(scope="module")
 def interrupted(spark, awkward_dir, tmp_path_factory) -> dict:
-    """All jobs after the awkward log came in three parts, with restarts and a replay of the second part."""
+    """All jobs after the awkward log came in three parts, with restarts and a replay of the second part.
+
+    The jobs that claim not to need arrival order get the last part first.
+    """
     folder = Folder(spark, str(tmp_path_factory.mktemp("interrupted")))
     jobs = {name: make(folder / name) for name, make in JOBS.items()}
     jobs["upsert_final_windows"].seed(read_table(spark, awkward_dir, "stored_aggregates"))
@@ -73,8 +76,15 @@ def interrupted(spark, awkward_dir, tmp_path_factory) -> dict:
     jobs |= storage_consumers(folder, ParquetStore(folder / "store"), Lake(folder / "lake"))
 
     messages = awkward_tables()["topic_messages"]
-    for number, part in enumerate((messages[:20], messages[20:620], messages[620:])):
-        run_together(jobs, deliver(folder, part[::-1]))
+    parts = [messages[:20], messages[20:620], messages[620:]]
+
+    def stream(topics, in_order):
+        return ArchivedLog(folder / ("forwards" if in_order else "backwards") / "log").stream(topics, in_order)
+
+    for number, part in enumerate(parts):
+        deliver(folder / "forwards", part[::-1])
+        deliver(folder / "backwards", parts[-1 - number])
+        run_together(jobs, SimpleNamespace(stream=stream))
         if number == 1:
             for job in jobs.values():
                 forget_last_commit(job)
@@ -104,8 +114,8 @@ def test_tasks_that_die_halfway_leave_no_second_copy(spark, awkward_dir, folder)
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
 
-    def stream(topics):
-        return archived_log(spark, awkward_dir).stream(topics).mapInArrow(die_on_first_attempt, MESSAGE)
+    def stream(topics, in_order):
+        return archived_log(spark, awkward_dir).stream(topics, in_order).mapInArrow(die_on_first_attempt, MESSAGE)
 
     jobs = {
         "typed_reading_stream": TypedReadings(folder / "typed"),
@@ -127,6 +137,15 @@ def test_a_stop_after_one_batch_leaves_input_for_the_restart(folder):
     assert job.result().count() == 2
 
 
+@pytest.mark.parametrize(("make", "batches"), [(TypedReadings, 2), (StatusChanges, 1)])
+def test_a_backlog_of_files_is_split_unless_order_matters(folder, monkeypatch, make, batches):
+    monkeypatch.setattr("roostcast.sources.topics.BATCH_BYTES_PER_CORE", 1)
+    deliver(folder, [raw_message(1, reading())])
+    query = make(folder / "job").start(deliver(folder, [raw_message(0, reading())]), every=None)
+    query.awaitTermination()
+    assert query.lastProgress.batchId + 1 == batches
+
+
 def test_one_failing_consumer_does_not_stop_the_others(folder):
     class Broken(TypedReadings):
         def write(self, batch, label):
@@ -181,6 +200,16 @@ def test_a_grace_period_bounds_the_publishers_state(folder):
     assert_same_rows(decode_updates(job.target.read([AGGREGATE_TOPIC])).select("reading_count"), [(1,), (1,)])
 
 
+def test_a_grace_period_bounds_the_observations_remembered(folder):
+    old, new = (reading(observed_at=f"2025-04-0{day}T00:00") for day in (1, 3))
+    job = NewObservations(folder / "job", grace=timedelta(hours=24))
+    job.catch_up(deliver(folder, [raw_message(0, old), raw_message(1, new)]))
+    query = job.start(deliver(folder, [raw_message(2, old), raw_message(3, new)]), every=None)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert_same_rows(job.result().select("msg_offset"), [(0,), (1,)])
+
+
 def test_a_cluster_keeps_state_in_rocksdb_and_the_session_stays_unchanged(spark, folder, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     job = BufferCounts(folder / "job").catch_up(deliver(folder, [raw_message(0, reading())]))
