@@ -1,6 +1,7 @@
 """The input tables, kept as ``<data_dir>/<name>.parquet``, each one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roostcast.schemas import TABLES
 from roostcast.sources.folders import Folder
@@ -13,8 +14,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read an input table with its declared schema, whatever other folder levels it is split by."""
+    schema = StructType.fromDDL(TABLES[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
 def spread(rows: DataFrame, source: Folder, *keys: str) -> DataFrame:
