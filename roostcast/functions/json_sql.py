@@ -2,7 +2,7 @@
 
 Most messages fit their declared types, and one typed ``from_json`` reads them. That cannot tell an absent
 field from a null one or ``12`` from ``"12"``, and it gives up on a quoted number. Any row on which it is in
-doubt is therefore parsed again with VARIANT fields, which keep all of this apart but cost three times as much.
+doubt is therefore parsed again with VARIANT fields, which keep all of this apart but cost twice as much.
 """
 
 from collections.abc import Callable, Sequence
