@@ -1,6 +1,7 @@
 """The Spark session that the command line runs on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,5 +29,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the options that the session has not set itself, and take them back afterwards."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, options[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

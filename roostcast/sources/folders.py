@@ -8,9 +8,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roostcast.session import runs_on_one_machine
+from roostcast.session import runs_on_one_machine, temporary_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Lets adaptive execution size a cache's partitions, instead of keeping one per shuffle partition.
+CACHE_OPTIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 @dataclass(frozen=True)
@@ -122,8 +124,10 @@ def work_folder(spark: SparkSession, work_dir: str | None, job: str) -> Folder:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions. What a lost executor held is computed again."""
+    with temporary_defaults(rows.sparkSession, CACHE_OPTIONS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

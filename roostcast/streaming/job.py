@@ -1,8 +1,7 @@
 """What all streaming jobs share: one folder for progress and outputs, and batches that can be replayed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import Self
 from uuid import uuid4
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roostcast.functions.clock import interval
 from roostcast.schemas import RAW_TOPIC
-from roostcast.session import runs_on_one_machine
+from roostcast.session import runs_on_one_machine, temporary_defaults
 from roostcast.sources.folders import Folder, cached
 from roostcast.sources.topics import MessageSource
 
@@ -90,7 +89,7 @@ def start_batches(
             write(batch, label)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    with _state_defaults(stream.sparkSession):
+    with temporary_defaults(stream.sparkSession, _state_options(stream.sparkSession)):
         return (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(deliver)
@@ -100,19 +99,8 @@ def start_batches(
         )
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for the state of a query that is about to start, unless the session has chosen its own.
-
-    One machine gets a state store per core instead of Spark's 200; a cluster keeps its state off the heap.
-    """
-    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = local if runs_on_one_machine(spark) else ROCKSDB_STATE
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_options(spark: SparkSession) -> dict[str, str]:
+    """One machine gets a state store per core instead of Spark's 200; a cluster keeps its state off the heap."""
+    if runs_on_one_machine(spark):
+        return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return ROCKSDB_STATE
