@@ -1,0 +1,52 @@
+"""Connected components of a graph of any size and shape, by contracting it shard by shard."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roostcast.llm.joins import lookup
+from roostcast.llm.texts import scramble
+from roostcast.operators.components import least_reachable
+from roostcast.sources.folders import materialize
+
+LINKS_PER_SHARD = 1 << 20
+
+
+def components(links: DataFrame, links_per_shard: int = LINKS_PER_SHARD, depth: int = 0) -> DataFrame:
+    """Give each ``node`` of the links (``source``, ``target``) its ``component``: the least node it can reach.
+
+    Each shard of about ``links_per_shard`` links is solved in one task. Every node then merges into the
+    best-ranked node that it met, and the links between merged nodes are solved in the same way. Ranks are
+    drawn anew at each depth, so even a chain shrinks by a constant factor each time.
+    """
+    links = materialize(links.where("source != target").select("source", "target").distinct(), "links")
+    shards = -(-links.count() // links_per_shard)
+    if shards <= 1:
+        return _solve_shards(links, 1, seed=None).selectExpr("node", "root AS component")
+
+    stars = materialize(_solve_shards(links, shards, seed=depth), "stars")
+    leaders = materialize(stars.groupBy("node").agg(F.min_by("root", "rank").alias("leader")), "leaders")
+    halves = stars.join(leaders, "node").selectExpr("leader AS source", "root AS node").distinct()
+    contracted = lookup(halves, leaders, ["node"], "source").selectExpr(
+        "greatest(source, leader) AS source", "least(source, leader) AS target"
+    )
+    above = components(contracted, links_per_shard, depth + 1).toDF("leader", "group")
+    grouped = lookup(leaders, above, ["leader"], "node").selectExpr("node", "coalesce(group, leader) AS group")
+    grouped = materialize(grouped, "groups")
+    least = grouped.groupBy("group").agg(F.min("node").alias("component"))
+    return lookup(grouped, least, ["group"], "node").select("node", "component")
+
+
+def _solve_shards(links: DataFrame, shards: int, seed: int | None) -> DataFrame:
+    """For each node of each shard, the ``root`` of least ``rank`` that it reaches there. No seed ranks by value."""
+
+    def solve(shard: pa.Table) -> pa.Table:
+        ends = np.concatenate([shard["source"].to_numpy(), shard["target"].to_numpy()])
+        ranked = ends if seed is None else scramble(scramble(ends.view(np.uint64)) + np.uint64(seed)).view(np.int64)
+        ranks, first, numbers = np.unique(ranked, return_index=True, return_inverse=True)
+        roots = least_reachable(len(ranks), *np.split(numbers, 2))
+        return pa.table({"node": ends[first], "root": ends[first][roots], "rank": ranks[roots]})
+
+    sharded = links.withColumn("shard", F.pmod(F.xxhash64("source", "target"), F.lit(shards)))
+    return sharded.groupBy("shard").applyInArrow(solve, "node long, root long, rank long")
