@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 INNER, CLOSING = 0, 1
-MEMO_BITS = 20
+MEMO_BITS = 21
 
 
 class Window(NamedTuple):

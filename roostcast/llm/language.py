@@ -6,6 +6,7 @@ all languages that contain it, at the same cost however many there are.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roostcast.llm.letters import LetterRuns
-from roostcast.llm.texts import broadcast, map_texts, segment_sums, slices, split_words, text_function, text_or_empty
+from roostcast.llm.texts import (
+    broadcast,
+    map_texts,
+    offsets_of,
+    segment_sums,
+    slices,
+    split_words,
+    text_function,
+    text_or_empty,
+)
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -32,7 +42,7 @@ class LanguageFilters:
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         words = split_words(texts)
-        counts = segment_sums(self._counts(words.distinct)[words.codes], words.offsets)
+        counts = segment_sums(self._counts(words.distinct).take(words.codes, axis=0), words.offsets)
         found = counts[:, 1:] / np.maximum(counts[:, :1], 1)
         # A filter also answers yes for this share of the n-grams that its language lacks.
         chance = self.false_positive_rates
@@ -44,18 +54,20 @@ class LanguageFilters:
     def _counts(self, words: pa.Array) -> np.ndarray:
         """For each word, its number of n-grams and then how many of them each language's filter holds."""
         runs = LetterRuns(words)
-        counts = np.zeros((len(words), 1 + len(self.languages)), np.int32)
+        counts = np.zeros((1 + len(self.languages), len(words)), np.int32)
         for word, grams in map(runs.ngrams, ORDERS):
-            low, high = (grams & 0xFFFFFFFF).astype(np.int64), (grams >> 32).astype(np.int64)
-            masks = np.bitwise_and.reduce([self.table[(low + n * high) % len(self.table)] for n in range(PROBES)])
-            counts[:, 0] += np.bincount(word, minlength=len(words))
+            low, high = grams.astype(np.uint32), (grams >> 32).astype(np.uint32)
+            probes = (self.table.take(low + n * high & len(self.table) - 1, axis=0) for n in range(PROBES))
+            masks, per_word = reduce(np.bitwise_and, probes), np.bincount(word, minlength=len(words))
+            offsets = offsets_of(per_word)
+            counts[0] += per_word
             for bit in range(len(self.languages)):
-                counts[:, 1 + bit] += np.bincount(word[_has_bit(masks, bit)], minlength=len(words))
-        return counts
+                counts[1 + bit] += np.diff(offsets_of(_has_bit(masks, bit))[offsets])
+        return counts.T.copy()
 
 
 def fit_filters(
-    labelled: DataFrame, docs_per_language: int = 5000, slots: int = 1 << 22, min_relative_rate: float = 0.25
+    labelled: DataFrame, docs_per_language: int = 5000, slot_bits: int = 22, min_relative_rate: float = 0.25
 ) -> LanguageFilters:
     """Build the filters from ``text`` and ``lang``. Rows in which either is null or the text is empty teach nothing.
 
@@ -68,12 +80,12 @@ def fit_filters(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The filters hold at most {MAX_LANGUAGES} languages")
     languages = tuple(language for language, _ in sizes)
-    table = np.zeros((slots, -(-len(languages) // 8)), np.uint8)
+    table = np.zeros((1 << slot_bits, -(-len(languages) // 8)), np.uint8)
     if languages:
         number = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
         draw = F.pmod(F.xxhash64("text"), F.get(F.lit([size for _, size in sizes]), number))
         sample = labelled.where(draw < docs_per_language).select(number.alias("language"), "text")
-        slot, byte, bits = _slot_bytes(_typical_ngrams(sample, min_relative_rate), slots).toArrow().columns
+        slot, byte, bits = _slot_bytes(_typical_ngrams(sample, min_relative_rate), len(table)).toArrow().columns
         table[slot.to_numpy(), byte.to_numpy()] = bits.to_numpy()
     fills = np.array([_has_bit(table, bit).mean() for bit in range(len(languages))])
     return LanguageFilters(languages, table, fills**PROBES)

@@ -68,7 +68,7 @@ class MinHash:
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct 32-bit shingle hashes of each text in ascending order, and the offsets of the texts."""
         words = split_words(texts)
-        lowered = pc.utf8_lower(words.distinct).cast(pa.binary()).to_pylist()
+        lowered = pc.utf8_lower(words.distinct).cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxh3_64_intdigest, lowered), np.uint64)
         first, end, offsets = shingle_bounds(words.offsets, self.shingle_words)
         shingles = SpanHasher(hashes[words.codes])(first, end) >> 32

@@ -1,5 +1,7 @@
 """Near-duplicate detection with SimHash fingerprints of word shingles."""
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,6 +60,6 @@ def drop_near_copies(
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False)
-    hashes = np.array([xxh64_intdigest(shingle, SEED) for shingle in map(b" ".join, shingles)], np.uint64)
+    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), np.uint64)
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
     return np.packbits(2 * votes > len(hashes)).tobytes()

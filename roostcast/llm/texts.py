@@ -91,7 +91,9 @@ def split_words(texts: pa.Array) -> Words:
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive segments starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def list_offsets(lists: pa.ListArray) -> np.ndarray:
@@ -129,7 +131,8 @@ def shingle_bounds(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
 
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The strings in one array, with a line break before each and after the last, and where those breaks are."""
-    joined = "\n".join(["", *strings.to_pylist(), ""])
+    inner = pc.binary_join(as_lists(strings.cast(pa.string()), np.array([0, len(strings)])), "\n")[0].as_py()
+    joined = f"\n{inner}\n" if len(strings) else "\n"
     return np.frombuffer(joined.encode("utf-32-le"), np.uint32), offsets_of(pc.utf8_length(strings).to_numpy() + 1)
 
 

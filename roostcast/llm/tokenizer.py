@@ -29,7 +29,7 @@ SPACE, DIGIT, LETTER, SIGN, EXPANDS = range(5)
 LONG_PIECE = 128
 # No code point below this one combines with the one before it.
 FIRST_MARK = 0x300
-MEMORY_BYTES = 16 << 20
+MEMORY_BYTES = 6 << 20
 INTEGER_LISTS = pa.list_(pa.int32())
 
 
