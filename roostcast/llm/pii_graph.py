@@ -81,7 +81,9 @@ def skip_chain(texts: pa.Array, known: Sequence[Sequence[tuple]]) -> tuple[Graph
     text, start, end, word, shape, gap, cue, place, announced, linked, follows = (
         column[node] for column in (text, start, end, word, shape, gap, cue, place, announced, linked, follows)
     )
-    in_context = _fits(announced, shape, gap, linked)[~follows][np.cumsum(~follows) - 1] | (place == Place.IN_MAILBOX)
+    phrase = np.cumsum(~follows)
+    last_announced = np.maximum.accumulate(phrase * _fits(announced, shape, gap, linked))
+    in_context = (phrase == last_announced) | (place == Place.IN_MAILBOX)
     is_word = np.isin(shape, [Shape.LOWER, Shape.CAPITAL, Shape.UPPER])
     stem = np.where(is_word, hashes(start, np.minimum(start + STEM, end)), word)
     may_repeat = (end - start > 2) & (cue == Cue.NONE) & (place != Place.IN_PATTERN)
