@@ -77,7 +77,7 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
     placed = np.zeros((2, len(lengths)), np.int64)
     opened = 0
     for item, length in enumerate(lengths):
-        if not 0 < length <= capacity:
+        if not 0 < (length or 0) <= capacity:
             raise ValueError(f"A piece of {length} tokens does not fit a sequence of {capacity}")
         gaps = np.append(np.flatnonzero(open_at[length:]) + length, capacity)
         # Full and unopened sequences are not counted, so they add nothing to the sum and take nothing from it.
