@@ -54,5 +54,8 @@ def keep_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
     Rows that share an id, null included, stay or go together. Of those that also share the text, one stays.
     """
-    ids = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    # Spelling out the null-safe key lets the join and the removal of repeats share one shuffle of the texts.
+    key = F.expr("coalesce(bigint(doc_id), 0) AS id"), F.expr("doc_id IS NULL AS no_id")
+    whole = docs.select(F.struct("*").alias("doc"), *key, F.xxhash64("text").alias("checksum"))
+    staying = whole.join(kept.select(*key), ["id", "no_id"], "semi")
+    return staying.dropDuplicates(["id", "no_id", "checksum"]).select("doc.*")
