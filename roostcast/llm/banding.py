@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roostcast.llm.components import components
 from roostcast.llm.joins import lookup, texts_of, tiles
 from roostcast.llm.minhash import MinHash
-from roostcast.llm.texts import map_texts, offsets_of, segment_sums
+from roostcast.llm.texts import map_batches, map_texts, offsets_of, segment_sums
 from roostcast.sources.folders import materialize
 
 THRESHOLD = 0.8
@@ -69,7 +69,7 @@ def _leader_links(members: DataFrame, sets: DataFrame, threshold: float) -> Data
 
     pairs = members.where("doc_id != leader").select("doc_id", "leader").distinct().join(sets, "doc_id")
     both = lookup(pairs, sets.toDF("leader", "leader_shingles"), ["leader"], "doc_id", "inner")
-    return both.mapInArrow(verify, "source long, target long")
+    return map_batches(both, verify, "source long, target long")
 
 
 def _remaining_links(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from roostcast.llm.letters import LetterRuns
 from roostcast.llm.texts import (
     broadcast,
+    map_batches,
     map_texts,
     offsets_of,
     segment_sums,
@@ -120,7 +121,7 @@ def _has_bit(masks: np.ndarray, bit: int) -> np.ndarray:
 
 
 def _typical_ngrams(sample: DataFrame, min_relative_rate: float) -> DataFrame:
-    partial_counts = sample.mapInArrow(_count_ngrams, "language int, gram long, uses double")
+    partial_counts = map_batches(sample, _count_ngrams, "language int, gram long, uses double")
     counts = partial_counts.groupBy("language", "gram").agg(F.sum("uses").alias("uses"))
     totals = counts.groupBy("language").agg(F.sum("uses").alias("total"))
     rates = counts.join(F.broadcast(totals), "language").withColumn("rate", F.expr("uses / total"))

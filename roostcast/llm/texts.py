@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 # An odd number, so that its powers can be undone modulo 2^64.
@@ -37,6 +38,18 @@ def broadcast(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(Packed())
 
 
+def map_batches(rows: DataFrame, compute: Callable[[Iterable], Iterator], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for wide rows. Unless the session bounds the bytes of Arrow batches itself, this does."""
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+    def compute_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(compute_and_release, schema)
+
+
 def map_texts(
     rows: DataFrame, compute: Callable[[pa.Array], Sequence], added: str, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
@@ -50,7 +63,7 @@ def map_texts(
             yield pa.record_batch([*carried, *compute(texts)], names=schema.names)
 
     inputs = rows.select(*kept, text_or_empty()).toDF(*(f"input_{place}" for place in range(len(keep) + 1)))
-    return inputs.mapInArrow(compute_slices, schema)
+    return map_batches(inputs, compute_slices, schema)
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
@@ -64,10 +77,10 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches, whose last column is a text, into runs of one text and at most ``SLICE_BYTES`` more."""
+    """Cut batches, whose last column is a text, into runs of at most ``SLICE_BYTES`` and one text more."""
     for batch in filter(len, batches):
-        filled = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(filled // SLICE_BYTES)) + 1
+        starts = offsets_of(pc.binary_length(batch.columns[-1]).to_numpy())[:-1]
+        cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
 

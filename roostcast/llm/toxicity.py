@@ -19,6 +19,7 @@ from roostcast.llm.texts import (
     as_lists,
     doc_id,
     list_offsets,
+    map_batches,
     map_texts,
     owners_of,
     slices,
@@ -71,7 +72,7 @@ def fit(sample: DataFrame, max_features: int = MAX_FEATURES) -> SeverityModel:
     count, mean, highest = sample.agg(F.count("*"), F.avg("grade"), F.max("grade")).first()
     if not highest:
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf]))
-    sums = sample.select("grade", text_or_empty()).mapInArrow(_feature_sums, "feature long, docs long, grades double")
+    sums = map_batches(sample.select("grade", text_or_empty()), _feature_sums, "feature long, docs long, grades double")
     totals = sums.groupBy("feature").agg(F.sum("docs").alias("docs"), F.sum("grades").alias("grades"))
     trend = (F.col("grades") - F.col("docs") * mean) / F.sqrt(F.col("docs") * (count + 1 - F.col("docs")))
     best = totals.where((F.col("docs") >= MIN_FEATURE_DOCS) & (trend > 0)).orderBy(trend.desc(), "feature")
