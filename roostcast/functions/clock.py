@@ -53,6 +53,11 @@ def utc_date(time: str) -> Column:
     return F.date_from_unix_date(step_number(time, DAY).cast("int"))
 
 
+def utc_wall_clock(time: str) -> Column:
+    """An instant as a timestamp without zone, to the second, that reads as UTC in any session."""
+    return F.expr(f"timestampadd(SECOND, unix_seconds({time}), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+
+
 def elapsed(start: str | Column, end: str | Column, unit: timedelta) -> Column:
     """The time from ``start`` to ``end`` in ``unit``, with fractions."""
     return (F.unix_micros(end) - F.unix_micros(start)) / micros(unit)

@@ -7,6 +7,7 @@ doubt is therefore parsed again with VARIANT fields, which keep all of this apar
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
 DECIMAL_PATTERN = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 # How a JSON value of another type looks after it was read as a string.
@@ -14,6 +15,8 @@ OTHER_TYPE_PATTERN = r'\A([\[{"]|(true|false|[-+.\deE]++)\z)'
 STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
+# A key that no message can know, so that none can close or imitate the wrapper in which it is parsed.
+SEAL = f"seal_{uuid4().hex}"
 
 
 class Kind(NamedTuple):
@@ -48,7 +51,7 @@ def decode_object(text: str, fields: Sequence[Field], within: str | None = None,
     The struct comes out of a one-row generator because filters cannot be pushed below one; a pushed filter
     would parse the text again for each field that it names.
     """
-    typed = _parse(text, _struct_type({field.names[0]: field.kind.sql_type for field in fields}), within)
+    typed = _parse(text, {field.names[0]: field.kind.sql_type for field in fields}, within)
     certain = " AND ".join(["typed IS NOT NULL", *(field.kind.is_certain(_typed(field)) for field in fields)])
     values = {field.column: _typed(field) for field in fields}
     if with_faults:
@@ -71,9 +74,7 @@ def _number(variant: str) -> str:
 
 
 def _whole_number(variant: str) -> str:
-    # The digits come first, as a double cannot hold every bigint.
-    by_digits, by_value = (f"try_cast(try_cast({variant} AS {step}) AS BIGINT)" for step in ("STRING", "DOUBLE"))
-    return f"IF({_number(variant)} % 1 = 0, coalesce({by_digits}, {by_value}), NULL)"
+    return f"IF({_number(variant)} % 1 = 0, bigint(try_cast(try_cast({variant} AS DOUBLE) AS INT)), NULL)"
 
 
 # A JSON string, unchanged.
@@ -82,8 +83,8 @@ TEXT = Kind("STRING", lambda text: f"{text} NOT RLIKE r'{OTHER_TYPE_PATTERN}'",
 NUMBER = Kind("DOUBLE", _is_finite, _number)
 # A 64-bit JSON integer, without fraction, exponent or quotes.
 INTEGER = Kind("BIGINT", lambda integer: f"{integer} IS NOT NULL", _of_type("BIGINT"))
-# A whole number, however it is written: 5, 5.0 or "5".
-WHOLE_NUMBER = INTEGER._replace(from_variant=_whole_number)
+# A whole number within 32 bits, however it is written: 5, 5.0 or "5".
+WHOLE_NUMBER = Kind("BIGINT", lambda integer: f"try_cast({integer} AS INT) IS NOT NULL", _whole_number)
 
 
 def _typed(field: Field) -> str:
@@ -94,8 +95,9 @@ def _settle_doubts(text: str, fields: Sequence[Field], within: str | None, with_
     # SQL cannot tell names apart by case alone, so the parsed fields are renamed by position.
     names = [name for field in fields for name in field.names]
     aliases = {name: f"field_{position}" for position, name in enumerate(names)}
-    parsed = _parse(text, _struct_type(dict.fromkeys(names, "VARIANT")), within)
-    renamed = f"CAST({parsed} AS {_struct_type(dict.fromkeys(aliases.values(), 'VARIANT'))})"
+    parsed = _parse(text, dict.fromkeys(names, "VARIANT"), within)
+    seal = {} if within else {SEAL: "BOOLEAN"}
+    renamed = f"CAST({parsed} AS {_struct_type(dict.fromkeys(aliases.values(), 'VARIANT') | seal)})"
 
     values, absent, unusable = {}, ["false"], ["false"]
     for field in fields:
@@ -110,14 +112,15 @@ def _settle_doubts(text: str, fields: Sequence[Field], within: str | None, with_
     return _let("item", renamed, f"IF(item IS NULL, NULL, {_struct(values)})")
 
 
-def _parse(text: str, struct_type: str, within: str | None) -> str:
+def _parse(text: str, types: dict[str, str], within: str | None) -> str:
     # from_json stops after the first value and would accept anything behind it, so the text is parsed as the
-    # first of two array items, where leftovers are a syntax error.
-    item_type, path = (_struct_type({within: struct_type}), f".`{within}`") if within else (struct_type, "")
-    wrapped = f"""concat('{{"items":[', {text}, ',null]}}')"""
-    parsed = f"from_json({wrapped}, 'items ARRAY<{item_type}>, corrupt STRING', {STRICT_OPTIONS})"
-    whole = "json.corrupt IS NULL AND size(json.items) = 2 AND get(json.items, 1) IS NULL"
-    return _let("json", parsed, f"IF({whole}, get(json.items, 0){path}, NULL)")
+    # first of two array items. The second is the seal, which is read as such only after exactly one value.
+    types, path = ({within: _struct_type(types)}, f".`{within}`") if within else (types, "")
+    wrapped = f"""concat('{{"{SEAL}":[', {text}, ',{{"{SEAL}":true}}]}}')"""
+    item_type = _struct_type(types | {SEAL: "BOOLEAN"})
+    parsed = f"from_json({wrapped}, '{SEAL} ARRAY<{item_type}>, corrupt STRING', {STRICT_OPTIONS})"
+    whole = f"json.corrupt IS NULL AND size(json.{SEAL}) = 2 AND get(json.{SEAL}, 1).{SEAL}"
+    return _let("json", parsed, f"IF({whole}, get(json.{SEAL}, 0){path}, NULL)")
 
 
 def _let(name: str, value: str, expression: str) -> str:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from roostcast.functions.measures import finite
 
+MANTISSA_BITS = 53
+
 
 class Display(NamedTuple):
     name: str
@@ -42,5 +44,27 @@ def label(value: str, measure: str) -> Column:
     ``format_string`` would turn 20.25 into 20.3.
     """
     display = DISPLAYS[measure]
-    digits = F.call_function("format_number", finite(value), F.lit(display.pattern))
+    number = finite(value)
+    expanded = F.concat(F.when(number < 0, "-").otherwise(""), _all_digits(F.abs(number)), F.lit(display.pattern[1:]))
+    rounded = F.call_function("format_number", number, F.lit(display.pattern))
+    digits = F.when(F.abs(number) >= 2.0**MANTISSA_BITS, expanded).otherwise(rounded)
     return F.concat(digits, F.lit(display.unit)).alias(display.name)
+
+
+def _all_digits(huge: Column) -> Column:
+    """Every digit of a double so large that Java would print zeros after the first 17.
+
+    The mantissa is cut into groups of 18 digits, which are doubled with their carries once per power of two.
+    """
+    base = 10**18
+    doublings = F.floor(F.log2(huge)).cast("int") - MANTISSA_BITS - 1
+    mantissa = (huge / F.pow(F.lit(2.0), F.greatest(doublings, F.lit(0)))).cast("long")
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def with_carry(group: Column, place: Column) -> Column:
+            return group * 2 % base + F.when(F.get(groups, place + 1) >= base // 2, 1).otherwise(0)
+
+        return F.transform(groups, with_carry)
+
+    groups = F.aggregate(F.array_repeat(F.lit(0), doublings), F.array(*[F.lit(0)] * 17, mantissa), doubled)
+    return F.ltrim(F.array_join(F.transform(groups, lambda group: F.lpad(group, 18, "0")), ""), F.lit("0"))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roostcast.functions.clock import utc_wall_clock
+
 # The lake's folder levels with their zero-padded widths, and the years that readers of the lake accept.
 FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2, "hour": 2}
 FIRST_YEAR, LAST_YEAR = 2024, 2030
@@ -14,8 +16,8 @@ FOLDER_COLUMNS = tuple(f"dir_{key}" for key in FOLDER_KEYS)
 
 def hour_folder(time: str) -> dict[str, Column]:
     """The folder names of the UTC hour that holds ``time``."""
-    wall_clock = f"timestampadd(SECOND, unix_seconds({time}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-    return {key: F.expr(f"lpad({key}({wall_clock}), {digits}, '0')") for key, digits in FOLDER_DIGITS.items()}
+    wall_clock = utc_wall_clock(time)
+    return {key: F.lpad(F.extract(F.lit(key), wall_clock), digits, "0") for key, digits in FOLDER_DIGITS.items()}
 
 
 def folder_hour(year: str, month: str, day: str, hour: str) -> str:

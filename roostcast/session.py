@@ -5,7 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Without this, a repeated key inside a field's value would make the whole message unreadable.
+JSON_OPTIONS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 DEFAULT_OPTIONS = {
+    **JSON_OPTIONS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,3 +1,4 @@
+import json
 import math
 from random import Random
 
@@ -27,11 +28,33 @@ def test_only_one_whole_object_is_a_json_object(spark):
     # Broken on purpose, and made up for this test.
     others = ["", "null", "1", '""', "[{}]", '{"a":1,}', '{"a":NaN}', "{'a':1}", None]
     others += ["{} {}", '{"a":1} x', "{},{}", "{}]", "{},null"]
+    others += ["{},null]} x", '{},null],"items":[{}', '{},null],"x":[1']
     texts = frame(spark, "value STRING", [(text,) for text in objects + others])
     parsed = texts.selectExpr("value", json_sql.decode_object("value", [json_sql.Field("a", json_sql.NUMBER, ["a"])]))
     assert sorted(rows_of(parsed.where("body IS NOT NULL").select("value"))) == sorted((text,) for text in objects)
 
 
+def test_mutated_objects_are_judged_as_by_a_strict_parser(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # Broken on purpose, and made up for this test.
+    random, texts = Random(3), set()
+    splinters = ["", *'{}[],:" \\1-e', "null", ",null]", "]}", ',"items":[', ',"x":[1', "{}", "true"]
+    for _ in range(4000):
+        text = random.choice(['{"a":1,"b":[2,{"c":"d"}]}', '{"a":{"b":1,"b":2}}', "{}"])
+        for _ in range(random.randint(1, 3)):
+            place = random.choice([len(text), random.randint(0, len(text))])
+            text = text[:place] + random.choice(splinters) + text[place + random.randint(0, 1) :]
+        texts.add(text)
+    body = json_sql.decode_object("value", [json_sql.Field("a", json_sql.NUMBER, ["a"])])
+    parsed = frame(spark, "value STRING", [(text,) for text in texts]).selectExpr("value", body)
+    assert dict(rows_of(parsed.selectExpr("value", "body IS NOT NULL"))) == {text: is_object(text) for text in texts}
+
+
 def test_numbers_are_finite_numbers_or_decimal_strings(spark):
     expected = {"12": 12.0, "-0.5": -0.5, "1e2": 100.0, "21.177777777777777": 21.177777777777777, '"-1.5"': -1.5}
     expected |= dict.fromkeys(["null", "true", "[1]", "1e999", '"1e999"', '"NaN"', '" 1"', '"1\\n"', '"1d"', '""'])
@@ -112,5 +135,6 @@ def test_thresholds_are_strict(spark):
 def test_labels_follow_the_exact_binary_value(spark, measure, style):
     random = Random(1)
     values = [20.25, 70.5, 0.5, 0.05, -0.04, 1e-300, 1e15 + 0.5, *(random.randint(1, 40_000) / 20 for _ in range(500))]
+    values += [2.0**53 - 1, 2.0**53, 2.0**55 - 4, 2.0**60, -1e23, 1.7976931348623157e308]
     expected = {value: style.format(value) for value in values} | {None: None, math.inf: None}
     assert evaluate(spark, "DOUBLE", expected, label("value", measure)) == expected
