@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from roostcast.functions.clock import DAY, HOUR, elapsed, micros, time_of_day, utc_date
 from roostcast.functions.comfort import HENS, Comfort
-from roostcast.functions.measures import finite
-from roostcast.models.regression import fit_linear, fit_logistic
+from roostcast.models.regression import clipped, fit_huber, fit_logistic
 from roostcast.operators.observations import OBSERVATION_KEY, having
 from roostcast.operators.series import city_day, value_at, with_margins
 from roostcast.sources.folders import materialize
 
 DAILY_HARMONICS = 4
 SPIKE_DEGREES = 4
+POSSIBLE_DEGREES = 60
+USUAL_ERROR_DEGREES = 3
 
 EVENING_START, EVENING_END, NIGHT_END = 17 * HOUR, 18 * HOUR, 8 * HOUR
 NIGHTS_REMEMBERED = 14
@@ -26,9 +27,12 @@ def forecast_temperatures(observed: DataFrame, start: datetime, horizon: timedel
 
     One linear model for all cities predicts the change in temperature from the time of day, the city's
     recent changes, and whether its last step looks like a sensor spike that will be undone. It learns only
-    from changes that were complete before ``start``, and needs no history of a new city.
+    from changes that were complete before ``start``, and needs no history of a new city. It sees
+    temperatures clipped to what is possible and has a robust loss, so a wild value cannot bend it.
     """
-    temperature = F.col("temperature_c")
+    temperature, earlier, actual = (
+        clipped(F.col(name), POSSIBLE_DEGREES) for name in ("temperature_c", "earlier_c", "actual_c")
+    )
     angle = time_of_day("observed_at") * (2 * math.pi / micros(DAY))
     step_is_recent = elapsed(F.lag("observed_at").over(city_day()), "observed_at", HOUR) <= 1
     step = F.when(step_is_recent, temperature - F.lag(temperature).over(city_day()))
@@ -40,7 +44,7 @@ def forecast_temperatures(observed: DataFrame, start: datetime, horizon: timedel
         },
         "last_step": F.coalesce("step", F.lit(0.0)),
         "spike": F.when(F.abs("step") > SPIKE_DEGREES, F.col("step")).otherwise(0.0),
-        "last_change": F.coalesce(temperature - F.col("earlier_c"), F.lit(0.0)),
+        "last_change": F.coalesce(temperature - earlier, F.lit(0.0)),
     }
     history = (
         with_margins(having(observed, "temperature_c"), before=max(horizon, HOUR), after=horizon)
@@ -57,12 +61,11 @@ def forecast_temperatures(observed: DataFrame, start: datetime, horizon: timedel
     cases = materialize(history, "forecast-cases").withColumns(inputs)
 
     training = cases.where((F.col("observed_at") < start - horizon) & F.col("actual_c").isNotNull())
-    model = fit_linear(training, list(inputs), F.col("actual_c") - temperature)
+    model = fit_huber(training, list(inputs), actual - temperature, USUAL_ERROR_DEGREES)
     return (
         cases.where(F.col("observed_at") >= start)
         .withColumn("forecast_c", temperature + model.value())
-        .withColumn("forecast_c", F.coalesce(finite("forecast_c"), temperature))
-        .select(*OBSERVATION_KEY, temperature, "forecast_c", "actual_c")
+        .select(*OBSERVATION_KEY, "temperature_c", "forecast_c", "actual_c")
     )
 
 

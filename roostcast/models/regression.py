@@ -33,6 +33,22 @@ def fit_linear(cases: DataFrame, inputs: Sequence[str], target: Column, ridge: f
     return _fit(LinearRegression(solver="normal", regParam=ridge), cases, inputs, target)
 
 
+def fit_huber(cases: DataFrame, inputs: Sequence[str], target: Column, bend: float, passes: int = 2) -> LinearModel:
+    """Move least squares towards the Huber loss, under which an error beyond ``bend`` pulls no harder.
+
+    Each pass fits the last predictions plus their clipped errors, so every case takes part.
+    """
+    model = fit_linear(cases, inputs, target)
+    for _ in range(passes):
+        model = fit_linear(cases, inputs, model.value() + clipped(target - model.value(), bend))
+    return model
+
+
+def clipped(value: Column, limit: float) -> Column:
+    """The value, or the nearer of plus and minus ``limit`` if it lies beyond them. Null stays null."""
+    return F.when(F.abs(value) > limit, F.signum(value) * limit).otherwise(value)
+
+
 def fit_logistic(cases: DataFrame, inputs: Sequence[str], outcome: Column, ridge: float = 1e-3) -> LinearModel:
     """Logistic regression. Unless both outcomes occur, the model gives their smoothed share."""
     hits, misses = cases.agg(F.count_if(outcome), F.count_if(~outcome)).first()

@@ -121,6 +121,16 @@ def test_temperature_forecast_beats_repeating_and_ignores_the_future(spark, weat
     assert_same_rows(changed.where(past).drop("actual_c"), result.where(past).drop("actual_c"))
 
 
+def test_one_wild_training_value_does_not_bend_the_forecast(spark, sample_dir):
+    observed = read_observations(spark, sample_dir)
+    city = observed.groupBy("city").count().orderBy(F.desc("count")).first().city
+    noon = (F.col("city") == city) & (F.col("observed_at") == models.TEMPERATURE_FORECAST_START - timedelta(hours=36))
+    wild = observed.withColumn("temperature_c", F.when(noon, 1e6).otherwise(F.col("temperature_c")))
+    assert wild.where("temperature_c = 1e6").count() == 1
+    rows = as_pandas(forecast.forecast_temperatures(wild, models.TEMPERATURE_FORECAST_START))
+    assert (rows.forecast_c - rows.actual_c).abs().mean() <= 0.4 * (rows.temperature_c - rows.actual_c).abs().mean()
+
+
 def test_a_night_runs_from_the_evening_hour_to_eight(spark):
     times = {"01 16:59": -9.0, "01 17:00": 9.0, "01 18:00": -1.0, "02 08:00": 3.0, "02 08:01": -9.0, "02 17:30": 5.0}
     rows = [("a", at(f"2025-04-{time}"), degrees, None, None) for time, degrees in times.items()]
