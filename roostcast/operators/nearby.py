@@ -1,9 +1,10 @@
-"""An exact distance join between stations that does not list all pairs where stations crowd together."""
+"""Exact distance joins between stations that do not list all pairs where stations crowd together."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roostcast.functions.geo import AXES, chord_km, cube, cubes_within, position
@@ -11,6 +12,15 @@ from roostcast.sources.folders import materialize
 
 NEARBY_KM = 25
 SPLIT = 4
+CELLS_PER_REACH = 4
+
+
+class _Cells(NamedTuple):
+    """Each station's cells, and the members of those cells that are sparse and, if there are any, covered."""
+
+    links: DataFrame
+    sparse_members: DataFrame
+    covered_members: DataFrame | None
 
 
 class Neighbourhoods:
@@ -23,27 +33,9 @@ class Neighbourhoods:
     """
 
     def __init__(self, stations: DataFrame, radius_km: float = NEARBY_KM, crowd: int = 128):
-        self.reach = chord_km(radius_km)
+        self.reach, self.crowd = chord_km(radius_km), crowd
         self.points = stations.withColumns(position("lat", "lon")).select("city", *AXES)
 
-        side = 2 * self.reach
-        members = self.points.withColumns({"cell": cube(side), "parent": cube(side)})
-        candidates = self.points.withColumn("parent", F.explode(cubes_within(self.reach, side)))
-        links, self._sparse_members, self._covered_members = [], [], []
-        while True:
-            level = materialize(self._classify(candidates, members, crowd), "station-cells")
-            kinds = {row.kind for row in level.select("kind").distinct().collect()}
-            links.append(level.where("kind != 'cut'").drop("kind"))
-            self._sparse_members.append(members if kinds <= {"sparse"} else _in_cells(members, level, "sparse"))
-            if "covered" in kinds:
-                self._covered_members.append(_in_cells(members, level, "covered"))
-            if "cut" not in kinds:
-                break
-            side /= SPLIT
-            members = _in_cells(members, level, "cut").withColumns({"parent": F.col("cell"), "cell": cube(side)})
-            candidates = level.where("kind = 'cut'").selectExpr("city", *AXES, "cell AS parent")
-        self._links = reduce(DataFrame.unionByName, links)
-
     def around(self, targets: DataFrame, sources: DataFrame, on: Sequence[str], value: str) -> DataFrame:
         """Pair each target row with the values of the source rows near it that agree in the ``on`` columns.
 
@@ -51,29 +43,95 @@ class Neighbourhoods:
         ``near_value`` and ``near_count``, the number of source rows that the pair stands for.
         """
         values = sources.select("city", *on, F.col(value).alias("near_value"))
-        near = values.join(reduce(DataFrame.unionByName, self._sparse_members), "city").selectExpr(
+        near = values.join(self._cells.sparse_members, "city").selectExpr(
             *on, "cell", "near_value", "1L AS near_count", *(f"{axis} AS near_{axis}" for axis in AXES)
         )
-        if self._covered_members:
+        if self._cells.covered_members:
             histograms = (
-                values.join(reduce(DataFrame.unionByName, self._covered_members), "city")
+                values.join(self._cells.covered_members, "city")
                 .groupBy(*on, "cell", "near_value")
                 .agg(F.count("*").alias("near_count"))
             )
             near = near.unionByName(histograms, allowMissingColumns=True)
         return (
-            targets.join(self._links, "city")
+            targets.join(self._cells.links, "city")
             .join(near, [*on, "cell"])
             .where(f"near_x IS NULL OR {self._within('{0} - near_{0}')}")
             .select(*targets.columns, "near_value", "near_count")
         )
 
-    def _classify(self, candidates: DataFrame, members: DataFrame, crowd: int) -> DataFrame:
-        cells = members.groupBy("parent", "cell").agg(
-            F.count("*").alias("stations"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
+    def bounds_around(self, rows: DataFrame, on: Sequence[str], value: str, bin_width: float) -> DataFrame:
+        """Pair each row with the grid cells in reach that have rows which agree in the ``on`` columns.
+
+        A cell comes as ``bins`` of its values, each a ``low``, ``high`` and ``count``, and is ``covered`` if
+        all of it is in reach. The number of cells per row is bounded, however many stations they hold.
+        """
+        members = self.points.withColumns({"cell": cube(self.reach / CELLS_PER_REACH), "parent": cube(2 * self.reach)})
+        candidates = self.points.withColumn("parent", F.explode(cubes_within(self.reach, 2 * self.reach)))
+        links = self._classify(candidates, members, crowd=0).selectExpr("city", "cell", "kind = 'covered' AS covered")
+        bins = (
+            rows.join(members, "city")
+            .groupBy(*on, "cell", F.rint(F.col(value) / bin_width))
+            .agg(F.expr(f"struct(min({value}) AS low, max({value}) AS high, count(*) AS count) AS bin"))
         )
+        histograms = bins.groupBy(*on, "cell").agg(F.collect_list("bin").alias("bins"))
+        return rows.join(links, "city").join(histograms, [*on, "cell"]).select(*rows.columns, "bins", "covered")
+
+    def linked_nodes(self, members: DataFrame, graph: Sequence[str], side: float) -> DataFrame:
+        """Per graph, the ``source`` and ``target`` nodes that have two ``members`` within reach of each other.
+
+        A ``node`` is a cube with this side. Two boxes of stations are linked if one station of each is, and
+        apart if the boxes are. Only undecided pairs are looked into: by smaller cubes where stations crowd,
+        and otherwise by place. A pair of nodes is dropped with its first link.
+        """
+        members = members.withColumns({"parent": F.col("node"), "cell": F.col("node")})
+        boxes, widest = _boxes(members, graph), self.reach + 2 * side
+        sources = _side(boxes.withColumn("area", F.explode(cubes_within(widest, 2 * widest))), "source")
+        targets = _side(boxes.withColumn("area", cube(2 * widest)), "target")
+        pairs = sources.join(targets, [*graph, "area"]).where("source <= target")
+        near = self._within("greatest(source_low_{0} - target_high_{0}, target_low_{0} - source_high_{0}, 0D)")
+        linked = f"{self._within('source_{0} - target_{0}')} AS linked"
+        nodes, links = [*graph, "source", "target"], []
+        while True:
+            judged = materialize(pairs.where(near).selectExpr(*nodes, "source_cell", "target_cell", linked), "boxes")
+            links.append(judged.where("linked").select(*nodes).distinct())
+            undecided = judged.where("NOT linked").join(links[-1], nodes, "anti")
+            if undecided.isEmpty():
+                return _union(links)
+            side /= SPLIT
+            cells = undecided.select(*graph, F.explode(F.array("source_cell", "target_cell")).alias("cell"))
+            sizes = boxes.join(cells, [*graph, "cell"], "semi").select(*graph, "cell", "stations")
+            smaller = F.when(F.col("stations") > self.crowd, cube(side)).otherwise(F.concat_ws("/", *AXES))
+            members = members.join(sizes, [*graph, "cell"]).select(
+                *graph, "node", *AXES, F.col("cell").alias("parent"), F.concat_ws("/", "cell", smaller).alias("cell")
+            )
+            members = materialize(members, "box-members")
+            boxes = _boxes(members, graph)
+            pairs = undecided.selectExpr(*nodes, "source_cell AS source_parent", "target_cell AS target_parent")
+            for end in ("source", "target"):
+                pairs = pairs.join(_side(boxes, end), [*graph, end, f"{end}_parent"])
+
+    @cached_property
+    def _cells(self) -> _Cells:
+        side = 2 * self.reach
+        members = self.points.withColumns({"cell": cube(side), "parent": cube(side)})
+        candidates = self.points.withColumn("parent", F.explode(cubes_within(self.reach, side)))
+        links, sparse, covered = [], [], []
+        while True:
+            level = materialize(self._classify(candidates, members, self.crowd), "station-cells")
+            kinds = {row.kind for row in level.select("kind").distinct().collect()}
+            links.append(level.where("kind != 'cut'").drop("kind"))
+            sparse.append(members if kinds <= {"sparse"} else _in_cells(members, level, "sparse"))
+            if "covered" in kinds:
+                covered.append(_in_cells(members, level, "covered"))
+            if "cut" not in kinds:
+                return _Cells(_union(links), _union(sparse), _union(covered))
+            side /= SPLIT
+            members = _in_cells(members, level, "cut").withColumns({"parent": F.col("cell"), "cell": cube(side)})
+            candidates = level.where("kind = 'cut'").selectExpr("city", *AXES, "cell AS parent")
+
+    def _classify(self, candidates: DataFrame, members: DataFrame, crowd: int) -> DataFrame:
+        cells = members.groupBy("parent", "cell").agg(*_extents())
         nearest_corner_within = self._within("greatest(low_{0} - {0}, {0} - high_{0}, 0D)")
         farthest_corner_within = self._within("greatest({0} - low_{0}, high_{0} - {0})")
         kind = f"""CASE WHEN stations <= {crowd} THEN 'sparse'
@@ -87,5 +145,27 @@ class Neighbourhoods:
         return f"{' + '.join(squares)} <= {self.reach**2}D"
 
 
+def _union(parts: Sequence[DataFrame]) -> DataFrame | None:
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def _extents() -> list[Column]:
+    """The number of ``stations`` in a group, and their bounding box."""
+    lows = (F.min(axis).alias(f"low_{axis}") for axis in AXES)
+    highs = (F.max(axis).alias(f"high_{axis}") for axis in AXES)
+    return [F.count("*").alias("stations"), *lows, *highs]
+
+
+def _boxes(members: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Each cell's extents, and the position of one of its stations."""
+    boxes = members.groupBy(*graph, "node", "parent", "cell").agg(*_extents(), F.min(F.struct(*AXES)).alias("one"))
+    return boxes.select("*", "one.*").drop("one")
+
+
+def _side(boxes: DataFrame, end: str) -> DataFrame:
+    own = ["parent", "cell", *(f"{bound}{axis}" for bound in ("", "low_", "high_") for axis in AXES)]
+    return boxes.drop("stations").withColumnsRenamed({"node": end} | {name: f"{end}_{name}" for name in own})
+
+
 def _in_cells(members: DataFrame, links: DataFrame, kind: str) -> DataFrame:
     return members.join(links.where(F.col("kind") == kind).select("cell").distinct(), "cell", "semi")

@@ -13,6 +13,7 @@ from roostcast.operators.observations import OBSERVATION_KEY, daily_weather, hav
 from roostcast.sources.folders import materialize
 
 CLIQUES_PER_TILE_SIDE = 16
+BIN_DEGREES = 0.5
 
 
 def disagreeing_temperatures(
@@ -20,38 +21,45 @@ def disagreeing_temperatures(
 ) -> DataFrame:
     """Temperatures more than ``min_difference`` from the lower median of their neighbours at that time.
 
-    Whether the median is that far away follows from counting the neighbours that are, so the median itself is
-    worked out only for the few observations that are returned.
+    Such a temperature has at least as many neighbours that far off on one side as it has others. Histograms
+    of grid cells bound both numbers and clear most observations. Only the rest meet their neighbours.
     """
     temperatures = materialize(having(observed, "temperature_c"), "temperatures")
     target = [*OBSERVATION_KEY, "temperature_c"]
-    middle = "(neighbours + 1) div 2"
-
-    def around(targets: DataFrame) -> DataFrame:
-        return nearby.around(targets, temperatures, ["observed_at"], "temperature_c")
-
-    flagged = (
-        around(temperatures)
-        .groupBy(*target)
-        .agg(
-            F.expr("sum(near_count) - 1 AS neighbours"),
-            F.expr(f"sum(IF(temperature_c - near_value > {min_difference}, near_count, 0)) AS far_below"),
-            F.expr(f"sum(IF(near_value - temperature_c > {min_difference}, near_count, 0)) AS far_above"),
-        )
-        .where(f"neighbours >= {min_neighbours} AND (far_below >= {middle} OR far_above > neighbours - {middle})")
-        .select(*target, "neighbours")
-    )
-    at_or_below = F.sum("near_count").over(Window.partitionBy(*OBSERVATION_KEY).orderBy("near_value"))
+    neighbourhood = Window.partitionBy(*OBSERVATION_KEY)
     itself = (F.col("temperature_c") <= F.col("near_value")).cast("long")
+    suspects = possible_outliers(temperatures, nearby, min_neighbours, min_difference)
     return (
-        around(flagged)
-        .withColumn("reached", at_or_below - itself)
-        .where(f"reached >= {middle}")
+        nearby.around(suspects, temperatures, ["observed_at"], "temperature_c")
+        .withColumn("reached", F.sum("near_count").over(neighbourhood.orderBy("near_value")) - itself)
+        .withColumn("neighbours", F.sum("near_count").over(neighbourhood) - 1)
+        .where(f"neighbours >= {min_neighbours} AND reached >= (neighbours + 1) div 2")
         .groupBy(*target, "neighbours")
         .agg(F.min("near_value").alias("neighbour_median_c"))
+        .where(f"abs(temperature_c - neighbour_median_c) > {min_difference}")
     )
 
 
+def possible_outliers(
+    temperatures: DataFrame, nearby: Neighbourhoods, min_neighbours: int = 3, min_difference: float = 5
+) -> DataFrame:
+    """The observations for which the far neighbours on one side could be half of all.
+
+    A bin counts as far if any of it may be, and as near only if all of it is, in a cell that is all in reach.
+    The observation itself may be among the near ones.
+    """
+
+    def could_be_half(is_far: str) -> str:
+        far = f"aggregate(bins, 0L, (total, bin) -> total + IF({is_far} > {min_difference}, bin.count, 0))"
+        surely_near = f"aggregate(bins, 0L, (total, bin) -> total + IF({is_far} > {min_difference}, 0, bin.count))"
+        return f"sum({far}) >= greatest(sum(IF(covered, {surely_near}, 0)) - 1, {min_neighbours} / 2)"
+
+    either_side = f"{could_be_half('temperature_c - bin.low')} OR {could_be_half('bin.high - temperature_c')}"
+    cells = nearby.bounds_around(temperatures, ["observed_at"], "temperature_c", BIN_DEGREES)
+    judged = cells.groupBy(*OBSERVATION_KEY, "temperature_c").agg(F.expr(either_side).alias("is_suspect"))
+    return judged.where("is_suspect").drop("is_suspect")
+
+
 def regions(observed: DataFrame, nearby: Neighbourhoods, comfort: Comfort = HENS) -> DataFrame:
     """Join the stations with heat stress, or with freezing, on one day into regions of linked neighbours.
 
@@ -64,7 +72,7 @@ def regions(observed: DataFrame, nearby: Neighbourhoods, comfort: Comfort = HENS
         F.when(F.col("max_temp") > comfort.heat_stress_above, "heat_stress"),
         F.when(F.col("min_temp") < comfort.freezing_below, "freezing"),
     )
-    places = nearby.points.select("city", cube(side).alias("node"), cube(side * CLIQUES_PER_TILE_SIDE).alias("tile"))
+    places = nearby.points.withColumns({"node": cube(side), "tile": cube(side * CLIQUES_PER_TILE_SIDE)})
     alerted = materialize(
         daily_weather(observed)
         .select("city", "local_date", F.explode(alerts).alias("alert"))
@@ -72,10 +80,9 @@ def regions(observed: DataFrame, nearby: Neighbourhoods, comfort: Comfort = HENS
         .join(places, "city"),
         "alerted-stations",
     )
-    edges = nearby.around(alerted, alerted, graph, "node").selectExpr(
-        *graph, "tile", "node AS source", "near_value AS target"
-    )
-    components = materialize(connected_components(edges.where("source <= target").distinct(), graph), "regions")
+    tiles = places.groupBy(F.col("node").alias("source")).agg(F.min("tile").alias("tile"))
+    edges = nearby.linked_nodes(alerted, graph, side).join(tiles, "source")
+    components = materialize(connected_components(edges, graph), "regions")
     members = alerted.join(components, [*graph, "node"])
     summaries = members.groupBy(*graph, "component").agg(
         F.min("city").alias("region_city"), F.count("*").alias("region_size")

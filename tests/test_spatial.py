@@ -11,7 +11,8 @@ from roostcast.operators.nearby import Neighbourhoods
 from roostcast.plans.coops import ALERT_REGIONS_SQL
 from roostcast.plans.inputs import read_observations
 from roostcast.plans.quality import NEIGHBOUR_CHECK_SQL
-from roostcast.schemas import STATION
+from roostcast.schemas import MEASURE_COLUMNS, STATION
+from roostcast.sources.folders import materialize
 from roostcast.sources.inputs import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import at, frame, write_tables
@@ -65,6 +66,37 @@ def test_stations_close_together_form_no_pairs(spark):
     assert listed <= 8 * count
 
 
+def test_joined_rows_grow_with_the_stations_and_not_with_their_pairs(spark, monkeypatch):
+    joined = []
+
+    def counted(rows):
+        joined[-1] += rows.count()
+        return rows
+
+    class Counting(Neighbourhoods):
+        def around(self, *arguments):
+            return counted(super().around(*arguments))
+
+        def bounds_around(self, *arguments):
+            return counted(super().bounds_around(*arguments))
+
+    def counting_boxes(rows, purpose):
+        return counted(materialize(rows, purpose)) if purpose == "boxes" else materialize(rows, purpose)
+
+    monkeypatch.setattr("roostcast.operators.nearby.materialize", counting_boxes)
+    random, schema = Random(1), f"{STATION}, observed_at TIMESTAMP, {MEASURE_COLUMNS}"
+    for count in (1000, 4000):
+        # A square of 50 km on a hot day, with a few faulty sensors.
+        places = [(f"S{n}", random.uniform(-40.45, -40), random.uniform(175, 175.59)) for n in range(count)]
+        degrees = [random.gauss(33, 1.5) + 15 * (n % 200 == 0) for n in range(count)]
+        rows = frame(spark, schema, [(*places[n], at("2025-01-01"), degrees[n], *[None] * 5) for n in range(count)])
+        for check in (spatial.disagreeing_temperatures, spatial.regions):
+            joined.append(0)
+            check(rows.drop("lat", "lon"), Counting(rows))
+    assert joined[2] <= 6 * joined[0] and joined[2] < 4000 * 120
+    assert joined[3] <= 6 * joined[1] and joined[3] < 4000 * 5
+
+
 def test_components_are_joined_across_tiles_and_kept_apart_by_graph(spark):
     nodes = list(range(100))
     Random(4).shuffle(nodes)
