@@ -14,6 +14,7 @@ from roostcast.functions.clock import DAY, EPOCH
 from roostcast.jobs.compaction import CompactedLake
 from roostcast.jobs.flow import Flow, republish
 from roostcast.jobs.producer import Producer, live_polls
+from roostcast.jobs.recovery import LakeRebuild, StoreRepair
 from roostcast.jobs.snapshot import summarise, take_snapshot
 from roostcast.operators.polls import MAX_ATTEMPTS
 from roostcast.plans.catalog import PLANS
@@ -27,9 +28,10 @@ from roostcast.sources.tables import export_csv
 from roostcast.streaming.averages import MovingAverages, UpdateFeed, WindowPublisher
 from roostcast.streaming.changes import NewObservations, StatusChanges
 from roostcast.streaming.consumers import run_together
-from roostcast.streaming.dashboard import BufferCounts, CurrentConditions, RecentReadings, RecentWindows
+from roostcast.streaming.dashboard import BufferCounts, CurrentConditions, Dashboard, RecentReadings, RecentWindows
 from roostcast.streaming.grace import GraceWindows
 from roostcast.streaming.job import REFRESH_INTERVAL, StreamJob
+from roostcast.streaming.joining import Joining
 from roostcast.streaming.lake_sink import LakeSink
 from roostcast.streaming.loader import Loader
 from roostcast.streaming.sessions import PollSessions
@@ -39,6 +41,7 @@ from roostcast.streaming.upserts import CurrentObservations, FinalWindows
 
 # The streaming jobs that keep a table of their own, which ``show`` prints.
 VIEWS = {
+    "dashboard": Dashboard,
     "current_conditions": CurrentConditions,
     "recent_readings": RecentReadings,
     "recent_windows": RecentWindows,
@@ -54,10 +57,8 @@ VIEWS = {
     "current_observations": CurrentObservations,
 }
 SEEDS = {"final_windows": AGGREGATES, "current_observations": READINGS}
-GROUPS = {
-    "consumers": ("loader", "raw_lake", "aggregate_lake"),
-    "dashboard": ("current_conditions", "recent_readings", "recent_windows", "buffer_counts"),
-}
+WITH_GRACE = ("moving_averages", "grace_windows", "new_observations")
+GROUPS = {"consumers": ("loader", "raw_lake", "aggregate_lake")}
 JOBS = ("averages", *GROUPS["consumers"], "tail", *VIEWS)
 
 
@@ -92,8 +93,8 @@ def produce(args: argparse.Namespace) -> None:
 def flow(args: argparse.Namespace) -> None:
     """Run every stage: the producer, the 5-minute averages, both lake sinks and the loader."""
     spark, settings = _deployment()
-    producer = _producer(spark, settings, args)
-    stages = Flow(settings.jobs(spark), producer, settings.log(spark), settings.store(spark), settings.lake(spark))
+    producer, log = _producer(spark, settings, args), settings.log(spark)
+    stages = Flow(settings.jobs(spark), producer, log, settings.store(spark), settings.lake(spark), args.grace)
     if args.every:
         stages.run_every(args.every)
     else:
@@ -104,7 +105,9 @@ def stream(args: argparse.Namespace) -> None:
     """Run streaming jobs side by side, each from its own checkpoint."""
     spark, settings = _deployment()
     names = [name for chosen in args.jobs for name in GROUPS.get(chosen, [chosen])]
-    jobs = {name: _stream_job(name, spark, settings, args.start) for name in names}
+    jobs = {name: _stream_job(name, spark, settings, args) for name in names}
+    if not settings.kafka_servers:
+        jobs = {name: Joining(job, args.start) for name, job in jobs.items()}
     run_together(jobs, settings.log(spark, args.start), None if args.catch_up else args.every)
 
 
@@ -112,16 +115,23 @@ def show(args: argparse.Namespace) -> None:
     """Print or export the table that a streaming job keeps."""
     spark, settings = _deployment()
     job = VIEWS[args.view](settings.jobs(spark) / args.view)
-    _present(job.for_display() if isinstance(job, RecentWindows) else job.result(), args.view, args)
+    if isinstance(job, Dashboard):
+        for name, view in job.views()._asdict().items():
+            _present(view, name, args)
+    else:
+        _present(job.for_display() if isinstance(job, RecentWindows) else job.result(), args.view, args)
 
 
 def query_lake(args: argparse.Namespace) -> None:
-    """Register the lake's tables in the catalog and, optionally, run a SQL statement on them."""
+    """Offer the lake's tables to SQL, whole or for some hours, and optionally run a statement on them."""
     spark, settings = _deployment()
     for topic in TOPICS:
-        settings.lake(spark).register(topic, args.database)
+        if args.hours:
+            settings.lake(spark).project(topic, *args.hours)
+        else:
+            settings.lake(spark).register(topic, args.database)
+            spark.catalog.setCurrentDatabase(args.database)
     if args.sql:
-        spark.catalog.setCurrentDatabase(args.database)
         _present(spark.sql(args.sql), "query", args)
 
 
@@ -138,7 +148,24 @@ def compact(args: argparse.Namespace) -> None:
 def refill(args: argparse.Namespace) -> None:
     """Publish the stored window updates to the aggregate topic again."""
     spark, settings = _deployment()
-    republish(settings.store(spark).read(AGGREGATES), settings.log(spark), args.label)
+    outbox = settings.jobs(spark) / "republished" / args.label
+    republish(settings.store(spark).read(AGGREGATES), settings.log(spark), outbox, args.label)
+
+
+def rebuild_lake(args: argparse.Namespace) -> None:
+    """Fill an empty lake from the store, or complete an earlier attempt."""
+    spark, settings = _deployment()
+    rebuild = LakeRebuild(settings.jobs(spark) / "lake_rebuild", settings.lake(spark))
+    rebuild.run(settings.store(spark).read(READINGS), settings.store(spark).read(AGGREGATES))
+    _present(rebuild.account(), "lake_rebuild", args)
+
+
+def repair_store(args: argparse.Namespace) -> None:
+    """Add the raw lake's observations that the store lacks."""
+    spark, settings = _deployment()
+    lake, repair = settings.lake(spark), StoreRepair(settings.jobs(spark) / "store_repair", settings.store(spark))
+    repair.run(lake.lines_between(RAW_TOPIC, *args.hours) if args.hours else lake.lines(RAW_TOPIC))
+    _present(repair.repaired(), "store_repair", args)
 
 
 def snapshot(args: argparse.Namespace) -> None:
@@ -156,6 +183,10 @@ def build_parser() -> argparse.ArgumentParser:
     output.add_argument("--export", metavar="FOLDER", help="write the whole result there as CSV instead")
     labelled = argparse.ArgumentParser(add_help=False)
     labelled.add_argument("--label", default=uuid4().hex, help="name of this run; reuse it to retry the run")
+    graceful = argparse.ArgumentParser(add_help=False)
+    graceful.add_argument("--grace", type=_seconds, metavar="SECONDS", help="release state that is older than this")
+    period = argparse.ArgumentParser(add_help=False)
+    period.add_argument("--hours", type=_instant, nargs=2, metavar=("FROM", "TO"), help="list no other lake folders")
     polling = argparse.ArgumentParser(add_help=False, parents=[labelled])
     polling.add_argument("stations", help="Parquet table of city, lat and lon")
     polling.add_argument("--attempts", type=int, default=MAX_ATTEMPTS, choices=range(1, MAX_ATTEMPTS + 1))
@@ -176,21 +207,23 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--set", action="append", default=[], metavar="NAME=TIME", help="such as start=2025-05-01")
 
     command("produce", produce, polling)
-    command("flow", flow, polling)
-    streams = command("stream", stream)
+    command("flow", flow, polling, graceful)
+    streams = command("stream", stream, graceful)
     streams.add_argument("jobs", nargs="+", choices=[*GROUPS, *JOBS])
     streams.add_argument("--every", type=_seconds, default=REFRESH_INTERVAL, metavar="SECONDS")
     streams.add_argument("--catch-up", action="store_true", help="stop once everything so far is processed")
     streams.add_argument("--start", type=_start, default="earliest", help="earliest, latest or an ISO time")
     command("show", show, output).add_argument("view", choices=VIEWS)
 
-    lake = command("lake", query_lake, output)
+    lake = command("lake", query_lake, output, period)
     lake.add_argument("sql", nargs="?", help="a statement on weather_raw and weather_aggregated")
     lake.add_argument("--database", default="weather")
     days = command("compact", compact, output)
     days.add_argument("first_day", type=date.fromisoformat)
     days.add_argument("last_day", type=date.fromisoformat, nargs="?")
     command("republish", refill, labelled)
+    command("rebuild-lake", rebuild_lake, output)
+    command("repair-store", repair_store, output, period)
     command("snapshot", snapshot, output).add_argument("folder")
     return parser
 
@@ -213,7 +246,7 @@ def _deployment() -> tuple[SparkSession, Settings]:
         settings = Settings.from_environment()
     except ValueError as error:
         raise SystemExit(str(error)) from None
-    return build_session(), settings
+    return build_session(options=settings.session_options()), settings
 
 
 def _producer(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> Producer:
@@ -224,11 +257,11 @@ def _producer(spark: SparkSession, settings: Settings, args: argparse.Namespace)
     return Producer(folder, stations, live_polls(service, stations, folder / "responses"))
 
 
-def _stream_job(name: str, spark: SparkSession, settings: Settings, start: str | datetime) -> StreamJob:
+def _stream_job(name: str, spark: SparkSession, settings: Settings, args: argparse.Namespace) -> StreamJob:
     folder = settings.jobs(spark) / name
     match name:
         case "averages":
-            return WindowPublisher(folder, settings.log(spark))
+            return WindowPublisher(folder, settings.log(spark), grace=args.grace)
         case "loader":
             return Loader(folder, settings.store(spark))
         case "raw_lake":
@@ -236,9 +269,8 @@ def _stream_job(name: str, spark: SparkSession, settings: Settings, start: str |
         case "aggregate_lake":
             return LakeSink(folder, settings.lake(spark), AGGREGATE_TOPIC)
         case "tail":
-            join_at = {"earliest": EPOCH, "latest": datetime.now(UTC)}.get(start, start)
-            return Tail(folder, dict.fromkeys(TOPICS, join_at))
-    job = VIEWS[name](folder)
+            return Tail(folder, dict.fromkeys(TOPICS, args.start if isinstance(args.start, datetime) else EPOCH))
+    job = VIEWS[name](folder, grace=args.grace) if args.grace and name in WITH_GRACE else VIEWS[name](folder)
     if name in SEEDS:
         job.seed(settings.store(spark).read(SEEDS[name]))
     return job

@@ -10,6 +10,7 @@ from roostcast.schemas import AGGREGATE_TOPIC
 from roostcast.sources.folders import Folder
 from roostcast.sources.lake import Lake
 from roostcast.sources.store import Store
+from roostcast.sources.tables import AppendTable
 from roostcast.sources.topics import MessageLog
 from roostcast.streaming.averages import WindowPublisher
 from roostcast.streaming.consumers import run_together, storage_consumers
@@ -18,14 +19,26 @@ from roostcast.streaming.consumers import run_together, storage_consumers
 class Flow:
     """The producer, the 5-minute averages, both lake sinks and the loader, each with its own progress."""
 
-    def __init__(self, folder: Folder, producer: Producer, log: MessageLog, store: Store, lake: Lake):
+    def __init__(
+        self,
+        folder: Folder,
+        producer: Producer,
+        log: MessageLog,
+        store: Store,
+        lake: Lake,
+        grace: timedelta | None = None,
+    ):
         self.producer, self.log = producer, log
-        self.averages = WindowPublisher(folder / "averages", log)
+        self.averages = WindowPublisher(folder / "averages", log, grace=grace)
         self.consumers = storage_consumers(folder, store, lake)
 
     def run_once(self, label: str) -> None:
         """Poll once, and let each later stage catch up."""
         self.producer.run(self.log, label)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Let each stage after the producer work off what the topics hold."""
         self.averages.catch_up(self.log)
         run_together(self.consumers, self.log)
 
@@ -34,11 +47,15 @@ class Flow:
         run_together({"producer": self.producer, "averages": self.averages, **self.consumers}, self.log, every)
 
 
-def republish(stored_updates: DataFrame, log: MessageLog, label: str) -> DataFrame:
+def republish(stored_updates: DataFrame, log: MessageLog, outbox: Folder, label: str) -> DataFrame:
     """Refill the aggregate topic from the store, each window's updates in their original order.
 
-    Returns the messages, with the ``id`` and bounds of the update behind each.
+    Messages pass through a table in ``outbox``, so a later call with a new label sends only the updates
+    stored since. Returns all messages sent, with the ``id`` and bounds of the update behind each.
     """
     messages = encode_updates(stored_updates, keep=["id", "window_start", "window_end"])
-    log.publish(AGGREGATE_TOPIC, messages, label, order=["id"])
-    return messages
+    sent = AppendTable(outbox, messages.schema.toNullable().toDDL())
+    sent.append(sent.unseen(messages, ["id"]), label)
+    for written in sent.labels():
+        log.publish(AGGREGATE_TOPIC, sent.read(written), written, order=["id"])
+    return sent.read()

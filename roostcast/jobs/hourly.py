@@ -12,12 +12,15 @@ from roostcast.schemas import MAIN_MEASURES
 from roostcast.sources.folders import Folder
 from roostcast.sources.tables import VersionedTable
 
+BELOW_ALL_IDS = -(2**63) - 1
+
 
 class HourlyStats:
     """Keeps sums, counts and extremes, so a late reading corrects its hour without a rebuild.
 
-    Each load takes the readings of one span of insert times. The end of that span is the label of the
-    version that it writes, so the rows and the record of progress are committed together.
+    Each load takes the readings of one span of insert times, and those without an insert time in one span
+    of ids. The ends of both are the label of the version that it writes, so the rows and the record of
+    progress are committed together.
     """
 
     def __init__(self, folder: Folder):
@@ -31,22 +34,26 @@ class HourlyStats:
 
     def loaded_until(self) -> datetime | None:
         """The insert time before which every reading is loaded; None before the first load."""
-        labels = self.table.labels()
-        return from_micros(int(labels[-1])) if labels else None
+        return self._progress()[0]
 
     def refresh(self, readings: DataFrame, until: datetime | None = None) -> None:
         """Merge the readings inserted since the last load and before ``until``, by default all of them.
 
-        Readings without an insert time belong to the first load. While writers are running, pass an ``until``
-        by which all their inserts have committed.
+        A reading without an insert time belongs to the first load after it arrived, as told by its id. While
+        writers are running, pass an ``until`` by which all their inserts have committed.
         """
-        start = self.loaded_until()
-        end = until or from_micros((readings.agg(F.max(F.unix_micros("ingested_at"))).first()[0] or 0) + 1)
-        if start and end <= start:
+        start, loaded_id = self._progress()
+        inserted = F.col("ingested_at")
+        undated_id = F.when(inserted.isNull(), F.col("id"))
+        newest, last_id = readings.agg(F.max(F.unix_micros(inserted)), F.max(undated_id)).first()
+        end = max(filter(None, [start, until or from_micros((newest or 0) + 1)]))
+        last_id = loaded_id if last_id is None else max(last_id, loaded_id)
+        if (end, last_id) == (start, loaded_id):
             return
 
-        inserted = F.col("ingested_at")
-        is_new = (inserted >= start) & (inserted < end) if start else inserted.isNull() | (inserted < end)
+        is_new = (inserted >= start) & (inserted < end) if start else inserted < end
+        if last_id > loaded_id:
+            is_new |= inserted.isNull() & F.col("id").between(loaded_id + 1, last_id)
         rows = (
             readings.where(is_new)
             .withColumns({measure: finite(measure) for measure in MAIN_MEASURES})
@@ -61,7 +68,7 @@ class HourlyStats:
         )
         # The first load spans all history, so it is gathered by day; later ones are small.
         write = self.table.upsert if start else self.table.replace
-        write(_add_up(rows), str(micros(end)))
+        write(_add_up(rows), f"{micros(end)}_{last_id}")
 
     def read(self, since: datetime) -> DataFrame:
         """The statistics, with what the loads that went beyond the insert time ``since`` did to each hour."""
@@ -82,6 +89,13 @@ class HourlyStats:
             action.alias("merge_action"),
         )
 
+    def _progress(self) -> tuple[datetime | None, int]:
+        labels = self.table.labels()
+        if not labels:
+            return None, BELOW_ALL_IDS
+        until, last_id = map(int, labels[-1].split("_"))
+        return from_micros(until), last_id
+
 
 def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("city", "hour_start", "day").agg(

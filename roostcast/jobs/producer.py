@@ -49,12 +49,33 @@ class Producer:
     def run(self, log: MessageLog, label: str) -> None:
         """Poll once, publish the readings, and return when all of them are delivered."""
         with cached(flatten_polls(self.poll(label), self.stations)) as polls:
-            self.sent.append(encode_readings(polls.where("reason IS NULL"), keep=["poll_id"]), label)
-            failed = polls.where("reason IS NOT NULL").select("poll_id", "city", "record_ts", "http_status", "reason")
-            self.failed.append(failed, label)
-        log.publish(RAW_TOPIC, self.sent.read(label), label, order=["record_ts", "poll_id"])
+            self.sent.append(_messages(polls), label)
+            self.failed.append(_failures(polls), label)
+        self._publish(log, label)
+
+    def catch_up(self, log: MessageLog, label: str) -> None:
+        """Like ``run`` for a record of polls that grows, and whose ``label`` changes when it does.
+
+        Polls that were sent, and failures that were reported, under an earlier label are not repeated.
+        """
+        with cached(flatten_polls(self.sent.unseen(self.poll(label), ["poll_id"]), self.stations)) as polls:
+            self.sent.append(_messages(polls), label)
+            self.failed.append(self.failed.unseen(_failures(polls), ["poll_id", "reason"]), label)
+        for written in self.sent.labels():
+            self._publish(log, written)
 
     def start(self, log: MessageLog, every: timedelta = POLL_INTERVAL) -> StreamingQuery:
         """Repeat ``run`` at an interval. A run that was cut short is finished first."""
         ticks = self.folder.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         return start_batches(ticks, lambda _, label: self.run(log, label), self.folder / "checkpoint", every)
+
+    def _publish(self, log: MessageLog, label: str) -> None:
+        log.publish(RAW_TOPIC, self.sent.read(label), label, order=["record_ts", "poll_id"])
+
+
+def _messages(polls: DataFrame) -> DataFrame:
+    return encode_readings(polls.where("reason IS NULL"), keep=["poll_id"])
+
+
+def _failures(polls: DataFrame) -> DataFrame:
+    return polls.where("reason IS NOT NULL").select("poll_id", "city", "record_ts", "http_status", "reason")

@@ -15,7 +15,7 @@ AGE_PERCENTS = {"min_seconds": 0, "median_seconds": 50, "p95_seconds": 95, "max_
 
 def observation_ages(messages: DataFrame, zone: str = STATION_ZONE) -> DataFrame:
     """Per hour of publication, how old the observations were, once their local clock is turned into UTC."""
-    ages = with_observation_time(decode_readings(messages)).select(
+    ages = with_observation_time(decode_readings(messages, ["observed_at"])).select(
         floor_time("record_ts", HOUR).alias("hour_start"),
         (F.unix_micros("record_ts") - F.unix_micros(true_instant("observed_at", zone))).alias("age"),
     )

@@ -1,14 +1,17 @@
 """Decoding the lake's lines (``schemas.LAKE_LINE``), and the reports that run on the lake."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roostcast.functions import wire
-from roostcast.functions.clock import SECOND, floor_time, from_epoch_millis
-from roostcast.functions.lake_hours import FOLDER_COLUMNS, folder_hour
+from roostcast.functions.clock import HOUR, SECOND, floor_time, from_epoch_millis, micros
+from roostcast.functions.lake_hours import FOLDER_COLUMNS, FOLDER_KEYS, folder_hour
 from roostcast.operators.latest import numbered_top
 from roostcast.operators.messages import of_topic
-from roostcast.schemas import AGGREGATE_TOPIC, BOUNDS, MAIN_MEASURES, RAW_TOPIC, WINDOW_VALUES
+from roostcast.schemas import AGGREGATE_TOPIC, BOUNDS, MAIN_MEASURES, RAW_TOPIC, READING_FIELDS, WINDOW_VALUES
 
 
 def in_known_hours(lines: DataFrame) -> DataFrame:
@@ -16,14 +19,14 @@ def in_known_hours(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", f"{folder_hour(*FOLDER_COLUMNS)} AS folder_hour").where("folder_hour IS NOT NULL")
 
 
-def decode_raw_lines(lines: DataFrame) -> DataFrame:
-    """The raw topic's lines with the ten reading fields, and ``readable``: whether they are JSON objects."""
-    parsed = of_topic(lines, RAW_TOPIC).selectExpr("*", wire.reading_body("json_text"))
+def decode_raw_lines(lines: DataFrame, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
+    """The raw topic's lines with these reading fields, and ``readable``: whether they are JSON objects."""
+    parsed = of_topic(lines, RAW_TOPIC).selectExpr("*", wire.reading_body("json_text", fields))
     return parsed.selectExpr("*", "body IS NOT NULL AS readable", "body.*").drop("body")
 
 
-def lake_readings(lines: DataFrame) -> DataFrame:
-    return decode_raw_lines(lines).where("readable").drop("readable")
+def lake_readings(lines: DataFrame, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
+    return decode_raw_lines(lines, fields).where("readable").drop("readable")
 
 
 def lake_updates(lines: DataFrame) -> DataFrame:
@@ -32,6 +35,21 @@ def lake_updates(lines: DataFrame) -> DataFrame:
     return parsed.where("body IS NOT NULL").select("*", "body.*").drop("body")
 
 
+def hour_coverage(lines: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Every hour of a period, with how many of a topic's lines its folder holds and how many are unreadable.
+
+    ``lines`` has ``json_text`` and the folder's keys, as the lake's SQL tables of lines do.
+    """
+    hours = lines.sparkSession.range(-(-micros(start) // micros(HOUR)), -(-micros(end) // micros(HOUR)), 1, 1)
+    every_hour = hours.select(F.timestamp_micros(F.col("id") * micros(HOUR)).alias("folder_hour"))
+    checked = lines.selectExpr(f"{folder_hour(*FOLDER_KEYS)} AS folder_hour", wire.reading_body("json_text", ()))
+    counts = checked.groupBy("folder_hour").agg(
+        F.count("*").alias("line_count"), F.count_if(F.col("body").isNull()).alias("unreadable")
+    )
+    status = "CASE line_count WHEN 0 THEN 'missing' WHEN unreadable THEN 'unreadable' ELSE 'present' END AS status"
+    return every_hour.join(counts, "folder_hour", "left").fillna(0).selectExpr("*", status)
+
+
 def latest_readings(readings: DataFrame, count: int = 10) -> DataFrame:
     """The latest readings of the lake, where ``observed_at`` is text and is compared as text."""
     order = [F.desc_nulls_last("observed_at"), *map(F.asc_nulls_last, ("city", *MAIN_MEASURES))]

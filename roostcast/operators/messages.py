@@ -64,12 +64,16 @@ def keyed_messages(messages: DataFrame) -> DataFrame:
     return keyed.where(F.col("city").isNotNull())
 
 
-def decode_updates(messages: DataFrame, for_display: bool = False, min_city_bytes: int = 1) -> DataFrame:
+def decode_updates(
+    messages: DataFrame, for_display: bool = False, min_city_bytes: int = 1, any_year: bool = False
+) -> DataFrame:
     """Readable aggregate-topic messages as window updates, with the city of their key.
 
-    A bound that is not in epoch milliseconds is null. Displays are more forgiving than storage:
-    ``for_display`` accepts lower-case bounds too, and shows a value that is absent altogether as 0.
+    A bound is null unless it is in epoch milliseconds of the years 1970 to 9999, or of ``any_year`` if the
+    publisher is trusted. Displays are more forgiving than storage: ``for_display`` accepts lower-case bounds
+    too, and shows a value that is absent altogether as 0.
     """
+    to_instant = F.timestamp_millis if any_year else from_epoch_millis
     body = wire.update_body(wire.VALUE_TEXT, lower_case_bounds=for_display, if_absent="0" if for_display else "NULL")
     return (
         of_topic(messages, AGGREGATE_TOPIC)
@@ -78,7 +82,7 @@ def decode_updates(messages: DataFrame, for_display: bool = False, min_city_byte
         .select(
             *POSITION,
             wire.windowed_key_city(min_city_bytes=min_city_bytes).alias("city"),
-            *(from_epoch_millis(f"body.{bound}").alias(bound) for bound in BOUNDS),
+            *(to_instant(f"body.{bound}").alias(bound) for bound in BOUNDS),
             *(f"body.{name}" for name in WINDOW_VALUES),
         )
         .where("city IS NOT NULL")

@@ -10,7 +10,6 @@ from roostcast.operators.messages import of_topic, with_observation_time
 from roostcast.schemas import AGGREGATE_TOPIC, BOUNDS, MAX_CITY_LENGTH, MEASURES, MESSAGE, POSITION, RAW_TOPIC
 
 REJECTED_MESSAGE = f"{MESSAGE}, reason STRING"
-MAX_PARTITIONS = 4096
 
 UNREADABLE = {
     "no_value": "msg_value IS NULL",
@@ -70,20 +69,6 @@ def rejected(checked: DataFrame) -> DataFrame:
     return faulty.select("topic", *POSITION, "msg_key", "msg_value", "record_ts", "reason")
 
 
-def with_ingest_metadata(rows: DataFrame) -> DataFrame:
-    """Add ``ingested_at`` and an ``id`` made from the message's position.
-
-    Such an id is unique across batches and runs without any coordination, rises in arrival order, and is
-    the same when a batch is replayed. A position that it cannot represent fails the write.
-    """
-    row_id = F.expr(
-        f"""IF(partition_no BETWEEN 0 AND {MAX_PARTITIONS - 1} AND abs(msg_offset) < {2**63 // MAX_PARTITIONS},
-               msg_offset * {MAX_PARTITIONS} + partition_no,
-               raise_error(concat('No id for partition ', partition_no, ' at offset ', msg_offset)))"""
-    )
-    return rows.withColumns({"id": row_id, "ingested_at": F.current_timestamp()})
-
-
 def _decode(messages: DataFrame, topic: str, body: str) -> DataFrame:
     return of_topic(messages, topic).selectExpr("*", body).select("*", "body.*")
 

@@ -1,14 +1,17 @@
 """Filling, querying, compacting and cross-checking the JSON lake."""
 
 from datetime import UTC, datetime
+from functools import reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roostcast.functions.lake_hours import FOLDER_COLUMNS
 from roostcast.jobs.compaction import CompactedLake
+from roostcast.jobs.recovery import LakeRebuild, StoreRepair
 from roostcast.operators import reconcile
 from roostcast.operators.lake import (
+    hour_coverage,
     in_known_hours,
     lake_readings,
     lake_updates,
@@ -16,17 +19,21 @@ from roostcast.operators.lake import (
     newest_first,
     with_window_instants,
 )
+from roostcast.operators.observations import OBSERVATION_KEY
 from roostcast.plans import shared_sql as sql
-from roostcast.schemas import AGGREGATE_TOPIC, RAW_TOPIC, READING_FIELDS, UPDATE_FIELDS
+from roostcast.schemas import AGGREGATE_TOPIC, RAW_TOPIC, READING_FIELDS, TOPICS, UPDATE_FIELDS
 from roostcast.sources.folders import Folder, materialize, work_folder
 from roostcast.sources.inputs import read_for_decoding, read_table
 from roostcast.sources.lake import Lake
+from roostcast.sources.store import READINGS, ParquetStore
 from roostcast.sources.tables import export_csv
 from roostcast.sources.topics import archived_log
 from roostcast.streaming.lake_sink import LakeSink
 
 SCAN_START = datetime(2025, 3, 31, 21, tzinfo=UTC)
 SCAN_END = datetime(2025, 4, 1, 4, tzinfo=UTC)
+COVERAGE_START = datetime(2025, 3, 31, tzinfo=UTC)
+COVERAGE_END = datetime(2025, 4, 3, tzinfo=UTC)
 
 _FOLDER = """
     strftime(record_ts, '%Y') AS dir_year, strftime(record_ts, '%m') AS dir_month,
@@ -103,6 +110,64 @@ LAKE_RANGE_SCAN_SQL = f"""
     WHERE body IS NOT NULL AND folder_hour >= '2025-03-31 21:00' AND folder_hour < '2025-04-01 04:00'"""
 
 
+def lake_hour_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    start: datetime = COVERAGE_START,
+    end: datetime = COVERAGE_END,
+) -> DataFrame:
+    """The hours of a period that either lake sink left missing or unreadable, found without loading partitions."""
+    folder, reports = work_folder(spark, work_dir, "lake_reports"), []
+    for topic in TOPICS:
+        view = Lake(folder / "lake").project(topic, start, end, _suffix(folder))
+        _restored(folder, data_dir, topic)
+        reports.append(hour_coverage(spark.table(f"{view}_lines"), start, end).selectExpr(f"'{topic}' AS topic", "*"))
+    return reduce(DataFrame.union, reports)
+
+
+LAKE_HOUR_COVERAGE_SQL = f"""
+    SELECT topic, folder_hour, count(json_text) AS line_count, line_count - count(body) AS unreadable,
+           CASE WHEN line_count = 0 THEN 'missing' WHEN count(body) = 0 THEN 'unreadable' ELSE 'present' END AS status
+    FROM (FROM unnest({list(TOPICS)}) topics(topic),
+               range(TIMESTAMP '2025-03-31', TIMESTAMP '2025-04-03', INTERVAL 1 HOUR) hours(folder_hour))
+    LEFT JOIN {sql.LAKE_LINES} USING (topic, folder_hour) GROUP BY topic, folder_hour"""
+
+
+def rebuild_lake_from_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rebuild both lake tables from the store, completing any earlier attempt, and account for every row."""
+    folder = work_folder(spark, work_dir, "lake_rebuild")
+    rebuild = LakeRebuild(folder, Lake(folder / "lake"))
+    rebuild.run(read_table(spark, data_dir, "stored_readings"), read_table(spark, data_dir, "stored_aggregates"))
+    return rebuild.account()
+
+
+REBUILD_LAKE_FROM_STORE_SQL = f"""
+    SELECT topic, if(year(moment) BETWEEN 2024 AND 2030, strftime(moment, '%Y-%m-%dT%H'), 'set_aside') AS folder,
+           count(*) AS row_count, avg({sql.finite("degrees")}) AS avg_temp
+    FROM (SELECT 'weather-raw' AS topic, timezone('UTC', ingested_at) AS moment, temperature_c AS degrees
+          FROM stored_readings
+          UNION ALL SELECT 'weather-aggregated', timezone('UTC', ingested_at), avg_temperature FROM stored_aggregates)
+    GROUP BY ALL"""
+
+
+def repair_store_from_lake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Refill the store with the raw lake's observations that the loader missed, and return the added rows."""
+    folder = work_folder(spark, work_dir, "store_repair")
+    store = ParquetStore(folder / "store")
+    store.add_missing(READINGS, read_table(spark, data_dir, READINGS.name))
+    repair = StoreRepair(folder, store)
+    repair.run(read_for_decoding(spark, data_dir, "lake_lines"))
+    return repair.repaired().select(*READING_FIELDS)
+
+
+REPAIR_STORE_FROM_LAKE_SQL = f"""
+    SELECT city, latitude, longitude, {sql.MEASURE_LIST}, observed_time AS observed_at
+    FROM (SELECT *, {sql.wall_clock("observed_at")} AS observed_time FROM {sql.RAW_LINES} WHERE body IS NOT NULL) line
+    WHERE CASE {sql.READING_FAULTS} END IS NULL
+      AND NOT EXISTS (FROM {sql.READINGS} kept WHERE kept.city = line.city AND kept.observed_at = observed_time)"""
+
+
 def compact_raw_lake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rewrite the raw lake as a typed Parquet table by day, and account for every line."""
     compacted = CompactedLake(work_folder(spark, work_dir, "compacted_lake"))
@@ -119,7 +184,7 @@ COMPACT_RAW_LAKE_SQL = f"""
 
 def reconcile_lake_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that reached the lake and the store a different number of times."""
-    readings = lake_readings(in_known_hours(read_for_decoding(spark, data_dir, "lake_lines")))
+    readings = lake_readings(in_known_hours(read_for_decoding(spark, data_dir, "lake_lines")), OBSERVATION_KEY)
     return reconcile.lake_against_store(readings, read_table(spark, data_dir, "stored_readings"))
 
 
@@ -163,11 +228,14 @@ def _land(folder: Folder, data_dir: str, topic: str) -> DataFrame:
 
 def _restored(folder: Folder, data_dir: str, topic: str) -> Lake:
     lake = Lake(folder / "lake")
-    lake.restore(topic, read_table(folder.spark, data_dir, "lake_lines"), "restored")
+    lake.restore(topic, read_table(folder.spark, data_dir, "lake_lines"))
     return lake
 
 
 def _registered(folder: Folder, data_dir: str, topic: str) -> DataFrame:
-    """The catalog's view of a restored lake, in a database named after its folder so that lakes coexist."""
-    database = f"weather_{sha256(folder.path.encode()).hexdigest()[:12]}"
-    return folder.spark.table(_restored(folder, data_dir, topic).register(topic, database))
+    return folder.spark.table(_restored(folder, data_dir, topic).register(topic, f"weather{_suffix(folder)}"))
+
+
+def _suffix(folder: Folder) -> str:
+    """Ends the SQL names of a lake after its folder, so that lakes coexist in one session."""
+    return f"_{sha256(folder.path.encode()).hexdigest()[:12]}"

@@ -13,12 +13,14 @@ from roostcast.operators.messages import decode_readings
 from roostcast.plans import shared_sql as sql
 from roostcast.schemas import RAW_TOPIC, READING_FIELDS, UPDATE_FIELDS
 from roostcast.sources.folders import Folder, work_folder
-from roostcast.sources.inputs import read_for_decoding, read_table
+from roostcast.sources.inputs import input_version, read_for_decoding, read_table
 from roostcast.sources.lake import Lake
 from roostcast.sources.service import HttpTransport, WeatherService
 from roostcast.sources.store import AGGREGATES, ParquetStore
 from roostcast.sources.topics import FolderLog
 
+RECORDED_POLLS = ("api_responses", "stations")
+
 
 def poll_live_service(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Call the live weather service once for every station, with retries, and record the responses."""
@@ -31,7 +33,7 @@ def poll_and_publish_readings(spark: SparkSession, data_dir: str, work_dir: str
     """Publish a reading, keyed by city, for every successful recorded poll, and show each message."""
     folder = work_folder(spark, work_dir, "publishing")
     producer = _producer_of_recorded_polls(folder / "producer", data_dir)
-    producer.run(FolderLog(folder / "log"), "recorded")
+    producer.catch_up(FolderLog(folder / "log"), input_version(spark, data_dir, *RECORDED_POLLS))
     messages = decode_readings(producer.sent.read().withColumn("topic", F.lit(RAW_TOPIC)))
     return messages.select("poll_id", F.hex("msg_key").alias("key_hex"), *READING_FIELDS, "record_ts")
 
@@ -45,7 +47,9 @@ def poll_to_stored_windows(spark: SparkSession, data_dir: str, work_dir: str | N
     folder = work_folder(spark, work_dir, "flow")
     store = ParquetStore(folder / "store")
     producer = _producer_of_recorded_polls(folder / "jobs" / "producer", data_dir)
-    Flow(folder / "jobs", producer, FolderLog(folder / "log"), store, Lake(folder / "lake")).run_once("recorded")
+    log = FolderLog(folder / "log")
+    producer.catch_up(log, input_version(spark, data_dir, *RECORDED_POLLS))
+    Flow(folder / "jobs", producer, log, store, Lake(folder / "lake")).catch_up()
     return final_updates(store.read(AGGREGATES).select("id", "city", *UPDATE_FIELDS)).drop("id", "updates")
 
 

@@ -66,6 +66,16 @@ def status(lowest: str = "temperature_c", highest: str = "temperature_c") -> str
                     WHEN {lowest} IS NOT NULL THEN 'comfortable' END"""
 
 
+def any_bad_number(values: list[str]) -> str:
+    return " OR ".join(f"json_type({value}) != 'NULL' AND {number(value)} IS NULL" for value in values)
+
+
+READING_FAULTS = f"""
+    WHEN NOT list_has_all(json_keys(body), {list(READING_FIELDS)}) THEN 'missing_field'
+    WHEN city IS NULL OR length(city) > 50 THEN 'bad_city'
+    WHEN {any_bad_number([field(name) for name in NUMERIC_FIELDS])} THEN 'bad_number'
+    WHEN observed_time IS NULL THEN 'bad_time'"""
+
 ALERTS = f"""
     {status()} AS status,
     CASE WHEN temperature_c > 30 OR temperature_c < 2 THEN 'error'
@@ -101,16 +111,16 @@ AGGREGATE_MESSAGES = f"""(
     FROM {MESSAGES} WHERE topic = 'weather-aggregated')"""
 UPDATES = f"(SELECT * FROM {AGGREGATE_MESSAGES} WHERE body IS NOT NULL AND city IS NOT NULL)"
 
-_LAKE_LINES = f"""(
+LAKE_LINES = f"""(
     SELECT *, {json_object("json_text")} AS body,
            dir_year || '-' || dir_month || '-' || dir_day || 'T' || dir_hour || ':00' AS folder,
            {wall_clock("folder")} AS folder_hour
     FROM lake_lines WHERE year(folder_hour) BETWEEN 2024 AND 2030)"""
-RAW_LINES = f"(SELECT *, {_READING_COLUMNS} FROM {_LAKE_LINES} WHERE topic = 'weather-raw')"
+RAW_LINES = f"(SELECT *, {_READING_COLUMNS} FROM {LAKE_LINES} WHERE topic = 'weather-raw')"
 LAKE_UPDATES = f"""(
     SELECT {integer(either_case("window_start"))} AS window_start,
            {integer(either_case("window_end"))} AS window_end, {_UPDATE_VALUES}
-    FROM {_LAKE_LINES} WHERE topic = 'weather-aggregated' AND body IS NOT NULL)"""
+    FROM {LAKE_LINES} WHERE topic = 'weather-aggregated' AND body IS NOT NULL)"""
 
 READINGS = "(SELECT * REPLACE (timezone('UTC', observed_at) AS observed_at) FROM stored_readings)"
 FINITE_READINGS = f"""(

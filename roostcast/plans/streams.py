@@ -13,6 +13,8 @@ from roostcast.sources.topics import FolderLog, archived_log
 from roostcast.streaming.averages import MovingAverages, UpdateFeed, WindowPublisher
 from roostcast.streaming.changes import NewObservations, StatusChanges
 from roostcast.streaming.grace import GraceWindows
+from roostcast.streaming.job import StreamJob
+from roostcast.streaming.replay import Replay
 from roostcast.streaming.sessions import PollSessions
 from roostcast.streaming.tail import Tail
 from roostcast.streaming.typed import TypedReadings
@@ -33,7 +35,7 @@ STREAM_WINDOW_AVERAGES_SQL = WINDOW_AVERAGES_SQL
 def stream_windows_with_grace(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """5-minute averages that close after 24 hours of grace, with the readings that came too late."""
     job = GraceWindows(work_folder(spark, work_dir, "grace_windows"))
-    return job.catch_up(archived_log(spark, data_dir)).result()
+    return _in_arrival_order(job, data_dir).result()
 
 
 STREAM_WINDOWS_WITH_GRACE_SQL = f"""
@@ -63,7 +65,7 @@ STREAM_MOVING_HOUR_AVERAGES_SQL = f"""
 def stream_window_update_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Feed subscribers each window's intermediate averages, one update per reading, as readings arrive."""
     job = UpdateFeed(work_folder(spark, work_dir, "update_feed"))
-    return job.catch_up(archived_log(spark, data_dir)).result()
+    return _in_arrival_order(job, data_dir).result()
 
 
 STREAM_WINDOW_UPDATE_FEED_SQL = WINDOW_CHANGELOG_SQL
@@ -83,8 +85,8 @@ TYPED_READING_STREAM_SQL = f"""
 
 def stream_new_observations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pass each observation on once, however often it was polled or resent."""
-    job = NewObservations(work_folder(spark, work_dir, "new_observations"))
-    return job.catch_up(archived_log(spark, data_dir)).result()
+    job = NewObservations(work_folder(spark, work_dir, "new_observations"), patience=0)
+    return _in_arrival_order(job, data_dir).result()
 
 
 STREAM_NEW_OBSERVATIONS_SQL = f"""
@@ -95,8 +97,8 @@ STREAM_NEW_OBSERVATIONS_SQL = f"""
 
 def stream_status_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Raise a notification only when a city's temperature status changes."""
-    job = StatusChanges(work_folder(spark, work_dir, "status_changes"))
-    return job.catch_up(archived_log(spark, data_dir)).result()
+    job = StatusChanges(work_folder(spark, work_dir, "status_changes"), patience=0)
+    return _in_arrival_order(job, data_dir).result()
 
 
 STREAM_STATUS_CHANGES_SQL = f"""
@@ -128,7 +130,7 @@ def tail_topics_from_time(
 ) -> DataFrame:
     """Join both topics in the middle, deliver what arrives from then on, and sum it up per partition."""
     job = Tail(work_folder(spark, work_dir, "tail"), join_at)
-    return job.catch_up(archived_log(spark, data_dir)).result()
+    return _in_arrival_order(job, data_dir).result()
 
 
 TAIL_TOPICS_FROM_TIME_SQL = """
@@ -141,3 +143,10 @@ TAIL_TOPICS_FROM_TIME_SQL = """
                        ('weather-aggregated', TIMESTAMPTZ '2025-04-04 12:00:00+00')) joins(topic, joined_at)
           USING (topic))
     WHERE msg_offset >= start_offset GROUP BY ALL"""
+
+
+def _in_arrival_order[Job: StreamJob](job: Job, data_dir: str) -> Job:
+    """Feed a job the archive in bounded ranges of offsets. All partitions move together, so none is waited for."""
+    for log_so_far in Replay(archived_log(job.folder.spark, data_dir), job.folder / "replay", job.topics):
+        job.catch_up(log_so_far)
+    return job

@@ -17,6 +17,7 @@ from roostcast.sources.topics import FolderLog, KafkaLog, MessageLog
 VARIABLES = {
     "home": "ROOSTCAST_HOME",
     "lake_root": "ROOSTCAST_LAKE",
+    "state_store": "ROOSTCAST_STATE_STORE",
     "service_url": "ROOSTCAST_SERVICE_URL",
     "jdbc_url": "ROOSTCAST_JDBC_URL",
     "jdbc_user": "ROOSTCAST_JDBC_USER",
@@ -25,6 +26,16 @@ VARIABLES = {
     "kafka_api_key": "KAFKA_API_KEY",
     "kafka_api_secret": "KAFKA_API_SECRET",
 }
+# The session options by which streams keep their state off the heap, or on it.
+STATE_STORES = {
+    "rocksdb": {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    },
+    "heap": {},
+}
 
 
 @dataclass(frozen=True)
@@ -33,6 +44,7 @@ class Settings:
 
     home: str
     lake_root: str | None = None
+    state_store: str = "rocksdb"
     service_url: str = SERVICE_URL
     jdbc_url: str | None = None
     jdbc_user: str | None = None
@@ -46,13 +58,18 @@ class Settings:
         given = {name: environment[variable] for name, variable in VARIABLES.items() if environment.get(variable)}
         if "home" not in given:
             raise ValueError(f"Set {VARIABLES['home']} to the folder for checkpoints and outputs")
+        if given.get("state_store", cls.state_store) not in STATE_STORES:
+            raise ValueError(f"Set {VARIABLES['state_store']} to one of {', '.join(STATE_STORES)}")
         return cls(**given)
 
+    def session_options(self) -> dict[str, str]:
+        return STATE_STORES[self.state_store]
+
     def jobs(self, spark: SparkSession) -> Folder:
         return Folder(spark, self.home) / "jobs"
 
     def log(self, spark: SparkSession, start: str | datetime = "earliest") -> MessageLog:
-        """The topics. ``start`` is where new consumers of a broker begin; folders are always read whole."""
+        """The topics. ``start`` is where new consumers of a broker begin; for folders, see ``Joining``."""
         if self.kafka_servers:
             return KafkaLog(spark, self.kafka_servers, self.kafka_api_key, self.kafka_api_secret, start)
         return FolderLog(Folder(spark, self.home) / "log")

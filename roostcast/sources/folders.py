@@ -1,4 +1,4 @@
-"""Folders on any Hadoop-compatible file system, and the atomic write that every file sink builds on."""
+"""Folders on any Hadoop-compatible file system, and the all-or-nothing write that output tables build on."""
 
 import tempfile
 from collections.abc import Callable, Iterator
@@ -47,6 +47,12 @@ class Folder:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
+    def version(self) -> str:
+        """A name for the present contents of this file or folder, which changes when data is added to it."""
+        system, path = self._resolve()
+        summary = system.getContentSummary(path)
+        return f"{system.getFileStatus(path).getModificationTime()}-{summary.getFileCount()}-{summary.getLength()}"
+
     def create(self) -> "Folder":
         system, path = self._resolve()
         system.mkdirs(path)
@@ -67,15 +73,6 @@ class Folder:
         if not system.rename(path, target._resolve()[1]):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def merge_into(self, target: "Folder") -> None:
-        """Move this folder's visible contents into ``target``, whole subfolders at once where they are new."""
-        for entry in self.glob("[^_.]*"):
-            destination = target / entry.name
-            if destination.exists():
-                entry.merge_into(destination)
-            else:
-                entry.move_to(destination)
-
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller itself made in this run."""
         system, path = self._resolve()
@@ -87,18 +84,39 @@ class Folder:
         system.deleteOnExit(path)
 
     def write_once(self, write: Callable[[str], None]) -> bool:
-        """Let ``write`` fill a hidden folder, then rename it to this one. Does nothing if this one exists.
+        """Let ``write`` fill a hidden folder, then rename it to this one. Does nothing if that was done before.
 
-        Readers see all of the write or none of it, and a repeated call is harmless. Like Spark's own
-        streaming checkpoints, this needs a file system whose renames are atomic.
+        An object store renames a folder file by file. A note is therefore left for the time of the rename,
+        by which a repeated call completes one that was cut short instead of taking it for done.
         """
+        self.finish_rename()
         if self.exists():
             return False
         staging = self.parent / f"_staging-{uuid4().hex}"
         write(staging.path)
+        note = (self._rename_notes / staging.name).create()
         staging.move_to(self)
+        note.parent.remove()
         return True
 
+    def finish_rename(self) -> None:
+        """Complete a ``write_once`` of this folder that died during its rename. Only for the folder's writer."""
+        for note in self._rename_notes.glob("*"):
+            (self.parent / note.name)._move_missing_into(self)
+
+    @property
+    def _rename_notes(self) -> "Folder":
+        # Spark hides a name that starts with an underscore only if it has no equals sign.
+        return self.parent / f"_renaming-{self.name.replace('=', '-')}"
+
+    def _move_missing_into(self, target: "Folder") -> None:
+        for entry in self.glob("[^_.]*"):
+            destination = target.create() / entry.name
+            if destination.exists():
+                entry._move_missing_into(destination)
+            else:
+                entry.move_to(destination)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

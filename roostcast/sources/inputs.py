@@ -13,6 +13,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def input_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A label for what these tables hold now. A job that has seen it has nothing new to read."""
+    return "-".join(Folder(spark, table_path(data_dir, name)).version() for name in names)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, whatever other folder levels it is split by."""
     schema = StructType.fromDDL(TABLES[name])

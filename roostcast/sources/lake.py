@@ -11,7 +11,7 @@ from roostcast.functions.lake_hours import FOLDER_COLUMNS, FOLDER_KEYS, folder_h
 from roostcast.functions.wire import reading_body, update_body
 from roostcast.schemas import AGGREGATE_TOPIC, LAKE_LINE, RAW_TOPIC
 from roostcast.sources.folders import Folder
-from roostcast.sources.tables import no_rows
+from roostcast.sources.tables import PartitionedFiles, no_rows
 
 FILE_COLUMNS = "json_text STRING, " + ", ".join(f"{key} STRING" for key in FOLDER_KEYS)
 
@@ -31,32 +31,53 @@ class Lake:
     def topic_folder(self, topic: str) -> Folder:
         return self.root / "topics" / topic
 
+    def files(self, topic: str) -> PartitionedFiles:
+        return PartitionedFiles(self.topic_folder(topic), FILE_COLUMNS, FOLDER_KEYS, "text")
+
     def land(self, topic: str, values: DataFrame, label: str) -> None:
         """Add each ``json_text`` to the folder of its ``record_ts``, unless the label has landed before."""
-        self._add(topic, values.withColumns(hour_folder("record_ts")), label)
+        self.files(topic).append(_as_lines(values.withColumns(hour_folder("record_ts"))), label, _still_to_write)
+
+    def land_missing(self, topic: str, values: DataFrame) -> None:
+        """Add each ``json_text`` to the folder that its ``FOLDER_KEYS`` name, as often as that folder lacks it.
+
+        The lake's own lines are the record of progress, so a repeat adds nothing and completes a failed call.
+        """
+        self.files(topic).add(_still_to_write(_as_lines(values), self.files(topic).read()))
 
-    def restore(self, topic: str, lines: DataFrame, label: str) -> None:
-        """Lay a topic's lines from an archive (``schemas.LAKE_LINE``) out in the folders that they name."""
+    def restore(self, topic: str, lines: DataFrame) -> None:
+        """Lay out those lines of an archive (``schemas.LAKE_LINE``) that a topic's folders do not hold yet."""
         renames = dict(zip(FOLDER_COLUMNS, FOLDER_KEYS, strict=True))
-        self._add(topic, lines.where(F.col("topic") == topic).withColumnsRenamed(renames), label)
+        self.land_missing(topic, lines.where(F.col("topic") == topic).withColumnsRenamed(renames))
 
     def lines(self, topic: str) -> DataFrame:
         """Every line of a topic, as ``schemas.LAKE_LINE``."""
-        return self._read(topic, self.topic_folder(topic).glob(f"{FOLDER_KEYS[0]}=*"))
+        return self._read(topic)
 
     def lines_between(self, topic: str, start: datetime, end: datetime) -> DataFrame:
         """The lines of the hours that begin from ``start`` up to ``end``, excluded.
 
         The paths are computed from the range, so the rest of the lake is neither listed nor read.
         """
-        folders = []
-        for number in range((start - EPOCH) // DAY, (end - EPOCH) // DAY + 1):
-            day = EPOCH + number * DAY
-            hours = [f"{hour:02d}" for hour in range(24) if start <= day + hour * HOUR < end]
-            if hours:
-                pattern = f"year={day:%Y}/month={day:%m}/day={day:%d}/hour={{{','.join(hours)}}}"
-                folders += self.topic_folder(topic).glob(pattern)
-        return self._read(topic, folders)
+        return self._read(topic, _hour_patterns(start, end))
+
+    def project(self, topic: str, start: datetime, end: datetime, suffix: str = "") -> str:
+        """Offer a topic's hours from ``start`` up to ``end`` to SQL as temporary views, named as by ``register``.
+
+        The views hold path patterns instead of partitions. Each query lists just those hours, so it finds
+        folders that were written since, and takes missing ones as empty.
+        """
+        name, body = CATALOG_TABLES[topic]
+        # Spark refuses a pattern that matches nothing, so one empty folder is always among them.
+        choices = [(self.root / "topics" / "none").create().name, *(f"{topic}/{x}" for x in _hour_patterns(start, end))]
+        pattern = f"{(self.root / 'topics').qualified()}/{{{','.join(choices)}}}".replace("`", "``")
+        levels = "/".join(f"{key}=([^/]*)" for key in FOLDER_KEYS) + "/[^/]*$"
+        keys = (f"regexp_extract(_metadata.file_path, '{levels}', {n}) {key}" for n, key in enumerate(FOLDER_KEYS, 1))
+        lines = f"SELECT value AS json_text, {', '.join(keys)} FROM text.`{pattern}`"
+        view = name + suffix
+        self.root.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view}_lines AS {lines}")
+        self.root.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {_declared_columns(f'{view}_lines', body)}")
+        return view
 
     def register(self, topic: str, database: str) -> str:
         """Make a topic queryable with SQL and return the name to query. Repeat it to load new hours.
@@ -78,38 +99,42 @@ class Lake:
         if Folder(spark, registered).qualified() != location:
             raise ValueError(f"{table} is already registered for {registered}, not for {location}")
         spark.catalog.recoverPartitions(table)
-        spark.sql(
-            f"""CREATE OR REPLACE VIEW {view} AS
-                SELECT body.*, {keys}
-                FROM (SELECT {body}, {keys} FROM {table} WHERE {folder_hour(*FOLDER_KEYS)} IS NOT NULL)
-                WHERE body IS NOT NULL"""
-        )
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_declared_columns(table, body)}")
         return view
 
-    def _add(self, topic: str, lines: DataFrame, label: str) -> None:
-        """Write the lines to a folder of the label's own, then move the files into the lake.
-
-        The emptied folder stays as the record that the label has landed. A crash during the moves leaves the
-        remaining files there for the replay, so even readers other than Spark never see a line twice.
-        """
-        # To JSON, a tab is the same as a line break: blank between tokens and illegal inside a string.
-        one_line = F.expr(r"replace(replace(json_text, '\r', '\t'), '\n', '\t')")
-        # Rebalancing gives quiet hours one file each and splits a busy hour over many tasks.
-        writer = lines.select(one_line, *FOLDER_KEYS).hint("rebalance", *FOLDER_KEYS).write
-        batch = self.root / "batches" / topic / label
-        written_now = batch.write_once(writer.partitionBy(*FOLDER_KEYS).text)
-        batch.merge_into(self.topic_folder(topic).create())
-        if written_now:
-            for emptied in batch.glob(f"{FOLDER_KEYS[0]}=*"):
-                emptied.remove()
-
-    def _read(self, topic: str, folders: list[Folder]) -> DataFrame:
-        if not folders:
+    def _read(self, topic: str, patterns: list[str] | None = None) -> DataFrame:
+        if not (lines := self.files(topic).read(patterns)):
             return no_rows(self.root.spark, LAKE_LINE)
-        reader = self.root.spark.read.schema(FILE_COLUMNS).option("basePath", self.topic_folder(topic).path)
-        return reader.text([folder.path for folder in folders]).select(
+        return lines.select(
             "_metadata.file_name",
             F.lit(topic).alias("topic"),
             *(F.col(key).alias(column) for key, column in zip(FOLDER_KEYS, FOLDER_COLUMNS, strict=True)),
             "json_text",
         )
+
+
+def _declared_columns(lines: str, body: str) -> str:
+    keys = ", ".join(FOLDER_KEYS)
+    return f"""SELECT body.*, {keys}
+               FROM (SELECT {body}, {keys} FROM {lines} WHERE {folder_hour(*FOLDER_KEYS)} IS NOT NULL)
+               WHERE body IS NOT NULL"""
+
+
+def _hour_patterns(start: datetime, end: datetime) -> list[str]:
+    """One pattern per day, for the folders of the hours that begin in the period."""
+    patterns = []
+    for number in range((start - EPOCH) // DAY, (end - EPOCH) // DAY + 1):
+        day = EPOCH + number * DAY
+        if hours := [f"{hour:02d}" for hour in range(24) if start <= day + hour * HOUR < end]:
+            patterns.append(f"year={day:%Y}/month={day:%m}/day={day:%d}/hour={{{','.join(hours)}}}")
+    return patterns
+
+
+def _as_lines(values: DataFrame) -> DataFrame:
+    # To JSON, a tab is the same as a line break: blank between tokens and illegal inside a string.
+    return values.selectExpr(r"replace(replace(json_text, '\r', '\t'), '\n', '\t') AS json_text", *FOLDER_KEYS)
+
+
+def _still_to_write(lines: DataFrame, landed: DataFrame | None) -> DataFrame:
+    # Rebalancing gives quiet hours one file each and splits a busy hour over many tasks.
+    return (lines.exceptAll(landed) if landed else lines).hint("rebalance", *FOLDER_KEYS)

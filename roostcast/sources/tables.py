@@ -1,4 +1,4 @@
-"""Parquet output tables whose writes are atomic and harmless to repeat.
+"""Output tables whose writes are harmless to repeat.
 
 Every write carries a label, such as the name of a micro-batch. A table ignores a label that it has
 already committed, which is what lets a job replay its last batch after a crash.
@@ -7,7 +7,9 @@ already committed, which is what lets a job replay its last batch after a crash.
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
+from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,12 +19,56 @@ from roostcast.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
+# Each task moves its own files into place. A committer that the deployment sets for its object store wins.
+TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT none.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS none) LIMIT 0")
 
 
+@dataclass(frozen=True)
+class PartitionedFiles:
+    """A table that only grows, in folders by ``keys`` to which Spark's tasks add their files. One writer at a time.
+
+    No folder is renamed and the driver touches no data file, so this suits object stores. Readers may see
+    part of a batch until it is complete, but never a row twice.
+    """
+
+    folder: Folder
+    schema: str
+    keys: Sequence[str]
+    format: str = "parquet"
+
+    def add(self, rows: DataFrame, prefix: str = "part") -> None:
+        """Add rows to the table, in files whose names begin with ``prefix``."""
+        writer = rows.write.options(**TASKS_COMMIT).option("mapreduce.output.basename", prefix)
+        writer.save(self.folder.path, self.format, "append", list(self.keys))
+
+    def append(self, rows: DataFrame, label: str, arrange: Callable[[DataFrame, DataFrame | None], DataFrame]) -> None:
+        """Add a batch once. ``arrange`` gets its rows, and those that an attempt cut short left, and gives the rest."""
+        name = sha256(label.encode()).hexdigest()[:20]
+        started = self.folder / "_batches" / name
+        landed = None
+        if (started / "done").exists():
+            return
+        if started.exists():
+            places = rows.select(*self.keys).distinct().collect()
+            patterns = ["/".join(f"{key}={place[key]}" for key in self.keys) for place in places]
+            landed = self.read(patterns, pathGlobFilter=f"part-{name}-*")
+        started.create()
+        self.add(arrange(rows, landed), f"part-{name}")
+        (started / "done").create()
+
+    def read(self, patterns: Sequence[str] | None = None, **options: str) -> DataFrame | None:
+        """The rows in the folders that match, by default all. No other is listed. None if there is no such folder."""
+        patterns = [f"{self.keys[0]}=*"] if patterns is None else patterns
+        paths = [folder.path for pattern in patterns for folder in self.folder.glob(pattern)]
+        reader = self.folder.spark.read.options(basePath=self.folder.path, **options)
+        return reader.load(paths, self.format, self.schema) if paths else None
+
+
 class AppendTable:
     """A table that only grows, one folder per write. Any Parquet reader can read it."""
 
@@ -34,6 +80,13 @@ class AppendTable:
         """Add the rows, unless the label was written before. Returns whether it wrote."""
         return self._batch(label).write_once(rows.write.parquet)
 
+    def labels(self) -> list[str]:
+        return [batch.name.removeprefix("batch=") for batch in self.folder.glob("batch=*")]
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of the rows whose ``keys`` the table does not hold yet."""
+        return rows.join(self.read(), list(keys), "anti") if self.labels() else rows
+
     def read(self, label: str | None = None) -> DataFrame:
         """The whole table, or only the rows written under ``label``."""
         source = self.folder if label is None else self._batch(label)
@@ -93,26 +146,31 @@ class VersionedTable:
         self._written: set[_Version] = set()
 
     def labels(self) -> list[str]:
-        """The labels of the versions on storage, oldest first."""
-        return [version.label for version in self._versions()]
+        """The labels of the versions on storage, oldest first. Only for the table's writer."""
+        return [version.label for version in self._committed()]
+
+    def last_number(self) -> int:
+        """A number that rises with every write. Only for the table's writer."""
+        return max((version.number for version in self._committed()), default=0)
 
     def replace(self, rows: DataFrame, label: str | None = None, partitions: Sequence[date] = ()) -> None:
         """Replace the partitions that occur in ``rows``, or the whole table if it has no partitions.
 
         The listed ``partitions`` are replaced even if no row falls in them, which empties them.
         """
-        label = label or uuid4().hex
-        if label not in self.labels():
-            self._commit(rows, "full", label, partitions)
+        versions, label = self._committed(), label or uuid4().hex
+        if all(version.label != label for version in versions):
+            self._commit(rows, "full", label, versions, partitions)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Add changes, which must already be combined among themselves."""
-        if label in self.labels():
+        versions = self._committed()
+        if any(version.label == label for version in versions):
             return
-        self._commit(rows, "changes", label)
-        pending = [version for version in self._versions()[-self.max_upserts :] if version.kind == "changes"]
+        versions.append(self._commit(rows, "changes", label, versions))
+        pending = [version for version in versions[-self.max_upserts :] if version.kind == "changes"]
         if len(pending) == self.max_upserts and (changed := self._live()[1]):
-            self._commit(self.combine(self._scan(changed)), "full", label)
+            self._commit(self.combine(self._scan(changed)), "full", label, versions)
 
     def read(self) -> DataFrame:
         settled, changed = self._live()
@@ -123,12 +181,14 @@ class VersionedTable:
 
     def superseded(self) -> list[Folder]:
         """The version folders that no new reader needs, for a retention job to expire."""
-        return [self.folder / version.name for version in self._superseded()]
+        return [self.folder / version.name for version in self._superseded(self._versions())]
 
-    def _commit(self, rows: DataFrame, kind: str, label: str, partitions: Sequence[date] = ()) -> None:
+    def _commit(
+        self, rows: DataFrame, kind: str, label: str, earlier: list[_Version], partitions: Sequence[date] = ()
+    ) -> _Version:
         # What was superseded before this write goes; what this write supersedes stays for running readers.
-        expired = self._written.intersection(self._superseded()) if self._written and kind == "full" else ()
-        version = _Version(max((old.number for old in self._versions()), default=0) + 1, kind, label)
+        expired = self._written.intersection(self._superseded(earlier)) if self._written and kind == "full" else ()
+        version = _Version(earlier[-1].number + 1 if earlier else 1, kind, label)
         writer = rows.write
         if self.partition_by:
             gathered = rows.hint("rebalance", self.partition_by) if kind == "full" else rows
@@ -144,6 +204,13 @@ class VersionedTable:
         for old in expired:
             (self.folder / old.name).remove()
             self._written.remove(old)
+        return version
+
+    def _committed(self) -> list[_Version]:
+        versions = self._versions()
+        if versions and versions[-1] not in self._written:
+            (self.folder / versions[-1].name).finish_rename()
+        return versions
 
     def _versions(self) -> list[_Version]:
         return [_Version.of(folder) for folder in self.folder.glob("version=*")]
@@ -161,9 +228,9 @@ class VersionedTable:
             (settled if len(history) == 1 else changed).extend(history)
         return settled, changed
 
-    def _superseded(self) -> list[_Version]:
+    def _superseded(self, versions: list[_Version]) -> list[_Version]:
         needed = {self._version_of(folder) for folders in self._live() for folder in folders}
-        return [version for version in self._versions()[:-1] if version not in needed]
+        return [version for version in versions[:-1] if version not in needed]
 
     def _version_of(self, folder: Folder) -> _Version:
         return _Version.of(folder.parent if self.partition_by else folder)

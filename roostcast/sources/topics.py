@@ -126,27 +126,29 @@ class FolderLog:
 
     def publish(self, topic: str, messages: DataFrame, label: str, order: Sequence[str] = ()) -> None:
         segments = self.folder / topic
-        if segments.glob(f"segment-{'?' * SEGMENT_DIGITS}-{label}"):
+        if published := segments.glob(f"segment-{'?' * SEGMENT_DIGITS}-{label}"):
+            published[0].finish_rename()
             return
-        last = next(segments.glob_backwards("segment-*"), None)
-        number = int(last.name.split("-")[1]) + 1 if last else 0
+        number, offset = self._end(segments)
         rows = _with_places(messages, order).select(
             F.lit(topic).alias("topic"),
             F.pmod(F.hash("msg_key"), self.partitions).alias("partition_no"),
-            (F.col("place") + self._next_offset(segments)).alias("msg_offset"),
+            (F.col("place") + offset).alias("msg_offset"),
             "msg_key",
             "msg_value",
             "record_ts",
         )
         (segments / f"segment-{number:0{SEGMENT_DIGITS}d}-{label}").write_once(rows.write.parquet)
 
-    def _next_offset(self, segments: Folder) -> int:
+    def _end(self, segments: Folder) -> tuple[int, int]:
+        """The number of the next segment, and its first offset."""
+        number = 0
         for segment in segments.glob_backwards("segment-*"):
-            messages = self.folder.spark.read.schema(MESSAGE).parquet(segment.path)
-            last = messages.agg(F.max("msg_offset")).first()[0]
+            number = max(number, int(segment.name.split("-")[1]) + 1)
+            last = self.folder.spark.read.schema(MESSAGE).parquet(segment.path).agg(F.max("msg_offset")).first()[0]
             if last is not None:
-                return last + 1
-        return 0
+                return number, last + 1
+        return number, 0
 
     def _pattern(self, topics: Sequence[str]) -> str:
         names = ",".join((self.folder / topic).create().name for topic in topics)

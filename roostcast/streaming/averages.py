@@ -53,7 +53,7 @@ class WindowPublisher(StreamJob):
     def result(self) -> DataFrame:
         """The final result of every window, read back from the aggregate topic."""
         # This job never loses a key, so one that holds only a window is that of a city with an empty name.
-        updates = decode_updates(self.target.read([AGGREGATE_TOPIC]), min_city_bytes=0)
+        updates = decode_updates(self.target.read([AGGREGATE_TOPIC]), min_city_bytes=0, any_year=True)
         return final_updates(updates, ARRIVAL).select("city", *UPDATE_FIELDS)
 
 

@@ -1,88 +1,141 @@
-"""Streams that pass on only what is new: first sightings of an observation, and changes of coop status."""
+"""Streams that pass on only what is new: first sightings of an observation, and changes of coop status.
 
+Both follow arrival order across all topic partitions, since a city's readings can lie in several.
+"""
+
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roostcast.functions.clock import micros, utc_date
 from roostcast.functions.comfort import HENS, Comfort
 from roostcast.operators.latest import greatest_row, least_first
 from roostcast.operators.messages import readings_by_value, with_observation_time
 from roostcast.operators.observations import OBSERVATION_KEY
 from roostcast.operators.running import with_previous
 from roostcast.schemas import ARRIVAL, MEASURE_COLUMNS, MEASURES, POSITION, POSITION_COLUMNS
-from roostcast.sources.folders import Folder
+from roostcast.sources.folders import Folder, cached
 from roostcast.sources.tables import AppendTable, VersionedTable
-from roostcast.streaming.job import StreamJob, with_grace
+from roostcast.streaming.job import StreamJob
 
+PATIENCE = 6
 
-class NewObservations(StreamJob):
-    """Appends the first reading of each observation and drops all later ones, even if they are revised.
 
-    ``dropDuplicates`` would keep any one of a batch's readings and shuffle every copy to one task. An
-    aggregate keeps the first to arrive and folds the copies before the shuffle. Observations are remembered
-    for good unless ``grace`` is given; older ones are then forgotten and no longer passed on.
+class _InArrivalOrder(StreamJob):
+    """Appends to ``output`` the news among readings, whose partitions may advance unevenly from batch to batch.
+
+    A reading waits until every known partition has reached its offset, but for no more than ``patience``
+    batches, so that a partition which stays behind delays nothing for long and the waiting rows are bounded.
+    A source that moves all partitions together needs a patience of 0.
     """
 
-    output_mode = "update"
     needs_arrival_order = True
 
-    def __init__(self, folder: Folder, grace: timedelta | None = None):
+    def __init__(self, folder: Folder, reading_schema: str, output: AppendTable, patience: int):
         super().__init__(folder)
-        self.grace = grace
-        schema = f"city STRING, observed_at TIMESTAMP, {POSITION_COLUMNS}, {MEASURE_COLUMNS}"
-        self.table = AppendTable(folder / "observations", schema)
+        self.output, self.patience = output, patience
+        self.reached = VersionedTable(folder / "reached", POSITION_COLUMNS)
+        self.queue = VersionedTable(folder / "queue", f"{reading_schema}, waited INT, due BOOLEAN")
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        readings = with_observation_time(readings_by_value(messages)).where("observed_at IS NOT NULL")
-        readings = with_grace(readings, "observed_at", self.grace)
-        # In a stream the current time is the batch's, also on replay. An observation that a batch touches is
-        # new exactly if no other batch has seen it.
-        first = greatest_row(
-            readings.select(*OBSERVATION_KEY, *POSITION, *MEASURES, F.current_timestamp().alias("first_seen")),
-            OBSERVATION_KEY,
-            [least_first(name) for name in ARRIVAL],
-            first_seen=F.min("first_seen"),
-            last_seen=F.max("first_seen"),
-        )
-        return first.where("first_seen = last_seen").drop("first_seen", "last_seen")
+    @abstractmethod
+    def news(self, readings: DataFrame) -> DataFrame:
+        """The output rows for readings that come after all those remembered."""
+
+    @abstractmethod
+    def remember(self, news: DataFrame, label: str) -> None:
+        """Save what later readings are compared with."""
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.table.append(batch, label)
+        with cached(batch) as readings:
+            self.output.append(self.news(self._due(readings, label) if self.patience else readings), label)
+        # This comes last, so that a replay that has to write the output still finds the earlier memory.
+        self.remember(self.output.read(label), label)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        """The output, with what the waiting readings will add to it unless an earlier one still comes."""
+        written = self.output.read()
+        return written.unionByName(self.news(self._queued(due=False))) if self.patience else written
 
+    def _due(self, readings: DataFrame, label: str) -> DataFrame:
+        positions = readings.select(*POSITION).union(self.reached.read())
+        self.reached.replace(positions.groupBy("partition_no").agg(F.max("msg_offset").alias("msg_offset")), label)
+        everywhere = self.reached.read().agg(F.min("msg_offset")).first()[0]
+        waiting = self.queue.read().where("NOT due").withColumn("waited", F.col("waited") + 1).drop("due")
+        due = (F.col("msg_offset") <= F.lit(everywhere)) | (F.col("waited") >= self.patience)
+        self.queue.replace(waiting.unionByName(readings.withColumn("waited", F.lit(0))).withColumn("due", due), label)
+        return self._queued(due=True)
 
-class StatusChanges(StreamJob):
-    """Appends an alert for a city's first reading and for every arrival that changes its status."""
+    def _queued(self, due: bool) -> DataFrame:
+        return self.queue.read().where(F.col("due") == due).drop("waited", "due")
 
-    needs_arrival_order = True
 
-    def __init__(self, folder: Folder, comfort: Comfort = HENS):
-        super().__init__(folder)
-        self.comfort = comfort
-        self.alerts = AppendTable(
-            folder / "alerts",
-            f"{POSITION_COLUMNS}, city STRING, record_ts TIMESTAMP, temperature_c DOUBLE, "
-            "previous_status STRING, status STRING",
+class NewObservations(_InArrivalOrder):
+    """Appends the first reading of each observation and drops all later ones, even if they are revised.
+
+    Observations are remembered in a table by day, of which a batch reads only its own days. With ``grace``,
+    those that lie further than that behind the newest are forgotten and no longer passed on.
+    """
+
+    def __init__(self, folder: Folder, grace: timedelta | None = None, patience: int = PATIENCE):
+        schema = f"city STRING, observed_at TIMESTAMP, {POSITION_COLUMNS}, {MEASURE_COLUMNS}"
+        super().__init__(folder, schema, AppendTable(folder / "observations", schema), patience)
+        self.grace = grace
+        self.seen = VersionedTable(
+            folder / "seen",
+            "city STRING, observed_at TIMESTAMP, day DATE",
+            partition_by=None if grace else "day",
+            combine=lambda rows: rows,
         )
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        readings = with_observation_time(readings_by_value(messages))
+        return readings.where("observed_at IS NOT NULL").select(*OBSERVATION_KEY, *POSITION, *MEASURES)
+
+    def news(self, readings: DataFrame) -> DataFrame:
+        seen = self.seen.read()
+        days = [day for (day,) in readings.select(utc_date("observed_at")).distinct().collect()]
+        first = greatest_row(self._within_grace(readings, seen), OBSERVATION_KEY, [*map(least_first, ARRIVAL)])
+        return first.join(seen.where(F.col("day").isin(days)), list(OBSERVATION_KEY), "anti")
+
+    def remember(self, news: DataFrame, label: str) -> None:
+        keys = news.select(*OBSERVATION_KEY, utc_date("observed_at").alias("day"))
+        if self.grace:
+            known = keys.union(self.seen.read())
+            self.seen.replace(self._within_grace(known, known), label)
+        else:
+            self.seen.upsert(keys, label)
+
+    def _within_grace(self, rows: DataFrame, seen: DataFrame) -> DataFrame:
+        newest = seen.agg(F.max(F.unix_micros("observed_at"))).first()[0] if self.grace else None
+        return rows if newest is None else rows.where(F.unix_micros("observed_at") >= newest - micros(self.grace))
+
+
+class StatusChanges(_InArrivalOrder):
+    """Appends an alert for a city's first reading and for every arrival that changes its status."""
+
+    def __init__(self, folder: Folder, comfort: Comfort = HENS, patience: int = PATIENCE):
+        reading = f"{POSITION_COLUMNS}, city STRING, record_ts TIMESTAMP, temperature_c DOUBLE"
+        alerts = AppendTable(folder / "alerts", f"{reading}, previous_status STRING, status STRING")
+        super().__init__(folder, reading, alerts, patience)
+        self.comfort = comfort
+        # The later batch wins, also over a reading from a partition whose offsets run ahead.
         self.statuses = VersionedTable(
             folder / "statuses",
-            f"{POSITION_COLUMNS}, city STRING, status STRING",
-            combine=lambda rows: greatest_row(rows, ["city"], ARRIVAL),
+            f"{POSITION_COLUMNS}, city STRING, status STRING, turn INT",
+            combine=lambda rows: greatest_row(rows, ["city"], ["turn", *ARRIVAL]),
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        readings = readings_by_value(messages, ["temperature_c"]).where("temperature_c IS NOT NULL")
-        return readings.withColumn("status", self.comfort.status(F.col("temperature_c")))
+        return readings_by_value(messages, ["temperature_c"]).where("temperature_c IS NOT NULL")
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        compared = with_previous(batch, ["city"], ARRIVAL, "status", earlier=self.statuses.read())
-        self.alerts.append(compared.where("NOT status <=> previous_status"), label)
-        # A city's last change is its status. It is saved last, so that a replay finds the earlier one.
-        changes = self.alerts.read(label).select(*POSITION, "city", "status")
-        self.statuses.upsert(self.statuses.combine(changes), label)
+    def news(self, readings: DataFrame) -> DataFrame:
+        rated = readings.withColumn("status", self.comfort.status(F.col("temperature_c")))
+        compared = with_previous(rated, ["city"], ARRIVAL, "status", earlier=self.statuses.read())
+        return compared.where("NOT status <=> previous_status")
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+    def remember(self, news: DataFrame, label: str) -> None:
+        """A city's last change is its status."""
+        changes = news.select(*POSITION, "city", "status", F.lit(self.statuses.last_number()).alias("turn"))
+        self.statuses.upsert(self.statuses.combine(changes), label)

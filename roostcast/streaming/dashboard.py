@@ -3,7 +3,7 @@
 "Latest" means last to arrive here, even if that message carries an older observation.
 """
 
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from roostcast.functions.comfort import HENS, Comfort
 from roostcast.functions.labels import WINDOW_HEADINGS
 from roostcast.operators.changelog import final_updates
 from roostcast.operators.latest import greatest_row, last_arrivals
-from roostcast.operators.messages import decode_updates, readings_by_value, with_observation_time
+from roostcast.operators.messages import decode_updates, of_topic, readings_by_value, with_observation_time
 from roostcast.operators.reports import with_alerts
 from roostcast.operators.windows import WINDOW_KEY
 from roostcast.schemas import (
@@ -22,6 +22,7 @@ from roostcast.schemas import (
     MAIN_MEASURE_COLUMNS,
     MAIN_MEASURES,
     MEASURE_COLUMNS,
+    MEASURES,
     POSITION,
     POSITION_COLUMNS,
     RAW_TOPIC,
@@ -65,18 +66,16 @@ class CurrentConditions(StreamJob):
 class _Buffer(StreamJob):
     """Holds each city's last ``size`` messages in a table, evicting the oldest arrivals.
 
-    Unlike state kept by a per-key function, this cuts a busy city down before the shuffle, and does not write
-    a city's whole buffer again for every new message.
+    Unlike state kept by a per-key function, this cuts a busy city down before the shuffle.
     """
 
     def __init__(self, folder: Folder, schema: str, size: int):
         super().__init__(folder)
-        self.buffer = VersionedTable(
-            folder / "buffer", f"{POSITION_COLUMNS}, city STRING, {schema}", combine=partial(last_arrivals, count=size)
-        )
+        self.size = size
+        self.buffer = VersionedTable(folder / "buffer", f"{POSITION_COLUMNS}, city STRING, {schema}")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.buffer.upsert(self.buffer.combine(batch), label)
+        self.buffer.replace(last_arrivals(batch.unionByName(self.buffer.read()), self.size), label)
 
 
 class RecentReadings(_Buffer):
@@ -89,14 +88,7 @@ class RecentReadings(_Buffer):
         return with_observation_time(readings_by_value(messages, ["observed_at", *MAIN_MEASURES])).drop("record_ts")
 
     def result(self) -> DataFrame:
-        """One point per reading and metric, for the cities with enough readings to draw a line."""
-        return (
-            self.buffer.read()
-            .withColumn("held", F.count("*").over(Window.partitionBy("city")))
-            .where("held > 1")
-            .unpivot(["city", *POSITION, "observed_at"], list(MAIN_MEASURES), "metric", "metric_value")
-            .select("city", *POSITION, "metric", "observed_at", "metric_value")
-        )
+        return _trend_series(self.buffer.read())
 
 
 class RecentWindows(_Buffer):
@@ -111,9 +103,7 @@ class RecentWindows(_Buffer):
         return decode_updates(messages, for_display=True).drop("window_end")
 
     def result(self) -> DataFrame:
-        """The final result of each window among the updates that are held."""
-        placed = self.buffer.read().where("window_start IS NOT NULL")
-        return final_updates(placed, ARRIVAL).select(*WINDOW_KEY, *WINDOW_VALUES)
+        return _window_report(self.buffer.read())
 
     def for_display(self) -> DataFrame:
         """The result with the newest window first, under headings with units."""
@@ -156,5 +146,78 @@ class BufferCounts(StreamJob):
         return self.table.read()
 
 
+class Views(NamedTuple):
+    """Everything that the dashboard shows, from one state of its buffers."""
+
+    conditions: DataFrame
+    trend_series: DataFrame
+    window_report: DataFrame
+    counters: DataFrame
+
+
+class Dashboard(StreamJob):
+    """All four views from one subscription and one table of buffers, so that they always agree."""
+
+    topics = TOPICS
+
+    def __init__(
+        self,
+        folder: Folder,
+        comfort: Comfort = HENS,
+        readings_kept: int = READINGS_KEPT,
+        updates_kept: int = UPDATES_KEPT,
+    ):
+        super().__init__(folder)
+        self.comfort, self.sizes = comfort, {RAW_TOPIC: readings_kept, AGGREGATE_TOPIC: updates_kept}
+        self.buffers = VersionedTable(
+            folder / "buffers",
+            f"topic STRING, {POSITION_COLUMNS}, city STRING, {MEASURE_COLUMNS}, observed_at STRING, "
+            f"window_start TIMESTAMP, {WINDOW_VALUE_COLUMNS}",
+        )
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        held = self.buffers.read()
+
+        def refilled(topic: str, arrivals: DataFrame) -> DataFrame:
+            both = of_topic(held, topic).unionByName(arrivals, allowMissingColumns=True)
+            return last_arrivals(both.select(*held.columns), self.sizes[topic]).withColumn("topic", F.lit(topic))
+
+        readings = refilled(RAW_TOPIC, readings_by_value(batch))
+        self.buffers.replace(readings.union(refilled(AGGREGATE_TOPIC, decode_updates(batch, for_display=True))), label)
+
+    def views(self) -> Views:
+        held = self.buffers.read()
+        readings = of_topic(held, RAW_TOPIC).select(*POSITION, "city", *MEASURES, "observed_at")
+        is_raw = F.col("topic") == RAW_TOPIC
+        counts = F.count_if(is_raw).alias("raw_readings"), F.count_if(~is_raw).alias("aggregate_updates")
+        return Views(
+            with_alerts(_last_per_city(readings), self.comfort).drop(*POSITION),
+            _trend_series(with_observation_time(readings)),
+            _window_report(of_topic(held, AGGREGATE_TOPIC)),
+            held.groupBy("city").agg(*counts),
+        )
+
+    def result(self) -> DataFrame:
+        """An overview: each city's counters, with its latest temperature and humidity."""
+        views = self.views()
+        latest = views.conditions.select("city", "temperature_c", "humidity_pct", "observed_at")
+        return views.counters.join(latest, "city", "left")
+
+
+def _trend_series(readings: DataFrame) -> DataFrame:
+    """One point per reading and metric, for the cities with enough readings to draw a line."""
+    return (
+        readings.withColumn("held", F.count("*").over(Window.partitionBy("city")))
+        .where("held > 1")
+        .unpivot(["city", *POSITION, "observed_at"], list(MAIN_MEASURES), "metric", "metric_value")
+        .select("city", *POSITION, "metric", "observed_at", "metric_value")
+    )
+
+
+def _window_report(updates: DataFrame) -> DataFrame:
+    """The final result of each window among the updates that are held."""
+    return final_updates(updates.where("window_start IS NOT NULL"), ARRIVAL).select(*WINDOW_KEY, *WINDOW_VALUES)
+
+
 def _last_per_city(readings: DataFrame) -> DataFrame:
     return greatest_row(readings, ["city"], ARRIVAL)

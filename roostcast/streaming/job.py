@@ -11,17 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roostcast.functions.clock import interval
 from roostcast.schemas import RAW_TOPIC
-from roostcast.session import runs_on_one_machine, temporary_defaults
+from roostcast.session import JSON_OPTIONS, temporary_defaults
 from roostcast.sources.folders import Folder, cached
 from roostcast.sources.topics import MessageSource
 
 REFRESH_INTERVAL = timedelta(seconds=10)
-ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 class StreamJob(ABC):
@@ -89,7 +83,7 @@ def start_batches(
             write(batch, label)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    with temporary_defaults(stream.sparkSession, _state_options(stream.sparkSession)):
+    with temporary_defaults(stream.sparkSession, _stream_defaults(stream.sparkSession)):
         return (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(deliver)
@@ -99,8 +93,6 @@ def start_batches(
         )
 
 
-def _state_options(spark: SparkSession) -> dict[str, str]:
-    """One machine gets a state store per core instead of Spark's 200; a cluster keeps its state off the heap."""
-    if runs_on_one_machine(spark):
-        return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return ROCKSDB_STATE
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Unless the deployment says otherwise, a stream has a state store per core instead of Spark's 200."""
+    return {**JSON_OPTIONS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

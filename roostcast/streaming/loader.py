@@ -4,14 +4,20 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roostcast.operators import validation
-from roostcast.schemas import AGGREGATE_TOPIC, POSITION, RAW_TOPIC, READING_FIELDS, TOPICS, UPDATE_FIELDS
+from roostcast.operators.running import SUM, running_totals
+from roostcast.schemas import AGGREGATE_TOPIC, ARRIVAL, POSITION, RAW_TOPIC, READING_FIELDS, TOPICS, UPDATE_FIELDS
 from roostcast.sources.folders import Folder, cached
 from roostcast.sources.store import AGGREGATES, READINGS, Store, StoredTable
-from roostcast.sources.tables import Quarantine
+from roostcast.sources.tables import Quarantine, VersionedTable
 from roostcast.streaming.job import StreamJob
 
+# Most positions spell an id of their own. The others draw theirs from a counter, which starts far below those.
+SPELLED_PARTITIONS = 4096
+FIRST_COUNTED_ID = -(2**63)
+
 
 class Route(NamedTuple):
     """The table that a topic goes to, the check of its messages, and the columns that they fill."""
@@ -34,14 +40,28 @@ class Loader(StreamJob):
         super().__init__(folder)
         self.store, self.topics = store, topics
         self.rejects = Quarantine(folder / "rejects", validation.REJECTED_MESSAGE)
+        self.counters = {topic: VersionedTable(folder / "ids" / topic, "next_id BIGINT") for topic in topics}
 
     def write(self, batch: DataFrame, label: str) -> None:
         for topic in self.topics:
             table, check, columns = ROUTES[topic]
             with cached(validation.sort_out(check(batch), *columns)) as checked:
-                rows = validation.with_ingest_metadata(validation.accepted(checked).select(*POSITION, *columns))
-                self.store.append(table, rows, label)
+                rows = _with_ids(validation.accepted(checked).select(*POSITION, *columns), self.counters[topic], label)
+                self.store.append(table, rows.withColumn("ingested_at", F.current_timestamp()), label)
                 self.rejects.append(validation.rejected(checked), f"{label}-{topic}")
 
     def output(self, topic: str) -> DataFrame:
         return self.store.read(ROUTES[topic].table)
+
+
+def _with_ids(rows: DataFrame, counter: VersionedTable, label: str) -> DataFrame:
+    """Add an ``id`` that is unique across batches and runs, rises with arrival, and is the same on a replay."""
+    partition, offset = F.col("partition_no"), F.col("msg_offset")
+    fits = partition.between(0, SPELLED_PARTITIONS - 1) & offset.between(0, 2**63 // SPELLED_PARTITIONS - 1)
+    spelled, others = rows.where(fits).withColumn("id", offset * SPELLED_PARTITIONS + partition), rows.where(~fits)
+    if not (count := others.count()):
+        return spelled
+    counter.replace(counter.read().selectExpr(f"coalesce(max(next_id), {FIRST_COUNTED_ID}) + {count} next_id"), label)
+    first_id = counter.read().first().next_id - count
+    counted = running_totals(others.withColumns({"all": F.lit(0), "one": F.lit(1)}), ["all"], ARRIVAL, {"one": SUM})
+    return spelled.unionByName(counted.select(*rows.columns, (F.col("running_one") - 1 + first_id).alias("id")))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roostcast.functions.clock import micros
 from roostcast.schemas import AGGREGATE_TOPIC, MESSAGE, RAW_TOPIC, TABLES
+from roostcast.sources.folders import Folder
+from roostcast.sources.topics import ArchivedLog
 
 ARROW_TYPES = {
     "INT": pa.int32(),
@@ -51,9 +53,11 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
-def append_to_log(log: Path, messages: list[dict]) -> None:
-    log.mkdir(parents=True, exist_ok=True)
+def deliver(folder: Folder, messages: list[dict]) -> ArchivedLog:
+    """Add a file of messages to the log in a folder."""
+    log = Path((folder / "log").create().path)
     pq.write_table(arrow_table(MESSAGE, messages), log / f"part-{len(list(log.iterdir()))}.parquet")
+    return ArchivedLog(folder / "log")
 
 
 def present(fields: dict) -> dict:

@@ -1,3 +1,5 @@
+import re
+
 import pandas as pd
 import pytest
 
@@ -5,12 +7,14 @@ from roostcast import cli
 from roostcast.plans.catalog import PLANS
 from roostcast.plans.polling import POLL_TO_STORED_WINDOWS_SQL
 from roostcast.plans.reports import final_aggregates
+from roostcast.schemas import MESSAGE, RAW_TOPIC
 from tests.compare import assert_matches_sql
+from tests.tables import frame, raw_message, reading
 
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda **_: spark)
     monkeypatch.setattr(cli.signal, "signal", lambda *_: None)
     monkeypatch.setattr(cli.Settings, "from_environment", lambda: cli.Settings(home=str(tmp_path)))
 
@@ -51,3 +55,16 @@ def test_a_deployment_from_polls_to_reports(run, spark, awkward_dir, tmp_path):
     assert "Avg Temp (°C)" in run("show", "recent_windows")
     assert "2025-04-07T15:00" in run("lake", "SELECT DISTINCT observed_at FROM weather_raw", "--database", "deployed")
     assert "|2025-04-07|" in run("compact", "2025-04-07")
+    assert "|0  |" in run("lake", "SELECT count(*) AS n FROM weather_raw", "--hours", "2025-04-06", "2025-04-07")
+    assert "2025" not in run("repair-store")
+
+
+def test_streams_can_start_at_the_latest_message_and_keep_a_grace_period(run, spark, tmp_path):
+    def publish(day: int) -> None:
+        message = raw_message(0, reading(observed_at=f"2025-04-0{day}T12:00"))
+        cli.Settings(str(tmp_path)).log(spark).publish(RAW_TOPIC, frame(spark, MESSAGE, [message]), str(day))
+
+    for day in (5, 4, 1):
+        publish(day)
+        run("stream", "new_observations", "--catch-up", "--start", "latest", "--grace", "86400")
+    assert re.findall(r"2025-04-\d\d", run("show", "new_observations")) == ["2025-04-04"]

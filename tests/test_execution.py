@@ -6,8 +6,9 @@ import pytest
 
 from roostcast.operators.latest import last_arrivals
 from roostcast.operators.validation import check_readings, rejected
-from roostcast.plans.catalog import PLANS
-from roostcast.sources.inputs import read_table
+from roostcast.plans.catalog import PLANS, plain_sql
+from roostcast.sources.inputs import read_for_decoding, read_table
+from tests.compare import assert_matches_sql
 
 
 def executed_plan(result) -> str:
@@ -51,6 +52,18 @@ def test_messages_are_decoded_in_one_step_and_the_topic_filter_reaches_the_scan(
     assert "EqualTo(topic,weather-raw)" in plan
 
 
+def test_only_the_fields_in_use_are_decoded(spark, awkward_dir):
+    plan = executed_plan(PLANS["observation_age"](spark, awkward_dir))
+    assert "StructField(observed_at" in plan and "temperature_c" not in plan
+
+
+@pytest.mark.parametrize("name", ["poll_outcomes", "typed_reading_stream"])
+def test_a_large_input_is_decoded_where_it_is_read(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("roostcast.sources.inputs.SMALL_BYTES_PER_CORE", 0)
+    assert "Exchange" not in executed_plan(read_for_decoding(spark, awkward_dir, "topic_messages"))
+    assert_matches_sql(PLANS[name](spark, awkward_dir), plain_sql(name), awkward_dir)
+
+
 def test_buffers_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = executed_plan(last_arrivals(read_table(spark, awkward_dir, "topic_messages"), 500, ["msg_key"]))
     assert re.search(r"Exchange hashpartitioning.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)

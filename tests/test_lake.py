@@ -10,6 +10,7 @@ from roostcast.plans.lake import lake_window_history
 from roostcast.schemas import LAKE_LINE, RAW_TOPIC, READING_FIELDS
 from roostcast.sources.folders import Folder
 from roostcast.sources.lake import Lake
+from roostcast.sources.tables import PartitionedFiles
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import at, frame, reading
 
@@ -29,20 +30,30 @@ def landed(lake: Lake) -> list[str]:
 
 
 def test_a_replay_finishes_a_landing_that_crashed_halfway(folder, values, monkeypatch):
-    lake, move = Lake(folder), Folder.move_to
+    lake, add = Lake(folder), PartitionedFiles.add
 
-    def crash_in_the_new_year(source, target):
-        if "year=2025" in target.path:
-            raise OSError("lost the file system")
-        move(source, target)
+    def crash_in_the_new_year(files, rows, prefix):
+        add(files, rows.where("year = '2024'").distinct(), prefix)
+        raise OSError("lost the file system")
 
+    monkeypatch.setattr(Folder, "move_to", None)
+    lake.land(RAW_TOPIC, values, "earlier")
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "move_to", crash_in_the_new_year)
-        lake.land(RAW_TOPIC, values, "batch")
-    assert landed(lake) == HOURS[:2]
+        patch.setattr(PartitionedFiles, "add", crash_in_the_new_year)
+        lake.land(RAW_TOPIC, values.union(values), "batch")
+    assert landed(lake) == sorted(HOURS + HOURS[:2])
     for _ in range(2):
-        lake.land(RAW_TOPIC, values, "batch")
-        assert landed(lake) == HOURS
+        lake.land(RAW_TOPIC, values.union(values), "batch")
+        assert landed(lake) == sorted(HOURS * 3)
+
+
+def test_projected_hours_are_found_without_loading_partitions(spark, folder, values):
+    lake = Lake(folder)
+    view = lake.project(RAW_TOPIC, datetime(2024, 12, 31, 23, tzinfo=UTC), datetime(2025, 1, 1, 1, tzinfo=UTC), "_some")
+    assert spark.table(view).isEmpty()
+    lake.land(RAW_TOPIC, values, "batch")
+    assert_same_rows(spark.sql(f"SELECT city, hour FROM {view}"), [(HOURS[1], "23"), (HOURS[2], "00")])
+    assert len(spark.table(view).inputFiles()) == 2
 
 
 def test_a_range_scan_opens_only_its_own_folders(folder, values):

@@ -15,7 +15,7 @@ from roostcast.schemas import AGGREGATE_TOPIC, ARRIVAL, MESSAGE, UPDATE_FIELDS
 from roostcast.sources.inputs import read_table
 from roostcast.sources.topics import FolderLog
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import ABSENT, frame, millis, raw_message, reading, update, update_message
+from tests.tables import ABSENT, frame, millis, raw_message, reading, to_json, update, update_message
 
 
 def test_a_reading_is_rejected_for_its_first_fault(spark):
@@ -29,6 +29,7 @@ def test_a_reading_is_rejected_for_its_first_fault(spark):
         (reading(city="x" * 51, latitude="n/a"), "bad_city"),
         (reading(city=7), "bad_city"),
         (reading(latitude=True, observed_at=None), "bad_number"),
+        (to_json(reading(latitude={"a": 1, "b": 2})).replace(b'"b"', b'"a"'), "bad_number"),
         (reading(observed_at="2025-04-05T13:00 "), "bad_time"),
     ]
     messages = frame(spark, MESSAGE, [raw_message(offset, value) for offset, (value, _) in enumerate(cases)])
@@ -38,7 +39,7 @@ def test_a_reading_is_rejected_for_its_first_fault(spark):
 def test_an_update_is_rejected_for_its_first_fault(spark):
     cases = [
         (update_message(0, update(READING_COUNT="5.0"), msg_key=None), ("unknown", 5, None)),
-        (update_message(1, update(READING_COUNT=2**53 + 1)), ("Ōrere", 2**53 + 1, None)),
+        (update_message(1, update(READING_COUNT=-(2**31))), ("Ōrere", -(2**31), None)),
         (update_message(2, update(READING_COUNT=None, reading_count="n/a")), ("Ōrere", None, None)),
         (update_message(3, update(READING_COUNT=ABSENT, reading_count=4)), ("Ōrere", 4, None)),
         (update_message(4, update(WINDOW_END=None), msg_key=b"\xff" * 9), (None, 1, "bad_city")),
@@ -46,17 +47,12 @@ def test_an_update_is_rejected_for_its_first_fault(spark):
         (update_message(6, update(WINDOW_START=-1)), ("Ōrere", 1, "bad_bounds")),
         (update_message(7, update(READING_COUNT=1.5)), ("Ōrere", None, "bad_number")),
         (update_message(8, update(READING_COUNT=1e30)), ("Ōrere", None, "bad_number")),
+        (update_message(9, update(READING_COUNT=2**31)), ("Ōrere", None, "bad_number")),
     ]
     checked = validation.check_updates(frame(spark, MESSAGE, [message for message, _ in cases]))
     assert rows_of(checked.select("city", "reading_count", "reason")) == [expected for _, expected in cases]
 
 
-def test_a_position_without_an_id_fails_instead_of_colliding(spark):
-    positions = frame(spark, "partition_no INT, msg_offset BIGINT", [(validation.MAX_PARTITIONS, 0)])
-    with pytest.raises(Exception, match="No id for partition"):
-        validation.with_ingest_metadata(positions).collect()
-
-
 def test_a_changelog_collapses_to_the_window_averages(spark, awkward_dir):
     readings = readings_by_key(read_table(spark, awkward_dir, "topic_messages"))
     collapsed = final_updates(running_averages(readings), ARRIVAL).select("city", *UPDATE_FIELDS)

@@ -12,6 +12,8 @@ from roostcast.operators.messages import decode_updates
 from roostcast.plans import streams
 from roostcast.plans.catalog import plain_sql
 from roostcast.schemas import AGGREGATE_TOPIC, MESSAGE, RAW_TOPIC
+from roostcast.session import temporary_defaults
+from roostcast.settings import Settings
 from roostcast.sources.folders import Folder
 from roostcast.sources.inputs import read_table
 from roostcast.sources.lake import Lake
@@ -20,16 +22,17 @@ from roostcast.sources.topics import ArchivedLog, FolderLog, archived_log
 from roostcast.streaming.averages import MovingAverages, UpdateFeed, WindowPublisher
 from roostcast.streaming.changes import NewObservations, StatusChanges
 from roostcast.streaming.consumers import account, run_together, storage_consumers
-from roostcast.streaming.dashboard import BufferCounts, CurrentConditions, RecentReadings, RecentWindows
+from roostcast.streaming.dashboard import BufferCounts, CurrentConditions, Dashboard, RecentReadings, RecentWindows
 from roostcast.streaming.grace import GraceWindows
-from roostcast.streaming.job import ROCKSDB_STATE
+from roostcast.streaming.joining import Joining
+from roostcast.streaming.loader import Loader
 from roostcast.streaming.sessions import PollSessions
 from roostcast.streaming.tail import Tail
 from roostcast.streaming.typed import TypedReadings
 from roostcast.streaming.upserts import CurrentObservations, FinalWindows
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import append_to_log, at, raw_message, reading, update, update_message
+from tests.tables import at, deliver, raw_message, reading, to_json, update, update_message
 
 JOBS = {
     "stream_windows_with_grace": GraceWindows,
@@ -57,11 +60,6 @@ def forget_last_commit(job) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-def deliver(folder, messages) -> ArchivedLog:
-    append_to_log(Path(folder.path, "log"), messages)
-    return ArchivedLog(folder / "log")
-
-
 @pytest.fixture(scope="module")
 def interrupted(spark, awkward_dir, tmp_path_factory) -> dict:
     """All jobs after the awkward log came in three parts, with restarts and a replay of the second part.
@@ -73,6 +71,7 @@ def interrupted(spark, awkward_dir, tmp_path_factory) -> dict:
     jobs["upsert_final_windows"].seed(read_table(spark, awkward_dir, "stored_aggregates"))
     jobs["merge_observations"].seed(read_table(spark, awkward_dir, "stored_readings"))
     jobs["averages"] = WindowPublisher(folder / "averages", FolderLog(folder / "published"))
+    jobs["dashboard"] = Dashboard(folder / "dashboard")
     jobs |= storage_consumers(folder, ParquetStore(folder / "store"), Lake(folder / "lake"))
 
     messages = awkward_tables()["topic_messages"]
@@ -103,6 +102,12 @@ def test_published_windows_survive_interruptions(interrupted, awkward_dir):
     assert windows < len(published) == len(set(published))
 
 
+def test_one_dashboard_job_keeps_all_views(interrupted, awkward_dir):
+    names = ["live_coop_status", "live_trend_series", "live_window_report", "live_buffer_counts"]
+    for name, view in zip(names, interrupted["dashboard"].views(), strict=True):
+        assert_matches_sql(view, plain_sql(name), awkward_dir)
+
+
 def test_consumers_neither_lose_nor_repeat_messages(interrupted, awkward_dir):
     consumers = {name: interrupted[name] for name in ("loader", "raw_lake", "aggregate_lake")}
     assert_matches_sql(account(consumers), plain_sql("run_consumers_with_restart"), awkward_dir)
@@ -169,7 +174,8 @@ def test_buffers_evict_the_oldest_arrival(folder):
     job = RecentReadings(folder / "job", size=3)
     job.catch_up(deliver(folder, [raw_message(offset, reading()) for offset in range(4)]))
     job.catch_up(deliver(folder, [raw_message(4, reading(), "2020-01-01"), raw_message(5, reading(city="Lone"))]))
-    assert_same_rows(job.buffer.read().select("msg_offset"), [(2,), (3,), (4,), (5,)])
+    on_storage = folder.spark.read.parquet(*job.buffer.read().inputFiles())
+    assert_same_rows(on_storage.select("msg_offset"), [(2,), (3,), (4,), (5,)])
     assert_same_rows(job.result().select("msg_offset"), [(2,), (3,), (4,)] * 3)
 
 
@@ -204,20 +210,60 @@ def test_a_grace_period_bounds_the_observations_remembered(folder):
     old, new = (reading(observed_at=f"2025-04-0{day}T00:00") for day in (1, 3))
     job = NewObservations(folder / "job", grace=timedelta(hours=24))
     job.catch_up(deliver(folder, [raw_message(0, old), raw_message(1, new)]))
-    query = job.start(deliver(folder, [raw_message(2, old), raw_message(3, new)]), every=None)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    job.catch_up(deliver(folder, [raw_message(2, old), raw_message(3, new)]))
+    assert job.seen.read().count() == 1
     assert_same_rows(job.result().select("msg_offset"), [(0,), (1,)])
 
 
-def test_a_cluster_keeps_state_in_rocksdb_and_the_session_stays_unchanged(spark, folder, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    job = BufferCounts(folder / "job").catch_up(deliver(folder, [raw_message(0, reading())]))
-    query = job.start(deliver(folder, [raw_message(1, reading())]), every=None)
+def test_a_deployment_keeps_state_in_rocksdb_unless_set_otherwise(spark, folder):
+    with temporary_defaults(spark, Settings(folder.path).session_options()):
+        job = BufferCounts(folder / "job").catch_up(deliver(folder, [raw_message(0, reading())]))
+        query = job.start(deliver(folder, [raw_message(1, reading())]), every=None)
     query.awaitTermination()
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert rows_of(job.result()) == [("Ōrere", 2, 0)]
-    assert all(spark.conf.get(name, None) is None for name in ROCKSDB_STATE)
+    assert Settings.from_environment({"ROOSTCAST_HOME": ".", "ROOSTCAST_STATE_STORE": "heap"}).session_options() == {}
+
+
+def test_windows_before_1970_keep_their_counts(folder):
+    times = ["1969-12-31 23:45", "1969-12-31 23:55", "1969-12-31 23:59", "1970-01-01 00:00"]
+    job = WindowPublisher(folder / "job", FolderLog(folder / "published"))
+    job.catch_up(deliver(folder, [raw_message(offset, reading(), time) for offset, time in enumerate(times)]))
+    expected = [(at(times[0]), 1), (at(times[1]), 2), (at(times[3]), 1)]
+    assert_same_rows(job.result().select("window_start", "reading_count"), expected)
+
+
+def test_any_position_gets_an_id_of_its_own(folder):
+    positions = [(0, 1), (4096, 0), (2**31 - 1, 2**63 - 1), (4096, 1), (1, 2**62), (-1, -1)]
+    loader = Loader(folder / "loader", ParquetStore(folder / "store"), [RAW_TOPIC])
+    for part in (positions[:3], positions[3:]):
+        loader.catch_up(deliver(folder, [raw_message(offset, reading(), partition_no=no) for no, offset in part]))
+        forget_last_commit(loader)
+    stored = loader.output(RAW_TOPIC)
+    assert_same_rows(stored.select("partition_no", "msg_offset"), positions)
+    assert stored.select("id").dropna().distinct().count() == len(positions)
+
+
+def test_no_consumer_takes_text_that_only_begins_as_json(folder):
+    # Crafted to break out of a parser's wrapper, and made up for this test.
+    def crafted(value: dict) -> list[bytes]:
+        return [form % to_json(value) for form in (b"%s,null]} junk", b'{},null],"items":[%s', b'%s,null],"x":[1')]
+
+    messages = [*map(raw_message, range(3), crafted(reading())), *map(update_message, range(3), crafted(update()))]
+    consumers = storage_consumers(folder, ParquetStore(folder / "store"), Lake(folder / "lake"))
+    run_together(consumers, deliver(folder, messages))
+    for consumer in consumers.values():
+        assert rows_of(consumer.rejects.read().select("reason")) == [("bad_json",)] * 3 * len(consumer.topics)
+
+
+@pytest.mark.parametrize(("start", "taken"), [("latest", [3, 4]), (datetime(2025, 4, 2, tzinfo=UTC), [1, 2, 3, 4])])
+def test_a_job_can_join_a_log_of_files_late_and_keeps_its_place(folder, start, taken):
+    days = ["2025-04-01", "2025-04-02", "2025-03-01", "2025-03-02", "2025-03-03"]
+    messages = [raw_message(offset, reading(), day) for offset, day in enumerate(days)]
+    job = TypedReadings(folder / "job")
+    for part, joining in ((messages[:3], start), (messages[3:4], "latest"), (messages[4:], "earliest")):
+        Joining(job, joining).start(deliver(folder, part), every=None).awaitTermination()
+    assert_same_rows(job.result().select("msg_offset"), [(offset,) for offset in taken])
 
 
 def test_subscribers_see_a_window_fill(folder):

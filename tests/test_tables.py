@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from roostcast.jobs.hourly import HourlyStats
 from roostcast.plans import reports
 from roostcast.schemas import STORED_READING
-from roostcast.sources.folders import scratch_folder
+from roostcast.sources.folders import Folder, scratch_folder
+from roostcast.sources.store import READINGS, ParquetStore
 from roostcast.sources.tables import AppendTable, Quarantine, VersionedTable
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import at, frame
@@ -57,6 +58,44 @@ def test_a_failed_write_leaves_tables_as_they_were(spark, folder):
         assert contents(table) == [("a", 1, MONDAY), ("b", 2, MONDAY)]
 
 
+def test_a_rename_that_dies_halfway_is_completed_by_the_repeat(spark, folder, monkeypatch):
+    def move_one_file(source, target):
+        file = next(Path(source.path).rglob("part-*"))
+        moved = Path(target.path, file.relative_to(source.path))
+        moved.parent.mkdir(parents=True)
+        file.rename(moved)
+        raise OSError("lost the object store")
+
+    rows = [("a", 1, MONDAY), ("b", 2, MONDAY), ("c", 3, TUESDAY)]
+    appended, versioned = AppendTable(folder / "appended", TALLY), tally_table(folder / "versioned")
+    for table, write in ((appended, appended.append), (versioned, versioned.upsert)):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(Folder, "move_to", move_one_file)
+            write(frame(spark, TALLY, rows).repartition(3, "amount", "name"), "batch")
+        for _ in range(2):
+            write(frame(spark, TALLY, rows), "batch")
+            assert contents(table) == rows
+
+
+def test_a_store_lookup_reads_only_the_days_of_its_period(spark, folder):
+    times = ["2025-04-01 23:59", "2025-04-02 00:00", "2025-04-02 23:59", "2025-04-03 00:00"]
+    rows = [{"id": n, "city": "ab"[n % 2], "observed_at": at(time)} for n, time in enumerate(times)]
+    store, day = ParquetStore(folder), datetime(2025, 4, 2, tzinfo=UTC)
+    store.append(READINGS, frame(spark, STORED_READING, rows), "batch")
+    found = store.lookup(READINGS, day, day + timedelta(days=1))
+    assert_same_rows(found.select("id"), [(1,), (2,)])
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"day=2025-04-02"}
+    assert "PartitionFilters: [isnotnull(day" in found._jdf.queryExecution().simpleString()
+    assert_same_rows(store.lookup(READINGS, day, day + timedelta(days=9), "b").select("id"), [(1,), (3,)])
+
+
+def test_a_later_reading_without_an_insert_time_is_counted_once(spark, folder):
+    rows = [{"id": number, "city": "a", "observed_at": at("2025-04-01")} for number in range(3)]
+    for stored in (rows[:2], rows, rows):
+        HourlyStats(folder).refresh(frame(spark, STORED_READING, stored))
+    assert rows_of(HourlyStats(folder).read(since=datetime.now(UTC)).select("readings")) == [(3,)]
+
+
 def test_replacing_touches_only_the_days_written(spark, folder):
     table = tally_table(folder)
     table.replace(frame(spark, TALLY, [("a", 1, MONDAY), ("b", 1, TUESDAY)]))
