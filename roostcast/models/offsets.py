@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roostcast.functions.clock import HOUR, step_number
 from roostcast.operators.components import least_reachable
+from roostcast.operators.lookup import lookup
 from roostcast.operators.observations import having
 from roostcast.sources.folders import cached, materialize
 
@@ -39,7 +40,7 @@ def temperature_offsets(observed: DataFrame, tolerance: float = 0.005) -> DataFr
         )
         cities = materialize(per_city, "city-offsets")
     centres = cities.groupBy("component").agg(F.avg("residual").alias("centre"))
-    return cities.join(centres, "component").selectExpr(
+    return lookup(cities, centres, ["component"], "city").selectExpr(
         "city", "hour_count", "raw_mean_c", "residual - centre AS offset_c"
     )
 

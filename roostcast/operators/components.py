@@ -1,35 +1,46 @@
-"""Connected components of graphs that lie on a map, in two passes however long their chains are."""
+"""Connected components of a graph of any size and shape, by contracting it shard by shard."""
 
 import sys
-from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roostcast.operators.lookup import lookup
+from roostcast.sources.folders import materialize
+
 # Send this module with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LINKS_PER_SHARD = 1 << 20
+
 
-def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Give every ``node`` of each graph a ``component``, from edges of ``source``, ``target`` and ``tile``.
+def components(links: DataFrame, links_per_shard: int = LINKS_PER_SHARD, depth: int = 0) -> DataFrame:
+    """Give each ``node`` of the links (``source``, ``target``) its ``component``: the least node it can reach.
 
-    Each tile is solved by itself, so it must hold a bounded number of edges. A node that several tiles share
-    joins their pieces, and only those seams go into the second pass.
+    Nodes are 64-bit integers, and one that links only to itself is left out. Each shard of about
+    ``links_per_shard`` links is solved in one task. Every node then merges into the best-ranked node that it
+    met, and the links between merged nodes are solved in the same way. Ranks are drawn anew at each depth, so
+    even a chain shrinks by a constant factor each time.
     """
-    pieces = _solve(edges, [*graph, "tile"]).withColumn(
-        "piece", F.min("component").over(Window.partitionBy(*graph, "node"))
-    )
-    seams = pieces.where("component != piece").selectExpr(*graph, "component AS source", "piece AS target")
-    joined = _solve(seams.distinct(), graph).withColumnRenamed("node", "piece")
-    return (
-        pieces.select(*graph, "node", "piece")
-        .distinct()
-        .join(joined, [*graph, "piece"], "left")
-        .selectExpr(*graph, "node", "coalesce(component, piece) AS component")
+    links = materialize(links.where("source != target").select("source", "target").distinct(), "links")
+    shards = -(-links.count() // links_per_shard)
+    if shards <= 1:
+        return _solve_shards(links, 1, rank="{}").selectExpr("node", "root AS component")
+
+    stars = materialize(_solve_shards(links, shards, rank=f"xxhash64({depth}, {{}})"), "stars")
+    leaders = materialize(stars.groupBy("node").agg(F.min_by("root", "rank").alias("leader")), "leaders")
+    halves = stars.join(leaders, "node").selectExpr("leader AS source", "root AS node").distinct()
+    contracted = lookup(halves, leaders, ["node"], "source").selectExpr(
+        "greatest(source, leader) AS source", "least(source, leader) AS target"
     )
+    above = components(contracted, links_per_shard, depth + 1).toDF("leader", "group")
+    grouped = lookup(leaders, above, ["leader"], "node").selectExpr("node", "coalesce(group, leader) AS group")
+    grouped = materialize(grouped, "groups")
+    least = grouped.groupBy("group").agg(F.min("node").alias("component"))
+    return lookup(grouped, least, ["group"], "node").select("node", "component")
 
 
 def least_reachable(nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -43,11 +54,15 @@ def least_reachable(nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.
     return root
 
 
-def _solve(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def solve_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        numbers, nodes = pd.factorize(pd.concat([group["source"], group["target"]]), sort=True)
-        roots = least_reachable(len(nodes), *np.split(numbers, 2))
-        return pd.DataFrame({**dict(zip(keys, key, strict=True)), "node": nodes, "component": nodes[roots]})
+def _solve_shards(links: DataFrame, shards: int, rank: str) -> DataFrame:
+    """For each node of each shard, the ``root`` that it reaches there whose ``rank``, a template of SQL, is least."""
+
+    def solve(shard: pa.Table) -> pa.Table:
+        ends, ranked = (np.append(shard[f"source{part}"], shard[f"target{part}"]) for part in ("", "_rank"))
+        ranks, first, numbers = np.unique(ranked, return_index=True, return_inverse=True)
+        roots = least_reachable(len(ranks), *np.split(numbers, 2))
+        return pa.table({"node": ends[first], "root": ends[first][roots], "rank": ranks[roots]})
 
-    schema = edges.selectExpr(*keys, "source AS node", "source AS component").schema
-    return edges.groupBy(*keys).applyInPandas(solve_group, schema)
+    ranks = (f"{rank.format(end)} AS {end}_rank" for end in ("source", "target"))
+    sharded = links.selectExpr("*", *ranks, f"pmod(xxhash64(source, target), {shards}) AS shard")
+    return sharded.groupBy("shard").applyInArrow(solve, "node long, root long, rank long")

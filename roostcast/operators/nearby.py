@@ -80,7 +80,7 @@ class Neighbourhoods:
     def linked_nodes(self, members: DataFrame, graph: Sequence[str], side: float) -> DataFrame:
         """Per graph, the ``source`` and ``target`` nodes that have two ``members`` within reach of each other.
 
-        A ``node`` is a cube with this side. Two boxes of stations are linked if one station of each is, and
+        A ``node`` lies in a cube of this side. Two boxes of stations are linked if one station of each is, and
         apart if the boxes are. Only undecided pairs are looked into: by smaller cubes where stations crowd,
         and otherwise by place. A pair of nodes is dropped with its first link.
         """

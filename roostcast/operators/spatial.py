@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from roostcast.functions.comfort import HENS, Comfort
 from roostcast.functions.geo import cube
-from roostcast.operators.components import connected_components
+from roostcast.operators.components import components
+from roostcast.operators.lookup import lookup
 from roostcast.operators.nearby import Neighbourhoods
 from roostcast.operators.observations import OBSERVATION_KEY, daily_weather, having
 from roostcast.sources.folders import materialize
 
-CLIQUES_PER_TILE_SIDE = 16
 BIN_DEGREES = 0.5
 
 
@@ -72,22 +72,19 @@ def regions(observed: DataFrame, nearby: Neighbourhoods, comfort: Comfort = HENS
         F.when(F.col("max_temp") > comfort.heat_stress_above, "heat_stress"),
         F.when(F.col("min_temp") < comfort.freezing_below, "freezing"),
     )
-    places = nearby.points.withColumns({"node": cube(side), "tile": cube(side * CLIQUES_PER_TILE_SIDE)})
     alerted = materialize(
         daily_weather(observed)
         .select("city", "local_date", F.explode(alerts).alias("alert"))
         .where("alert IS NOT NULL")
-        .join(places, "city"),
+        .join(nearby.points.withColumn("cube", cube(side)), "city"),
         "alerted-stations",
     )
-    tiles = places.groupBy(F.col("node").alias("source")).agg(F.min("tile").alias("tile"))
-    edges = nearby.linked_nodes(alerted, graph, side).join(tiles, "source")
-    components = materialize(connected_components(edges, graph), "regions")
-    members = alerted.join(components, [*graph, "node"])
-    summaries = members.groupBy(*graph, "component").agg(
-        F.min("city").alias("region_city"), F.count("*").alias("region_size")
-    )
+    cliques = alerted.groupBy(*graph, "cube").agg(F.min("city").alias("least_city"), F.count("*").alias("size"))
+    cliques = materialize(cliques.withColumn("node", F.monotonically_increasing_id()), "cliques")
+    members = materialize(lookup(alerted, cliques.drop("least_city", "size"), [*graph, "cube"], "city"), "members")
+    linked = cliques.join(components(nearby.linked_nodes(members, graph, side)), "node", "left")
+    linked = materialize(linked.withColumn("component", F.coalesce("component", "node")), "regions")
+    totals = linked.groupBy("component").agg(F.expr("min(least_city) region_city"), F.expr("sum(size) region_size"))
     # Going through the cliques keeps the stations of a large region from meeting under one join key.
-    return alerted.join(components.join(summaries, [*graph, "component"]), [*graph, "node"]).select(
-        *graph, "city", "region_city", "region_size"
-    )
+    summaries = linked.join(totals, "component").select("node", "region_city", "region_size")
+    return lookup(members, summaries, ["node"], "city").select(*graph, "city", "region_city", "region_size")

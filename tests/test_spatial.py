@@ -1,12 +1,13 @@
 """The distance join and connected components, where stations crowd together or form long chains."""
 
+from itertools import pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from roostcast.operators import spatial
-from roostcast.operators.components import connected_components
+from roostcast.operators.components import components
 from roostcast.operators.nearby import Neighbourhoods
 from roostcast.plans.coops import ALERT_REGIONS_SQL
 from roostcast.plans.inputs import read_observations
@@ -97,11 +98,10 @@ def test_joined_rows_grow_with_the_stations_and_not_with_their_pairs(spark, monk
     assert joined[3] <= 6 * joined[1] and joined[3] < 4000 * 5
 
 
-def test_components_are_joined_across_tiles_and_kept_apart_by_graph(spark):
-    nodes = list(range(100))
+def test_components_are_joined_across_shards(spark):
+    nodes = list(range(-50, 50))
     Random(4).shuffle(nodes)
-    chain = [("chain", step % 7, nodes[step], nodes[step + 1]) for step in range(99)]
-    apart = [("apart", 0, 5, 5), ("apart", 0, 7, 6)]
-    edges = frame(spark, "graph STRING, tile INT, source INT, target INT", chain + apart)
-    expected = [*(("chain", node, 0) for node in nodes), ("apart", 5, 5), ("apart", 6, 6), ("apart", 7, 6)]
-    assert_same_rows(connected_components(edges, ["graph"]), expected)
+    links = [*pairwise(nodes), *((500, spoke) for spoke in range(400, 460)), (901, 900), (900, 901), (7000, 7000)]
+    expected = [*((node, -50) for node in nodes), *((node, 400) for node in [*range(400, 460), 500])]
+    found = components(frame(spark, "source BIGINT, target BIGINT", links), links_per_shard=30)
+    assert_same_rows(found, [*expected, (900, 900), (901, 900)])
