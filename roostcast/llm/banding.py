@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roostcast.llm.components import components
-from roostcast.llm.joins import lookup, texts_of, tiles
+from roostcast.llm.joins import texts_of, tiles
 from roostcast.llm.minhash import MinHash
 from roostcast.llm.texts import map_batches, map_texts, offsets_of, segment_sums
+from roostcast.operators.components import components
+from roostcast.operators.lookup import lookup
 from roostcast.sources.folders import materialize
 
 THRESHOLD = 0.8

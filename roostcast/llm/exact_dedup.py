@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roostcast.llm.joins import keep_ids, lookup
+from roostcast.llm.joins import keep_ids
 from roostcast.llm.texts import WHITE_SPACE, doc_id, text_or_empty
+from roostcast.operators.lookup import lookup
 from roostcast.sources.folders import materialize
 
 FAN_IN = 16
@@ -105,8 +106,8 @@ def _groups(received: pa.Table) -> pa.Table:
     run = _merged(_runs_in(received))
     run = run[run["size"] > 1]
     keys = pa.array(run["key"].view("V48").tolist(), pa.binary())
-    keep_ids = pa.array(run["doc_id"].copy(), mask=run["no_id"].copy())
-    return pa.table({"key": keys, "keep_id": keep_ids, "keep_row": run["row"].copy(), "group_size": run["size"].copy()})
+    ids = pa.array(run["doc_id"].copy(), mask=run["no_id"].copy())
+    return pa.table({"key": keys, "keep_id": ids, "keep_row": run["row"].copy(), "group_size": run["size"].copy()})
 
 
 def _runs_in(received: pa.Table) -> list[np.ndarray]:

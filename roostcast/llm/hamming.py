@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roostcast.llm.joins import lookup, tiles
+from roostcast.llm.joins import tiles
 from roostcast.operators.components import least_reachable
+from roostcast.operators.lookup import lookup
 
 BITS = 64
 TYPICAL_BUCKET = 256

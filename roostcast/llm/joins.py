@@ -1,6 +1,4 @@
-"""Joins and groupings that stay even when one key holds a large share of all rows."""
-
-from collections.abc import Sequence
+"""Joins that move few texts, and the tiles into which a crowded bucket is cut."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -8,22 +6,10 @@ from pyspark.sql import functions as F
 
 from roostcast.llm.texts import doc_id, text_or_empty
 
-SALTS = 4096
 SIEVE_BITS_PER_ID = 16
 MAX_SIEVE_BYTES = 32 << 20
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
-    """Join ``table``, which has one row per key, to ``rows``, of which any number may share a key.
-
-    The rows of a key are salted by ``spread_by``. The table's row is copied only to the salts in use, so
-    rare keys cost no copies and a hot key reaches ``SALTS`` tasks.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("short"))
-    copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
-
-
 def tiles(members: DataFrame, part: Column, partners: Column) -> DataFrame:
     """Copy each row of a bucket, which is cut into parts, to the ``tile`` that its part shares with each partner."""
     return members.select("*", part.alias("part"), F.explode(partners).alias("partner")).select(

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from roostcast.llm.components import components
 from roostcast.llm.hamming import hamming_links
-from roostcast.llm.joins import keep_ids, lookup
+from roostcast.llm.joins import keep_ids
 from roostcast.llm.texts import map_texts
+from roostcast.operators.components import components
+from roostcast.operators.lookup import lookup
 from roostcast.sources.folders import materialize
 
 SHINGLE_WORDS = 4

@@ -5,7 +5,6 @@ import numpy as np
 import pytest
 
 from roostcast.llm import hamming, simhash
-from roostcast.llm.components import components
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, least_linked, numbered, prose
 from tests.tables import frame
@@ -55,12 +54,6 @@ def test_every_layout_connects_what_all_pairs_would(spark, per_task, typical_buc
     assert least_linked(values, links) == least_linked(values, close)
 
 
-def test_components_of_a_chain_and_a_star_across_shards(spark):
-    links = [*((n, n + 1) for n in range(-60, 60)), *((500, n) for n in range(400, 460)), (900, 901), (901, 900)]
-    found = components(frame(spark, "source BIGINT, target BIGINT", links), links_per_shard=30)
-    assert_same_rows(found, least_linked({node for link in links for node in link}, links).items())
-
-
 def test_near_copies_equal_brute_force(spark):
     random = Random(2)
     originals = [prose(random, 400) for _ in range(10)]
