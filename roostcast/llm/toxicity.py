@@ -69,37 +69,25 @@ def fit(sample: DataFrame, max_features: int = MAX_FEATURES) -> SeverityModel:
     Spark picks the ``max_features`` features whose presence goes most with a high grade. Only those are
     collected for the fit. Without any example above grade 0, the model calls every text clean.
     """
-    count, mean, highest = sample.agg(F.count("*"), F.avg("grade"), F.max("grade")).first()
-    if not highest:
-        return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf]))
-    sums = map_batches(sample.select("grade", text_or_empty()), _feature_sums, "feature long, docs long, grades double")
-    totals = sums.groupBy("feature").agg(F.sum("docs").alias("docs"), F.sum("grades").alias("grades"))
-    trend = (F.col("grades") - F.col("docs") * mean) / F.sqrt(F.col("docs") * (count + 1 - F.col("docs")))
-    best = totals.where((F.col("docs") >= MIN_FEATURE_DOCS) & (trend > 0)).orderBy(trend.desc(), "feature")
-    features = np.sort(np.array([row.feature for row in best.take(max_features)], np.int64))
-
-    def select(texts: pa.Array) -> list[pa.Array]:
-        _, text, feature = _present(texts, features)
-        return [as_lists(feature.astype(np.int32), np.searchsorted(text, np.arange(len(texts) + 1)))]
-
-    grades, present = map_texts(sample, select, "present array<int>", keep=["grade"]).toArrow().columns
-    present = present.combine_chunks()
-    examples = owners_of(list_offsets(present)), present.flatten().to_numpy(), grades.to_numpy()
+    features, *examples = _examples(sample, max_features)
     return SeverityModel(features, *fit_cumulative_link(*examples, len(features)))
 
 
-def fit_from_flags(docs: DataFrame, flags: DataFrame, max_examples: int = MAX_EXAMPLES) -> SeverityModel:
+def fit_from_flags(
+    docs: DataFrame, flags: DataFrame, max_examples: int = MAX_EXAMPLES, max_features: int = MAX_FEATURES
+) -> SeverityModel:
     """Fit three grades where annotators gave only a ``toxic`` flag of 0 or 1 per ``doc_id``.
 
     A first model of the flags tells how much abusive language each text has. Flagged texts with more than
     the median are graded 2 and the others 1, so flags keep their meaning: toxic is any grade above 0.
     """
     sample = training_sample(docs, flags.select("doc_id", F.col("toxic").alias("grade")), max_examples)
-    first = fit(sample)
-    scored = map_texts(sample, lambda texts: [first.scores(texts)], "score double", keep=["grade", "text"])
-    median = scored.where("grade > 0").agg(F.median("score")).first()[0]
-    severe = (F.col("grade") > 0) & (F.col("score") > F.lit(median))
-    return fit(materialize(scored.select(F.when(severe, 2).otherwise(F.col("grade")).alias("grade"), "text"), "graded"))
+    features, example, feature, grades = _examples(sample, max_features)
+    if (flagged := grades > 0).any():
+        weights, _ = fit_cumulative_link(example, feature, grades, len(features))
+        abuse = np.bincount(example, weights[feature], len(grades))
+        grades = flagged * (1 + (abuse > np.median(abuse[flagged])))
+    return SeverityModel(features, *fit_cumulative_link(example, feature, grades, len(features)))
 
 
 def grade(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -123,7 +111,9 @@ def fit_cumulative_link(
 
     Thresholds are the first one and the logarithms of the gaps, which keeps them in order.
     """
-    cuts = int(grades.max())
+    cuts = int(grades.max(initial=0))
+    if not cuts:
+        return np.zeros(features), np.array([np.inf])
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return point[:features], np.cumsum([point[features], *np.exp(point[features + 1 :])])
@@ -143,6 +133,24 @@ def fit_cumulative_link(
     return unpack(minimise(gradient, np.zeros(features + cuts), STEPS, 0.3, lasso))
 
 
+def _examples(sample: DataFrame, max_features: int) -> tuple[np.ndarray, ...]:
+    """The chosen features, the (example, feature) numbers that are present, and each example's grade."""
+    count, mean = sample.agg(F.count("*"), F.avg("grade")).first()
+    sums = map_batches(sample.select("grade", text_or_empty()), _feature_sums, "feature long, docs long, grades double")
+    totals = sums.groupBy("feature").agg(F.sum("docs").alias("docs"), F.sum("grades").alias("grades"))
+    trend = (F.col("grades") - F.col("docs") * F.lit(mean)) / F.sqrt(F.col("docs") * (count + 1 - F.col("docs")))
+    best = totals.where((F.col("docs") >= MIN_FEATURE_DOCS) & (trend > 0)).orderBy(trend.desc(), "feature")
+    features = np.sort(np.array([row.feature for row in best.take(max_features)], np.int64))
+
+    def select(texts: pa.Array) -> list[pa.Array]:
+        _, text, feature = _present(texts, features)
+        return [as_lists(feature.astype(np.int32), np.searchsorted(text, np.arange(len(texts) + 1)))]
+
+    grades, present = map_texts(sample, select, "present array<int>", keep=["grade"]).toArrow().columns
+    present = present.combine_chunks()
+    return features, owners_of(list_offsets(present)), present.flatten().to_numpy(), grades.to_numpy()
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
