@@ -73,8 +73,8 @@ def fit_filters(
     """Build the filters from ``text`` and ``lang``. Rows in which either is null or the text is empty teach nothing.
 
     A language with more than ``docs_per_language`` documents is sampled down to about that many by a hash
-    of the text. An n-gram enters a language's filter if its rate there is at least ``min_relative_rate`` of
-    its highest rate anywhere, so that quotations and wrong labels do not put every n-gram in every filter.
+    of the text, and copies count once. An n-gram enters a language's filter if its rate there is at least
+    ``min_relative_rate`` of its highest anywhere, so that quotations and wrong labels do not fill all filters.
     """
     labelled = labelled.select(F.col("lang").cast("string"), text_or_empty()).where("lang IS NOT NULL AND text != ''")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
@@ -85,7 +85,7 @@ def fit_filters(
     if languages:
         number = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
         draw = F.pmod(F.xxhash64("text"), F.get(F.lit([size for _, size in sizes]), number))
-        sample = labelled.where(draw < docs_per_language).select(number.alias("language"), "text")
+        sample = labelled.where(draw < docs_per_language).select(number.alias("language"), "text").distinct()
         slot, byte, bits = _slot_bytes(_typical_ngrams(sample, min_relative_rate), len(table)).toArrow().columns
         table[slot.to_numpy(), byte.to_numpy()] = bits.to_numpy()
     fills = np.array([_has_bit(table, bit).mean() for bit in range(len(languages))])

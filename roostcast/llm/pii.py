@@ -1,7 +1,7 @@
 """Finding personal data with patterns and a skip-chain conditional random field.
 
-Patterns find what has a fixed form. The field adds names, secrets, account numbers and local phone numbers. Its
-skip edges carry a label from the one mention that context gives away to all its repeats in the document.
+Patterns find what has a fixed form. The field adds names, secrets, account numbers and local telephone numbers.
+Its skip edges carry a label from the one mention that context gives away to all its repeats in the document.
 """
 
 from collections.abc import Sequence
@@ -18,8 +18,8 @@ from roostcast.llm.pii_graph import FEATURES, Edge, covering, skip_chain
 from roostcast.llm.pii_patterns import pattern_spans
 from roostcast.llm.texts import map_texts, text_or_empty
 
-LABELS = (None, "phone", "name", "secret", "account")
-KINDS = (*pii_patterns.KINDS, "name", "secret", "account")
+LABELS = (None, "telephone", "name", "secret", "account")
+KINDS = (*pii_patterns.KINDS, *LABELS[1:])
 MAX_EXAMPLES = 1000
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 

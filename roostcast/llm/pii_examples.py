@@ -14,13 +14,13 @@ LEADS = {
     "name": ("Mr ", "Dr. ", "Frau ", "Dear ", "Hello ", "Name: ", "my name is ", "author = ", "patient ", "Dear Ms. "),
     "secret": ("password: ", 'token = "', "api_key=", "the password is ", '"secret": "'),
     "account": ("account ", "IBAN: ", "SSN ", "passport number ", "account no. ", "account number is "),
-    "phone": ("phone: ", "call ", "mobile ", "phone number is ", "Fax: "),
+    "telephone": ("phone: ", "call ", "mobile ", "phone number is ", "Fax: "),
 }
 # Shapes of values: 9 is a digit, A a capital, a a small letter and x a hex digit.
 FORMS = {
     "secret": ("x" * 31 + "a", "aaaaaa9", "Aaaa9aaA", "aaaaaaaaa", "99999999", "Aaaaaaaa", "a9xxxxxx-9axx-9axxxxxxxxxx"),
     "account": ("999999999", "999-99-9999", "AA99 9999 9999 9999", "AA" + "9" * 18, "A9999999"),
-    "phone": ("999 999 9999", "999-999-9999", "9999999999", "9999 9999999", "999.999.9999"),
+    "telephone": ("999 999 9999", "999-999-9999", "9999999999", "9999 9999999", "999.999.9999"),
 }
 # Cue words and capitals in harmless use, around words in the case shown and initials.
 DECOYS = (

@@ -20,8 +20,10 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 _BASE = 0x9E3779B97F4A7C15
 
 
-def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+def text_or_empty(text: Column | None = None) -> Column:
+    """A text, by default the column ``text``, with null as empty and bytes that are not UTF-8 replaced."""
+    given = F.col("text") if text is None else text
+    return F.coalesce(F.make_valid_utf8(given.cast("string")), F.lit("")).alias("text")
 
 
 def doc_id() -> Column:
@@ -73,7 +75,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
     def compute_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part["text"]) for part in slices([pa.record_batch({"text": texts})])])
 
-    return lambda text: compute_slices(F.coalesce(text.cast("string"), F.lit("")))
+    return lambda text: compute_slices(text_or_empty(text))
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

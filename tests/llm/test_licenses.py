@@ -41,7 +41,7 @@ def test_key_phrases_are_mandatory_and_other_words_are_not(spark):
         "mit licenseé": [],
     }
     found = rows_of(scan(numbered(spark, expected)).select("matches"))
-    assert [[(match["label"], match["score"] == 1) for match in matches] for (matches,) in found] == [*expected.values()]
+    assert [[(hit["label"], hit["score"] == 1) for hit in matches] for (matches,) in found] == [*expected.values()]
 
 
 def test_only_the_rarest_words_are_indexed():

@@ -63,7 +63,7 @@ def test_very_long_runs_take_linear_time(unit):
         ("Dear Anna Kowalski, welcome.", "we saw the Kowalskis in Paris.", ("name", "Kowalskis")),
         ("write to john.smith@example.com now.", "then John Smith met Mary Jones.", ("name", "John Smith")),
         ("my password is hunter2 now.", "typed hunter2 and gamma7 again.", ("secret", "hunter2")),
-        ("call 020 555 1234 soon.", "it was 020 555 1234, not 030 444 9999.", ("phone", "020 555 1234")),
+        ("call 020 555 1234 soon.", "it was 020 555 1234, not 030 444 9999.", ("telephone", "020 555 1234")),
         ("SSN 123-45-6789 is filed.", "under 123-45-6789 again.", ("account", "123-45-6789")),
     ],
 )

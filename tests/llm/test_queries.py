@@ -67,6 +67,6 @@ def test_exact_copies(spark, sample_dir, documents):
 def test_toxicity_on_held_out_flags(spark, sample_dir):
     docs, flags = queries.documents(spark, sample_dir), spark.read.parquet(f"{sample_dir}/labels.parquet")
     graded = toxicity.grade(docs, toxicity.fit_from_flags(docs, flags.where("doc_id % 4 > 0")))
-    held_out = graded.join(flags.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS actual"), "doc_id").toPandas()
+    held_out = graded.join(flags.selectExpr("doc_id", "toxic = 1 actual"), "doc_id").where("doc_id % 4 = 0").toPandas()
     assert held_out.toxic[held_out.actual].mean() >= 0.5
     assert held_out.toxic[~held_out.actual].mean() <= 0.05
