@@ -102,18 +102,20 @@ class Folder:
     def finish_rename(self) -> None:
         """Complete a ``write_once`` of this folder that died during its rename. Only for the folder's writer."""
         for note in self._rename_notes.glob("*"):
-            (self.parent / note.name)._move_missing_into(self)
+            (self.parent / note.name).move_missing_into(self)
 
     @property
     def _rename_notes(self) -> "Folder":
         # Spark hides a name that starts with an underscore only if it has no equals sign.
         return self.parent / f"_renaming-{self.name.replace('=', '-')}"
 
-    def _move_missing_into(self, target: "Folder") -> None:
+    def move_missing_into(self, target: "Folder") -> None:
+        """Finish a move to ``target`` that was cut short, by moving what is not there yet."""
+        target.create()
         for entry in self.glob("[^_.]*"):
-            destination = target.create() / entry.name
+            destination = target / entry.name
             if destination.exists():
-                entry._move_missing_into(destination)
+                entry.move_missing_into(destination)
             else:
                 entry.move_to(destination)
 

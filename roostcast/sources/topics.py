@@ -162,9 +162,6 @@ class ArchivedLog:
     table: Folder
     max_files_per_batch: int | None = None
 
-    def file_count(self) -> int:
-        return len(self._everything().inputFiles())
-
     def read(self, topics: Sequence[str]) -> DataFrame:
         return self._subscribe(self._everything(), topics)
 

@@ -27,13 +27,17 @@ class Replay:
     min_steps: int = 1
 
     def __iter__(self) -> Iterator[Self]:
+        for step, target in self._waiting():
+            if target.exists():
+                step.move_missing_into(target)
         if self._released.glob("*"):
             yield self
         new_files = self.archive.stream(self.topics, in_order=True)
         start_batches(new_files, self._lay_out, self.folder / "checkpoint", every=None).awaitTermination()
-        for step in self.folder.glob("waiting/batch=*/step=*"):
-            step.move_to(self._released / f"{step.parent.name}-{step.name}".replace("=", "-"))
-            yield self
+        for step, target in self._waiting():
+            if not target.exists():
+                step.move_to(target)
+                yield self
 
     def stream(self, topics: Sequence[str], in_order: bool = True) -> DataFrame:
         released = self.folder.spark.readStream.schema(MESSAGE).parquet(self._released.path, recursiveFileLookup=True)
@@ -43,6 +47,11 @@ class Replay:
     def _released(self) -> Folder:
         return (self.folder / "released").create()
 
+    def _waiting(self) -> Iterator[tuple[Folder, Folder]]:
+        """Each range that is laid out, oldest first, and where it goes when it is released."""
+        for step in self.folder.glob("waiting/batch=*/step=*"):
+            yield step, self._released / f"{step.parent.name}-{step.name}".replace("=", "-")
+
     def _lay_out(self, messages: DataFrame, label: str) -> None:
         def write(path: str) -> None:
             per_step = logs.BATCH_MESSAGES_PER_CORE * self.folder.spark.sparkContext.defaultParallelism

@@ -48,7 +48,10 @@ def test_partitions_may_advance_unevenly_between_restarts(folder, sample_dir):
     messages = pd.read_parquet(Path(sample_dir, "topic_messages.parquet"))
     progress = messages.groupby(["topic", "partition_no"]).msg_offset.rank(pct=True)
     parts = (progress ** messages.partition_no.mod(3).map({0: 0.6, 1: 1, 2: 4}) * 3.999).astype(int)
-    jobs = {"stream_status_changes": StatusChanges(folder / "a"), "stream_new_observations": NewObservations(folder / "b")}
+    jobs = {
+        "stream_status_changes": StatusChanges(folder / "statuses"),
+        "stream_new_observations": NewObservations(folder / "observations"),
+    }
     for _, part in messages.groupby(parts):
         run_together(jobs, deliver(folder, part.to_dict("records")))
     for name, job in jobs.items():

@@ -8,6 +8,7 @@ import pytest
 
 from roostcast.plans.catalog import PLANS
 from roostcast.schemas import RAW_TOPIC
+from roostcast.sources.inputs import read_table
 from tests.compare import assert_same_rows
 from tests.tables import at, raw_message, reading, update, update_message, write_tables
 
@@ -183,6 +184,6 @@ def test_a_repair_adds_every_line_of_a_missing_observation_once(run, spark, tmp_
     for _ in range(2):
         added = run("repair_store_from_lake", str(tmp_path), lake_lines=lines, stored_readings=series([0]))
         assert_same_rows(added.select("observed_at"), [(minute(15),)] * 2)
-    assert spark.read.parquet(f"{tmp_path}/store_repair/store/stored_readings.parquet").select("id").distinct().count() == 3
+    assert read_table(spark, f"{tmp_path}/store_repair/store", "stored_readings").select("id").distinct().count() == 3
     set_aside = spark.read.parquet(f"{tmp_path}/store_repair/rejects").select("file_name", "reason").distinct()
     assert_same_rows(set_aside, [("file 3", "bad_time")])
