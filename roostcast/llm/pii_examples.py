@@ -18,7 +18,7 @@ LEADS = {
 }
 # Shapes of values: 9 is a digit, A a capital, a a small letter and x a hex digit.
 FORMS = {
-    "secret": ("x" * 31 + "a", "aaaaaa9", "Aaaa9aaA", "aaaaaaaaa", "99999999", "Aaaaaaaa", "a9xxxxxx-9axx-9axxxxxxxxxx"),
+    "secret": ("x" * 31 + "a", "aaaaaa9", "Aaaa9aaA", "aaaaaaaaa", "99999999", "Aaaaaaaa", "a9xxxxx-9axx-9axxxxxxxxxx"),
     "account": ("999999999", "999-99-9999", "AA99 9999 9999 9999", "AA" + "9" * 18, "A9999999"),
     "telephone": ("999 999 9999", "999-999-9999", "9999999999", "9999 9999999", "999.999.9999"),
 }

@@ -15,7 +15,7 @@ from roostcast.llm.pii_patterns import pattern_spans
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, numbered
 
-PARTS = ["a", "b.c", "@", ".", "-", "_", "+", " ", "(", "1", "25", "256", "007", "1.2.", "4242 4242 ", "é", "x@y.z", "٣"]
+PARTS = [*"a@.-_+ (1", "b.c", "25", "256", "007", "1.2.", "4242 4242 ", "é", "x@y.z", "٣"]
 
 
 def by_plain_patterns(text: str) -> list[tuple]:
