@@ -32,7 +32,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 class PartitionedFiles:
     """A table that only grows, in folders by ``keys`` to which Spark's tasks add their files. One writer at a time.
 
-    No folder is renamed and the driver touches no data file, so this suits object stores. Readers may see
+    No folder is renamed and only tasks touch data files, so this suits object stores. Readers may see
     part of a batch until it is complete, but never a row twice.
     """
 

@@ -3,7 +3,6 @@
 import json
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from roostcast.operators import validation
