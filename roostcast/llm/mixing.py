@@ -18,6 +18,8 @@ from roostcast.sources.folders import materialize
 
 BISECTION_PASSES = 4
 HALVINGS_PER_PASS = 6
+# A source's blocks meet in one task, as a row each. Beyond this many, they grow instead.
+MAX_BLOCKS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -26,13 +28,13 @@ class Mixture:
 
     The exponent is the largest whose weights have ``target_entropy``, as a share of that of equal weights.
     If some source would then be read more than ``max_epochs`` times, it is the least that avoids this.
-    A source's documents are hashed into ``blocks`` blocks, each of which one task orders.
+    A source's documents are hashed into blocks of about ``docs_per_block``, each of which one task orders.
     """
 
     target_entropy: float = 0.98
     max_epochs: float = 4.0
     budget_share: float = 1.0
-    blocks: int = 1 << 14
+    docs_per_block: int = 1024
     seed: int = 0
 
     def __post_init__(self):
@@ -62,13 +64,14 @@ def mix(docs: DataFrame, mixture: Mixture | None = None, tokens: Column | None =
     sized = docs.select(doc_id(), F.col("source").cast("string"), n_tokens.alias("n_tokens"))
     sized = materialize(sized.withColumn("row", F.monotonically_increasing_id()), "sizes")
     sized = sized.withColumn("stream", F.expr("coalesce(concat('+', source), '')"))
-    sources = materialize(sized.groupBy("stream").agg(F.sum("n_tokens").alias("tokens")), "sources")
+    blocks = F.least(F.ceil(F.count("*") / mixture.docs_per_block), F.lit(MAX_BLOCKS)).alias("blocks")
+    sources = materialize(sized.groupBy("stream").agg(F.sum("n_tokens").alias("tokens"), blocks), "sources")
     budgeted = lookup(sized, source_budgets(sources, mixture), ["stream"], "row")
 
-    seed, blocks = f"{mixture.seed}L", mixture.blocks
+    seed = f"{mixture.seed}L"
     copies = budgeted.selectExpr("*", "explode(sequence(0, int((budget - 1) div tokens))) AS epoch").selectExpr(
         "*",
-        f"xxhash64({seed}, stream, epoch, pmod(xxhash64({seed}, doc_id), {blocks})) AS block_turn",
+        f"xxhash64({seed}, stream, epoch, pmod(xxhash64({seed}, doc_id), blocks)) AS block_turn",
         f"xxhash64({seed}, epoch, doc_id) AS turn",
     )
     order = ["block_turn", "turn", "row"]

@@ -33,7 +33,7 @@ def uneven(spark):
 
 @pytest.fixture(scope="module")
 def drawn(uneven) -> pd.DataFrame:
-    return mix(uneven, Mixture(blocks=16)).toPandas().fillna({"source": "none"}).sort_values(["source", "start"])
+    return mix(uneven, Mixture(docs_per_block=16)).toPandas().fillna({"source": "none"}).sort_values(["source", "start"])
 
 
 def test_the_exponent_meets_the_target_entropy(sources):
@@ -65,7 +65,7 @@ def test_each_source_fills_its_budget_epoch_by_epoch(drawn):
 
 
 def test_the_draw_is_native_and_does_not_depend_on_partitioning(uneven, drawn):
-    again = mix(uneven.repartition(5), Mixture(blocks=16)).select("doc_id", "epoch", "start")
+    again = mix(uneven.repartition(5), Mixture(docs_per_block=16)).select("doc_id", "epoch", "start")
     assert_same_rows(again, drawn[again.columns].itertuples(index=False))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", again._jdf.queryExecution().simpleString())
 
