@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roostcast.llm.joins import keep_ids
+from roostcast.llm.joins import keep_ids, texts_of
 from roostcast.llm.texts import WHITE_SPACE, doc_id, text_or_empty
 from roostcast.operators.lookup import lookup
 from roostcast.sources.folders import materialize
@@ -36,16 +36,21 @@ def exact_copies(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     Texts are copies if they are equal without ASCII white space; null, empty and blank texts form one group.
     The row with the most code points stays, then the one with the smallest id, a null id last. Repeated
     rows are copies like any others: all are counted and exactly one is kept.
+
+    The texts of each group are finally compared byte by byte, and a difference raises ``ValueError``.
     """
     entries = materialize(_entries(docs), "digests")
     groups = merge_tree(entries, fan_in)
-    return lookup(entries, groups, ["key"], "row").selectExpr(
+    copies = lookup(entries, groups, ["key"], "row").selectExpr(
         "doc_id",
         "IF(keep_row IS NULL, doc_id, keep_id) AS keep_id",
         "coalesce(group_size, 1) AS group_size",
         "coalesce(keep_row = row, true) AS kept",
         "lower(hex(substring(key, 1, 32))) AS text_sha256",
     )
+    copies = materialize(copies, "copies")
+    _compare_texts(texts_of(docs, copies.where("group_size > 1").select("doc_id").distinct()))
+    return copies
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -67,6 +72,13 @@ def merge_tree(entries: DataFrame, fan_in: int) -> DataFrame:
     return runs.groupBy("node", "slice").applyInArrow(_groups, GROUPS)
 
 
+def _compare_texts(members: DataFrame) -> None:
+    """Equal texts fold before the shuffle, so each group sends one text per task."""
+    different = members.select(without_white_space(F.col("text")).alias("bare")).distinct()
+    if collision := different.groupBy(F.sha2("bare", 256)).count().where("count > 1").first():
+        raise ValueError(f"Different texts share the digest {collision[0]}")
+
+
 def _entries(docs: DataFrame) -> DataFrame:
     texts = docs.select(doc_id(), text_or_empty())
     bare = texts.select("doc_id", F.length("text").alias("n_chars"), without_white_space(F.col("text")).alias("bare"))
