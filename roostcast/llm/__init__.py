@@ -1,8 +1,8 @@
 """Operators that turn a text corpus into training data for language models.
 
 Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``, and reads only the columns that it
-names, so that other columns cannot clash with its own. A null text counts as empty. Nothing else in the
-library depends on this package.
+names, so that other columns cannot clash with its own. A null text counts as empty, a text of any length is
+read whole, and an empty table gives an empty result. Nothing else in the library depends on this package.
 """
 
 import sys

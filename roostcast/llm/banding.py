@@ -32,6 +32,7 @@ def near_duplicate_classes(
     least ``threshold``. Texts without words are one class. Every input row gives one row. An id that has
     several texts is compared under each. A row with a null id joins only rows with the same shingles, and
     without any its class is null.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     minhash = minhash or MinHash()
     keyed = materialize(minhash.band_keys(docs), "bands")

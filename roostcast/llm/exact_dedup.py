@@ -38,6 +38,7 @@ def exact_copies(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     rows are copies like any others: all are counted and exactly one is kept.
 
     The texts of each group are finally compared byte by byte, and a difference raises ``ValueError``.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     entries = materialize(_entries(docs), "digests")
     groups = merge_tree(entries, fan_in)

@@ -96,7 +96,9 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred`` and ``score``, the share of its n-grams that this language really has.
 
     A null text, or one without letters, is ``und`` with score 0, as is every text if no language was learned.
-    Ties go to the language with the most training documents, then to the first by name.
+    Ties go to the language with the most training documents, then to the first by name. Repeated rows and
+    null ids are carried.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = broadcast(docs.sparkSession, filters)
     return map_texts(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double")

@@ -83,6 +83,7 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFram
     A match also has the number of its ``template``, its ``label`` and a ``score``: the share of the
     template's IDF weight that it matched. What matches does not depend on the rest of the corpus. A null
     or empty text has no words and no matches; repeated rows and null ids are carried.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not templates:
         raise ValueError("A scan needs at least one template")

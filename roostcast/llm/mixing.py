@@ -57,7 +57,8 @@ def mix(docs: DataFrame, mixture: Mixture | None = None, tokens: Column | None =
     its middle lies within the budget, so each source is within half a document of it.
 
     A null source is a source of its own. A count of ``tokens`` that is null or below 1 counts as 1. Repeated
-    rows and null ids are documents like any other, and an empty table gives an empty result.
+    rows and null ids are documents like any other; rows that tie in a permutation keep their input order.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     mixture = mixture or Mixture()
     n_tokens = F.greatest(word_count() if tokens is None else tokens, F.lit(1)).cast("long")

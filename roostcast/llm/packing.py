@@ -28,6 +28,7 @@ def token_pieces(
 
     Gives ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, as little-endian unsigned 32-bit numbers.
     A null or empty text is the end id alone. A repeated row is encoded each time, and a null id is carried.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = broadcast(docs.sparkSession, WordTokenizer(tokenizer_path))
 

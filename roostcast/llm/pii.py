@@ -30,6 +30,7 @@ def find_personal_data(docs: DataFrame, model: crf.Crf | None = None, keep: Sequ
     Places are code points from 0, and ends are exclusive. Spans are ordered as ``KINDS`` and then by start.
     The field never removes a pattern's span. A null or empty text has no spans; repeated rows and null ids
     are carried. Of two equally likely labels, no label wins, then the first in ``LABELS``.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     model = model or default_model()
     added = "spans array<struct<kind string, start int, end int, by_pattern boolean>>"

@@ -40,6 +40,7 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
     Fingerprints link if at most ``max_distance`` bits differ. Equal ones are one node, so groups of copies
     cost nothing extra. Every input row gives one row. Null ids never name a component, so one that has no
     other ids is null.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words), "simhashes")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "simhash-nodes")

@@ -17,7 +17,9 @@ def prefix_counts(docs: DataFrame, tokenizer_path: str | None = None, keep: Sequ
     """Per row: the ``keep`` columns and ``prefix_tokens``, whose entry i is the count of the first i code points.
 
     Each entry is what the tokenizer gives for that prefix alone, without added special tokens. A null or
-    empty text has the one entry 0. Time is linear in the text, except within a run of combining marks.
+    empty text has the one entry 0; repeated rows and null ids are carried. Time is linear in the text, except
+    within a run of combining marks.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = broadcast(docs.sparkSession, WordTokenizer(tokenizer_path))
     return map_texts(docs, lambda texts: [shared.value.prefix_counts(texts)], "prefix_tokens array<int>", keep)

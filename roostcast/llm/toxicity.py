@@ -95,6 +95,7 @@ def grade(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     A text is toxic if a grade above 0 is more likely than not. A null or empty text has no features and
     scores like any text without abuse. Repeated rows and null ids are carried.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
