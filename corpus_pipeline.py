@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns that they were given. A null or empty text goes in the first stage and a repeated row in the
-second; null languages and sources stay, and an empty table stays empty.
+second; long texts are read whole, extra columns are carried whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +17,42 @@ MIXTURE = mixing.Mixture(budget_share=0.8, max_epochs=1.0)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in none of the languages which the labelled ones teach."""
+    """Drop documents that are in none of the languages which the labelled ones teach.
+
+    Null, empty and letterless texts go. A row with a null ``lang`` teaches nothing but is judged like any other.
+    """
     return language.keep_languages(docs, language.fit_filters(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep the longest of the documents that are equal but for white space, and of those the smallest id.
+
+    Null, empty and blank texts are one group, and a repeated row stays once.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose SimHash fingerprints are linked."""
+    """Keep the smallest id of the documents whose SimHash fingerprints are linked.
+
+    Texts without words, null included, are one group, and a repeated row stays once.
+    """
     return simhash.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep four fifths of the tokens, taking the cut mostly from the largest sources."""
+    """Keep four fifths of the tokens, taking the cut mostly from the largest sources.
+
+    A null source is one of its own, a null or empty text is one token, and repeated rows stay or go together.
+    """
     return mixing.mixed_documents(docs, MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place in a sequence; ``packing.sequences`` joins them."""
+    """One row per piece, with its token ids and its place in a sequence; ``packing.sequences`` joins them.
+
+    A null or empty text is the end id alone, a long one is cut into pieces, and a repeated row is packed again.
+    """
     return packing.pack(packing.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
