@@ -75,7 +75,8 @@ def skip_chain(texts: pa.Array, known: Sequence[Sequence[tuple]]) -> tuple[Graph
     linked &= announced != Cue.NONE
     follows = np.isin(gap, [Gap.SPACE, Gap.DOT, Gap.DASH]) | (gap == Gap.STOP) & (_before(shape) == Shape.INITIAL)
     is_node = (shape != Shape.LOWER) | (announced != Cue.NONE) | (place == Place.IN_MAILBOX)
-    follows &= _before(is_node)
+    stutters = (word == _before(word)) & ~np.isin(shape, [Shape.SHORT_NUMBER, Shape.LONG_NUMBER])
+    follows &= _before(is_node) & ~stutters
 
     node = np.flatnonzero(is_node)
     text, start, end, word, shape, gap, cue, place, announced, linked, follows = (

@@ -33,7 +33,8 @@ def uneven(spark):
 
 @pytest.fixture(scope="module")
 def drawn(uneven) -> pd.DataFrame:
-    return mix(uneven, Mixture(docs_per_block=16)).toPandas().fillna({"source": "none"}).sort_values(["source", "start"])
+    copies = mix(uneven, Mixture(docs_per_block=16))
+    return copies.toPandas().fillna({"source": "none"}).sort_values(["source", "start"])
 
 
 def test_the_exponent_meets_the_target_entropy(sources):

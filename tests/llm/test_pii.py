@@ -51,7 +51,7 @@ def test_all_kinds_of_pattern_are_placed_by_code_point():
     assert found_in(text) == kinds
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "+1 ", "a@", "Aa "])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "+1 ", "a@", "Aa ", "A ", "A. "])
 def test_very_long_runs_take_linear_time(unit):
     assert {kind for kind, _ in found_in(unit * 100_000)} <= {"ip"}
 
