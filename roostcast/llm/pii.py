@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roostcast.llm import crf, pii_patterns
 from roostcast.llm.pii_examples import Example, made_up_examples
-from roostcast.llm.pii_graph import FEATURES, Edge, covering, skip_chain
+from roostcast.llm.pii_graph import FEATURES, Edge, Place, covering, skip_chain
 from roostcast.llm.pii_patterns import pattern_spans
 from roostcast.llm.texts import map_texts, text_or_empty
 
@@ -70,7 +70,7 @@ def spans_in(texts: pa.Array, model: crf.Crf) -> list[list[tuple[str, int, int,
     """The spans of each text. Neighbouring tokens with one label form one span."""
     known = [pattern_spans(text) for text in texts.to_pylist()]
     graph, nodes = skip_chain(texts, known)
-    label = np.where(nodes.in_pattern, 0, model.marginals(graph)[0].argmax(axis=0))
+    label = np.where(nodes.place == Place.FREE, model.marginals(graph)[0].argmax(axis=0), 0)
     opens = ~nodes.follows | (np.diff(label, prepend=-1) != 0)
     first, last = np.flatnonzero(opens & (label > 0)), np.flatnonzero(np.roll(opens, -1) & (label > 0))
     spans = [[(*span, True) for span in own] for own in known]

@@ -21,6 +21,9 @@ Gap = IntEnum("Gap", "OTHER SPACE DOT DASH STOP COLON AT", start=0)
 Cue = IntEnum("Cue", "NONE TITLE GREETING NAME SECRET ACCOUNT PHONE LINK COMMON", start=0)
 Place = IntEnum("Place", "FREE IN_PATTERN IN_MAILBOX", start=0)
 Edge = IntEnum("Edge", "WORDS ODD_WORDS NUMBERS SPACED JOINED SAME SIMILAR REPEAT", start=0)
+WORD_SHAPES = (Shape.LOWER, Shape.CAPITAL, Shape.UPPER)
+NAME_SHAPES = (Shape.CAPITAL, Shape.INITIAL, Shape.UPPER)
+NUMBER_SHAPES = (Shape.SHORT_NUMBER, Shape.LONG_NUMBER)
 
 # Words that announce personal data, words that may stand between, and capitalised words that are no names.
 CUE_WORDS = {
@@ -37,72 +40,42 @@ STEM = 5
 LONG_TOKEN = 12
 # The attributes that each slot combines, by their numbers of values.
 SLOTS = ((Shape, Place), (Shape, Cue), (Shape, Cue, Gap), (Shape, Cue, range(2)), (Shape, Edge))
-SLOT_OFFSETS = offsets_of(np.array([prod(map(len, slot)) for slot in SLOTS]))
+SLOT_SIZES = [tuple(map(len, slot)) for slot in SLOTS]
+SLOT_OFFSETS = offsets_of(np.array([prod(sizes) for sizes in SLOT_SIZES]))
 FEATURES = int(SLOT_OFFSETS[-1])
 
 
-class Candidates(NamedTuple):
-    """The nodes of a graph: their text, their span in it, and whether they are next to the node before."""
+class Tokens(NamedTuple):
+    """Runs of letters and digits, as one array per attribute.
+
+    ``word`` and ``stem`` are hashes. ``cue`` is what the token itself announces, and ``announced`` the cue
+    before it, ``linked`` if a word such as "is" stands between. A token ``follows`` the one before it if the
+    two can be parts of one span.
+    """
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    word: np.ndarray
+    stem: np.ndarray
+    shape: np.ndarray
+    gap: np.ndarray
+    place: np.ndarray
+    cue: np.ndarray
+    announced: np.ndarray
+    linked: np.ndarray
     follows: np.ndarray
-    in_pattern: np.ndarray
-
-
-def skip_chain(texts: pa.Array, known: Sequence[Sequence[tuple]]) -> tuple[Graph, Candidates]:
-    """The graph of some texts, given each one's ``known`` spans of (kind, start, end).
 
-    Lower-case words away from any cue cannot be personal data and get no node.
-    """
-    points, breaks = code_points(texts)
-    folded = per_character(points, _folded)
-    start, end = runs_of(folded > 0)
-    text = np.searchsorted(breaks, start) - 1
-    hashes = SpanHasher(folded)
-    word = hashes(start, end)
-    shape = _shapes(points, start, end)
-    gap = np.where(_before(text + 1) == text + 1, _gaps(points, start, end), Gap.OTHER)
-    cue = _cues(word, shape)
-    place = _places(covering(known, text, start - breaks[text] - 1) >= 0, shape, gap)
-
-    # A cue reaches the next token, or the one after a linking word such as "is".
-    announced = np.where(gap != Gap.OTHER, _before(cue), Cue.NONE)
-    linked = announced == Cue.LINK
-    announced = np.where(linked, _before(np.where(linked, _before(announced), announced)), announced)
-    announced[announced >= Cue.LINK] = Cue.NONE
-    linked &= announced != Cue.NONE
-    follows = np.isin(gap, [Gap.SPACE, Gap.DOT, Gap.DASH]) | (gap == Gap.STOP) & (_before(shape) == Shape.INITIAL)
-    is_node = (shape != Shape.LOWER) | (announced != Cue.NONE) | (place == Place.IN_MAILBOX)
-    stutters = (word == _before(word)) & ~np.isin(shape, [Shape.SHORT_NUMBER, Shape.LONG_NUMBER])
-    follows &= _before(is_node) & ~stutters
 
-    node = np.flatnonzero(is_node)
-    text, start, end, word, shape, gap, cue, place, announced, linked, follows = (
-        column[node] for column in (text, start, end, word, shape, gap, cue, place, announced, linked, follows)
-    )
-    phrase = np.cumsum(~follows)
-    last_announced = np.maximum.accumulate(phrase * _fits(announced, shape, gap, linked))
-    in_context = (phrase == last_announced) | (place == Place.IN_MAILBOX)
-    is_word = np.isin(shape, [Shape.LOWER, Shape.CAPITAL, Shape.UPPER])
-    stem = np.where(is_word, hashes(start, np.minimum(start + STEM, end)), word)
-    may_repeat = (end - start > 2) & (cue == Cue.NONE) & (place != Place.IN_PATTERN)
-    partner, skip_kind = _skip_edges(text, word, stem, end - start, in_context, may_repeat)
-
-    is_number = np.isin(shape, [Shape.SHORT_NUMBER, Shape.LONG_NUMBER])
-    is_name = np.isin(shape, [Shape.CAPITAL, Shape.INITIAL, Shape.UPPER])
-    supported = in_context | np.isin(skip_kind, [Edge.SAME, Edge.SIMILAR])
-    chain_rules = {
-        Edge.WORDS: is_name & _before(is_name) & supported & _before(supported),
-        Edge.ODD_WORDS: is_name & _before(is_name),
-        Edge.NUMBERS: is_number & ~_before(is_word),
-        Edge.SPACED: gap == Gap.SPACE,
-    }
-    chain_kind = np.select(list(chain_rules.values()), list(chain_rules), Edge.JOINED)
-    chained, skipping = np.flatnonzero(follows), np.flatnonzero(partner >= 0)
-    values = (shape, place), (shape, cue), (shape, announced, gap), (shape, announced, linked), (shape, skip_kind)
-    features = [np.ravel_multi_index(own, [*map(len, slot)]) for own, slot in zip(values, SLOTS, strict=True)]
+def skip_chain(texts: pa.Array, known: Sequence[Sequence[tuple]]) -> tuple[Graph, Tokens]:
+    """The graph of some texts and its nodes, given each text's ``known`` spans of (kind, start, end)."""
+    nodes = _candidates(texts, known)
+    in_context = _in_context(nodes)
+    partner, skip_kind = _skip_edges(nodes, in_context)
+    chain_kind = _chain_kinds(nodes, in_context | np.isin(skip_kind, [Edge.SAME, Edge.SIMILAR]))
+    chained, skipping = np.flatnonzero(nodes.follows), np.flatnonzero(partner >= 0)
+    slots = [nodes.place], [nodes.cue], [nodes.announced, nodes.gap], [nodes.announced, nodes.linked], [skip_kind]
+    features = [np.ravel_multi_index([nodes.shape, *own], sizes) for own, sizes in zip(slots, SLOT_SIZES, strict=True)]
     graph = Graph(
         np.array(features) + SLOT_OFFSETS[:-1, None],
         np.append(chained - 1, partner[skipping]),
@@ -110,7 +83,7 @@ def skip_chain(texts: pa.Array, known: Sequence[Sequence[tuple]]) -> tuple[Graph
         np.append(chain_kind[chained], skip_kind[skipping]),
         np.append(np.ones(len(chained)), 1 / np.bincount(partner[skipping])[partner[skipping]]).astype(np.float32),
     )
-    return graph, Candidates(text, start - breaks[text] - 1, end - breaks[text] - 1, follows, place != Place.FREE)
+    return graph, nodes
 
 
 def covering(spans: Sequence[Sequence[tuple]], text: np.ndarray, position: np.ndarray) -> np.ndarray:
@@ -122,6 +95,28 @@ def covering(spans: Sequence[Sequence[tuple]], text: np.ndarray, position: np.nd
     return found
 
 
+def _candidates(texts: pa.Array, known: Sequence[Sequence[tuple]]) -> Tokens:
+    """The tokens that may be personal data: all but lower-case words away from any cue."""
+    points, breaks = code_points(texts)
+    folded = per_character(points, _folded)
+    first, last = runs_of(folded > 0)
+    text = np.searchsorted(breaks, first) - 1
+    start, end = first - breaks[text] - 1, last - breaks[text] - 1
+    hashes, shape = SpanHasher(folded), _shapes(points, first, last)
+    word = hashes(first, last)
+    stem = np.where(np.isin(shape, WORD_SHAPES), hashes(first, np.minimum(first + STEM, last)), word)
+    gap = np.where(np.diff(text, prepend=-1) == 0, _gaps(points, first, last), Gap.OTHER)
+    place, cue = _places(covering(known, text, start) >= 0, shape, gap), _cues(word, shape)
+    announced, linked = _announcements(cue, gap)
+
+    is_node = (shape != Shape.LOWER) | (announced != Cue.NONE) | (place == Place.IN_MAILBOX)
+    adjoins = np.isin(gap, [Gap.SPACE, Gap.DOT, Gap.DASH]) | (gap == Gap.STOP) & (_before(shape) == Shape.INITIAL)
+    stutters = (word == _before(word)) & ~np.isin(shape, NUMBER_SHAPES)
+    follows = adjoins & _before(is_node) & ~stutters
+    tokens = Tokens(text, start, end, word, stem, shape, gap, place, cue, announced, linked, follows)
+    return Tokens(*(column[is_node] for column in tokens))
+
+
 def _folded(character: str) -> int:
     return ord(character.lower()[0]) if character.isalnum() else 0
 
@@ -180,28 +175,51 @@ def _places(in_pattern: np.ndarray, shape: np.ndarray, gap: np.ndarray) -> np.nd
     return np.where(last_name | np.roll(last_name, -1), Place.IN_MAILBOX, in_pattern * Place.IN_PATTERN)
 
 
-def _fits(announced: np.ndarray, shape: np.ndarray, gap: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """Whether a cue makes a mention worth linking its repeats to."""
-    assigned = linked | (gap == Gap.COLON)
-    same_sentence = (gap != Gap.STOP) | (announced == Cue.TITLE)
-    return (announced != Cue.NONE) & (assigned | same_sentence & (shape != Shape.LOWER))
+def _announcements(cue: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A cue reaches the next token, or the one after up to two linking words."""
+    announced = np.where(gap != Gap.OTHER, _before(cue), Cue.NONE)
+    linked = announced == Cue.LINK
+    for _ in range(2):
+        announced = np.where(linked, _before(announced), announced)
+    announced[announced >= Cue.LINK] = Cue.NONE
+    return announced, linked & (announced != Cue.NONE)
+
+
+def _in_context(nodes: Tokens) -> np.ndarray:
+    """Whether a mention is worth linking its repeats to: it is announced, follows one that is, or names a mailbox."""
+    assigned = nodes.linked | (nodes.gap == Gap.COLON)
+    same_sentence = (nodes.gap != Gap.STOP) | (nodes.announced == Cue.TITLE)
+    announced = (nodes.announced != Cue.NONE) & (assigned | same_sentence & (nodes.shape != Shape.LOWER))
+    phrase = np.cumsum(~nodes.follows)
+    return (phrase == np.maximum.accumulate(phrase * announced)) | (nodes.place == Place.IN_MAILBOX)
+
+
+def _chain_kinds(nodes: Tokens, supported: np.ndarray) -> np.ndarray:
+    """The kind of edge from each node to the one before. ``supported`` nodes have context of their own or by a skip."""
+    is_name = np.isin(nodes.shape, NAME_SHAPES)
+    rules = {
+        Edge.WORDS: is_name & _before(is_name) & supported & _before(supported),
+        Edge.ODD_WORDS: is_name & _before(is_name),
+        Edge.NUMBERS: np.isin(nodes.shape, NUMBER_SHAPES) & ~_before(np.isin(nodes.shape, WORD_SHAPES)),
+        Edge.SPACED: nodes.gap == Gap.SPACE,
+    }
+    return np.select(list(rules.values()), list(rules), Edge.JOINED)
 
 
-def _skip_edges(
-    text: np.ndarray, word: np.ndarray, stem: np.ndarray, size: np.ndarray, in_context: np.ndarray, eligible: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _skip_edges(nodes: Tokens, in_context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node's partner, or -1, and the kind of their edge."""
-    own = np.arange(len(text))
+    own, size = np.arange(len(nodes.text)), nodes.end - nodes.start
+    eligible = (size > 2) & (nodes.cue == Cue.NONE) & (nodes.place != Place.IN_PATTERN)
 
     def best_mention(key: np.ndarray) -> np.ndarray:
         order = np.append(np.flatnonzero(eligible & in_context), np.flatnonzero(eligible & ~in_context))
-        in_text = key[order] ^ scramble(text[order].astype(np.uint64))
+        in_text = key[order] ^ scramble(nodes.text[order].astype(np.uint64))
         _, first, group = np.unique(in_text, return_index=True, return_inverse=True)
         best = own.copy()
         best[order] = order[first][group]
         return best
 
-    same, similar = best_mention(word), best_mention(stem)
+    same, similar = best_mention(nodes.word), best_mention(nodes.stem)
     cases = [
         (same != own) & in_context[same],
         ~in_context & in_context[similar] & (abs(size - size[similar]) <= 2),
