@@ -24,7 +24,7 @@ from roostcast.settings import Settings
 from roostcast.sources.folders import Folder
 from roostcast.sources.service import HttpTransport, WeatherService
 from roostcast.sources.store import AGGREGATES, READINGS
-from roostcast.sources.tables import export_csv
+from roostcast.sources.tables import VersionedTable, export_csv
 from roostcast.streaming.averages import MovingAverages, UpdateFeed, WindowPublisher
 from roostcast.streaming.changes import NewObservations, StatusChanges
 from roostcast.streaming.consumers import run_together
@@ -122,6 +122,15 @@ def show(args: argparse.Namespace) -> None:
         _present(job.for_display() if isinstance(job, RecentWindows) else job.result(), args.view, args)
 
 
+def list_superseded(args: argparse.Namespace) -> None:
+    """Print the folders of a job's old state that earlier runs left behind, for a retention job to expire."""
+    spark, settings = _deployment()
+    parts = vars(VIEWS[args.view](settings.jobs(spark) / args.view)).values()
+    for table in (part for part in parts if isinstance(part, VersionedTable) and not part.partition_by):
+        for version in table.superseded():
+            print(version.path)
+
+
 def query_lake(args: argparse.Namespace) -> None:
     """Offer the lake's tables to SQL, whole or for some hours, and optionally run a statement on them."""
     spark, settings = _deployment()
@@ -214,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     streams.add_argument("--catch-up", action="store_true", help="stop once everything so far is processed")
     streams.add_argument("--start", type=_start, default="earliest", help="earliest, latest or an ISO time")
     command("show", show, output).add_argument("view", choices=VIEWS)
+    command("superseded", list_superseded).add_argument("view", choices=VIEWS)
 
     lake = command("lake", query_lake, output, period)
     lake.add_argument("sql", nargs="?", help="a statement on weather_raw and weather_aggregated")

@@ -6,8 +6,8 @@ doubt is therefore parsed again with VARIANT fields, which keep all of this apar
 """
 
 from collections.abc import Callable, Sequence
+from secrets import token_hex
 from typing import NamedTuple
-from uuid import uuid4
 
 DECIMAL_PATTERN = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 # How a JSON value of another type looks after it was read as a string.
@@ -16,7 +16,7 @@ STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
 # A key that no message can know, so that none can close or imitate the wrapper in which it is parsed.
-SEAL = f"seal_{uuid4().hex}"
+SEAL = f"s{token_hex(8)}"
 
 
 class Kind(NamedTuple):

@@ -68,3 +68,4 @@ def test_streams_can_start_at_the_latest_message_and_keep_a_grace_period(run, sp
         publish(day)
         run("stream", "new_observations", "--catch-up", "--start", "latest", "--grace", "86400")
     assert re.findall(r"2025-04-\d\d", run("show", "new_observations")) == ["2025-04-04"]
+    assert "new_observations/queue/version=0000000001" in run("superseded", "new_observations")

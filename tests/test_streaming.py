@@ -32,7 +32,7 @@ from roostcast.streaming.typed import TypedReadings
 from roostcast.streaming.upserts import CurrentObservations, FinalWindows
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import at, deliver, raw_message, reading, to_json, update, update_message
+from tests.tables import at, deliver, frame, raw_message, reading, to_json, update, update_message
 
 JOBS = {
     "stream_windows_with_grace": GraceWindows,
@@ -179,6 +179,14 @@ def test_buffers_evict_the_oldest_arrival(folder):
     assert_same_rows(job.result().select("msg_offset"), [(2,), (3,), (4,)] * 3)
 
 
+def test_a_running_buffer_keeps_two_versions_of_bounded_size(spark, folder):
+    job = RecentReadings(folder, size=3)
+    for number in range(6):
+        batch = frame(spark, MESSAGE, [raw_message(4 * number + offset, reading()) for offset in range(4)])
+        job.write(job.transform(batch), str(number))
+    assert_same_rows(spark.read.parquet(job.buffer.folder.path).groupBy("version").count().select("count"), [(3,)] * 2)
+
+
 def test_the_window_report_shows_the_newest_window_first(folder):
     starts = [at("2025-04-05 00:00"), at("2025-04-05 00:10"), at("2025-04-05 00:05")]
     log = deliver(folder, [update_message(offset, update(start)) for offset, start in enumerate(starts)])
