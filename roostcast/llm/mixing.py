@@ -67,7 +67,7 @@ def mix(docs: DataFrame, mixture: Mixture | None = None, tokens: Column | None =
     sized = sized.withColumn("stream", F.expr("coalesce(concat('+', source), '')"))
     blocks = F.least(F.ceil(F.count("*") / mixture.docs_per_block), F.lit(MAX_BLOCKS)).alias("blocks")
     sources = materialize(sized.groupBy("stream").agg(F.sum("n_tokens").alias("tokens"), blocks), "sources")
-    budgeted = lookup(sized, source_budgets(sources, mixture), ["stream"], "row")
+    budgeted = lookup(sized, source_budgets(sources, mixture).where("budget > 0"), ["stream"], "row", "inner")
 
     seed = f"{mixture.seed}L"
     copies = budgeted.selectExpr("*", "explode(sequence(0, int((budget - 1) div tokens))) AS epoch").selectExpr(

@@ -82,6 +82,10 @@ def test_given_token_counts_are_at_least_one(spark):
     assert_same_rows(counted.select("doc_id", "n_tokens"), [(None, 1), (-3, 1), (7, 7)])
 
 
+def test_a_source_whose_budget_is_less_than_a_token_gives_nothing(spark):
+    assert mix(documents(spark, [(1, "")]), Mixture(budget_share=0.3)).collect() == []
+
+
 def test_a_budget_beyond_the_repetition_limit_is_refused():
     with pytest.raises(ValueError, match="repetition limit"):
         Mixture(budget_share=2, max_epochs=1)
