@@ -2,6 +2,7 @@
 
 import re
 from hashlib import sha256
+from itertools import combinations
 from zlib import crc32
 
 import duckdb
@@ -10,7 +11,10 @@ import pandas as pd
 import pytest
 
 from roostcast.llm import queries, toxicity
+from roostcast.llm.banding import near_duplicate_classes
 from tests.compare import assert_same_rows, rows_of
+from tests.llm.corpus import least_linked
+from tests.llm.test_minhash import jaccard, shingles
 from tests.llm.test_pii import by_plain_patterns
 
 
@@ -70,3 +74,18 @@ def test_toxicity_on_held_out_flags(spark, sample_dir):
     held_out = graded.join(flags.selectExpr("doc_id", "toxic = 1 actual"), "doc_id").where("doc_id % 4 = 0").toPandas()
     assert held_out.toxic[held_out.actual].mean() >= 0.5
     assert held_out.toxic[~held_out.actual].mean() <= 0.05
+
+
+def test_simhash_components(spark, sample_dir):
+    found = queries.simhash_components(spark, sample_dir).toPandas()
+    assert found.fingerprint.str.fullmatch("[0-9a-f]{16}").all()
+    prints = np.array([int(digits, 16) for digits in found.fingerprint], np.uint64)
+    close = found.doc_id.to_numpy()[np.argwhere(np.bitwise_count(prints[:, None] ^ prints) <= 4)]
+    assert dict(zip(found.doc_id, found.component_id, strict=True)) == least_linked(found.doc_id, close)
+
+
+def test_minhash_classes_lose_no_link(spark, sample_dir, documents):
+    sets = {doc_id: set(map(hash, shingles(text))) for doc_id, text in documents.text.items()}
+    sized_alike = ((a, b) for a, b in combinations(sets, 2) if 0.8 <= len(sets[a]) / len(sets[b]) <= 1.25)
+    similar = ((a, b) for a, b in sized_alike if not sets[a].isdisjoint(sets[b]) and jaccard(sets[a], sets[b]) >= 0.8)
+    assert_same_rows(near_duplicate_classes(queries.documents(spark, sample_dir)), least_linked(sets, similar).items())
