@@ -69,8 +69,9 @@ class Lake:
         """
         name, body = CATALOG_TABLES[topic]
         # Spark refuses a pattern that matches nothing, so one empty folder is always among them.
-        choices = [(self.root / "topics" / "none").create().name, *(f"{topic}/{x}" for x in _hour_patterns(start, end))]
-        pattern = f"{(self.root / 'topics').qualified()}/{{{','.join(choices)}}}".replace("`", "``")
+        empty = (self.root / "empty").create().name
+        hours = (f"topics/{topic}/{pattern}" for pattern in _hour_patterns(start, end))
+        pattern = f"{self.root.qualified()}/{{{','.join([empty, *hours])}}}".replace("`", "``")
         levels = "/".join(f"{key}=([^/]*)" for key in FOLDER_KEYS) + "/[^/]*$"
         keys = (f"regexp_extract(_metadata.file_path, '{levels}', {n}) {key}" for n, key in enumerate(FOLDER_KEYS, 1))
         lines = f"SELECT value AS json_text, {', '.join(keys)} FROM text.`{pattern}`"

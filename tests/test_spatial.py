@@ -91,6 +91,7 @@ def test_joined_rows_grow_with_the_stations_and_not_with_their_pairs(spark, monk
         places = [(f"S{n}", random.uniform(-40.45, -40), random.uniform(175, 175.59)) for n in range(count)]
         degrees = [random.gauss(33, 1.5) + 15 * (n % 200 == 0) for n in range(count)]
         rows = frame(spark, schema, [(*places[n], at("2025-01-01"), degrees[n], *[None] * 5) for n in range(count)])
+        rows = materialize(rows, "square")
         for check in (spatial.disagreeing_temperatures, spatial.regions):
             joined.append(0)
             check(rows.drop("lat", "lon"), Counting(rows))
