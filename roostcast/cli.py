@@ -26,6 +26,7 @@ from roostcast.sources.service import HttpTransport, WeatherService
 from roostcast.sources.store import AGGREGATES, READINGS
 from roostcast.sources.tables import VersionedTable, export_csv
 from roostcast.streaming.averages import MovingAverages, UpdateFeed, WindowPublisher
+from roostcast.streaming.backlog import with_bounded_batches
 from roostcast.streaming.changes import NewObservations, StatusChanges
 from roostcast.streaming.consumers import run_together
 from roostcast.streaming.dashboard import BufferCounts, CurrentConditions, Dashboard, RecentReadings, RecentWindows
@@ -107,7 +108,7 @@ def stream(args: argparse.Namespace) -> None:
     names = [name for chosen in args.jobs for name in GROUPS.get(chosen, [chosen])]
     jobs = {name: _stream_job(name, spark, settings, args) for name in names}
     if not settings.kafka_servers:
-        jobs = {name: Joining(job, args.start) for name, job in jobs.items()}
+        jobs = {name: Joining(with_bounded_batches(job), args.start) for name, job in jobs.items()}
     run_together(jobs, settings.log(spark, args.start), None if args.catch_up else args.every)
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roostcast.schemas import MESSAGE
-from roostcast.sources import topics as logs
 from roostcast.sources.folders import Folder
+from roostcast.sources.topics import MessageSource
+from roostcast.streaming.backlog import messages_per_range, write_ranges
 from roostcast.streaming.job import start_batches
 
 
@@ -21,7 +22,7 @@ class Replay:
     No batch is larger than a range, and a run that was stopped goes on with the range that it had reached.
     """
 
-    archive: logs.MessageSource
+    archive: MessageSource
     folder: Folder
     topics: Sequence[str]
     min_steps: int = 1
@@ -54,11 +55,7 @@ class Replay:
 
     def _lay_out(self, messages: DataFrame, label: str) -> None:
         def write(path: str) -> None:
-            per_step = logs.BATCH_MESSAGES_PER_CORE * self.folder.spark.sparkContext.defaultParallelism
-            steps = max(self.min_steps, -(-messages.count() // per_step))
-            shares = [step / steps for step in range(1, steps)]
-            ends = shares and messages.agg(F.percentile_approx("msg_offset", shares, 100 * steps)).first()[0]
-            passed = F.filter(F.lit(ends or []).cast("array<long>"), lambda end: end < F.col("msg_offset"))
-            messages.withColumn("step", F.lpad(F.size(passed), 10, "0")).write.partitionBy("step").parquet(path)
+            steps = -(-messages.count() // messages_per_range(self.folder.spark))
+            write_ranges(messages, max(self.min_steps, steps), path)
 
         (self.folder / "waiting" / f"batch={label}").write_once(write)

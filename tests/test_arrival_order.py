@@ -5,9 +5,12 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from roostcast.plans.catalog import PLANS, plain_sql
 from roostcast.schemas import RAW_TOPIC
+from roostcast.streaming.averages import UpdateFeed
+from roostcast.streaming.backlog import with_bounded_batches
 from roostcast.streaming.changes import NewObservations, StatusChanges
 from roostcast.streaming.consumers import run_together
 from roostcast.streaming.replay import Replay
@@ -44,6 +47,39 @@ def test_a_stopped_replay_goes_on_with_bounded_batches(folder):
     assert batches == [[(0,), (1,)], [(2,), (3,)], [(4,), (5,)]]
 
 
+def test_a_backlog_goes_in_ranges_and_resumes_after_a_crash(folder, monkeypatch):
+    class Crashing(StatusChanges):
+        def remember(self, news, label):
+            if len(self.output.labels()) == 2:
+                raise OSError("crash between the output and the state")
+            super().remember(news, label)
+
+    per_range = folder.spark.sparkContext.defaultParallelism
+    offsets = range(3 * per_range)
+    log = deliver(folder, [raw_message(n, reading(temperature_c=(5, 35)[n // 3 % 2])) for n in reversed(offsets)])
+    with monkeypatch.context() as small_cluster, pytest.raises(StreamingQueryException, match="crash between"):
+        small_cluster.setattr("roostcast.sources.topics.BATCH_MESSAGES_PER_CORE", 1)
+        with_bounded_batches(Crashing(folder / "job", patience=0)).catch_up(log)
+    job = StatusChanges(folder / "job", patience=0)
+    with_bounded_batches(job).catch_up(log)
+    with_bounded_batches(job).catch_up(deliver(folder, [raw_message(900, reading(temperature_c=0))]))
+
+    changes = [(n, ("cold", "heat_stress")[n // 3 % 2]) for n in offsets[::3]]
+    assert_same_rows(job.result().select("msg_offset", "status"), [*changes, (900, "freezing")])
+    assert len(job.output.labels()) == 4
+
+
+def test_a_finished_backlog_leaves_no_copy_and_is_not_repeated(folder, monkeypatch):
+    monkeypatch.setattr("roostcast.sources.topics.BATCH_MESSAGES_PER_CORE", 1)
+    count = 2 * folder.spark.sparkContext.defaultParallelism
+    backlog = deliver(folder, [raw_message(offset, reading()) for offset in range(count)]).read([RAW_TOPIC])
+    job = UpdateFeed(folder / "job")
+    for _ in range(2):
+        with_bounded_batches(job).write(backlog, "batch")
+    assert_same_rows(job.result().select("reading_count"), [(n + 1,) for n in range(count)])
+    assert not (job.folder / "backlog").glob("*")
+
+
 def test_partitions_may_advance_unevenly_between_restarts(folder, sample_dir):
     messages = pd.read_parquet(Path(sample_dir, "topic_messages.parquet"))
     progress = messages.groupby(["topic", "partition_no"]).msg_offset.rank(pct=True)
