@@ -1,6 +1,6 @@
 """The JSON lake: message values as lines under ``topics/<topic>/year=/month=/day=/hour=``."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from roostcast.functions.lake_hours import FOLDER_COLUMNS, FOLDER_KEYS, folder_h
 from roostcast.functions.wire import reading_body, update_body
 from roostcast.schemas import AGGREGATE_TOPIC, LAKE_LINE, RAW_TOPIC
 from roostcast.sources.folders import Folder
+from roostcast.sources.shards import aggregate_by_folder
 from roostcast.sources.tables import PartitionedFiles, no_rows
 
 FILE_COLUMNS = "json_text STRING, " + ", ".join(f"{key} STRING" for key in FOLDER_KEYS)
@@ -24,9 +25,14 @@ CATALOG_TABLES = {
 
 @dataclass(frozen=True)
 class Lake:
-    """A lake under ``root``, with one writer per topic at a time."""
+    """A lake under ``root``, with one writer per topic at a time.
+
+    Whole histories are written with ``bulk_compression``, since JSON spells out every field name in every line.
+    Readers of text tables tell such files by their ending, so they can share a folder with plain ones.
+    """
 
     root: Folder
+    bulk_compression: str | None = "gzip"
 
     def topic_folder(self, topic: str) -> Folder:
         return self.root / "topics" / topic
@@ -43,7 +49,8 @@ class Lake:
 
         The lake's own lines are the record of progress, so a repeat adds nothing and completes a failed call.
         """
-        self.files(topic).add(_still_to_write(_as_lines(values), self.files(topic).read()))
+        files = replace(self.files(topic), compression=self.bulk_compression)
+        files.add(_still_to_write(_as_lines(values), files.read()))
 
     def restore(self, topic: str, lines: DataFrame) -> None:
         """Lay out those lines of an archive (``schemas.LAKE_LINE``) that a topic's folders do not hold yet."""
@@ -137,5 +144,9 @@ def _as_lines(values: DataFrame) -> DataFrame:
 
 
 def _still_to_write(lines: DataFrame, landed: DataFrame | None) -> DataFrame:
-    # Rebalancing gives quiet hours one file each and splits a busy hour over many tasks.
-    return (lines.exceptAll(landed) if landed else lines).hint("rebalance", *FOLDER_KEYS)
+    # Either way there is one shuffle, which keeps a quiet hour together and splits a busy one over many tasks.
+    if not landed:
+        return lines.hint("rebalance", *FOLDER_KEYS)
+    signed = lines.withColumn("copies", F.lit(1)).unionByName(landed.withColumn("copies", F.lit(-1)))
+    balance = aggregate_by_folder(signed, FOLDER_KEYS, lines.columns, F.sum("copies").alias("copies"))
+    return balance.where("copies > 0").withColumn("copy", F.expr("explode(sequence(1, copies))")).select(lines.columns)

@@ -40,10 +40,13 @@ class PartitionedFiles:
     schema: str
     keys: Sequence[str]
     format: str = "parquet"
+    compression: str | None = None
 
     def add(self, rows: DataFrame, prefix: str = "part") -> None:
         """Add rows to the table, in files whose names begin with ``prefix``."""
         writer = rows.write.options(**TASKS_COMMIT).option("mapreduce.output.basename", prefix)
+        if self.compression:
+            writer = writer.option("compression", self.compression)
         writer.save(self.folder.path, self.format, "append", list(self.keys))
 
     def append(self, rows: DataFrame, label: str, arrange: Callable[[DataFrame, DataFrame | None], DataFrame]) -> None:

@@ -1,10 +1,13 @@
+import gzip
 import json
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from roostcast.functions.lake_hours import hour_folder
 from roostcast.jobs.compaction import CompactedLake
 from roostcast.plans.lake import lake_window_history
 from roostcast.schemas import LAKE_LINE, RAW_TOPIC, READING_FIELDS
@@ -13,6 +16,7 @@ from roostcast.sources.lake import Lake
 from roostcast.sources.tables import PartitionedFiles
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import at, frame, reading
+from tests.test_execution import executed_plan
 
 VALUE = "json_text STRING, record_ts TIMESTAMP"
 HOURS = ["2024-12-31 22:59", "2024-12-31 23:00", "2025-01-01 00:30", "2025-01-01 01:00"]
@@ -47,6 +51,38 @@ def test_a_replay_finishes_a_landing_that_crashed_halfway(folder, values, monkey
         assert landed(lake) == sorted(HOURS * 3)
 
 
+def test_a_history_is_compressed_and_read_together_with_plain_lines(spark, folder, values):
+    lake = Lake(folder)
+    lake.land(RAW_TOPIC, values, "batch")
+    for _ in range(2):
+        lake.land_missing(RAW_TOPIC, values.union(values).union(values).withColumns(hour_folder("record_ts")))
+    files = Path(lake.topic_folder(RAW_TOPIC).path).glob("year=*/month=*/day=*/hour=*/part-*.gz")
+    lines = [line for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
+    assert sorted(json.loads(line)["city"] for line in lines) == sorted(HOURS * 2)
+    projected = lake.project(RAW_TOPIC, datetime(2024, 12, 31, tzinfo=UTC), datetime(2025, 1, 2, tzinfo=UTC), "_mixed")
+    for view in (projected, lake.register(RAW_TOPIC, "mixed")):
+        assert_same_rows(spark.table(view).select("city"), [(city,) for city in HOURS * 3])
+
+
+def test_completing_a_lake_shuffles_its_lines_once(folder, values, monkeypatch):
+    lake, added = Lake(folder), []
+    lake.land(RAW_TOPIC, values, "batch")
+    monkeypatch.setattr(PartitionedFiles, "add", lambda files, rows: added.append(rows))
+    lake.land_missing(RAW_TOPIC, values.union(values).withColumns(hour_folder("record_ts")))
+    assert added[0].count() == len(HOURS)
+    assert len(re.findall(r"\bExchange", executed_plan(added[0]))) == 1
+
+
+def test_a_busy_hour_is_completed_by_many_tasks_whatever_its_repeats(spark, folder, monkeypatch):
+    monkeypatch.setattr("roostcast.sources.shards.ROWS_PER_SHARD", 100)
+    texts = [json.dumps(reading(city=str(min(number, 600)))) for number in range(1000)]
+    lake, rows = Lake(folder), [(text, at(HOURS[0])) for text in texts]
+    lake.land(RAW_TOPIC, frame(spark, VALUE, [*rows[::3], ("{}", at(HOURS[1]))]), "batch")
+    lake.land_missing(RAW_TOPIC, frame(spark, VALUE, rows).withColumns(hour_folder("record_ts")))
+    assert_same_rows(lake.lines(RAW_TOPIC).select("json_text"), [(text,) for text in [*texts, "{}"]])
+    assert sum(file.endswith(".gz") for file in lake.lines(RAW_TOPIC).inputFiles()) > 8
+
+
 def test_projected_hours_are_found_without_loading_partitions(spark, folder, values):
     lake = Lake(folder)
     view = lake.project(RAW_TOPIC, datetime(2024, 12, 31, 23, tzinfo=UTC), datetime(2025, 1, 1, 1, tzinfo=UTC), "_some")
