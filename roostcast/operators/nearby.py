@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from roostcast.functions.geo import AXES, chord_km, cube, cubes_within, position
 from roostcast.sources.folders import materialize
+from roostcast.sources.shards import Shards
 
 NEARBY_KM = 25
 SPLIT = 4
 CELLS_PER_REACH = 4
+# The Earth's surface passes through about 20,000 cubes of this side.
+SECTION_KM = 200
 
 
 class _Cells(NamedTuple):
@@ -65,17 +68,29 @@ class Neighbourhoods:
 
         A cell comes as ``bins`` of its values, each a ``low``, ``high`` and ``count``, and is ``covered`` if
         all of it is in reach. The number of cells per row is bounded, however many stations they hold.
+
+        Rows are dealt by area and ``on``, and each ``shard`` also gets the values just beyond its border. The
+        pairs thus arise after the last shuffle, and stay where they are if they are grouped with their ``shard``.
         """
         members = self.points.withColumns({"cell": cube(self.reach / CELLS_PER_REACH), "parent": cube(2 * self.reach)})
         candidates = self.points.withColumn("parent", F.explode(cubes_within(self.reach, 2 * self.reach)))
         links = self._classify(candidates, members, crowd=0).selectExpr("city", "cell", "kind = 'covered' AS covered")
-        bins = (
-            rows.join(members, "city")
-            .groupBy(*on, "cell", F.rint(F.col(value) / bin_width))
-            .agg(F.expr(f"struct(min({value}) AS low, max({value}) AS high, count(*) AS count) AS bin"))
+        homes = self.points.groupBy("city").agg(F.min(F.xxhash64(cube(SECTION_KM))).alias("section"))
+        links = materialize(links.join(homes, "city"), "cell-links")
+        needed = members.select("city", "cell").join(links.select("cell", "section").distinct(), "cell")
+        sizes = rows.groupBy("city").count().join(needed, "city").groupBy("section").agg(F.sum("count").alias("count"))
+        shards, place = Shards(sizes), ["shard", "section"]
+        own, near = (shards.deal(shards.assign(rows.join(seats, "city"), on)) for seats in (homes, needed))
+        bins = near.groupBy(*place, *on, "cell", F.rint(F.col(value) / bin_width)).agg(
+            F.expr(f"struct(min({value}) AS low, max({value}) AS high, count(*) AS count) AS bin")
+        )
+        histograms = bins.groupBy(*place, *on, "cell").agg(F.collect_list("bin").alias("bins"))
+        # A shard's histograms fit in memory, whereas a merge join would have to sort all its pairs.
+        return (
+            own.join(shards.deal(shards.copy(links)).hint("merge"), [*place, "city"])
+            .join(histograms.hint("shuffle_hash"), [*place, *on, "cell"])
+            .select(*rows.columns, "shard", "bins", "covered")
         )
-        histograms = bins.groupBy(*on, "cell").agg(F.collect_list("bin").alias("bins"))
-        return rows.join(links, "city").join(histograms, [*on, "cell"]).select(*rows.columns, "bins", "covered")
 
     def linked_nodes(self, members: DataFrame, graph: Sequence[str], side: float) -> DataFrame:
         """Per graph, the ``source`` and ``target`` nodes that have two ``members`` within reach of each other.

@@ -50,14 +50,15 @@ def possible_outliers(
     """
 
     def could_be_half(is_far: str) -> str:
-        far = f"aggregate(bins, 0L, (total, bin) -> total + IF({is_far} > {min_difference}, bin.count, 0))"
-        surely_near = f"aggregate(bins, 0L, (total, bin) -> total + IF({is_far} > {min_difference}, 0, bin.count))"
+        far = f"IF({is_far} > {min_difference}, bin.count, 0)"
+        surely_near = f"IF({is_far} > {min_difference}, 0, bin.count)"
         return f"sum({far}) >= greatest(sum(IF(covered, {surely_near}, 0)) - 1, {min_neighbours} / 2)"
 
     either_side = f"{could_be_half('temperature_c - bin.low')} OR {could_be_half('bin.high - temperature_c')}"
     cells = nearby.bounds_around(temperatures, ["observed_at"], "temperature_c", BIN_DEGREES)
-    judged = cells.groupBy(*OBSERVATION_KEY, "temperature_c").agg(F.expr(either_side).alias("is_suspect"))
-    return judged.where("is_suspect").drop("is_suspect")
+    bins = cells.withColumn("bin", F.explode("bins"))
+    judged = bins.groupBy("shard", *OBSERVATION_KEY, "temperature_c").agg(F.expr(either_side).alias("is_suspect"))
+    return judged.where("is_suspect").drop("shard", "is_suspect")
 
 
 def regions(observed: DataFrame, nearby: Neighbourhoods, comfort: Comfort = HENS) -> DataFrame:

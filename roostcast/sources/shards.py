@@ -23,7 +23,8 @@ class Shards:
         spark, counts = sizes.sparkSession, dict(sorted(sizes.select("section", "count").collect()))
         *starts, total = accumulate(counts.values(), initial=0)
         busy_cores = min(spark.sparkContext.defaultParallelism, total // FEW_ROWS)
-        self.count = max(math.ceil(total / ROWS_PER_SHARD), busy_cores, 1)
+        # Spark would shuffle a single partition again for a join.
+        self.count = max(math.ceil(total / ROWS_PER_SHARD), busy_cores, 2)
         self.size = max(math.ceil(total / self.count), 1)
         self.section_rows = counts
         ranges = {"section": list(counts), "section_start": starts, "section_rows": list(counts.values())}
@@ -34,14 +35,21 @@ class Shards:
     def assign(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add a ``shard``, the same for all rows that agree in ``section`` and ``keys``."""
         draw = F.xxhash64("section", *keys)
-        place = (F.col("section_start") + F.pmod(draw, "section_rows")) / self.size
-        shard = F.coalesce(F.floor(place), F.pmod(draw, F.lit(self.count))).cast("int")
+        shard = F.coalesce(self._shard_at(F.pmod(draw, "section_rows")), F.pmod(draw, F.lit(self.count)).cast("int"))
         return rows.join(self._ranges, "section", "left").select(*rows.columns, shard.alias("shard"))
 
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every ``shard`` of its ``section``."""
+        shard = F.explode(F.sequence(self._shard_at(F.lit(0)), self._shard_at(F.col("section_rows") - 1)))
+        return rows.join(self._ranges, "section").select(*rows.columns, shard.alias("shard"))
+
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each ``shard`` a task. Groupings and joins of dealt rows stay there if it is one of their keys."""
         return rows.repartitionById(self.count, "shard")
 
+    def _shard_at(self, place_in_section: Column) -> Column:
+        return F.floor((F.col("section_start") + place_in_section) / self.size).cast("int")
+
 
 def aggregate_by_folder(
     rows: DataFrame, folder: Sequence[str | Column], keys: Sequence[str], *totals: Column

@@ -1,5 +1,6 @@
 """The distance join and connected components, where stations crowd together or form long chains."""
 
+from datetime import timedelta
 from itertools import pairwise
 from random import Random
 
@@ -13,10 +14,12 @@ from roostcast.plans.coops import ALERT_REGIONS_SQL
 from roostcast.plans.inputs import read_observations
 from roostcast.plans.quality import NEIGHBOUR_CHECK_SQL
 from roostcast.schemas import MEASURE_COLUMNS, STATION
+from roostcast.session import temporary_defaults
 from roostcast.sources.folders import materialize
 from roostcast.sources.inputs import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import at, frame, write_tables
+from tests.traffic import rows_shuffled
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +55,24 @@ def test_medians_of_crowded_neighbours(spark, crowded_dir, finely_split):
     assert assert_matches_sql(flagged, NEIGHBOUR_CHECK_SQL, crowded_dir) > 100
 
 
+def test_neighbours_are_found_across_shards(spark, crowded_dir, finely_split, monkeypatch):
+    monkeypatch.setattr("roostcast.sources.shards.ROWS_PER_SHARD", 100)
+    monkeypatch.setattr("roostcast.operators.nearby.SECTION_KM", 30)
+    flagged = spatial.disagreeing_temperatures(read_observations(spark, crowded_dir), finely_split)
+    assert assert_matches_sql(flagged, NEIGHBOUR_CHECK_SQL, crowded_dir) > 100
+
+
+def test_an_observation_is_not_shuffled_for_every_cell_in_reach(spark):
+    random, start = Random(5), at("2025-01-01")
+    places = [(f"S{n}", random.uniform(-40.45, -40), random.uniform(175, 175.59)) for n in range(100)]
+    rows = [(f"S{n}", start + timedelta(hours=hour), 20.0 if n else 40.0) for n in range(100) for hour in range(100)]
+    temperatures = frame(spark, "city STRING, observed_at TIMESTAMP, temperature_c DOUBLE", rows)
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        suspects = spatial.possible_outliers(temperatures, Neighbourhoods(frame(spark, STATION, places)))
+        assert len(rows) <= rows_shuffled(suspects) < 8 * len(rows)
+    assert [row.city for row in suspects.collect()] == ["S0"] * 100
+
+
 def test_regions_of_crowds_and_long_chains(spark, crowded_dir, finely_split):
     regions = spatial.regions(read_observations(spark, crowded_dir), finely_split)
     assert assert_matches_sql(regions, ALERT_REGIONS_SQL, crowded_dir) > 100
