@@ -2,7 +2,8 @@
 
 The service moves on every 15 minutes, so faster polls store the same observation many times, sometimes with
 revised values. Weather statistics need each observation once, in its last revision. That reduction happens
-before the shuffle, which also flattens a city that floods the table.
+before the shuffle, which also flattens a city that floods the table. Telling whether an observation was revised
+takes several times the space of a reading, so there only the floods are reduced first.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from roostcast.functions.clock import utc_date
 from roostcast.functions.measures import finite
 from roostcast.schemas import MEASURES
+from roostcast.sources.shards import aggregate_by_folder
 
 OBSERVATION_KEY = ("city", "observed_at")
 
@@ -31,11 +33,17 @@ def having(observed: DataFrame, *measures: str) -> DataFrame:
 
 
 def deduplicate(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The last reading per observation, unchanged, with its number of ``polls`` and whether any differed."""
+    """The last reading per observation, unchanged, with its number of ``polls`` and whether any differed.
+
+    The result is gathered by the day of ``observed_at``, ready to be written by day.
+    """
     differs = " OR ".join(
         f"NOT min({name}) <=> max({name}) OR count({name}) NOT IN (0, count(*))" for name in measures
     )
-    return readings.groupBy(*OBSERVATION_KEY).agg(
+    return aggregate_by_folder(
+        readings,
+        [utc_date("observed_at")],
+        OBSERVATION_KEY,
         F.max("id").alias("id"),
         *(F.max_by(name, "id").alias(name) for name in measures),
         F.count("*").alias("polls"),

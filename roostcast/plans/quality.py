@@ -16,7 +16,7 @@ from roostcast.sources.tables import replace_days
 def dedup_observations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the table of observations, one row however often each was polled, marking the revised ones."""
     observed = deduplicate(read_table(spark, data_dir, "stored_readings"))
-    return replace_days(work_folder(spark, work_dir, "observations"), observed, utc_date("observed_at"))
+    return replace_days(work_folder(spark, work_dir, "observations"), observed, utc_date("observed_at"), gathered=True)
 
 
 DEDUP_OBSERVATIONS_SQL = f"""

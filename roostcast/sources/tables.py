@@ -156,14 +156,17 @@ class VersionedTable:
         """A number that rises with every write. Only for the table's writer."""
         return max((version.number for version in self._committed()), default=0)
 
-    def replace(self, rows: DataFrame, label: str | None = None, partitions: Sequence[date] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, label: str | None = None, partitions: Sequence[date] = (), gathered: bool = False
+    ) -> None:
         """Replace the partitions that occur in ``rows``, or the whole table if it has no partitions.
 
-        The listed ``partitions`` are replaced even if no row falls in them, which empties them.
+        The listed ``partitions`` are replaced even if no row falls in them, which empties them. Rows that
+        are ``gathered`` by partition already are not shuffled again.
         """
         versions, label = self._committed(), label or uuid4().hex
         if all(version.label != label for version in versions):
-            self._commit(rows, "full", label, versions, partitions)
+            self._commit(rows, "full", label, versions, partitions, gathered)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Add changes, which must already be combined among themselves."""
@@ -187,15 +190,21 @@ class VersionedTable:
         return [self.folder / version.name for version in self._superseded(self._versions())]
 
     def _commit(
-        self, rows: DataFrame, kind: str, label: str, earlier: list[_Version], partitions: Sequence[date] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str,
+        earlier: list[_Version],
+        partitions: Sequence[date] = (),
+        gathered: bool = False,
     ) -> _Version:
         # What was superseded before this write goes; what this write supersedes stays for running readers.
         expired = self._written.intersection(self._superseded(earlier)) if self._written and kind == "full" else ()
         version = _Version(earlier[-1].number + 1 if earlier else 1, kind, label)
         writer = rows.write
         if self.partition_by:
-            gathered = rows.hint("rebalance", self.partition_by) if kind == "full" else rows
-            writer = gathered.write.partitionBy(self.partition_by)
+            arranged = rows.hint("rebalance", self.partition_by) if kind == "full" and not gathered else rows
+            writer = arranged.write.partitionBy(self.partition_by)
 
         def write(path: str) -> None:
             writer.parquet(path)
@@ -252,11 +261,11 @@ def replace_table(folder: Folder, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
-def replace_days(folder: Folder, rows: DataFrame, day: Column) -> DataFrame:
+def replace_days(folder: Folder, rows: DataFrame, day: Column, gathered: bool = False) -> DataFrame:
     """Write rows to a table partitioned by ``day``, replacing the days among them, and return the table."""
     dated = rows.withColumn("day", day)
     table = VersionedTable(folder, dated.schema.toDDL(), partition_by="day")
-    table.replace(dated)
+    table.replace(dated, gathered=gathered)
     return table.read().drop("day")
 
 

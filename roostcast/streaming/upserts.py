@@ -50,9 +50,9 @@ class _Upserts(StreamJob):
         action = "CASE WHEN msg_offset IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END"
         return self.table.read().withColumn("merge_action", F.expr(action)).drop(*POSITION, "was_stored", "day")
 
-    def _start_from(self, stored: DataFrame) -> None:
-        if not self.table.labels():
-            self.table.replace(stored.withColumns({"was_stored": F.lit(True), "day": utc_date(self.time)}))
+    def _start_from(self, stored: DataFrame, gathered: bool = False) -> None:
+        dated = stored.withColumns({"was_stored": F.lit(True), "day": utc_date(self.time)})
+        self.table.replace(dated, gathered=gathered)
 
     def _merge(self, rows: DataFrame, label: str) -> None:
         changes = rows.withColumns({"was_stored": F.lit(False), "day": utc_date(self.time)})
@@ -70,7 +70,9 @@ class FinalWindows(_Upserts):
 
     def seed(self, stored_updates: DataFrame) -> None:
         """Start the table from the store's final results, unless it exists already."""
-        self._start_from(final_updates(stored_updates.select("id", *WINDOW_KEY, *WINDOW_VALUES)).drop("id", "updates"))
+        if not self.table.labels():
+            finals = final_updates(stored_updates.select("id", *WINDOW_KEY, *WINDOW_VALUES))
+            self._start_from(finals.drop("id", "updates"))
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return decode_updates(messages).where("window_start IS NOT NULL").drop("window_end")
@@ -88,7 +90,8 @@ class CurrentObservations(_Upserts):
 
     def seed(self, stored_readings: DataFrame) -> None:
         """Start the table from the store's observations, unless it exists already."""
-        self._start_from(deduplicate(stored_readings).select(*OBSERVATION_KEY, *MEASURES))
+        if not self.table.labels():
+            self._start_from(deduplicate(stored_readings).select(*OBSERVATION_KEY, *MEASURES), gathered=True)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return validation.sort_out(validation.check_observations(messages), *OBSERVATION_KEY, *MEASURES)
