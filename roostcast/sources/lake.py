@@ -10,12 +10,18 @@ from roostcast.functions.clock import DAY, EPOCH, HOUR
 from roostcast.functions.lake_hours import FOLDER_COLUMNS, FOLDER_KEYS, folder_hour, hour_folder
 from roostcast.functions.wire import reading_body, update_body
 from roostcast.schemas import AGGREGATE_TOPIC, LAKE_LINE, RAW_TOPIC
+from roostcast.session import temporary_defaults
 from roostcast.sources.folders import Folder
 from roostcast.sources.shards import aggregate_by_folder
 from roostcast.sources.tables import PartitionedFiles, no_rows
 
 FILE_COLUMNS = "json_text STRING, " + ", ".join(f"{key} STRING" for key in FOLDER_KEYS)
 
+# A line spells out its field names, so it takes about this many times the memory of a typed reading.
+LINE_WEIGHT = 4
+# Adaptive execution sizes tasks by compressed bytes. Its usual 64 MB of lines are some 400 MB to sort.
+BULK_OPTIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 # The catalog name of each topic's table, and the SQL that decodes its lines into the declared columns.
 CATALOG_TABLES = {
     RAW_TOPIC: ("weather_raw", reading_body("json_text")),
@@ -50,7 +56,8 @@ class Lake:
         The lake's own lines are the record of progress, so a repeat adds nothing and completes a failed call.
         """
         files = replace(self.files(topic), compression=self.bulk_compression)
-        files.add(_still_to_write(_as_lines(values), files.read()))
+        with temporary_defaults(values.sparkSession, BULK_OPTIONS):
+            files.add(_still_to_write(_as_lines(values), files.read()))
 
     def restore(self, topic: str, lines: DataFrame) -> None:
         """Lay out those lines of an archive (``schemas.LAKE_LINE``) that a topic's folders do not hold yet."""
@@ -148,5 +155,6 @@ def _still_to_write(lines: DataFrame, landed: DataFrame | None) -> DataFrame:
     if not landed:
         return lines.hint("rebalance", *FOLDER_KEYS)
     signed = lines.withColumn("copies", F.lit(1)).unionByName(landed.withColumn("copies", F.lit(-1)))
-    balance = aggregate_by_folder(signed, FOLDER_KEYS, lines.columns, F.sum("copies").alias("copies"))
+    lacking = F.sum("copies").alias("copies")
+    balance = aggregate_by_folder(signed, FOLDER_KEYS, lines.columns, lacking, weight=LINE_WEIGHT)
     return balance.where("copies > 0").withColumn("copy", F.expr("explode(sequence(1, copies))")).select(lines.columns)

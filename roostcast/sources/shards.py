@@ -17,14 +17,15 @@ class Shards:
     """Even shares of rows that fall into sections, such as days or areas. A large section spans several shards.
 
     ``sizes`` has the ``count`` of rows in each ``section``, a BIGINT. It is collected, so sections must be few.
+    Rows that take ``weight`` times the memory of a typed reading get that many times the shards.
     """
 
-    def __init__(self, sizes: DataFrame):
+    def __init__(self, sizes: DataFrame, weight: int = 1):
         spark, counts = sizes.sparkSession, dict(sorted(sizes.select("section", "count").collect()))
         *starts, total = accumulate(counts.values(), initial=0)
         busy_cores = min(spark.sparkContext.defaultParallelism, total // FEW_ROWS)
         # Spark would shuffle a single partition again for a join.
-        self.count = max(math.ceil(total / ROWS_PER_SHARD), busy_cores, 2)
+        self.count = max(math.ceil(total * weight / ROWS_PER_SHARD), busy_cores, 2)
         self.size = max(math.ceil(total / self.count), 1)
         self.section_rows = counts
         ranges = {"section": list(counts), "section_start": starts, "section_rows": list(counts.values())}
@@ -52,15 +53,15 @@ class Shards:
 
 
 def aggregate_by_folder(
-    rows: DataFrame, folder: Sequence[str | Column], keys: Sequence[str], *totals: Column
+    rows: DataFrame, folder: Sequence[str | Column], keys: Sequence[str], *totals: Column, weight: int = 1
 ) -> DataFrame:
     """Group rows of which few share their ``keys``, and leave the groups of a ``folder`` together for writing.
 
     The keys must determine the folder. Reducing such rows before the shuffle would spill them and hardly
-    shrink them, so that is done only for the shards that a very frequent key floods.
+    shrink them, so that is done only for the shards that a very frequent key floods. For ``weight``, see ``Shards``.
     """
     rows = rows.withColumn("section", F.xxhash64(*folder))
-    shards = Shards(rows.groupBy("section").count())
+    shards = Shards(rows.groupBy("section").count(), weight)
     rows, flood, flooded = shards.assign(rows, keys), 2 * ROWS_PER_SHARD, []
     if large := [section for section, count in shards.section_rows.items() if count > flood]:
         loads = rows.where(F.col("section").isin(large)).groupBy("shard").count()

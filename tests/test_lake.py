@@ -6,16 +6,18 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from roostcast.functions.lake_hours import hour_folder
 from roostcast.jobs.compaction import CompactedLake
-from roostcast.plans.lake import lake_window_history
+from roostcast.plans.lake import REBUILD_LAKE_FROM_STORE_SQL, lake_window_history, rebuild_lake_from_store
 from roostcast.schemas import LAKE_LINE, RAW_TOPIC, READING_FIELDS
+from roostcast.session import temporary_defaults
 from roostcast.sources.folders import Folder
 from roostcast.sources.lake import Lake
 from roostcast.sources.tables import PartitionedFiles
-from tests.compare import assert_same_rows, rows_of
-from tests.tables import at, frame, reading
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.tables import at, frame, reading, write_tables
 from tests.test_execution import executed_plan
 
 VALUE = "json_text STRING, record_ts TIMESTAMP"
@@ -83,6 +85,36 @@ def test_a_busy_hour_is_completed_by_many_tasks_whatever_its_repeats(spark, fold
     assert sum(file.endswith(".gz") for file in lake.lines(RAW_TOPIC).inputFiles()) > 8
 
 
+def test_a_task_compares_fewer_lines_than_it_would_typed_rows(spark, folder, monkeypatch):
+    monkeypatch.setattr("roostcast.sources.shards.ROWS_PER_SHARD", 1000)
+    rows = [(json.dumps(reading(city=str(number))), at(HOURS[min(number % 8, 3)])) for number in range(4000)]
+    lake, added = Lake(folder), []
+    lake.land(RAW_TOPIC, frame(spark, VALUE, rows[:10]), "batch")
+    monkeypatch.setattr(PartitionedFiles, "add", lambda files, rows: added.append(rows))
+    lake.land_missing(RAW_TOPIC, frame(spark, VALUE, rows).withColumns(hour_folder("record_ts")))
+    loads = [task["count"] for task in added[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 3990 and max(loads) < 350
+
+
+def test_a_history_is_written_by_small_tasks_unless_the_session_sizes_them(spark, folder, values, monkeypatch):
+    option, sizes = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    monkeypatch.setattr(PartitionedFiles, "add", lambda files, rows: sizes.append(spark.conf.get(option, None)))
+    history = values.withColumns(hour_folder("record_ts"))
+    Lake(folder).land_missing(RAW_TOPIC, history)
+    with temporary_defaults(spark, {option: "32m"}):
+        Lake(folder).land_missing(RAW_TOPIC, history)
+    assert sizes == ["8m", "32m"] and spark.conf.get(option, None) is None
+
+
+def test_a_rebuild_keeps_repeated_rows_and_rows_of_nulls(spark, tmp_path):
+    stored = {"id": 1, "city": "Ōrere", "temperature_c": 4.0, "ingested_at": at(HOURS[0])}
+    rows = [stored, {"id": 2, "ingested_at": at(HOURS[0])}, {"id": 3}] * 2
+    for count in (0, 2, 6):
+        data_dir = write_tables(tmp_path / f"store-{count}", stored_readings=rows[:count])
+        rebuilt = rebuild_lake_from_store(spark, data_dir, str(tmp_path))
+        assert_matches_sql(rebuilt, REBUILD_LAKE_FROM_STORE_SQL, data_dir)
+
+
 def test_projected_hours_are_found_without_loading_partitions(spark, folder, values):
     lake = Lake(folder)
     view = lake.project(RAW_TOPIC, datetime(2024, 12, 31, 23, tzinfo=UTC), datetime(2025, 1, 1, 1, tzinfo=UTC), "_some")
