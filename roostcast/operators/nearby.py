Shuffle temperatures to their shards once in the neighbour check

Symptom: neighbour_check shuffles about five times the bytes that it reads.
Evidence: On 4.5 million readings, every temperature was shuffled separately as an observation (64 MB), for the histograms (58 and 57 MB) and, with coordinates, for the medians of 11,000 suspects (131 MB).
Fix: One narrow shuffle by area and time serves all three uses. Cells, coordinates and suspects are joined inside the shards, which are sized for holding each row twice. No station table is broadcast by hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1138 -> 1091 s, shuffle 4.54 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.10 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5558 -> 4112 s, shuffle 27.47 -> 14.09 GB, spill 3.50 -> 0.01 GB, read 10.16 -> 7.65 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 1141 -> 782 MB; with hot keys, at 1 GB of input CPU 898 -> 776 s, shuffle 3.83 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.97 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -16,6 +16,8 @@ SPLIT = 4
 CELLS_PER_REACH = 4
 # The Earth's surface passes through about 20,000 cubes of this side.
 SECTION_KM = 200
+# Keys within a task. Its shard comes last, as sorts are fastest if the first key tells rows apart.
+PLACE, SEAT = ["section", "shard"], ["seat", "shard"]
 
 
 class _Cells(NamedTuple):
@@ -26,6 +28,18 @@ class _Cells(NamedTuple):
     covered_members: DataFrame | None
 
 
+class _Sections(NamedTuple):
+    """A station is at home in one section, and has a numbered ``seat`` in each section whose stations reach its cell.
+
+    ``members`` has the cell of every seat, and ``links`` the cells in reach of every station's seat at home.
+    """
+
+    homes: DataFrame
+    seats: DataFrame
+    members: DataFrame
+    links: DataFrame
+
+
 class Neighbourhoods:
     """For every station, the grid cells that together hold all stations within ``radius_km`` of it.
 
@@ -44,21 +58,22 @@ class Neighbourhoods:
 
         Rows are placed by ``city``, and a station is near itself. The result has the targets' columns plus
         ``near_value`` and ``near_count``, the number of source rows that the pair stands for.
+
+        The targets go to the shards of the sources. If ``bounds_around`` deals the same rows in the same query,
+        one shuffle serves both.
         """
-        values = sources.select("city", *on, F.col(value).alias("near_value"))
-        near = values.join(self._cells.sparse_members, "city").selectExpr(
-            *on, "cell", "near_value", "1L AS near_count", *(f"{axis} AS near_{axis}" for axis in AXES)
-        )
-        if self._cells.covered_members:
-            histograms = (
-                values.join(self._cells.covered_members, "city")
-                .groupBy(*on, "cell", "near_value")
-                .agg(F.count("*").alias("near_count"))
-            )
-            near = near.unionByName(histograms, allowMissingColumns=True)
+        shards, dealt = self._deal(sources, on)
+        members = self._cells.sparse_members.selectExpr("city", "cell", *(f"{axis} AS near_{axis}" for axis in AXES))
+        if covered := self._cells.covered_members:
+            members = members.unionByName(covered.select("city", "cell"), allowMissingColumns=True)
+        members = shards.deal(shards.copy(members.join(self._sections.seats, "city").drop("city")))
+        values = dealt.select(*SEAT, *on, F.col(value).alias("near_value"))
+        near = values.join(members.hint("shuffle_hash"), SEAT).drop("seat")
+        near = near.groupBy(*near.columns).count() if covered else near.selectExpr("*", "1L AS count")
+        reaching = targets.join(self._sections.homes, "city").join(self._cells.links, "city")
         return (
-            targets.join(self._cells.links, "city")
-            .join(near, [*on, "cell"])
+            shards.deal(shards.assign(reaching, on))
+            .join(near.withColumnRenamed("count", "near_count").hint("merge"), [*on, "cell", *PLACE])
             .where(f"near_x IS NULL OR {self._within('{0} - near_{0}')}")
             .select(*targets.columns, "near_value", "near_count")
         )
@@ -72,23 +87,17 @@ class Neighbourhoods:
         Rows are dealt by area and ``on``, and each ``shard`` also gets the values just beyond its border. The
         pairs thus arise after the last shuffle, and stay where they are if they are grouped with their ``shard``.
         """
-        members = self.points.withColumns({"cell": cube(self.reach / CELLS_PER_REACH), "parent": cube(2 * self.reach)})
-        candidates = self.points.withColumn("parent", F.explode(cubes_within(self.reach, 2 * self.reach)))
-        links = self._classify(candidates, members, crowd=0).selectExpr("city", "cell", "kind = 'covered' AS covered")
-        homes = self.points.groupBy("city").agg(F.min(F.xxhash64(cube(SECTION_KM))).alias("section"))
-        links = materialize(links.join(homes, "city"), "cell-links")
-        needed = members.select("city", "cell").join(links.select("cell", "section").distinct(), "cell")
-        sizes = rows.groupBy("city").count().join(needed, "city").groupBy("section").agg(F.sum("count").alias("count"))
-        shards, place = Shards(sizes), ["shard", "section"]
-        own, near = (shards.deal(shards.assign(rows.join(seats, "city"), on)) for seats in (homes, needed))
-        bins = near.groupBy(*place, *on, "cell", F.rint(F.col(value) / bin_width)).agg(
+        shards, dealt = self._deal(rows, on)
+        members, links = (shards.deal(shards.copy(table)) for table in (self._sections.members, self._sections.links))
+        near = dealt.join(members.hint("shuffle_hash"), SEAT)
+        bins = near.groupBy(*PLACE, *on, "cell", F.rint(F.col(value) / bin_width)).agg(
             F.expr(f"struct(min({value}) AS low, max({value}) AS high, count(*) AS count) AS bin")
         )
-        histograms = bins.groupBy(*place, *on, "cell").agg(F.collect_list("bin").alias("bins"))
-        # A shard's histograms fit in memory, whereas a merge join would have to sort all its pairs.
+        histograms = bins.groupBy(*PLACE, *on, "cell").agg(F.collect_list("bin").alias("bins"))
+        # A shard's seats and histograms fit in memory, whereas a merge join would have to sort all its pairs.
         return (
-            own.join(shards.deal(shards.copy(links)).hint("merge"), [*place, "city"])
-            .join(histograms.hint("shuffle_hash"), [*place, *on, "cell"])
+            dealt.join(links.hint("merge"), SEAT)
+            .join(histograms.hint("shuffle_hash"), [*PLACE, *on, "cell"])
             .select(*rows.columns, "shard", "bins", "covered")
         )
 
@@ -126,6 +135,32 @@ class Neighbourhoods:
             for end in ("source", "target"):
                 pairs = pairs.join(_side(boxes, end), [*graph, end, f"{end}_parent"])
 
+    def _deal(self, rows: DataFrame, on: Sequence[str]) -> tuple[Shards, DataFrame]:
+        """Send each row to the shards that need it. It travels with a ``seat`` in place of its city."""
+        seats = self._sections.seats
+        sizes = rows.groupBy("city").count().join(seats, "city").groupBy("section").agg(F.sum("count").alias("count"))
+        # A task holds each row twice: as itself, and in the histogram of its cell.
+        shards = Shards(sizes, weight=2)
+        return shards, shards.deal(shards.assign(rows.join(seats, "city"), on).drop("city", "section"))
+
+    @cached_property
+    def _sections(self) -> _Sections:
+        members = self.points.withColumns({"cell": cube(self.reach / CELLS_PER_REACH), "parent": cube(2 * self.reach)})
+        candidates = self.points.withColumn("parent", F.explode(cubes_within(self.reach, 2 * self.reach)))
+        links = self._classify(candidates, members, crowd=0).selectExpr("city", "cell", "kind = 'covered' AS covered")
+        homes = self.points.groupBy("city").agg(F.min(F.xxhash64(cube(SECTION_KM))).alias("section"))
+        links = materialize(links.join(homes, "city"), "cell-links")
+        needed = members.select("city", "cell").join(links.select("cell", "section").distinct(), "cell")
+        # A city that is listed twice has a cell for each entry, but its rows travel once.
+        seats = needed.groupBy("city", "section").agg(F.collect_list("cell").alias("cells"))
+        seats = materialize(seats.withColumn("seat", F.monotonically_increasing_id()), "seats")
+        return _Sections(
+            homes,
+            seats.drop("cells"),
+            seats.select("seat", "section", F.explode("cells").alias("cell")),
+            links.join(seats.drop("cells"), ["city", "section"]),
+        )
+
     @cached_property
     def _cells(self) -> _Cells:
         side = 2 * self.reach

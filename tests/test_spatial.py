@@ -12,7 +12,7 @@ from roostcast.operators.components import components
 from roostcast.operators.nearby import Neighbourhoods
 from roostcast.plans.coops import ALERT_REGIONS_SQL
 from roostcast.plans.inputs import read_observations
-from roostcast.plans.quality import NEIGHBOUR_CHECK_SQL
+from roostcast.plans.quality import NEIGHBOUR_CHECK_SQL, neighbour_check
 from roostcast.schemas import MEASURE_COLUMNS, STATION
 from roostcast.session import temporary_defaults
 from roostcast.sources.folders import materialize
@@ -73,6 +73,32 @@ def test_an_observation_is_not_shuffled_for_every_cell_in_reach(spark):
     assert [row.city for row in suspects.collect()] == ["S0"] * 100
 
 
+def test_histograms_and_medians_share_the_shuffles_of_the_observations(spark):
+    start = at("2025-01-01")
+    places = [(f"S{n}", -40 + n / 1000, 175.0) for n in range(20)]
+    rows = [(f"S{n}", start + timedelta(hours=h), 20.0 if n or h else 40.0) for n in range(20) for h in range(500)]
+    temperatures = frame(spark, "city STRING, observed_at TIMESTAMP, temperature_c DOUBLE", rows)
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        flagged = spatial.disagreeing_temperatures(temperatures, Neighbourhoods(frame(spark, STATION, places)))
+        assert rows_shuffled(flagged) < 2.5 * len(rows), "once to find their stations, and once to their shards"
+    assert_same_rows(flagged, [("S0", start, 40.0, 19, 20.0)])
+
+
+def test_neighbours_among_nulls_and_repeated_rows(spark, tmp_path):
+    noon = at("2025-01-01 12:00")
+    stations = [(city, -40.0, 175.0) for city in ("Hot", "Twice", "Twice", "", "Blank", "Silent", None)]
+    stations += [("Nowhere", None, None), ("Moved", -40.1, 175.0), ("Moved", 10.0, 10.0)]
+    degrees = {"Hot": 30.0, "Twice": 10.0, "": 11.0, "Moved": 12.0, "Blank": None, "Nowhere": 1.0, None: 1.0}
+    readings = [
+        {"id": number, "city": city, "observed_at": time, "temperature_c": degrees[city]}
+        for number, city in enumerate(degrees)
+        for time in (noon, noon, None)
+    ]
+    data_dir = write_tables(tmp_path / "odd", stations=stations, stored_readings=readings)
+    assert_same_rows(neighbour_check(spark, data_dir), [("Hot", noon, 30.0, 4, 10.0)])
+    assert_same_rows(neighbour_check(spark, write_tables(tmp_path / "empty", stations=stations)), [])
+
+
 def test_regions_of_crowds_and_long_chains(spark, crowded_dir, finely_split):
     regions = spatial.regions(read_observations(spark, crowded_dir), finely_split)
     assert assert_matches_sql(regions, ALERT_REGIONS_SQL, crowded_dir) > 100
