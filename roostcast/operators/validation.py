@@ -1,5 +1,8 @@
 """The store's constraints, checked per message so that one bad message never fails a batch."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from roostcast.functions import wire
 from roostcast.functions.clock import from_epoch_millis
 from roostcast.functions.json_sql import WHOLE_NUMBER
 from roostcast.operators.messages import of_topic, with_observation_time
-from roostcast.schemas import AGGREGATE_TOPIC, BOUNDS, MAX_CITY_LENGTH, MEASURES, MESSAGE, POSITION, RAW_TOPIC
+from roostcast.schemas import AGGREGATE_TOPIC, BOUNDS, MAX_CITY_LENGTH, MEASURES, MESSAGE, POSITION, RAW_TOPIC, TOPICS
 
 REJECTED_MESSAGE = f"{MESSAGE}, reason STRING"
 
@@ -24,9 +27,9 @@ def check_readable(messages: DataFrame) -> DataFrame:
     return _with_reason(messages.selectExpr("*", wire.reading_body(wire.VALUE_TEXT, names=())))
 
 
-def check_readings(messages: DataFrame) -> DataFrame:
+def check_readings(messages: DataFrame, keep_others: bool = False) -> DataFrame:
     """Decode raw-topic messages and add ``reason``: their first fault, null if they can be stored."""
-    readings = _decode(messages, RAW_TOPIC, wire.reading_body(wire.VALUE_TEXT, with_faults=True))
+    readings = _decode(messages, RAW_TOPIC, partial(wire.reading_body, with_faults=True), keep_others)
     return _with_reason(
         with_observation_time(readings),
         missing_field="missing_field",
@@ -38,14 +41,14 @@ def check_readings(messages: DataFrame) -> DataFrame:
 
 def check_observations(messages: DataFrame) -> DataFrame:
     """Like ``check_readings``, but only the city and time that identify an observation must be right."""
-    readings = _decode(messages, RAW_TOPIC, wire.reading_body(wire.VALUE_TEXT, ["city", *MEASURES, "observed_at"]))
+    readings = _decode(messages, RAW_TOPIC, partial(wire.reading_body, names=["city", *MEASURES, "observed_at"]))
     return _with_reason(with_observation_time(readings), bad_city=BAD_CITY, bad_time="observed_at IS NULL")
 
 
-def check_updates(messages: DataFrame) -> DataFrame:
+def check_updates(messages: DataFrame, keep_others: bool = False) -> DataFrame:
     """Decode aggregate-topic messages and add ``reason``: their first fault, null if they can be stored."""
-    body = wire.update_body(wire.VALUE_TEXT, lower_case_bounds=False, count=WHOLE_NUMBER, with_faults=True)
-    updates = _decode(messages, AGGREGATE_TOPIC, body).withColumns(
+    body = partial(wire.update_body, lower_case_bounds=False, count=WHOLE_NUMBER, with_faults=True)
+    updates = _decode(messages, AGGREGATE_TOPIC, body, keep_others).withColumns(
         {"city": wire.windowed_key_city(), **{bound: from_epoch_millis(bound) for bound in BOUNDS}}
     )
     return _with_reason(
@@ -53,6 +56,15 @@ def check_updates(messages: DataFrame) -> DataFrame:
     )
 
 
+def check_both_topics(messages: DataFrame) -> DataFrame:
+    """``check_readings`` and ``check_updates`` in one pass. A message has nulls for the other topic's fields."""
+    shared = {"city": "raw_city", "reason": "raw_reason"}
+    readings = check_readings(messages.where(F.col("topic").isin(*TOPICS)), keep_others=True)
+    both = check_updates(readings.drop("missing_field", "bad_number").withColumnsRenamed(shared), keep_others=True)
+    own = {name: F.expr(f"IF(topic = '{RAW_TOPIC}', {raw}, {name})") for name, raw in shared.items()}
+    return both.withColumns(own).drop(*shared.values(), "missing_field", "bad_number")
+
+
 def sort_out(checked: DataFrame, *columns: str) -> DataFrame:
     """Narrow checked messages for caching: ``columns`` of accepted ones, original bytes of rejected ones."""
     originals = (f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in ("msg_key", "msg_value"))
@@ -69,8 +81,11 @@ def rejected(checked: DataFrame) -> DataFrame:
     return faulty.select("topic", *POSITION, "msg_key", "msg_value", "record_ts", "reason")
 
 
-def _decode(messages: DataFrame, topic: str, body: str) -> DataFrame:
-    return of_topic(messages, topic).selectExpr("*", body).select("*", "body.*")
+def _decode(messages: DataFrame, topic: str, body: Callable[[str], str], keep_others: bool = False) -> DataFrame:
+    """A topic's messages with their fields. ``keep_others`` lets those of other topics pass, without parsing them."""
+    text = f"IF(topic = '{topic}', {wire.VALUE_TEXT}, NULL)" if keep_others else wire.VALUE_TEXT
+    rows = messages if keep_others else of_topic(messages, topic)
+    return rows.selectExpr("*", body(text)).select("*", "body.*")
 
 
 def _with_reason(decoded: DataFrame, **faults: str) -> DataFrame:

@@ -102,9 +102,12 @@ class AppendTable:
 class Quarantine(AppendTable):
     """Rows that were set aside, each with its ``reason``. Every write reports how many there were."""
 
-    def append(self, rows: DataFrame, label: str) -> bool:
+    def append(self, rows: DataFrame, label: str, counts: dict[str, int] | None = None) -> bool:
+        """A caller that knows the ``counts`` by reason saves reading the rows back."""
         written = super().append(rows, label)
-        if written and (counts := dict(self.read(label).groupBy("reason").count().collect())):
+        if written and counts is None:
+            counts = dict(self.read(label).groupBy("reason").count().collect())
+        if written and counts:
             logger.warning("Set aside in %s: %s", self.folder.path, counts)
         return written
 

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roostcast.operators import validation
+from roostcast.operators.messages import of_topic
 from roostcast.operators.running import SUM, running_totals
 from roostcast.schemas import AGGREGATE_TOPIC, ARRIVAL, POSITION, RAW_TOPIC, READING_FIELDS, TOPICS, UPDATE_FIELDS
 from roostcast.sources.folders import Folder, cached
@@ -43,23 +44,40 @@ class Loader(StreamJob):
         self.counters = {topic: VersionedTable(folder / "ids" / topic, "next_id BIGINT") for topic in topics}
 
     def write(self, batch: DataFrame, label: str) -> None:
-        for topic in self.topics:
-            table, check, columns = ROUTES[topic]
-            with cached(validation.sort_out(check(batch), *columns)) as checked:
-                rows = _with_ids(validation.accepted(checked).select(*POSITION, *columns), self.counters[topic], label)
-                self.store.append(table, rows.withColumn("ingested_at", F.current_timestamp()), label)
-                self.rejects.append(validation.rejected(checked), f"{label}-{topic}")
+        # A filter on a micro-batch does not reach its source, so each pass would read all topics again.
+        check = validation.check_both_topics if len(self.topics) > 1 else ROUTES[self.topics[0]].check
+        fields = dict.fromkeys(name for topic in self.topics for name in ROUTES[topic].columns)
+        with cached(validation.sort_out(check(batch), *fields)) as checked:
+            for topic, reasons in _count_exceptions(checked, self.topics).items():
+                route, messages, unspelled = ROUTES[topic], of_topic(checked, topic), reasons.pop(None, 0)
+                rows = validation.accepted(messages).select(*POSITION, *route.columns)
+                rows = _with_ids(rows, unspelled, self.counters[topic], label)
+                self.store.append(route.table, rows.withColumn("ingested_at", F.current_timestamp()), label)
+                self.rejects.append(validation.rejected(messages), f"{label}-{topic}", reasons)
 
     def output(self, topic: str) -> DataFrame:
         return self.store.read(ROUTES[topic].table)
 
 
-def _with_ids(rows: DataFrame, counter: VersionedTable, label: str) -> DataFrame:
-    """Add an ``id`` that is unique across batches and runs, rises with arrival, and is the same on a replay."""
-    partition, offset = F.col("partition_no"), F.col("msg_offset")
-    fits = partition.between(0, SPELLED_PARTITIONS - 1) & offset.between(0, 2**63 // SPELLED_PARTITIONS - 1)
+def _spells_id() -> Column:
+    last_offset = 2**63 // SPELLED_PARTITIONS - 1
+    return F.col("partition_no").between(0, SPELLED_PARTITIONS - 1) & F.col("msg_offset").between(0, last_offset)
+
+
+def _count_exceptions(checked: DataFrame, topics: Sequence[str]) -> dict[str, dict[str | None, int]]:
+    """Per topic, the number of rejects by reason and, under None, of accepted messages that spell no id."""
+    counts = checked.where(F.col("reason").isNotNull() | ~_spells_id()).groupBy("topic", "reason").count().collect()
+    return {topic: {row.reason: row["count"] for row in counts if row.topic == topic} for topic in topics}
+
+
+def _with_ids(rows: DataFrame, count: int, counter: VersionedTable, label: str) -> DataFrame:
+    """Add an ``id`` that is unique across batches and runs, rises with arrival, and is the same on a replay.
+
+    ``count`` of the rows spell no id, and draw theirs from the ``counter``.
+    """
+    partition, offset, fits = F.col("partition_no"), F.col("msg_offset"), _spells_id()
     spelled, others = rows.where(fits).withColumn("id", offset * SPELLED_PARTITIONS + partition), rows.where(~fits)
-    if not (count := others.count()):
+    if not count:
         return spelled
     counter.replace(counter.read().selectExpr(f"coalesce(max(next_id), {FIRST_COUNTED_ID}) + {count} next_id"), label)
     first_id = counter.read().first().next_id - count
